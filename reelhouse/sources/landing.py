@@ -18,7 +18,8 @@ from reelhouse.sources.files import Location
 
 DROP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 PART_KEY = ("source_name", "drop", "file_id", "part")
-PART_KEY_DDL = "source_name string, drop string, file_id bigint, part int"
+ORIGIN_DDL = "drop string, file_id bigint, part int"
+PART_KEY_DDL = f"source_name string, {ORIGIN_DDL}"
 RATE_CALL_DDL = "response_id bigint, fetched_at timestamp, json_text string"
 
 # Spark's defaults treat a backslash as the escape and every line as a record, which shifts columns
@@ -51,8 +52,8 @@ class Landing:
 
     def files(self) -> DataFrame:
         """The key of every landed part, taken from the folder listing without opening any."""
-        reader = self.spark.read.format("binaryFile").schema(f"length bigint, {PART_KEY_DDL}")
-        return reader.load(self.csv.uri).select(*PART_KEY)
+        listing = f"path string, modificationTime timestamp, length bigint, content binary, {PART_KEY_DDL}"
+        return self.spark.read.load(self.csv.uri, "binaryFile", listing).select(*PART_KEY)
 
     def verdicts(
         self, columns_by_source: Mapping[str, Sequence[str]], since: str = "", paths: Sequence[str] = ()
@@ -75,14 +76,16 @@ class Landing:
 
     def records(self, source: str, columns: Sequence[str]) -> DataFrame:
         """All records of a source's files as untrimmed text; short ones padded, surplus fields dropped."""
-        reader = self.spark.read.schema(_all_text(columns)).options(**CSV_OPTIONS, basePath=self.csv.uri)
-        return reader.csv(self.source_folder(source).uri).select(*columns, *PART_KEY)
+        return self.spark.read.csv(self.source_folder(source).uri, _all_text(columns), **CSV_OPTIONS).select(
+            "*", F.lit(source).alias("source_name")
+        )
 
-    def record_stream(self, source: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
-        """Like ``records``, as files arrive, with the ``file_path`` of each record's part."""
-        reader = self.spark.readStream.schema(_all_text(columns))
-        reader = reader.options(**CSV_OPTIONS, basePath=self.csv.uri, maxFilesPerTrigger=files_per_batch)
-        return reader.csv(self.source_folder(source).uri).select(*columns, *PART_KEY, "_metadata.file_path")
+    def record_stream(self, source: str, columns: Sequence[str], parts_per_batch: int) -> DataFrame:
+        """Like ``records``, as files arrive, with the ``file_url`` of each record's part."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", parts_per_batch)
+        return reader.csv(self.source_folder(source).uri, _all_text(columns), **CSV_OPTIONS).select(
+            "*", F.lit(source).alias("source_name"), F.col("_metadata.file_path").alias("file_url")
+        )
 
     def rate_calls(self) -> DataFrame:
         """The logged calls of the rate service: one JSON line per call, holding the body as received."""
@@ -90,4 +93,4 @@ class Landing:
 
 
 def _all_text(columns: Sequence[str]) -> str:
-    return ", ".join([*(f"`{name}` string" for name in columns), PART_KEY_DDL])
+    return ", ".join([*(f"`{name}` string" for name in columns), ORIGIN_DDL])

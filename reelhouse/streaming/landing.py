@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_bat
     table = BRONZE_TABLES[source]
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        paths = [row.file_path for row in batch.select("file_path").distinct().collect()]
+        paths = [unquote(row.file_url) for row in batch.select("file_url").distinct().collect()]
         if paths:
             verdicts = landing.verdicts(CATALOGUE_COLUMNS, paths=paths)
-            lake.put_partitions(table, accepted_records(batch.drop("file_path"), verdicts))
+            lake.put_partitions(table, accepted_records(batch.drop("file_url"), verdicts))
 
     if landing.source_folder(source).exists():
         catch_up(landing.record_stream(source, CATALOGUE_COLUMNS[source], parts_per_batch), lake, table, append)
