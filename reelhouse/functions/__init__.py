@@ -1 +1 @@
-"""Column expressions that read dirty text. All run in the JVM and give null, never an error, on bad input."""
+"""Column expressions that read dirty text. They give null, never an error, on bad input."""

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# Checking the ranges here spares the date parser an exception for every month-first date tried day first.
+_FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}", "MM": "(?:0[1-9]|1[0-2])", "dd": r"(?:0[1-9]|[12]\d|3[01])"}
+
 
 def strict_date(text: Column | str, pattern: str) -> Column:
     """The date, if the whole text has exactly the pattern's shape and names a real day.
 
     The pattern consists of yyyy, MM, dd and separators. The calendar has no year 0000.
     """
-    shape = re.sub("MM|dd", r"\\d{2}", re.escape(pattern)).replace("yyyy", r"(?!0000)\d{4}")
+    shape = re.sub("|".join(_FIELD_SHAPES), lambda field: _FIELD_SHAPES[field[0]], re.escape(pattern))
     return F.when(F.regexp_like(text, F.lit(rf"\A{shape}\z")), F.try_to_date(text, pattern))
 
 

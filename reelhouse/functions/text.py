@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +20,9 @@ LIST_WRAPPING = r"""["'\[\]{}]"""
 
 def is_placeholder(text: Column | str, placeholders: Iterable[str] = PLACEHOLDERS) -> Column:
     """True for blank text and for words that stand for a missing value; null for null."""
-    return F.upper(F.trim(text)).isin("", *(word.upper() for word in placeholders))
+    terms, bare = ["", *(word.upper() for word in placeholders)], F.trim(text)
+    # Upper-casing is costly and never shortens a text, so longer texts are spared it.
+    return (F.length(bare) <= max(map(len, terms))) & F.upper(bare).isin(terms)
 
 
 def clean_text(text: Column | str, placeholders: Iterable[str] = PLACEHOLDERS) -> Column:
@@ -32,6 +35,24 @@ def text_or(text: Column | str, fallback: str) -> Column:
     return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit(fallback))
 
 
+def capitalised(name: Column) -> Column:
+    """The name in lower case, with a capital at its start and after each space.
+
+    Most names arrive that way already, and recognising them is much cheaper than mapping their case.
+    """
+    as_wanted = name.rlike(r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?: |\z))++\z")
+    return F.when(as_wanted, name).otherwise(F.initcap(F.lower(name)))
+
+
+def spelling_key(name: Column | str) -> Column:
+    """The name's letters and digits in lower case and without accents.
+
+    Spark has no Unicode decomposition, so that one step runs in Arrow.
+    """
+    decomposed = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFD"), "string")
+    return F.regexp_replace(F.lower(decomposed(name)), r"[^\p{L}0-9]+", "")
+
+
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The label of the first condition that holds, null if none does."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -1,8 +1,13 @@
-"""Building the star schema: dimensions with dense, repeatable keys, then the bridges and the fact."""
+"""Building the star schema: dimensions with dense, repeatable keys, then the bridges and the fact.
+
+Keys follow from Silver alone. A job for a single bridge or for the fact therefore works out just the
+keys that it needs, and they agree with dimensions built from the same Silver.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,40 +30,37 @@ def dimension(mentions: DataFrame, natural_key: Sequence[str], surrogate_key: st
     return number_rows(members, natural_key, surrogate_key)
 
 
-def bridge(links: DataFrame, movies: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct links between film ids and names, rewritten to the surrogate keys of the two dimensions."""
-    members = members.drop(LOADED_AT)
-    natural_key = [name for name in members.columns if name in links.columns]
-    return lookup(lookup(links, members, natural_key), _movie_keys(movies), FILM).drop(FILM, *natural_key)
-
-
-def _movie_keys(movies: DataFrame) -> DataFrame:
-    return movies.select("sk_movie_id", F.col("id_filme").cast("bigint").alias(FILM))
-
-
 def dim_movies(silver: Silver) -> DataFrame:
+    """One row per film, numbered by ascending id."""
     return number_rows(SilverCatalogue(silver).films(synopsis=True).drop(FILM), ["id_filme"], "sk_movie_id")
 
 
-def dim_genres(silver: Silver) -> DataFrame:
-    # The known genres are a short fixed list, so they can be numbered within one row.
-    genres = silver.genres().groupBy("nome_genero").agg(F.max(LOADED_AT).alias(LOADED_AT))
+def movie_keys(silver: Silver) -> DataFrame:
+    """The ``sk_movie_id`` that ``dim_movies`` gives each ``id_filme``, without reading any other column."""
+    return number_rows(SilverCatalogue(silver).film_ids().drop(FILM), ["id_filme"], "sk_movie_id")
+
+
+def dim_genres(mentions: DataFrame) -> DataFrame:
+    """The genres that occur, numbered by name. They come from a short fixed list, so one row can hold them."""
+    genres = mentions.groupBy("nome_genero").agg(F.max(LOADED_AT).alias(LOADED_AT))
     in_order = genres.agg(F.sort_array(F.collect_list(F.struct("nome_genero", LOADED_AT))).alias("genres"))
     numbered = in_order.select(F.posexplode("genres").alias("position", "genre"))
     return numbered.select((F.col("position") + 1).alias("sk_genre_id"), "genre.*")
 
 
-def dim_people(silver: Silver) -> DataFrame:
-    mentions = as_people(silver.credits(PERSON_ROLES, distinct=False))
+def dim_people(mentions: DataFrame) -> DataFrame:
+    """One row per role and name, numbered in that order."""
     return dimension(mentions, ["tipo_pessoa", "nome_pessoa"], "sk_person_id")
 
 
-def dim_companies(silver: Silver) -> DataFrame:
-    return dimension(as_companies(silver.credits([COMPANY], distinct=False)), ["nome_produtora"], "sk_company_id")
+def dim_companies(mentions: DataFrame) -> DataFrame:
+    """One row per company, numbered by name."""
+    return dimension(mentions, ["nome_produtora"], "sk_company_id")
 
 
-def dim_reviews(silver: Silver, movies: DataFrame) -> DataFrame:
-    scores = review_scores(silver).withColumnRenamed("id_filme", FILM).join(_movie_keys(movies), FILM)
+def dim_reviews(silver: Silver, keys: DataFrame) -> DataFrame:
+    """The review count and mean rating of each film that has a key and reviews."""
+    scores = review_scores(silver).join(keys, "id_filme")
     summaries = scores.select(
         "sk_movie_id",
         F.col("reviews").alias("qtd_avaliacoes_usuarios"),
@@ -68,89 +70,126 @@ def dim_reviews(silver: Silver, movies: DataFrame) -> DataFrame:
     return number_rows(summaries, ["sk_movie_id"], "sk_review_id")
 
 
-def fact_performance(silver: Silver, movies: DataFrame) -> DataFrame:
+def fact_performance(silver: Silver, keys: DataFrame) -> DataFrame:
+    """The money and audience figures of each film that has a key, null where it has none."""
     catalogue = SilverCatalogue(silver)
     money = catalogue.money(reais=True).withColumnRenamed(LOADED_AT, "money_loaded_at")
-    figures = _movie_keys(movies).join(money, FILM, "left").join(catalogue.audience(), FILM, "left")
+    figures = keys.withColumnRenamed("id_filme", FILM).join(money, FILM, "left").join(catalogue.audience(), FILM, "left")
     return figures.withColumn(LOADED_AT, F.coalesce("money_loaded_at", LOADED_AT)).drop(FILM, "money_loaded_at")
 
 
-# How each table is made from Silver and from the stored dimensions that it refers to.
-_RECIPES: dict[Table, Callable[..., DataFrame]] = {
-    tables.DIM_MOVIES: dim_movies,
-    tables.DIM_GENRES: dim_genres,
-    tables.DIM_PEOPLE: dim_people,
-    tables.DIM_COMPANIES: dim_companies,
-    tables.DIM_REVIEWS: dim_reviews,
-    tables.FACT: fact_performance,
-    tables.BRIDGE_GENRE: lambda silver, *parents: bridge(SilverCatalogue(silver).genres(), *parents),
-    tables.BRIDGE_PERSON: lambda silver, *parents: bridge(SilverCatalogue(silver).people(), *parents),
-    tables.BRIDGE_COMPANY: lambda silver, *parents: bridge(SilverCatalogue(silver).companies(), *parents),
-}
+def bridge(links: DataFrame, members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Distinct links between film ids and names, rewritten to the surrogate keys of both."""
+    members = members.drop(LOADED_AT)
+    natural_key = [name for name in members.columns if name in links.columns]
+    return lookup(lookup(links, keys, "id_filme"), members, natural_key).drop("id_filme", *natural_key)
+
+
+@dataclass(frozen=True)
+class Branch:
+    """A dimension of names together with the bridge that links films to it."""
+
+    dimension: Table
+    bridge: Table
+    links: Callable[[Silver], DataFrame]
+    members: Callable[[DataFrame], DataFrame]
 
+    def links_and_members(self, silver: Silver) -> tuple[DataFrame, DataFrame]:
+        links = silver.for_reuse(self.links(silver))
+        return links, self.members(links)
 
-def rebuild_star(silver: Silver, lake: Lakehouse, wanted: Iterable[Table] = tables.STAR_TABLES) -> None:
-    """Replace some star tables together with the dimensions that they refer to.
 
-    Dimensions are stored first and their keys read back, so every reference is to a stored key.
-    """
+GENRES = Branch(tables.DIM_GENRES, tables.BRIDGE_GENRE, lambda silver: silver.genres(), dim_genres)
+PEOPLE = Branch(
+    tables.DIM_PEOPLE, tables.BRIDGE_PERSON, lambda silver: as_people(silver.credits(PERSON_ROLES)), dim_people
+)
+COMPANIES = Branch(
+    tables.DIM_COMPANIES, tables.BRIDGE_COMPANY, lambda silver: as_companies(silver.credits([COMPANY])), dim_companies
+)
+
+
+def rebuild_star(silver: Silver, lake: Lakehouse) -> None:
+    """Replace the star. Dimensions are stored first and read back, so every reference is to a stored key."""
     lake.create_layer("gold")
-    parents = {table: tables.PARENTS.get(table, ()) for table in wanted}
+    branches = (GENRES, PEOPLE, COMPANIES)
 
-    def store(table: Table) -> None:
-        lake.replace(table, _RECIPES[table](silver, *map(lake.read, parents.get(table, ()))))
+    def store_movies() -> DataFrame:
+        movies = lake.replace(tables.DIM_MOVIES, dim_movies(silver))
+        return movies.select("sk_movie_id", F.col("id_filme").cast("bigint"))
 
-    dimensions = dict.fromkeys(first for table, above in parents.items() for first in above or [table])
-    run_together(lake.spark, [partial(store, table) for table in dimensions])
-    run_together(lake.spark, [partial(store, table) for table, above in parents.items() if above])
+    def store_dimension(branch: Branch) -> DataFrame:
+        links, members = branch.links_and_members(silver)
+        lake.replace(branch.dimension, members)
+        return links
 
+    keys, *links_by_branch = run_together(
+        lake.spark, [store_movies, *(partial(store_dimension, branch) for branch in branches)]
+    )
 
-def _publish(table: Table, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
-    lake = Lakehouse(spark, lake_dir)
-    rebuild_star(open_silver(spark, data_dir), lake, [table])
-    return lake.read(table)
+    def store_bridge(branch: Branch, links: DataFrame) -> None:
+        lake.replace(branch.bridge, bridge(links, lake.read(branch.dimension), keys))
+
+    run_together(
+        lake.spark,
+        [
+            lambda: lake.replace(tables.DIM_REVIEWS, dim_reviews(silver, keys)),
+            lambda: lake.replace(tables.FACT, fact_performance(silver, keys)),
+            *(partial(store_bridge, branch, links) for branch, links in zip(branches, links_by_branch)),
+        ],
+    )
+
+
+def _store_bridge_alone(branch: Branch, silver: Silver, lake: Lakehouse) -> DataFrame:
+    (links, members), keys = run_together(
+        lake.spark, [partial(branch.links_and_members, silver), partial(movie_keys, silver)]
+    )
+    return lake.replace(branch.bridge, bridge(links, members, keys))
 
 
 def gold_dim_movies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the film dimension: one row per film id, numbered by ascending id."""
-    return _publish(tables.DIM_MOVIES, spark, data_dir, lake_dir)
+    return Lakehouse(spark, lake_dir).replace(tables.DIM_MOVIES, dim_movies(open_silver(spark, data_dir)))
 
 
 def gold_dim_genres(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the genres that occur, numbered by name."""
-    return _publish(tables.DIM_GENRES, spark, data_dir, lake_dir)
+    return Lakehouse(spark, lake_dir).replace(tables.DIM_GENRES, dim_genres(open_silver(spark, data_dir).genres()))
 
 
 def gold_dim_people(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the actors, directors and writers, numbered by role and name."""
-    return _publish(tables.DIM_PEOPLE, spark, data_dir, lake_dir)
+    mentions = as_people(open_silver(spark, data_dir).credits(PERSON_ROLES, distinct=False))
+    return Lakehouse(spark, lake_dir).replace(tables.DIM_PEOPLE, dim_people(mentions))
 
 
 def gold_dim_companies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the production companies, numbered by name."""
-    return _publish(tables.DIM_COMPANIES, spark, data_dir, lake_dir)
+    mentions = as_companies(open_silver(spark, data_dir).credits([COMPANY], distinct=False))
+    return Lakehouse(spark, lake_dir).replace(tables.DIM_COMPANIES, dim_companies(mentions))
 
 
 def gold_dim_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return each reviewed film's number of reviews and mean rating."""
-    return _publish(tables.DIM_REVIEWS, spark, data_dir, lake_dir)
+    silver = open_silver(spark, data_dir)
+    return Lakehouse(spark, lake_dir).replace(tables.DIM_REVIEWS, dim_reviews(silver, movie_keys(silver)))
 
 
 def gold_bridge_movie_genre(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the links from films to their genres."""
-    return _publish(tables.BRIDGE_GENRE, spark, data_dir, lake_dir)
+    return _store_bridge_alone(GENRES, open_silver(spark, data_dir), Lakehouse(spark, lake_dir))
 
 
 def gold_bridge_movie_person(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the links from films to their actors, directors and writers."""
-    return _publish(tables.BRIDGE_PERSON, spark, data_dir, lake_dir)
+    return _store_bridge_alone(PEOPLE, open_silver(spark, data_dir), Lakehouse(spark, lake_dir))
 
 
 def gold_bridge_movie_company(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return the links from films to their production companies."""
-    return _publish(tables.BRIDGE_COMPANY, spark, data_dir, lake_dir)
+    return _store_bridge_alone(COMPANIES, open_silver(spark, data_dir), Lakehouse(spark, lake_dir))
 
 
 def gold_fact_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return money and audience figures on exactly one row per film."""
-    return _publish(tables.FACT, spark, data_dir, lake_dir)
+    silver = open_silver(spark, data_dir)
+    return Lakehouse(spark, lake_dir).replace(tables.FACT, fact_performance(silver, movie_keys(silver)))

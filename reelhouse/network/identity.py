@@ -1,4 +1,4 @@
-"""Catalogue entries that are one work although deduplication keeps them apart."""
+"""Films, people and companies that are one and the same although cleaning keeps them apart."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import Bronze, film_id
-from reelhouse.functions.text import clean_text
+from reelhouse.functions.text import clean_text, spelling_key
 from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.operators.graphs import connected_components
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.pairs import within_one_edit
+from reelhouse.operators.survivors import keep_first
+from reelhouse.silver.layer import open_silver
 from reelhouse.sources.scratch import materialize
 
 
@@ -39,3 +41,16 @@ def suspected_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of films with the same release date whose titles, in lower case, differ by at most one character."""
     films = open_catalogue(spark, data_dir).films().select("id_filme", "data_lancamento", F.lower("titulo"))
     return within_one_edit(films.toDF("id", "block", "text").dropna()).withColumnRenamed("block", "data_lancamento")
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of one role that differ only in accents, spacing or punctuation, each with the spelling to prefer."""
+    credits = open_silver(spark, data_dir).credits()
+    spellings = credits.groupBy("tipo_entidade", "nome_entidade").agg(F.count("id_filme").alias("films"))
+    keyed = materialize(spellings.withColumn("match_key", spelling_key("nome_entidade")))
+    group = ["tipo_entidade", "match_key"]
+    split = keyed.groupBy(*group).count().where((F.col("count") > 1) & (F.col("match_key") != ""))
+    variants = lookup(keyed, split, group, "semi")
+    preferred = keep_first(variants, group, [F.desc("films"), "nome_entidade"])
+    proposals = lookup(keyed, preferred.select(*group, F.col("nome_entidade").alias("preferred_name")), group)
+    return proposals.select("tipo_entidade", "nome_entidade", "match_key", "films", "preferred_name")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
-from reelhouse.functions.text import first_label, is_placeholder, list_pieces
+from reelhouse.functions.text import capitalised, first_label, is_placeholder, list_pieces
 from reelhouse.silver.tables import CREDITS, GENRES
 from reelhouse.sources.lakehouse import Lakehouse
 
@@ -40,25 +40,35 @@ ACTOR, DIRECTOR, WRITER, COMPANY = "Ator", "Diretor", "Roteirista", "Produtora"
 ROLE_COLUMNS = {ACTOR: "cast_names", DIRECTOR: "directors", WRITER: "writers", COMPANY: "production_companies"}
 PERSON_ROLES = (ACTOR, DIRECTOR, WRITER)
 
-# What slides into name lists from neighbouring columns.
-NOISE_PATTERNS = {
-    "numeric": r"\A[\d. -]++\z",
-    "image": r"(?i)\.(?:jpg|jpeg|png|webp)",
-    "link": r"(?i)\A(?:http|www\.)",
-}
+# What slides into name lists from neighbouring columns: figures, image files and links.
+NUMERIC = r"\A[\d. -]++\z"
+IMAGE = r"(?i)\.(?:jpg|jpeg|png|webp)"
+LINK = r"(?i)\A(?:http|www\.)"
 
 
-def name_flaw(item: str) -> Column:
+def name_flaw(item: Column) -> Column:
     """Why a list item is no name, null if it is one."""
-    noise = {reason: F.col(item).rlike(pattern) for reason, pattern in NOISE_PATTERNS.items()}
-    return first_label({"placeholder": is_placeholder(item), **noise, "too_short": F.length(item) < 2})
+    return first_label(
+        {
+            "placeholder": is_placeholder(item),
+            "numeric": item.rlike(NUMERIC),
+            "image": item.contains(".") & item.rlike(IMAGE),
+            "link": item.rlike(LINK),
+            "too_short": F.length(item) < 2,
+        }
+    )
+
+
+def genre_flaw(item: Column) -> Column:
+    """Why a list item is no genre, null if it is one."""
+    return first_label({"placeholder": is_placeholder(item), "unknown_genre": ~item.isin(*KNOWN_GENRES)})
 
 
 def list_items(raw: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     """Every non-empty ``item`` of several list columns in one scan, each under the ``label`` of its column."""
-    labelled = F.array([F.struct(F.lit(label).alias("label"), F.col(name).alias("list")) for label, name in lists.items()])
+    labelled = [F.struct(F.lit(label).alias("label"), F.col(name).alias("list")) for label, name in lists.items()]
     return (
-        raw.select(film_id(), LOADED_AT, labelled.alias("lists"))
+        raw.select(film_id(), LOADED_AT, F.array(labelled).alias("lists"))
         .select("id_filme", LOADED_AT, F.inline("lists"))
         .select("id_filme", LOADED_AT, "label", F.explode(list_pieces("list")).alias("item"))
         .withColumn("item", F.trim("item"))
@@ -74,8 +84,8 @@ def genres(raw: DataFrame) -> DataFrame:
 
 def credited_names(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:
     """Every valid mention of a name in the given roles, capitalised, repeats included."""
-    names = list_items(raw, {role: ROLE_COLUMNS[role] for role in roles}).where(name_flaw("item").isNull())
-    name = F.initcap(F.lower("item"))
+    names = list_items(raw, {role: ROLE_COLUMNS[role] for role in roles}).where(name_flaw(F.col("item")).isNull())
+    name = capitalised(F.col("item"))
     return names.select("id_filme", name.alias("nome_entidade"), F.col("label").alias("tipo_entidade"), LOADED_AT)
 
 
@@ -103,7 +113,7 @@ def rejected_credit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items that the genre and name cleaning throws away, why, and how often."""
     columns = ["genres", *ROLE_COLUMNS.values()]
     items = list_items(Bronze.open(spark, data_dir)["credits_and_tags"], dict(zip(columns, columns)))
-    genre_flaw = first_label({"placeholder": is_placeholder("item"), "unknown_genre": ~F.col("item").isin(*KNOWN_GENRES)})
-    judged = items.withColumn("reason", F.when(F.col("label") == "genres", genre_flaw).otherwise(name_flaw("item")))
+    item = F.col("item")
+    judged = items.withColumn("reason", F.when(F.col("label") == "genres", genre_flaw(item)).otherwise(name_flaw(item)))
     rejected = judged.where(F.isnotnull("reason")).groupBy(F.col("label").alias("column_name"), "item", "reason")
     return rejected.agg(F.count("*").alias("occurrences"))

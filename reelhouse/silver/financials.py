@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, QUOTES, Bronze, film_id
 from reelhouse.functions.money import convert, dollar_amount, percentage, profit
-from reelhouse.operators.survivors import keep_first
+from reelhouse.operators.survivors import Order, keep_first
 from reelhouse.silver.rates import closing_quotes, latest_rate
 from reelhouse.silver.tables import FINANCIALS
 from reelhouse.sources.lakehouse import Lakehouse
@@ -18,12 +18,17 @@ def read_amounts(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"orcamento_usd": dollar_amount("budget"), "receita_usd": dollar_amount("revenue")})
 
 
-def keep_best_figures(figures: DataFrame, key: str) -> DataFrame:
-    """The row with the highest revenue, then budget, of each key.
+def best_figures_first() -> Order:
+    """Highest revenue, then highest budget, then newest load.
 
     Sources resend films with zeroed or unknown figures, so the newest row is often the worst.
     """
-    return keep_first(figures, [key], [F.desc("receita_usd"), F.desc("orcamento_usd"), F.desc(LOADED_AT)])
+    return [F.desc("receita_usd"), F.desc("orcamento_usd"), F.desc(LOADED_AT)]
+
+
+def keep_best_figures(figures: DataFrame, key: str) -> DataFrame:
+    """The row with the best figures of each key."""
+    return keep_first(figures, [key], best_figures_first())
 
 
 def dollar_figures(raw: DataFrame) -> DataFrame:

@@ -21,9 +21,7 @@ def merge_loads(lake: Lakehouse, *batches: DataFrame) -> DataFrame:
 
     A stored row gives way only to one that a full rebuild would prefer, so batches may come late or twice.
     """
-    table = KeyedTable(
-        lake, CURRENT_MOVIES, ["work_key"], lambda rows: keep_first(rows, ["work_key"], [F.desc(LOADED_AT), "delivered"])
-    )
+    table = KeyedTable(lake, CURRENT_MOVIES, ["work_key"], [F.desc(LOADED_AT), "delivered"])
     delivered = F.array(*CATALOGUE_COLUMNS["movies_info"]).alias("delivered")
     for batch in batches:
         table.merge(clean_entries(surviving_entries(batch), keep=["work_key", delivered]))

@@ -17,6 +17,7 @@ from reelhouse.silver.movies import movie_info
 from reelhouse.silver.rates import closing_quotes, daily_rates
 from reelhouse.silver.reviews import cleaned_review, ratings, reviews
 from reelhouse.sources.lakehouse import Lakehouse
+from reelhouse.sources.scratch import materialize
 
 
 def rebuild_silver(bronze: Bronze, lake: Lakehouse) -> None:
@@ -81,6 +82,10 @@ class StoredSilver:
         """The credits in some roles. A reader that removes repeats anyway can waive ``distinct``."""
         return self._read(tables.CREDITS).where(F.col("tipo_entidade").isin(*roles))
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """Some of these rows in a form that is cheap to read several times."""
+        return rows
+
 
 class DerivedSilver:
     """The same rows as ``StoredSilver``, computed from Bronze as part of the reader's own plan.
@@ -124,6 +129,9 @@ class DerivedSilver:
         raw = self._bronze["credits_and_tags"]
         return credits(raw, roles) if distinct else credited_names(raw, roles)
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
 
 type Silver = StoredSilver | DerivedSilver
 

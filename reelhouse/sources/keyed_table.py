@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.survivors import Order, keep_first
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
 BUCKETS_SETTING = "spark.reelhouse.upsertBuckets"
@@ -17,45 +18,40 @@ BUCKETS_SETTING = "spark.reelhouse.upsertBuckets"
 class KeyedTable:
     """A table with one row per key, in hash buckets so that a merge rewrites only the buckets it touches.
 
-    ``resolve`` reduces stored and arriving rows to one row per key, and must give the same answer
-    when a batch arrives twice. The number of buckets is fixed when the table is first written:
-    ``spark.reelhouse.upsertBuckets``, or else one per core of the cluster. There is one writer at a time.
+    Of a stored and an arriving row, the first in ``order`` stays, so batches may come late or twice.
+    The number of buckets is fixed when the table is first written: ``spark.reelhouse.upsertBuckets``,
+    or else one per core of the cluster. There is one writer at a time.
     """
 
-    def __init__(
-        self, lake: Lakehouse, table: Table, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, lake: Lakehouse, table: Table, keys: Sequence[str], order: Order) -> None:
         self._lake = lake
         self._table = replace(table, ddl=f"{table.ddl}, bucket int", partition_by=("bucket",))
         self._keys = keys
-        self._resolve = resolve
+        self._order = order
 
     def read(self) -> DataFrame:
         return self._lake.read_or_empty(self._table).drop("bucket")
 
-    def merge(self, arriving: DataFrame) -> None:
-        """Upsert a batch.
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert a batch that has at most one row per key, so that no key can crowd a bucket.
 
         The merged buckets are written aside before they replace the stored ones, so a stop in the
         middle of replacing them loses nothing: the next merge first finishes from that copy.
         """
         self._finish_stopped_merge()
-        bucket = F.pmod(F.hash(*self._keys), F.lit(self._bucket_count())).alias("bucket")
-        stored = self._lake.read_or_empty(self._table)
-
-        def merged_into(current: DataFrame) -> DataFrame:
-            resolved = self._resolve(current.drop("bucket").unionByName(arriving))
-            return resolved.select("*", bucket).hint("rebalance", "bucket")
-
+        buckets = self._bucket_count()
+        arriving = batch.withColumn("bucket", F.pmod(F.hash(*self._keys), F.lit(buckets)))
         if not self._lake.has(self._table):
-            self._lake.put_partitions(self._table, merged_into(stored))
+            self._lake.put_partitions(self._table, arriving.repartitionById(buckets, "bucket"))
             return
 
         copy = self._aside(f"copies/{uuid4().hex}")
         arriving.persist()
         try:
-            touched = [row.bucket for row in arriving.select(bucket).distinct().collect()]
-            merged = self._lake.replace(copy, merged_into(stored.where(F.col("bucket").isin(touched))))
+            touched = [row.bucket for row in arriving.select("bucket").distinct().collect()]
+            stored = self._lake.read(self._table).where(F.col("bucket").isin(touched))
+            rivals = stored.unionByName(arriving).repartitionById(buckets, "bucket")
+            merged = self._lake.replace(copy, keep_first(rivals, ["bucket", *self._keys], self._order))
         finally:
             arriving.unpersist()
         self._lake.put_partitions(self._table, merged)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
 from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
-from reelhouse.operators.survivors import keep_first
 from reelhouse.silver.engagement import shift_sign
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -21,13 +20,9 @@ READING_QUALITY = Table(
     "window_start timestamp, row_count bigint, no_id_rows bigint, shifted_rows bigint, alert boolean",
 )
 FEED_ARRIVALS = Table(
-    "monitoring",
-    "feed_arrivals",
-    "id_filme bigint, info_at timestamp, financials_at timestamp, matched_loads bigint, batch_id bigint",
+    "monitoring", "feed_arrivals", "id_filme bigint, info_at timestamp, financials_at timestamp, matched_loads bigint"
 )
 
-_DELIVERY = ["id_filme", "info_at"]
-
 
 def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame) -> DataFrame:
     """Update the sliding three-day windows that a stream of raw readings touches, and return all windows."""
@@ -39,9 +34,7 @@ def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame)
     tolerated = F.col("row_count") * F.lit(alert_share).cast("decimal(10,9)")
     windows = counts.withColumn("alert", F.col("shifted_rows") > tolerated)
     # A window's count only grows, so the higher count is the later state.
-    table = KeyedTable(
-        lake, READING_QUALITY, ["window_start"], lambda rows: keep_first(rows, ["window_start"], [F.desc("row_count")])
-    )
+    table = KeyedTable(lake, READING_QUALITY, ["window_start"], [F.desc("row_count")])
     catch_up(windows, lake, READING_QUALITY, lambda batch, _: table.merge(batch), "update")
     return table.read()
 
@@ -49,41 +42,30 @@ def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame)
 def follow_feed_arrival(lake: Lakehouse, raw_info: DataFrame, raw_financials: DataFrame) -> DataFrame:
     """Match film deliveries with the figures loaded within the next 24 hours, and return all deliveries.
 
-    An outer stream join would have to give up on late rows. So every delivery is stored at once,
-    and an inner join adds each match whenever its second half arrives. Both sides are first
-    reduced to one row per film and load, and meet by film and day, which keeps join groups small.
+    An outer stream join would have to give up on late rows, and would pair every row of a busy film
+    with every other. Instead both streams feed one aggregation by film and day that remembers only
+    distinct load times, so the number of loads in two days bounds each entry of the state.
     """
-    deliveries = raw_info.select(film_id(), F.col(LOADED_AT).alias("info_at")).dropna()
-    figures = raw_financials.select(film_id(), F.col(LOADED_AT).alias("financials_at")).dropna()
-    days_in_reach = F.explode(F.sequence(utc_day("info_at"), F.date_add(utc_day("info_at"), 1)))
-    delay = F.unix_micros("financials_at") - F.unix_micros("info_at")
-    matches = (
-        deliveries.distinct()
-        .withColumn("day", days_in_reach)
-        .join(figures.distinct().withColumn("day", utc_day("financials_at")), ["id_filme", "day"])
-        .where(delay.between(0, SECONDS_PER_DAY * 1_000_000))
-        .drop("day")
+    day, loaded_at = utc_day(LOADED_AT), F.col(LOADED_AT)
+    deliveries = raw_info.select(film_id(), day.alias("day"), loaded_at.alias("info_at"))
+    days_served = F.explode(F.array(F.date_sub(day, 1), day))
+    figures = raw_financials.select(film_id(), days_served.alias("day"), loaded_at.alias("financials_at"))
+    loads = (
+        deliveries.unionByName(figures, allowMissingColumns=True)
+        .groupBy("id_filme", "day")
+        .agg(F.collect_set("info_at").alias("info_loads"), F.collect_set("financials_at").alias("money_loads"))
+        .where(F.isnotnull("id_filme"))
+        .withColumn("info_at", F.explode("info_loads"))
     )
-    table = KeyedTable(lake, FEED_ARRIVALS, _DELIVERY, _add_up_matches)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        news = batch.groupBy(*_DELIVERY).agg(
-            F.min("financials_at").alias("financials_at"), F.count("financials_at").alias("matched_loads")
-        )
-        table.merge(news.withColumn("batch_id", F.lit(batch_id)))
-
-    catch_up(matches.unionByName(deliveries, allowMissingColumns=True), lake, FEED_ARRIVALS, store)
-    return table.read().drop("batch_id")
-
-
-def _add_up_matches(rows: DataFrame) -> DataFrame:
-    """Combine a delivery's stored and arriving row. If both name the same batch, the stored one already includes it."""
-    replayed = F.min("batch_id") == F.max("batch_id")
-    return rows.groupBy(*_DELIVERY).agg(
-        F.min("financials_at").alias("financials_at"),
-        F.when(replayed, F.max("matched_loads")).otherwise(F.sum("matched_loads")).alias("matched_loads"),
-        F.max("batch_id").alias("batch_id"),
+    deadline = F.timestamp_micros(F.unix_micros("info_at") + SECONDS_PER_DAY * 1_000_000)
+    in_time = F.filter("money_loads", lambda load: load.between(F.col("info_at"), deadline))
+    arrivals = loads.select(
+        "id_filme", "info_at", F.array_min(in_time).alias("financials_at"), F.size(in_time).alias("matched_loads")
     )
+    # A delivery's matches only grow, so the higher count is the later state.
+    table = KeyedTable(lake, FEED_ARRIVALS, ["id_filme", "info_at"], [F.desc("matched_loads")])
+    catch_up(arrivals, lake, FEED_ARRIVALS, lambda batch, _: table.merge(batch), "update")
+    return table.read()
 
 
 def stream_quality_monitor(
@@ -97,4 +79,5 @@ def stream_quality_monitor(
 def stream_feed_arrival(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the film and money feeds as two streams, to see which deliveries get their figures within a day."""
     bronze = Bronze.open(spark, data_dir)
-    return replay(partial(follow_feed_arrival, Lakehouse(spark, lake_dir)), bronze["movies_info"], bronze["movies_financials"])
+    follow = partial(follow_feed_arrival, Lakehouse(spark, lake_dir))
+    return replay(follow, *(bronze[source].select("id", LOADED_AT) for source in ("movies_info", "movies_financials")))

@@ -11,7 +11,6 @@ from reelhouse.bronze.tables import CATALOGUE_COLUMNS, Bronze
 from reelhouse.functions.numbers import exact_mean
 from reelhouse.functions.text import fingerprint
 from reelhouse.gold.catalogue import open_catalogue
-from reelhouse.operators.survivors import keep_first
 from reelhouse.silver.reviews import cleaned_rating, cleaned_review
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -57,7 +56,7 @@ def follow_review_scores(lake: Lakehouse, titles: DataFrame, raw: DataFrame) ->
         )
     )
     # A film's count only grows, so the higher count is the later state.
-    table = KeyedTable(lake, REVIEW_SCORES, ["id_filme"], lambda rows: keep_first(rows, ["id_filme"], [F.desc("reviews")]))
+    table = KeyedTable(lake, REVIEW_SCORES, ["id_filme"], [F.desc("reviews")])
     catch_up(scores, lake, REVIEW_SCORES, lambda batch, _: table.merge(titles.join(batch, "id_filme")), "update")
     return table.read()
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, QUOTES, Bronze
 from reelhouse.functions.money import RATE
-from reelhouse.operators.survivors import keep_first, keep_newest
+from reelhouse.operators.survivors import keep_newest
 from reelhouse.silver.engagement import cleaned_reading
-from reelhouse.silver.financials import dollar_figures, keep_best_figures, with_reais
+from reelhouse.silver.financials import best_figures_first, dollar_figures, with_reais
 from reelhouse.silver.rates import closing_quotes, latest_rate
 from reelhouse.silver.tables import ENGAGEMENT, FINANCIALS
 from reelhouse.sources.keyed_table import KeyedTable
@@ -25,18 +25,20 @@ CURRENT_FINANCIALS = Table("silver", "current_financials", f"raw_id string, {FIN
 
 def follow_engagement(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Upsert a stream of raw readings so that the newest wins, and return the stored table."""
-    table = KeyedTable(
-        lake, CURRENT_ENGAGEMENT, ["raw_id"], lambda rows: keep_first(rows, ["raw_id"], [F.desc(LOADED_AT), "delivered"])
-    )
+    table = KeyedTable(lake, CURRENT_ENGAGEMENT, ["raw_id"], [F.desc(LOADED_AT), "delivered"])
     delivered = F.array(*CATALOGUE_COLUMNS["movies_metrics"]).alias("delivered")
     columns = [F.col("id").alias("raw_id"), *cleaned_reading(), delivered]
-    catch_up(raw, lake, CURRENT_ENGAGEMENT, lambda batch, _: table.merge(keep_newest(batch, ["id"], LOADED_AT).select(columns)))
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        table.merge(keep_newest(batch, ["id"], LOADED_AT).select(columns))
+
+    catch_up(raw, lake, CURRENT_ENGAGEMENT, upsert)
     return table.read().drop("delivered")
 
 
 def follow_financials(lake: Lakehouse, rate: Column, raw: DataFrame) -> DataFrame:
     """Upsert a stream of raw figures so that the best win, converted at a fixed rate, and return the stored table."""
-    table = KeyedTable(lake, CURRENT_FINANCIALS, ["raw_id"], partial(keep_best_figures, key="raw_id"))
+    table = KeyedTable(lake, CURRENT_FINANCIALS, ["raw_id"], best_figures_first())
     catch_up(raw, lake, CURRENT_FINANCIALS, lambda batch, _: table.merge(with_reais(dollar_figures(batch), rate)))
     return table.read()
 
