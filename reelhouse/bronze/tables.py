@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from reelhouse.functions.numbers import whole_value
+from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
 LOADED_AT = "ingestion_datetime"
@@ -73,13 +74,18 @@ def newest_load_days(raw: DataFrame, count: int = 1) -> list[Column]:
     return [F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in found]
 
 
+def adopted_history(lake: Lakehouse) -> str:
+    """The folder of exports that the lakehouse's Bronze continues, or the empty text."""
+    pointer = lake.root / _HISTORY_POINTER
+    return pointer.read_text() if pointer.exists() else ""
+
+
 def adopt_history(lake: Lakehouse, history_dir: str) -> None:
     """Make a folder of ``<table>.parquet`` exports the oldest part of Bronze, in place and without copying it."""
-    pointer = lake.root / _HISTORY_POINTER
-    adopted = pointer.read_text() if pointer.exists() else ""
+    adopted, wanted = adopted_history(lake), Location(lake.spark, history_dir).absolute_uri()
     if not adopted:
-        pointer.write_text(history_dir)
-    elif adopted != history_dir:
+        (lake.root / _HISTORY_POINTER).write_text(wanted)
+    elif adopted != wanted:
         raise ValueError(f"this lakehouse already continues the history in {adopted}")
 
 
@@ -110,11 +116,30 @@ class Bronze:
         lake = Lakehouse(spark, data_dir)
         if not (lake.root / "bronze").exists():
             return cls(partial(exported, data_dir))
-        pointer = lake.root / _HISTORY_POINTER
-        history_dir = pointer.read_text() if pointer.exists() else ""
+        history_dir = adopted_history(lake)
 
         def read(name: str) -> DataFrame:
             appended = lake.read_or_empty(BRONZE_TABLES[name]).drop(*FILE_ORIGIN, "response_id")
-            return exported(history_dir, name).unionByName(appended, allowMissingColumns=True) if history_dir else appended
+            if not history_dir:
+                return appended
+            return exported(history_dir, name).unionByName(appended, allowMissingColumns=True)
+
+        return cls(read)
+
+    @classmethod
+    def stream(cls, lake: Lakehouse, bytes_per_batch: int = 64 * 2**30) -> Bronze:
+        """A lakehouse's Bronze as streams that bring the adopted history and then every load as it is appended."""
+        history_dir = adopted_history(lake)
+
+        def files(name: str, path: str, file_format: str) -> DataFrame:
+            reader = lake.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+            return reader.load(path, file_format, RAW_DDL[name])
+
+        def read(name: str) -> DataFrame:
+            appended = files(name, lake.location(BRONZE_TABLES[name]).make_folder().uri, lake.format)
+            if not history_dir:
+                return appended
+            # A file stream takes a single file only if its path is a pattern.
+            return files(name, f"{history_dir}/{{{name}.parquet}}", "parquet").unionByName(appended)
 
         return cls(read)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,10 +46,10 @@ def capitalised(name: Column) -> Column:
 def spelling_key(name: Column | str) -> Column:
     """The name's letters and digits in lower case and without accents.
 
-    Spark has no Unicode decomposition, so that one step runs in Arrow.
+    Spark has no function for Unicode decomposition, but it ships the ICU library, which does.
     """
-    decomposed = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFD"), "string")
-    return F.regexp_replace(F.lower(decomposed(name)), r"[^\p{L}0-9]+", "")
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
+    return F.when(F.isnotnull(name), F.regexp_replace(F.lower(decomposed), r"[^\p{L}0-9]+", ""))
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

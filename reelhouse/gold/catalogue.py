@@ -143,7 +143,7 @@ class StarCatalogue(Catalogue):
 def open_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     """The catalogue from the most refined complete layer that the folder has: Gold, Silver or Bronze."""
     lake = Lakehouse(spark, data_dir)
-    if lake.has_finished(tables.STAR_TABLES):
+    if lake.is_sealed(tables.STAR_TABLES):
         return StarCatalogue(lake)
     return SilverCatalogue(open_silver(spark, data_dir))
 

@@ -63,7 +63,7 @@ def dim_reviews(silver: Silver, keys: DataFrame) -> DataFrame:
     scores = review_scores(silver).join(keys, "id_filme")
     summaries = scores.select(
         "sk_movie_id",
-        F.col("reviews").alias("qtd_avaliacoes_usuarios"),
+        F.col("reviews").try_cast("int").alias("qtd_avaliacoes_usuarios"),
         F.round("mean_rating", 2).alias("nota_media_usuarios"),
         LOADED_AT,
     )
@@ -74,7 +74,8 @@ def fact_performance(silver: Silver, keys: DataFrame) -> DataFrame:
     """The money and audience figures of each film that has a key, null where it has none."""
     catalogue = SilverCatalogue(silver)
     money = catalogue.money(reais=True).withColumnRenamed(LOADED_AT, "money_loaded_at")
-    figures = keys.withColumnRenamed("id_filme", FILM).join(money, FILM, "left").join(catalogue.audience(), FILM, "left")
+    films = keys.withColumnRenamed("id_filme", FILM)
+    figures = films.join(money, FILM, "left").join(catalogue.audience(), FILM, "left")
     return figures.withColumn(LOADED_AT, F.coalesce("money_loaded_at", LOADED_AT)).drop(FILM, "money_loaded_at")
 
 
@@ -109,7 +110,10 @@ COMPANIES = Branch(
 
 
 def rebuild_star(silver: Silver, lake: Lakehouse) -> None:
-    """Replace the star. Dimensions are stored first and read back, so every reference is to a stored key."""
+    """Replace the star. Dimensions are stored first and read back, so every reference is to a stored key.
+
+    The star is sealed last: after a stop halfway, no report joins new dimensions to old bridges.
+    """
     lake.create_layer("gold")
     branches = (GENRES, PEOPLE, COMPANIES)
 
@@ -137,6 +141,7 @@ def rebuild_star(silver: Silver, lake: Lakehouse) -> None:
             *(partial(store_bridge, branch, links) for branch, links in zip(branches, links_by_branch)),
         ],
     )
+    lake.seal(tables.STAR_TABLES)
 
 
 def _store_bridge_alone(branch: Branch, silver: Silver, lake: Lakehouse) -> DataFrame:

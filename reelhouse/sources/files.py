@@ -26,6 +26,10 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute_uri(self) -> str:
+        """The path with its file system, so that it means the same to any application."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

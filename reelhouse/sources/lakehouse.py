@@ -59,6 +59,15 @@ class Lakehouse:
         """True if the last ``replace`` of every one of the tables ran to its end."""
         return all((self.location(table) / "_SUCCESS").exists() for table in tables)
 
+    def seal(self, tables: Iterable[Table]) -> None:
+        """Mark tables as built together. Replacing one of them clears its folder and so breaks the seal."""
+        for table in tables:
+            (self.location(table) / "_SEALED").write_text()
+
+    def is_sealed(self, tables: Iterable[Table]) -> bool:
+        """True if none of the tables has been replaced since they were sealed."""
+        return all((self.location(table) / "_SEALED").exists() for table in tables)
+
     def read(self, table: Table) -> DataFrame:
         stored = self.spark.read.schema(table.schema).load(self.location(table).uri, self.format)
         return stored.select(table.schema.names) if table.partition_by else stored
@@ -82,17 +91,6 @@ class Lakehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).save(self.location(table).uri, mode="append")
 
-    def register(self, tables: Iterable[Table], database_prefix: str = "") -> None:
-        """Make stored tables visible to SQL as ``<prefix><layer>.<table>``, creating absent databases."""
-        catalog = self.spark.catalog
-        for table in tables:
-            database = database_prefix + table.layer
-            name = f"{database}.{table.name}"
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-            if not catalog.tableExists(name):
-                catalog.createTable(name, self.location(table).uri, self.format, table.schema.toNullable())
-            catalog.refreshTable(name)
-
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, table.schema).write.format(self.format)
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer

@@ -4,7 +4,7 @@
     <landing>/rates/<any name>
 
 A drop is named like ``20260330T083000.000000Z``. Quoted line breaks make a CSV file unsplittable,
-so a large one comes in several parts, each opening with the header.
+so a large one comes in several parts, each opening with the header and small enough for a task's memory.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelhouse.functions.dates import utc_text
+from reelhouse.operators.schemas import no_rows
 from reelhouse.sources.files import Location
 
 DROP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 PART_KEY = ("source_name", "drop", "file_id", "part")
 ORIGIN_DDL = "drop string, file_id bigint, part int"
-PART_KEY_DDL = f"source_name string, {ORIGIN_DDL}"
+PART_DDL = f"source_name string, {ORIGIN_DDL}, bytes bigint, verdict string"
 RATE_CALL_DDL = "response_id bigint, fetched_at timestamp, json_text string"
 
 # Spark's defaults treat a backslash as the escape and every line as a record, which shifts columns
@@ -32,6 +35,11 @@ def landed_at(drop: Column | str = "drop") -> Column:
     return F.to_timestamp(drop, DROP_PATTERN + "X")
 
 
+def drop_name(moment: Column | str) -> Column:
+    """The name of the drop made at a time."""
+    return utc_text(moment, DROP_PATTERN + "'Z'")
+
+
 def expected_header(columns_by_source: Mapping[str, Sequence[str]]) -> Column:
     """The header that the row's ``source_name`` must have, null for an unknown source."""
     headers = [",".join(columns) for columns in columns_by_source.values()]
@@ -50,29 +58,28 @@ class Landing:
     def source_folder(self, source: str) -> Location:
         return self.csv / f"source_name={source}"
 
-    def files(self) -> DataFrame:
-        """The key of every landed part, taken from the folder listing without opening any."""
-        listing = f"path string, modificationTime timestamp, length bigint, content binary, {PART_KEY_DDL}"
-        return self.spark.read.load(self.csv.uri, "binaryFile", listing).select(*PART_KEY)
-
-    def verdicts(
-        self, columns_by_source: Mapping[str, Sequence[str]], since: str = "", paths: Sequence[str] = ()
-    ) -> DataFrame:
-        """Each part's ``verdict``: 'accepted', 'unknown_source' or 'bad_header'.
+    def parts(self, columns_by_source: Mapping[str, Sequence[str]], paths: Sequence[str] = ()) -> DataFrame:
+        """Every landed part, or those at ``paths``, with its size in ``bytes`` and its ``verdict``.
 
-        The CSV reader would skip any first line as the header, so it is compared here as raw text.
-        Only the drops from ``since`` on are read, and only the given ``paths`` if there are any.
+        The verdict is 'accepted', 'unknown_source' or 'bad_header'. The CSV reader would skip any first
+        line as the header, so it is compared here byte by byte. Without the verdict no file is opened.
         """
-        header = expected_header(columns_by_source)
-        reader = self.spark.read.schema(f"value string, {PART_KEY_DDL}").option("basePath", self.csv.uri)
-        lines = (
-            reader.text(list(paths or [self.csv.uri]), lineSep="\n")
-            .where((F.col("drop") >= since) & (F.col("_metadata.file_block_start") == 0))
-            .withColumn("line", F.monotonically_increasing_id())
+        reader = self.spark.read.format("binaryFile").option("basePath", self.csv.uri)
+        listing = reader.load(list(paths or [self.csv.uri])) if self.csv.exists() else None
+        if listing is None or "part" not in listing.columns:
+            return no_rows(self.spark, StructType.fromDDL(PART_DDL))
+        header_line = F.concat(expected_header(columns_by_source), F.lit("\n"))
+        opening = F.substring("content", F.lit(1), F.octet_length(header_line)).cast("string")
+        has_header = F.concat(opening, F.lit("\n")).startswith(header_line)
+        verdict = F.when(header_line.isNull(), "unknown_source").when(has_header, "accepted").otherwise("bad_header")
+        return listing.withColumn("source_name", F.coalesce(F.col("source_name").cast("string"), F.lit(""))).select(
+            "source_name",
+            "drop",
+            F.col("file_id").cast("bigint"),
+            "part",
+            F.col("length").alias("bytes"),
+            verdict.alias("verdict"),
         )
-        opens_with_header = F.min(F.when(F.col("value") == header, F.col("line"))) == F.min("line")
-        verdict = F.when(header.isNull(), "unknown_source").when(opens_with_header, "accepted").otherwise("bad_header")
-        return lines.groupBy(*PART_KEY).agg(verdict.alias("verdict"))
 
     def records(self, source: str, columns: Sequence[str]) -> DataFrame:
         """All records of a source's files as untrimmed text; short ones padded, surplus fields dropped."""

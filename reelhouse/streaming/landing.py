@@ -27,7 +27,7 @@ def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_bat
     def append(batch: DataFrame, _batch_id: int) -> None:
         paths = [unquote(row.file_url) for row in batch.select("file_url").distinct().collect()]
         if paths:
-            verdicts = landing.verdicts(CATALOGUE_COLUMNS, paths=paths)
+            verdicts = landing.parts(CATALOGUE_COLUMNS, paths)
             lake.put_partitions(table, accepted_records(batch.drop("file_url"), verdicts))
 
     if landing.source_folder(source).exists():

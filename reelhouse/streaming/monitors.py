@@ -14,6 +14,9 @@ from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.streaming.runner import catch_up, replay
 
+# A window raises an alert if more than this share of its readings have shifted.
+ALERT_SHARE = 0.05
+
 READING_QUALITY = Table(
     "monitoring",
     "reading_quality",
@@ -69,7 +72,7 @@ def follow_feed_arrival(lake: Lakehouse, raw_info: DataFrame, raw_financials: Da
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, alert_share: float = 0.05
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, alert_share: float = ALERT_SHARE
 ) -> DataFrame:
     """Replay the audience readings as a stream, flagging three-day windows with too many shifted rows."""
     follow = partial(follow_reading_quality, Lakehouse(spark, lake_dir), alert_share)

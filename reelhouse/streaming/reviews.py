@@ -61,6 +61,11 @@ def follow_review_scores(lake: Lakehouse, titles: DataFrame, raw: DataFrame) ->
     return table.read()
 
 
+def film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and title of every catalogue film, written out once for all batches."""
+    return materialize(open_catalogue(spark, data_dir).films().select("id_filme", "titulo"))
+
+
 def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the reviews as a stream, cleaning each and passing it on once, however much later it comes again."""
     return replay(partial(follow_reviews, Lakehouse(spark, lake_dir)), Bronze.open(spark, data_dir)["movies_reviews"])
@@ -68,6 +73,5 @@ def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def stream_review_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the reviews as a stream, keeping each catalogue film's review count and mean rating current."""
-    titles = materialize(open_catalogue(spark, data_dir).films().select("id_filme", "titulo"))
-    follow = partial(follow_review_scores, Lakehouse(spark, lake_dir), titles)
+    follow = partial(follow_review_scores, Lakehouse(spark, lake_dir), film_titles(spark, data_dir))
     return replay(follow, Bronze.open(spark, data_dir)["movies_reviews"])

@@ -43,14 +43,19 @@ def follow_financials(lake: Lakehouse, rate: Column, raw: DataFrame) -> DataFram
     return table.read()
 
 
+def fixed_rate(spark: SparkSession, data_dir: str) -> Column:
+    """The latest rate as a constant, so that no batch has to work it out again."""
+    (rate,) = spark.range(1).select(latest_rate(closing_quotes(Bronze.open(spark, data_dir)[QUOTES]))).first()
+    return F.lit(rate).cast(RATE)
+
+
 def stream_engagement_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the audience readings as a stream; each id ends with its newest, whatever the order of arrival."""
-    return replay(partial(follow_engagement, Lakehouse(spark, lake_dir)), Bronze.open(spark, data_dir)["movies_metrics"])
+    follow = partial(follow_engagement, Lakehouse(spark, lake_dir))
+    return replay(follow, Bronze.open(spark, data_dir)["movies_metrics"])
 
 
 def stream_financials_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay budgets and revenues as a stream; each id ends with its best, converted at the latest rate."""
-    bronze = Bronze.open(spark, data_dir)
-    (rate,) = spark.range(1).select(latest_rate(closing_quotes(bronze[QUOTES]))).first()
-    follow = partial(follow_financials, Lakehouse(spark, lake_dir), F.lit(rate).cast(RATE))
-    return replay(follow, bronze["movies_financials"])
+    follow = partial(follow_financials, Lakehouse(spark, lake_dir), fixed_rate(spark, data_dir))
+    return replay(follow, Bronze.open(spark, data_dir)["movies_financials"])
