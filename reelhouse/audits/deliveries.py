@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, Bronze, film_id
 from reelhouse.functions.dates import utc_day
 from reelhouse.functions.money import MONEY, dollar_amount
-from reelhouse.functions.text import fingerprint, is_placeholder
+from reelhouse.functions.text import clean_text, fingerprint, is_placeholder
 from reelhouse.operators.joins import lookup, stack
-from reelhouse.operators.schemas import schema_findings
+from reelhouse.operators.schemas import schema_findings, select_filled
+from reelhouse.silver.engagement import site_rating, sound_popularity, votes
 from reelhouse.silver.layer import open_silver
+from reelhouse.silver.movies import known_status, release_date, running_minutes
+from reelhouse.silver.reviews import user_rating
 
 # What consumers of the raw audience readings expect of them.
 EXPECTED_METRICS = """id bigint NOT NULL, popularity double, vote_average double, vote_count int,
@@ -42,7 +45,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_placeholder(text), "placeholder")
         .when(text.startswith(" ") | text.endswith(" "), "padded")
     )
-    counts = [F.count_if(F.col("kind") == name).alias(f"{name}_values") for name in ("null", "blank", "placeholder", "padded")]
+    kinds = ("null", "blank", "placeholder", "padded")
+    counts = [F.count_if(F.col("kind") == name).alias(f"{name}_values") for name in kinds]
     return (
         cells.withColumn("kind", kind)
         .groupBy("table_name", "column_name", "load_day")
@@ -50,6 +54,56 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _typed_values() -> dict[str, dict[str, Column]]:
+    """For each raw table, the columns that Silver gives a type, with the value that it reads from them."""
+    return {
+        "movies_info": {
+            "release_date": release_date("release_date"),
+            "runtime": running_minutes("runtime"),
+            "status": known_status("status"),
+        },
+        "movies_financials": {"budget": dollar_amount("budget"), "revenue": dollar_amount("revenue")},
+        "movies_metrics": {
+            "popularity": sound_popularity(),
+            "vote_average": site_rating("vote_average"),
+            "vote_count": votes("vote_count"),
+            "average_rating": site_rating("average_rating"),
+            "num_votes": votes("num_votes"),
+        },
+        "movies_reviews": {"nota": user_rating("nota")},
+    }
+
+
+def cleaning_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered values of each typed column the cleaning turns into nulls, and the text lost most often.
+
+    Nulls and placeholders are not delivered values. A frequent lost text is a format worth a new rule.
+    """
+    bronze = Bronze.open(spark, data_dir)
+
+    def cells(source: str, values: dict[str, Column]) -> DataFrame:
+        judged = [
+            F.struct(F.lit(name).alias("column_name"), clean_text(name).alias("text"), value.isNull().alias("lost"))
+            for name, value in values.items()
+        ]
+        return bronze[source].select(F.lit(source).alias("table_name"), F.inline(F.array(judged)))
+
+    lost_text, rows = F.col("lost_text"), F.col("count")
+    commonest = F.min(F.when(lost_text.isNotNull(), F.struct(-rows, lost_text)))["lost_text"]
+    return (
+        stack(cells(source, values) for source, values in _typed_values().items())
+        .where(F.isnotnull("text"))
+        .groupBy("table_name", "column_name", F.when(F.col("lost"), F.col("text")).alias("lost_text"))
+        .count()
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum(rows).alias("delivered_values"),
+            F.sum(F.when(lost_text.isNotNull(), rows).otherwise(0)).alias("lost_values"),
+            commonest.alias("commonest_lost_text"),
+        )
+    )
+
+
 def load_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each Bronze load is new, resent from an earlier load, or repeated within the load.
 
@@ -59,7 +113,10 @@ def load_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Bronze.open(spark, data_dir)
     deliveries = stack(
         bronze[source].select(
-            F.lit(source).alias("table_name"), fingerprint(*columns).alias("content"), F.col(LOADED_AT).alias("load"), LOADED_AT
+            F.lit(source).alias("table_name"),
+            fingerprint(*columns).alias("content"),
+            F.col(LOADED_AT).alias("load"),
+            LOADED_AT,
         )
         for source, columns in CATALOGUE_COLUMNS.items()
     )
@@ -80,10 +137,12 @@ def load_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film ids whose delivered revenues disagree, and how far keeping the highest overstates the newest."""
     raw = Bronze.open(spark, data_dir)["movies_financials"]
-    amounts = raw.groupBy(film_id(), dollar_amount("revenue").alias("usd")).agg(F.max(LOADED_AT).alias(LOADED_AT)).dropna()
     newest = F.max(F.struct(LOADED_AT, "usd"))["usd"]
     return (
-        amounts.groupBy("id_filme")
+        select_filled(raw, film_id(), dollar_amount("revenue").alias("usd"), LOADED_AT)
+        .groupBy("id_filme", "usd")
+        .agg(F.max(LOADED_AT).alias(LOADED_AT))
+        .groupBy("id_filme")
         .agg(
             F.count("*").alias("distinct_amounts"),
             F.min("usd").alias("lowest_usd"),
@@ -97,8 +156,12 @@ def financial_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withdrawn_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits that Silver keeps from old loads although the film's newest list of that role lacks them."""
-    credits = open_silver(spark, data_dir).credits().where(F.isnotnull("id_filme")).withColumnRenamed(LOADED_AT, "last_seen")
+    credits = open_silver(spark, data_dir).credits().withColumnRenamed(LOADED_AT, "last_seen")
     credit_list = ["id_filme", "tipo_entidade"]
-    deliveries = credits.groupBy(*credit_list).agg(F.max("last_seen").alias("newest_delivery"))
+    deliveries = (
+        credits.groupBy(*credit_list)
+        .agg(F.min("last_seen").alias("oldest_delivery"), F.max("last_seen").alias("newest_delivery"))
+        .where(F.col("oldest_delivery") < F.col("newest_delivery"))
+    )
     withdrawn = lookup(credits, deliveries, credit_list).where(F.col("last_seen") < F.col("newest_delivery"))
     return withdrawn.select("id_filme", "nome_entidade", "tipo_entidade", "last_seen", "newest_delivery")

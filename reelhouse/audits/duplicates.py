@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
 from reelhouse.functions.money import MONEY_TOTAL, total
 from reelhouse.functions.text import clean_text, fingerprint
-from reelhouse.gold.catalogue import FILM, SilverCatalogue
 from reelhouse.operators.joins import lookup, stack
-from reelhouse.operators.survivors import keep_newest
+from reelhouse.operators.schemas import select_filled
+from reelhouse.operators.survivors import keep_first, keep_newest
 from reelhouse.silver.credits import ACTOR
 from reelhouse.silver.layer import open_silver
 from reelhouse.silver.movies import surviving_entries, work_key
@@ -24,22 +24,23 @@ def listed_ids(raw: DataFrame) -> DataFrame:
     entries = raw.select("id", "tconst", LOADED_AT)
     listed = entries.select(film_id(), F.lit(False).alias("kept"))
     surviving = surviving_entries(entries).select(film_id(), F.lit(True).alias("kept"))
-    return stack([listed, surviving]).groupBy("id_filme").agg(F.max("kept").alias("kept")).where(F.isnotnull("id_filme"))
+    ids = stack([listed, surviving]).groupBy("id_filme").agg(F.max("kept").alias("kept"))
+    return ids.where(F.isnotnull("id_filme"))
 
 
 def crosswalk(raw: DataFrame) -> DataFrame:
     """Every film id with the film that stands for it: itself if kept, else the survivor of its newest work."""
     entries = raw.select("id", "tconst", LOADED_AT)
     survivors = surviving_entries(entries).select("work_key", film_id().alias("canonical_id"))
-    listings = entries.select(film_id(), work_key(), LOADED_AT).where(F.isnotnull("id_filme"))
+    listings = select_filled(entries, film_id(), work_key(), LOADED_AT)
     by_work = lookup(keep_newest(listings, ["id_filme"], LOADED_AT), survivors, "work_key", "left")
+    by_survival = survivors.dropna().withColumn("id_filme", F.col("canonical_id"))
     claims = stack(
-        [
-            by_work.select("id_filme", "canonical_id", F.lit(False).alias("kept")),
-            survivors.select(F.col("canonical_id").alias("id_filme"), "canonical_id", F.lit(True).alias("kept")).dropna(),
-        ]
+        rows.select("id_filme", "canonical_id", F.lit(kept).alias("kept"))
+        for rows, kept in ((by_work, False), (by_survival, True))
     )
-    return claims.groupBy("id_filme").agg(F.max_by("canonical_id", "kept").alias("canonical_id"), F.max("kept").alias("kept"))
+    canonical_id = F.max_by("canonical_id", "kept").alias("canonical_id")
+    return claims.groupBy("id_filme").agg(canonical_id, F.max("kept").alias("kept"))
 
 
 def movie_id_crosswalk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -70,12 +71,9 @@ def duplicate_work_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres and actors whose film counts duplicate entries would inflate, and by how much."""
     silver = open_silver(spark, data_dir)
-    labels = stack(
-        [
-            silver.genres().select("id_filme", F.lit("genre").alias("kind"), F.col("nome_genero").alias("label")),
-            silver.credits([ACTOR]).select("id_filme", F.lit("actor").alias("kind"), F.col("nome_entidade").alias("label")),
-        ]
-    )
+    genres = silver.genres().select("id_filme", F.lit("genre"), "nome_genero")
+    actors = silver.credits([ACTOR]).select("id_filme", F.lit("actor"), "nome_entidade")
+    labels = genres.union(actors).toDF("id_filme", "kind", "label")
     return (
         lookup(labels, listed_ids(Bronze.open(spark, data_dir)["movies_info"]), "id_filme")
         .groupBy("kind", "label")
@@ -85,13 +83,17 @@ def duplicate_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _figures_by_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that a film stands for, with the id's own dollar figures if it has any."""
+    ids = crosswalk(Bronze.open(spark, data_dir)["movies_info"]).where(F.isnotnull("canonical_id"))
+    return ids.join(open_silver(spark, data_dir).best_figures(reais=False), "id_filme", "left")
+
+
 def duplicate_money_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget and revenue that leave the totals with each work's discarded ids, and works left without revenue."""
-    figures = SilverCatalogue(open_silver(spark, data_dir)).money().withColumnRenamed(FILM, "id_filme")
-    ids = crosswalk(Bronze.open(spark, data_dir)["movies_info"]).where(F.isnotnull("canonical_id"))
     kept, nothing = F.col("kept"), F.lit(0).cast(MONEY_TOTAL)
     works = (
-        ids.join(figures, "id_filme", "left")
+        _figures_by_work(spark, data_dir)
         .groupBy("canonical_id")
         .agg(
             F.count_if(~kept).alias("discarded_ids"),
@@ -104,6 +106,22 @@ def duplicate_money_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.withColumn("revenue_lost", F.isnull("kept_revenue_usd") & (F.col("removed_revenue_usd") > 0))
 
 
+def financials_remapped_to_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's best budget and revenue over all ids of its work, including the duplicate ids that Gold drops.
+
+    ``source_id`` is the id that delivered the figures. On a tie the film's own id wins, then the smallest.
+    """
+    best_first = [F.desc("receita_usd"), F.desc("orcamento_usd"), F.desc("kept"), "id_filme"]
+    return keep_first(_figures_by_work(spark, data_dir), ["canonical_id"], best_first).select(
+        "canonical_id",
+        F.col("id_filme").alias("source_id"),
+        "orcamento_usd",
+        "receita_usd",
+        "lucro_usd",
+        (~F.col("kept")).alias("recovered"),
+    )
+
+
 def reviews_remapped_to_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per work, including those written under the duplicate ids that Gold drops."""
     reviews = open_silver(spark, data_dir).reviews(distinct=False)

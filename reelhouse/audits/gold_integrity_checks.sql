@@ -3,8 +3,8 @@ WITH children(child_table, key_column, value, primary_key) AS (
     UNION ALL SELECT 'fact_movies_performance', 'sk_movie_id', sk_movie_id, [sk_movie_id] FROM gold_fact_performance
     UNION ALL SELECT 'bridge_movie_genre', unnest(['sk_movie_id', 'sk_genre_id']), unnest([sk_movie_id, sk_genre_id]),
                      [sk_movie_id, sk_genre_id] FROM gold_bridge_movie_genre
-    UNION ALL SELECT 'bridge_movie_person', unnest(['sk_movie_id', 'sk_person_id']), unnest([sk_movie_id, sk_person_id]),
-                     [sk_movie_id, sk_person_id] FROM gold_bridge_movie_person
+    UNION ALL SELECT 'bridge_movie_person', unnest(['sk_movie_id', 'sk_person_id']),
+                     unnest([sk_movie_id, sk_person_id]), [sk_movie_id, sk_person_id] FROM gold_bridge_movie_person
     UNION ALL SELECT 'bridge_movie_company', unnest(['sk_movie_id', 'sk_company_id']),
                      unnest([sk_movie_id, sk_company_id]), [sk_movie_id, sk_company_id] FROM gold_bridge_movie_company
 ), parents(key_column, value) AS (

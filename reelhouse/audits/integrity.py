@@ -42,7 +42,7 @@ def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each Silver table reach a catalogue film, and why the others are lost."""
     silver = open_silver(spark, data_dir)
     tables = {
-        "silver_financials": silver.financials(reais=False),
+        "silver_financials": silver.financials(),
         "silver_engagement": silver.engagement(),
         "silver_reviews": silver.ratings(),
         "silver_genres": silver.genres(),

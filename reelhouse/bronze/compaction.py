@@ -12,10 +12,8 @@ from reelhouse.operators.joins import stack
 from reelhouse.session import run_together
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
-COMPACTED_TABLES = {
-    source: Table("compacted", source, f"{text_ddl(source)}, first_load timestamp, last_load timestamp, deliveries bigint")
-    for source in CATALOGUE_COLUMNS
-}
+_DELIVERED = "first_load timestamp, last_load timestamp, deliveries bigint"
+COMPACTED_TABLES = {name: Table("compacted", name, f"{text_ddl(name)}, {_DELIVERED}") for name in CATALOGUE_COLUMNS}
 
 
 def compact(raw: DataFrame) -> DataFrame:

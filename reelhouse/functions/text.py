@@ -34,13 +34,9 @@ def text_or(text: Column | str, fallback: str) -> Column:
     return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit(fallback))
 
 
-def capitalised(name: Column) -> Column:
-    """The name in lower case, with a capital at its start and after each space.
-
-    Most names arrive that way already, and recognising them is much cheaper than mapping their case.
-    """
-    as_wanted = name.rlike(r"\A(?:[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+(?: |\z))++\z")
-    return F.when(as_wanted, name).otherwise(F.initcap(F.lower(name)))
+def capitalised(name: Column | str) -> Column:
+    """The name in lower case, with a capital at its start and after each space."""
+    return F.initcap(F.lower(name))
 
 
 def spelling_key(name: Column | str) -> Column:

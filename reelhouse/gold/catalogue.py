@@ -20,7 +20,6 @@ from reelhouse.operators.joins import lookup
 from reelhouse.operators.survivors import keep_newest
 from reelhouse.silver.credits import COMPANY, PERSON_ROLES
 from reelhouse.silver.engagement import AUDIENCE_COLUMNS
-from reelhouse.silver.financials import keep_best_figures
 from reelhouse.silver.layer import Silver, open_silver
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
@@ -86,7 +85,7 @@ class SilverCatalogue(Catalogue):
         return keep_newest(works, [FILM], LOADED_AT).withColumn("id_filme", F.col(FILM))
 
     def money(self, reais: bool = False) -> DataFrame:
-        return keep_best_figures(_by_film_id(self._silver.financials(reais)), FILM).drop("margem_lucro_percentual")
+        return _by_film_id(self._silver.best_figures(reais)).drop("margem_lucro_percentual")
 
     def audience(self) -> DataFrame:
         return keep_newest(_by_film_id(self._silver.engagement()), [FILM], LOADED_AT)

@@ -20,7 +20,8 @@ DIM_PEOPLE = _gold("dim_people", "sk_person_id bigint NOT NULL, nome_pessoa stri
 DIM_COMPANIES = _gold("dim_companies", "sk_company_id bigint NOT NULL, nome_produtora string")
 DIM_REVIEWS = _gold(
     "dim_reviews",
-    "sk_review_id bigint NOT NULL, sk_movie_id bigint NOT NULL, qtd_avaliacoes_usuarios int, nota_media_usuarios double",
+    """sk_review_id bigint NOT NULL, sk_movie_id bigint NOT NULL, qtd_avaliacoes_usuarios int,
+    nota_media_usuarios double""",
 )
 BRIDGE_GENRE = _gold("bridge_movie_genre", "sk_movie_id bigint NOT NULL, sk_genre_id bigint NOT NULL")
 BRIDGE_PERSON = _gold("bridge_movie_person", "sk_movie_id bigint NOT NULL, sk_person_id bigint NOT NULL")

@@ -41,7 +41,10 @@ def revenue_features(films: DataFrame) -> DataFrame:
 
 
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every released film's revenue from budget, audience figures and genres, by ridge regression on logarithms."""
+    """Estimate every released film's revenue from budget, audience figures and genres.
+
+    The model is a ridge regression on logarithms, as revenues span many orders of magnitude.
+    """
     catalogue = open_catalogue(spark, data_dir)
     released = catalogue.films().where(F.col("status_filme") == RELEASED)
     described = revenue_features(extend(released, catalogue.money(), catalogue.audience(), catalogue.genre_lists()))

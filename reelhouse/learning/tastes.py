@@ -18,8 +18,9 @@ from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.learning.features import clamp
 from reelhouse.operators.joins import lookup, stack
 from reelhouse.operators.numbering import number_rows
+from reelhouse.operators.schemas import select_filled
 from reelhouse.operators.survivors import top_per_group
-from reelhouse.session import run_together
+from reelhouse.session import run_together, task_count
 from reelhouse.silver.engagement import RATING_SCALE
 from reelhouse.silver.layer import open_silver
 from reelhouse.silver.reviews import cleaned_rating
@@ -77,7 +78,7 @@ def learn_tastes(ratings: DataFrame, shard_ratings: int = SHARD_RATINGS) -> Tast
     centred = ratings.select(USER, MOVIE, (F.col("rating") - mean).alias("rating"))
     residuals = without_bias(centred, MOVIE, USER, "film", FILM_DAMPING)
     residuals = materialize(without_bias(residuals, USER, MOVIE, "user", USER_DAMPING))
-    blocks = max(min(spark.sparkContext.defaultParallelism, math.ceil(count / 25_000)), count // (20 * shard_ratings))
+    blocks = max(min(task_count(spark), math.ceil(count / 25_000)), count // (20 * shard_ratings))
     als = ALS(itemCol="film", rank=FACTORS, regParam=0.3, maxIter=10, checkpointInterval=5, seed=SEED)
     fitted = als.setNumBlocks(blocks).fit(residuals)
 
@@ -104,7 +105,8 @@ def predict_user_ratings(spark: SparkSession, data_dir: str, held_out_days: int
     """Predict each user's rating of each film they rated, learning only from pairs older than the newest days."""
     raw = Bronze.open(spark, data_dir)["movies_reviews"]
     cutoff = raw.agg(F.date_sub(utc_day(F.max(LOADED_AT)), held_out_days)).scalar()
-    rated = raw.groupBy(*cleaned_rating()).agg(F.min(LOADED_AT).alias(LOADED_AT)).dropna().where(F.col(USER) != "")
+    usable = select_filled(raw, *cleaned_rating(), LOADED_AT).where(F.col(USER) != "")
+    rated = usable.groupBy(USER, MOVIE, "nota_usuario").agg(F.min(LOADED_AT).alias(LOADED_AT))
     pairs = rated.groupBy(USER, MOVIE).agg(F.min(LOADED_AT).alias(LOADED_AT), F.avg("nota_usuario").alias("rating"))
     pairs = materialize(pairs.select(USER, MOVIE, (utc_day(LOADED_AT) > cutoff).alias("held_out"), "rating"))
     return _with_prediction(pairs, learn_tastes(pairs.where(~F.col("held_out"))))
@@ -126,10 +128,13 @@ def first_unseen(users: DataFrame, seen: DataFrame, rankings: DataFrame, count:
         .agg(F.min("step").alias("step"))
         .where(F.col("step") > 0)
     )
-    return lookup(top_per_group(free, [USER], ["position"], count), rankings, ["segment", "position"]).select(USER, MOVIE)
+    first_free = top_per_group(free, [USER], ["position"], count)
+    return lookup(first_free, rankings, ["segment", "position"]).select(USER, MOVIE)
 
 
-def _segments(users: DataFrame, films: DataFrame, model: TasteModel | None, segments: int) -> tuple[DataFrame, DataFrame]:
+def _segments(
+    users: DataFrame, films: DataFrame, model: TasteModel | None, segments: int
+) -> tuple[DataFrame, DataFrame]:
     """The users with a ``segment``, and every film's ``appeal`` to each. Segment 0 has no known taste."""
     if model is None:
         return users.withColumn("segment", F.lit(0)), films.withColumns({"segment": F.lit(0), "appeal": F.lit(0.0)})
@@ -137,8 +142,11 @@ def _segments(users: DataFrame, films: DataFrame, model: TasteModel | None, segm
     clusters = KMeans(k=segments, initMode="random", maxIter=8, seed=SEED).fit(tastes)
     assigned = clusters.transform(tastes).select(USER, (F.col("prediction") + 1).alias("segment"))
     centres = [[0.0] * FACTORS, *(centre.tolist() for centre in clusters.clusterCenters())]
-    per_segment = films.join(model.films, MOVIE, "left").select("*", F.posexplode(F.lit(centres)).alias("segment", "centre"))
-    appeals = per_segment.select("segment", MOVIE, (F.zeroifnull("film_bias") + _affinity("centre")).alias("appeal"))
+    appeals = (
+        films.join(model.films, MOVIE, "left")
+        .select("*", F.posexplode(F.lit(centres)).alias("segment", "centre"))
+        .select("segment", MOVIE, (F.zeroifnull("film_bias") + _affinity("centre")).alias("appeal"))
+    )
     return users.join(assigned, USER, "left").fillna({"segment": 0}), appeals
 
 

@@ -51,7 +51,10 @@ def suggest_genre_from_synopsis(spark: SparkSession, data_dir: str, smoothing: f
         for genre, prior in priors.items()
     ]
     model = votes.select(F.explode("words").alias("word"), "genre", "vote").groupBy("word").agg(*evidence)
-    scores = [F.expr(f"struct(coalesce(sum(`{genre}`), 0) + bigint(1e6 * ln({prior}D)), '{genre}' AS genre)") for genre, prior in priors.items()]
+    scores = [
+        F.expr(f"struct(coalesce(sum(`{genre}`), 0) + bigint(1e6 * ln({prior}D)), '{genre}' AS genre)")
+        for genre, prior in priors.items()
+    ]
     return (
         lookup(films.withColumn("word", F.explode_outer("words")), model, "word", "left")
         .groupBy("id_filme", "held_out", "genres")

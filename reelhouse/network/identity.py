@@ -28,11 +28,13 @@ def work_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     is_anchor = F.col("anchor") == F.col("id_filme")
 
     components = connected_components(links.where(~is_anchor).toDF("a", "b")).toDF("id_filme", "component")
-    alone = F.struct(F.lit(-1).alias("round"), F.col("id_filme").alias("merged"))
+    alone = F.struct(F.lit(-1).alias("step"), F.col("id_filme").alias("merged"))
     ids = links.groupBy("id_filme").agg(F.count_if(is_anchor).alias("anchored_keys"))
     ids = materialize(ids.join(components, "id_filme", "left").withColumn("component", F.coalesce("component", alone)))
     groups = ids.groupBy("component").agg(
-        F.min("id_filme").alias("group_id"), F.count("*").alias("group_size"), F.sum("anchored_keys").alias("group_keys")
+        F.min("id_filme").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("anchored_keys").alias("group_keys"),
     )
     return lookup(ids, groups, "component").select("id_filme", "group_id", "group_size", "group_keys")
 

@@ -13,7 +13,8 @@ from reelhouse.operators.pairs import repeated_partners
 from reelhouse.silver.credits import ACTOR
 from reelhouse.sources.scratch import materialize
 
-# Beyond these many films, or people, a star or a crowded film has the same total say in circles, spread thinner.
+# A star with more films than this, or a film with more people, gets no more votes in all but spreads them
+# thinner. Otherwise a few stars and epics would pull everybody into one circle.
 ORDINARY_CAREER = 10
 ORDINARY_CREW = 25
 
@@ -41,18 +42,18 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return actors.join(reached, "member", "left").select(F.col("member").alias("nome_pessoa"), "distance")
 
 
-def people_influence_rank(spark: SparkSession, data_dir: str, rounds: int = 10, damping: float = 0.85) -> DataFrame:
+def people_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Score how central each actor, director and writer is in the network of shared films. Scores add up to 1."""
     catalogue = open_catalogue(spark, data_dir)
     graph = Affiliations.of(catalogue.of_films(catalogue.people()), PERSON, FILM)
-    return influence(graph, rounds, damping).select(*PERSON, F.col("degree").alias("films"), "score")
+    return influence(graph, iterations, damping).select(*PERSON, F.col("degree").alias("films"), "score")
 
 
-def _say(count: str, ordinary: int) -> Column:
+def _weight(count: str, ordinary: int) -> Column:
     return F.ceil(1_000_000 / F.greatest(count, F.lit(ordinary)))
 
 
-def collaboration_communities(spark: SparkSession, data_dir: str, rounds: int = 9) -> DataFrame:
+def collaboration_communities(spark: SparkSession, data_dir: str, iterations: int = 9) -> DataFrame:
     """Discover circles of people who mostly work with each other, by label propagation over shared films.
 
     One row per name, whatever its roles. ``community_id`` numbers the circles from the largest, and
@@ -61,22 +62,22 @@ def collaboration_communities(spark: SparkSession, data_dir: str, rounds: int =
     catalogue = open_catalogue(spark, data_dir)
     credits = catalogue.of_films(catalogue.people()).select("nome_pessoa", FILM).distinct()
     graph = Affiliations.of(credits, ["nome_pessoa"], FILM)
-    film_say = _say("size", ORDINARY_CREW)
+    person_weight, film_weight = _weight("degree", ORDINARY_CAREER), _weight("size", ORDINARY_CREW)
 
     # People with one film would only echo its label back to it, so they join a circle afterwards.
     connects = F.col("degree") > 1
     first_labels = graph.members.where(connects).select("member", F.xxhash64("nome_pessoa").alias("label"))
-    films = propagate_labels(graph.links.where(connects), first_labels, _say("degree", ORDINARY_CAREER), film_say, rounds)
+    films = propagate_labels(graph.links.where(connects), first_labels, person_weight, film_weight, iterations)
     choices = (
         lookup(graph.links, films, "group", "left")
         .groupBy("member", F.coalesce("label", F.xxhash64("group")).alias("label"))
-        .agg(F.sum(film_say).alias("weight"), F.count("*").alias("inside"))
+        .agg(F.sum(film_weight).alias("weight"), F.count("*").alias("inside"))
         .groupBy("member")
         .agg(F.max(F.struct("weight", "label", "inside")).alias("choice"))
     )
     people = materialize(graph.members.join(choices, "member").select("nome_pessoa", "degree", "choice.*"))
-    circles = people.groupBy("label").agg(F.count("*").alias("community_size"), F.min("nome_pessoa").alias("first_name"))
-    numbered = number_rows(circles, [F.desc("community_size"), "first_name"], "community_id")
+    circles = people.groupBy("label").agg(F.count("*").alias("community_size"), F.min("nome_pessoa").alias("name"))
+    numbered = number_rows(circles, [F.desc("community_size"), "name"], "community_id")
     return lookup(people, numbered, "label").select(
         "nome_pessoa",
         "community_id",

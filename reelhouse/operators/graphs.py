@@ -1,8 +1,8 @@
-"""Graph algorithms as rounds of joins and aggregations.
+"""Graph algorithms as repeated joins and aggregations.
 
 A network of people is kept as ``links`` between a ``member`` and a ``group`` (a film), never as
-pairs of members, so a round costs in proportion to the links however large a group is. Every
-aggregation combines before its shuffle, and every round that others build on is written out.
+pairs of members, so an iteration costs in proportion to the links however large a group is. Every
+aggregation combines before its shuffle, and results that later iterations build on are written out.
 """
 
 from __future__ import annotations
@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 from reelhouse.operators.joins import lookup, stack
 from reelhouse.sources.scratch import materialize
 
-_ROUNDS_PER_WRITE = 2
+# Iterations within one plan share their shuffles of the links, but a long plan is slow to optimize.
+_ITERATIONS_PER_WRITE = 3
 
 
 @dataclass(frozen=True)
 class Affiliations:
-    """``members`` with their identity, number and ``degree``; ``links`` with that degree and the group's ``size``."""
+    """``members`` with identity, number and ``degree``; ``links`` with that degree and the group's ``size``."""
 
     members: DataFrame
     links: DataFrame
 
     @classmethod
     def of(cls, pairs: DataFrame, identity: Sequence[str], group: str) -> Affiliations:
-        """Number the members of distinct member and group pairs, so that rounds shuffle no text."""
+        """Number the members of distinct member and group pairs, so that iterations shuffle no text."""
         pairs = materialize(pairs.select(*identity, F.col(group).alias("group")))
         degrees = pairs.groupBy(*identity).agg(F.count("*").alias("degree"))
         members = materialize(degrees.withColumn("member", F.monotonically_increasing_id()))
@@ -37,28 +38,28 @@ class Affiliations:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` of the edges ``(a, b)``, whose ends are distinct 64-bit integers.
+    """The ``component`` of every ``node`` of the edges ``(a, b)``, whose ends are 64-bit integers.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each round merges every node into the
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each step merges every node into the
     neighbour with the smallest hash, which removes a constant share of the nodes. So a chain needs
-    only a logarithmic number of ever cheaper rounds. xxhash64 permutes the 64-bit integers, hence
-    a hash can serve as the merged node's name.
+    only a logarithmic number of ever cheaper steps. xxhash64 permutes the 64-bit integers, hence
+    a hash can serve as the merged node's name. A component is named by its last ``step`` and node.
     """
-    rounds = []
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    while not rounds or not edges.isEmpty():
-        seed = F.lit(len(rounds))
-        smallest = F.min(F.least(F.xxhash64(seed, "a"), F.xxhash64(seed, "b")))
-        merges = edges.select(both_ways).groupBy("a").agg(smallest.alias("merged"))
+    edges = materialize(edges.select(both_ways))
+    steps = []
+    while not steps or not edges.isEmpty():
+        seed = F.lit(len(steps))
+        merges = edges.groupBy("a").agg(F.min(F.least(F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))))
+        merges = materialize(merges.toDF("node", "merged"))
+        steps.append(merges)
         renamed = lookup(lookup(edges, merges.toDF("a", "new_a"), "a"), merges.toDF("b", "new_b"), "b")
-        renamed = materialize(renamed)
-        rounds.append(renamed.select("a", "new_a").union(renamed.select("b", "new_b")).distinct().toDF("node", "merged"))
-        crossing = renamed.where(F.col("new_a") != F.col("new_b"))
-        edges = crossing.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+        crossing = renamed.select("new_a", "new_b").toDF("a", "b").where(F.col("a") != F.col("b"))
+        edges = materialize(crossing.distinct())
 
     later = None
-    for no, merges in reversed(list(enumerate(rounds))):
-        component = F.struct(F.lit(no).alias("round"), "merged")
+    for no, merges in reversed(list(enumerate(steps))):
+        component = F.struct(F.lit(no).alias("step"), "merged")
         if later is not None:
             merges = lookup(merges, later.toDF("merged", "component"), "merged", "left")
             component = F.coalesce("component", component)
@@ -70,44 +71,49 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` of every ``member`` that a chain of shared groups connects with one of the sources.
 
     Breadth-first, until nobody new is reached. The neighbours of a layer lie in it, just before it
-    or just behind it, so a round looks at two layers only.
+    or just behind it, so a step looks at two layers only. The links of passed layers are dropped
+    now and then, which makes the long, thin end of the search cheap.
     """
     layers = [materialize(sources.select("member"))]
     while not layers[-1].isEmpty():
+        if len(layers) % (2 * _ITERATIONS_PER_WRITE) == 0:
+            links = materialize(lookup(links, stack(layers[-2 * _ITERATIONS_PER_WRITE - 1 : -1]), "member", "anti"))
         groups = lookup(links, layers[-1], "member", "semi").select("group").distinct()
         neighbours = lookup(links, groups, "group", "semi").select("member").distinct()
         layers.append(materialize(neighbours.join(stack(layers[-2:]), "member", "anti")))
     return stack(layer.withColumn("distance", F.lit(no)) for no, layer in enumerate(layers))
 
 
-def influence(graph: Affiliations, rounds: int, damping: float) -> DataFrame:
-    """The members with their PageRank ``score``, for a walk that goes to a random group and on to one of its members."""
+def influence(graph: Affiliations, iterations: int, damping: float) -> DataFrame:
+    """The members with their PageRank ``score``, for a walk to a random group and on to one of its members."""
     even_share = 1 / max(graph.members.count(), 1)
     scores = graph.members.select("member", F.lit(even_share).alias("score"))
-    for no in range(rounds):
-        if no and no % _ROUNDS_PER_WRITE == 0:
+    share = F.sum(F.col("score") / F.col("degree") / F.col("size")).alias("share")
+    score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
+    for no in range(iterations):
+        if no and no % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-        given = F.sum(F.col("score") / F.col("degree") / F.col("size"))
-        shares = lookup(graph.links, scores, "member").groupBy("group").agg(given.alias("share"))
-        score = (1 - damping) * even_share + damping * F.sum("share")
-        scores = lookup(graph.links, shares, "group").groupBy("member").agg(score.alias("score"))
+        shares = lookup(graph.links, scores, "member").groupBy("group").agg(share)
+        scores = lookup(graph.links, shares, "group").groupBy("member").agg(score)
     return graph.members.join(scores, "member")
 
 
-def propagate_labels(links: DataFrame, labels: DataFrame, member_say: Column, group_say: Column, rounds: int) -> DataFrame:
+def propagate_labels(
+    links: DataFrame, labels: DataFrame, member_weight: Column, group_weight: Column, iterations: int
+) -> DataFrame:
     """Each group's ``label`` after groups and members have taken turns adopting the label with most weight.
 
     Taking turns keeps labels from flipping back and forth. ``labels`` gives each member's first label;
     the two weights are integer expressions over the links, so that sums and ties are exact.
     """
 
-    def vote(holders: DataFrame, voter: str, adopter: str, say: Column) -> DataFrame:
-        tallies = lookup(links, holders, voter).groupBy(adopter, "label").agg(F.sum(say).alias("weight"))
+    def vote(holders: DataFrame, voter: str, adopter: str, weight: Column) -> DataFrame:
+        tallies = lookup(links, holders, voter).groupBy(adopter, "label").agg(F.sum(weight).alias("weight"))
         return tallies.groupBy(adopter).agg(F.max_by("label", F.struct("weight", "label")).alias("label"))
 
-    group_labels = vote(labels, "member", "group", member_say)
-    for no in range(1, rounds):
-        group_labels = vote(vote(group_labels, "group", "member", group_say), "member", "group", member_say)
-        if no % _ROUNDS_PER_WRITE == 0:
+    group_labels = vote(labels, "member", "group", member_weight)
+    for no in range(1, iterations):
+        group_labels = vote(vote(group_labels, "group", "member", group_weight), "member", "group", member_weight)
+        if no % _ITERATIONS_PER_WRITE == 0:
             group_labels = materialize(group_labels)
     return group_labels

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import fingerprint
 from reelhouse.operators.joins import lookup, stack
+from reelhouse.session import task_count
 from reelhouse.sources.scratch import materialize
 
 TILE_ROWS = 1000
@@ -31,7 +32,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         placed = lookup(side, grids, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # A fixed number of partitions, because small inputs must not be coalesced before they multiply.
-        return copies.repartition(4 * side.sparkSession.sparkContext.defaultParallelism, *keys, "_rows", "_columns")
+        return copies.repartition(2 * task_count(side.sparkSession), *keys, "_rows", "_columns")
 
     tile = [*keys, "_rows", "_columns"]
     return spread(left, "_rows", "_columns").join(spread(right, "_columns", "_rows"), tile).drop("_rows", "_columns")

@@ -37,6 +37,15 @@ def _as_declared(actual: StructField, declared: StructField) -> Column | str:
     return value.alias(declared.name)
 
 
+def select_filled(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns, for the rows in which none of them is null, with each computed only once.
+
+    The optimizer would push a plain filter below the projection and so parse every text a second
+    time. It cannot push one below a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns)))).dropna()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

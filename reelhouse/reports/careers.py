@@ -10,6 +10,7 @@ from reelhouse.gold.catalogue import FILM, PERSON, extend, open_catalogue
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.numbering import rank_descending
 from reelhouse.silver.movies import RELEASED
+from reelhouse.sources.scratch import materialize
 
 
 def person_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,26 @@ def company_yearly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = rank_descending(yearly, ["ano_lancamento"], "lucro_usd", ["nome_produtora"], "year_rank")
     return ranked.withColumn("year_rank", F.col("year_rank").cast("int"))
+
+
+def coproduction_profit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's profit on released films when credited in full, and when co-producers share it equally.
+
+    The full amounts count a co-production once per company. The shares add up to the films' profit,
+    but for their rounding to cents.
+    """
+    catalogue = open_catalogue(spark, data_dir)
+    released = catalogue.films().where(F.col("status_filme") == RELEASED)
+    profits = extend(released, catalogue.money()).where(F.isnotnull("lucro_usd"))
+    companies = materialize(lookup(catalogue.companies(), profits, FILM).select(FILM, "nome_produtora", "lucro_usd"))
+    producers = companies.groupBy(FILM).agg(F.count("*").alias("producers"))
+    return (
+        lookup(companies, producers, FILM)
+        .groupBy("nome_produtora")
+        .agg(
+            F.count("*").alias("films"),
+            F.count_if(F.col("producers") > 1).alias("coproductions"),
+            total("lucro_usd").alias("full_profit_usd"),
+            total(F.round(F.col("lucro_usd") / F.col("producers"), 2)).alias("shared_profit_usd"),
+        )
+    )

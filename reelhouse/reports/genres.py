@@ -23,9 +23,12 @@ def genre_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = open_catalogue(spark, data_dir)
     films = extend(catalogue.films(), catalogue.money(), catalogue.audience(), catalogue.genre_lists())
     no_genre = F.array(F.lit(None).cast("string"))
-    entries = films.select("*", F.posexplode(F.concat(no_genre, F.coalesce("genres", no_genre))).alias("no", "nome_genero"))
+    places = F.concat(no_genre, F.coalesce("genres", no_genre))
+    entries = films.select("*", F.posexplode(places).alias("no", "nome_genero"))
     per_genre, per_year = F.col("per_genre"), F.grouping("ano_lancamento") == 0
-    grain = first_label({"genre_year": per_genre & per_year, "genre": per_genre, "year": per_year, "total": F.lit(True)})
+    grain = first_label(
+        {"genre_year": per_genre & per_year, "genre": per_genre, "year": per_year, "total": F.lit(True)}
+    )
     cell = ["per_genre", "nome_genero", "ano_lancamento"]
     measures = {
         "films": F.count("*"),
@@ -55,8 +58,8 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str, count: int = 3) ->
 
 def rating_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' ratings against the two sites' per genre, in level and agreement. Every film weighs the same."""
-    catalogue = open_catalogue(spark, data_dir)
-    films = extend(catalogue.film_ids(), catalogue.audience()).join(review_scores(open_silver(spark, data_dir)), "id_filme")
+    catalogue, scores = open_catalogue(spark, data_dir), review_scores(open_silver(spark, data_dir))
+    films = extend(catalogue.film_ids(), catalogue.audience()).join(scores, "id_filme")
     rated = films.select(
         FILM,
         F.col("mean_rating").cast("double").alias("users"),

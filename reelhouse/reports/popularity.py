@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
 from reelhouse.functions.dates import utc_day
 from reelhouse.gold.catalogue import open_catalogue
+from reelhouse.operators.schemas import select_filled
 from reelhouse.operators.series import fill_days
 from reelhouse.operators.survivors import top_per_group
 from reelhouse.silver.engagement import sound_popularity
@@ -15,7 +16,7 @@ from reelhouse.silver.engagement import sound_popularity
 
 def daily_popularity(raw: DataFrame) -> DataFrame:
     """Each film id's last sound popularity on each day that has one; the highest if a load disagrees."""
-    readings = raw.select(film_id(), sound_popularity(), LOADED_AT).dropna()
+    readings = select_filled(raw, film_id(), sound_popularity(), LOADED_AT)
     days = readings.groupBy("id_filme", utc_day(LOADED_AT).alias("load_day"))
     return days.agg(F.max(F.struct(LOADED_AT, "popularidade"))["popularidade"].alias("popularidade"))
 

@@ -60,7 +60,7 @@ def approx_metric_quantiles(
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The films, users and works that hold at least ``share`` of a raw table's rows, from one scan and no shuffle of rows.
+    """The films, users and works that hold at least ``share`` of a raw table's rows, from a single scan.
 
     The frequent-items sketch errs by at most a tenth of that share, so reporting from three
     quarters of it on misses no hot key and lets in none below half of it.

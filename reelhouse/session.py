@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,20 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """True if the session runs all its tasks in one process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over where adaptive execution cannot decide that.
+
+    One per core. A cluster may still be growing, so there the session's shuffle partitions are the least.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one job's tail does not leave the cluster idle.
 

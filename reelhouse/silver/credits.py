@@ -45,6 +45,10 @@ NUMERIC = r"\A[\d. -]++\z"
 IMAGE = r"(?i)\.(?:jpg|jpeg|png|webp)"
 LINK = r"(?i)\A(?:http|www\.)"
 
+# Two or more capitalised words in Latin letters: no noise, and spelled as it is stored.
+_WORD = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+"
+_PLAIN_NAME = rf"\A(?!Http|N[aã]o Informado){_WORD}(?: {_WORD})++\z"
+
 
 def name_flaw(item: Column) -> Column:
     """Why a list item is no name, null if it is one."""
@@ -83,10 +87,16 @@ def genres(raw: DataFrame) -> DataFrame:
 
 
 def credited_names(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:
-    """Every valid mention of a name in the given roles, capitalised, repeats included."""
-    names = list_items(raw, {role: ROLE_COLUMNS[role] for role in roles}).where(name_flaw(F.col("item")).isNull())
-    name = capitalised(F.col("item"))
-    return names.select("id_filme", name.alias("nome_entidade"), F.col("label").alias("tipo_entidade"), LOADED_AT)
+    """Every valid mention of a name in the given roles, capitalised, repeats included.
+
+    Most items are plain names, and one match spares them the noise checks and the case mapping.
+    A flawed item explodes to no row; a separate filter would make the optimizer repeat that match.
+    """
+    item = F.col("item")
+    name = F.when(item.rlike(_PLAIN_NAME), F.array(item)).when(name_flaw(item).isNull(), F.array(capitalised(item)))
+    return list_items(raw, {role: ROLE_COLUMNS[role] for role in roles}).select(
+        "id_filme", F.explode(name).alias("nome_entidade"), F.col("label").alias("tipo_entidade"), LOADED_AT
+    )
 
 
 def credits(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:

@@ -40,15 +40,25 @@ def sound_popularity() -> Column:
     return F.when(shift_sign().isNull(), within(number(comma_as_point("popularity")), 0)).alias("popularidade")
 
 
+def site_rating(text: Column | str) -> Column:
+    """A site's mean rating, with a decimal point or comma; null outside the scale."""
+    return within(number(comma_as_point(text)), *RATING_SCALE)
+
+
+def votes(text: Column | str) -> Column:
+    """A number of votes; null if it is negative or not written as an integer."""
+    return within(integer(text), 0)
+
+
 def cleaned_reading() -> list[Column | str]:
     """The Silver columns of a raw reading."""
     return [
         film_id(),
         sound_popularity(),
-        within(number(comma_as_point("vote_average")), *RATING_SCALE).alias("nota_media_tmdb"),
-        within(integer("vote_count"), 0).alias("qtd_votos_tmdb"),
-        within(number(comma_as_point("average_rating")), *RATING_SCALE).alias("nota_media_imdb"),
-        within(integer("num_votes"), 0).alias("qtd_votos_imdb"),
+        site_rating("vote_average").alias("nota_media_tmdb"),
+        votes("vote_count").alias("qtd_votos_tmdb"),
+        site_rating("average_rating").alias("nota_media_imdb"),
+        votes("num_votes").alias("qtd_votos_imdb"),
         LOADED_AT,
     ]
 

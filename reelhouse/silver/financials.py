@@ -31,16 +31,10 @@ def keep_best_figures(figures: DataFrame, key: str) -> DataFrame:
     return keep_first(figures, [key], best_figures_first())
 
 
-def dollar_figures(raw: DataFrame) -> DataFrame:
-    """The best budget and revenue of each ``raw_id``, with profit and margin."""
-    best = keep_best_figures(read_amounts(raw), "id").select(
-        F.col("id").alias("raw_id"),
-        film_id(),
-        "orcamento_usd",
-        "receita_usd",
-        profit("receita_usd", "orcamento_usd").alias("lucro_usd"),
-        LOADED_AT,
-    )
+def dollar_figures(raw: DataFrame, key: str = "raw_id") -> DataFrame:
+    """The best budget and revenue of each ``raw_id``, or else of each ``id_filme``, with profit and margin."""
+    figures = read_amounts(raw).select(film_id(), "*").withColumnRenamed("id", "raw_id").drop("budget", "revenue")
+    best = keep_best_figures(figures, key).withColumn("lucro_usd", profit("receita_usd", "orcamento_usd"))
     return best.withColumn("margem_lucro_percentual", percentage(F.col("lucro_usd"), F.col("receita_usd")))
 
 

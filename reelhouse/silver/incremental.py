@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, Bronze, film_id, newest_load_days
-from reelhouse.operators.survivors import keep_first
-from reelhouse.silver.movies import UNKNOWN_STATUS, clean_entries, status_label, surviving_entries
+from reelhouse.operators.schemas import select_filled
+from reelhouse.silver.movies import clean_entries, known_status, surviving_entries
 from reelhouse.silver.tables import MOVIES
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -44,8 +44,8 @@ def movie_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first reduced to one per film and load, which bounds every window by the number of loads.
     """
     raw = Bronze.open(spark, data_dir)["movies_info"]
-    known_status = F.nullif(status_label("status"), F.lit(UNKNOWN_STATUS))
-    per_load = raw.groupBy(film_id(), LOADED_AT).agg(F.min(known_status).alias("status_filme")).dropna()
+    statuses = select_filled(raw, film_id(), known_status("status").alias("status_filme"), LOADED_AT)
+    per_load = statuses.groupBy("id_filme", LOADED_AT).agg(F.min("status_filme").alias("status_filme"))
     timeline = Window.partitionBy("id_filme").orderBy(LOADED_AT)
     changed = ~F.col("status_filme").eqNullSafe(F.lag("status_filme").over(timeline))
     periods = (

@@ -12,9 +12,9 @@ from reelhouse.session import run_together
 from reelhouse.silver import tables
 from reelhouse.silver.credits import ROLE_COLUMNS, credited_names, credits, genres
 from reelhouse.silver.engagement import engagement
-from reelhouse.silver.financials import dollar_figures, financials
+from reelhouse.silver.financials import dollar_figures, financials, keep_best_figures, with_reais
 from reelhouse.silver.movies import movie_info
-from reelhouse.silver.rates import closing_quotes, daily_rates
+from reelhouse.silver.rates import closing_quotes, daily_rates, latest_rate
 from reelhouse.silver.reviews import cleaned_review, ratings, reviews
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.scratch import materialize
@@ -59,9 +59,12 @@ class StoredSilver:
         movies = self._read(tables.MOVIES)
         return movies if prose else movies.drop("sinopse", "frase_divulgacao")
 
-    def financials(self, reais: bool = True) -> DataFrame:
-        """The money, with or without the columns in reais."""
-        money = self._read(tables.FINANCIALS)
+    def financials(self) -> DataFrame:
+        return self._read(tables.FINANCIALS)
+
+    def best_figures(self, reais: bool) -> DataFrame:
+        """The best money row of each ``id_filme``, with or without the columns in reais."""
+        money = keep_best_figures(self.financials(), "id_filme")
         return money if reais else money.drop("orcamento_brl", "receita_brl", "lucro_brl")
 
     def engagement(self) -> DataFrame:
@@ -108,9 +111,13 @@ class DerivedSilver:
         raw = self._bronze["movies_info"]
         return movie_info(raw if prose else raw.drop("overview", "tagline"))
 
-    def financials(self, reais: bool = True) -> DataFrame:
-        raw = self._bronze["movies_financials"]
-        return financials(raw, closing_quotes(self._bronze[QUOTES])) if reais else dollar_figures(raw).drop("raw_id")
+    def financials(self) -> DataFrame:
+        return financials(self._bronze["movies_financials"], closing_quotes(self._bronze[QUOTES]))
+
+    def best_figures(self, reais: bool) -> DataFrame:
+        # The best of the best rows of a film's raw ids is the best of all its rows, so one shuffle finds it.
+        money = dollar_figures(self._bronze["movies_financials"], "id_filme").drop("raw_id")
+        return with_reais(money, latest_rate(closing_quotes(self._bronze[QUOTES]))) if reais else money
 
     def engagement(self) -> DataFrame:
         return engagement(self._bronze["movies_metrics"])

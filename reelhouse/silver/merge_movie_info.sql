@@ -12,7 +12,8 @@ SELECT work_key, id_filme,
        END AS titulo_original,
        data_lancamento, ano_lancamento,
        CASE WHEN regexp_full_match(runtime, '[[:space:]]*[+-]?(\d+\.?\d*|\.\d+)[[:space:]]*') THEN
-           TRY_CAST(regexp_extract(runtime, '-') || '0' || regexp_extract(split_part(runtime, '.', 1), '\d+') AS INTEGER)
+           TRY_CAST(regexp_extract(runtime, '-') || '0' || regexp_extract(split_part(runtime, '.', 1), '\d+')
+                    AS INTEGER)
        END AS duracao_minutos,
        CASE WHEN upper(trim(original_language, ' ')) NOT IN (FROM placeholders) THEN trim(original_language, ' ')
        END AS idioma_original,

@@ -36,6 +36,21 @@ def status_label(status: Column | str) -> Column:
     return translate_label(status, STATUS_LABELS, UNKNOWN_STATUS)
 
 
+def known_status(status: Column | str) -> Column:
+    """Like ``status_label``, but null for a status that is not recognised."""
+    return F.nullif(status_label(status), F.lit(UNKNOWN_STATUS))
+
+
+def release_date(text: Column | str) -> Column:
+    """The date under the first of the release date formats that fits."""
+    return first_date(text, RELEASE_DATE_FORMATS)
+
+
+def running_minutes(text: Column | str) -> Column:
+    """A running time in whole minutes."""
+    return whole_value(text, "int")
+
+
 def work_key() -> Column:
     """What identifies a raw row's work: its universal key, or its raw id where it has none."""
     return F.coalesce(clean_text("tconst"), "id").alias("work_key")
@@ -46,8 +61,8 @@ _RULES: dict[str, tuple[str, Callable[[str], Column]]] = {
     "id": ("id_filme", whole_value),
     "title": ("titulo", clean_text),
     "original_title": ("titulo_original", clean_text),
-    "release_date": ("data_lancamento", lambda text: first_date(text, RELEASE_DATE_FORMATS)),
-    "runtime": ("duracao_minutos", lambda text: whole_value(text, "int")),
+    "release_date": ("data_lancamento", release_date),
+    "runtime": ("duracao_minutos", running_minutes),
     "original_language": ("idioma_original", clean_text),
     "status": ("status_filme", status_label),
     "overview": ("sinopse", repair_prose),

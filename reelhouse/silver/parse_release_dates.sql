@@ -6,7 +6,8 @@ WITH formats(no, name, shape) AS (VALUES
     SELECT release_date, count(*) AS row_count FROM movies_info WHERE release_date IS NOT NULL GROUP BY ALL
 ), fits AS (
     SELECT release_date, no, name,
-           TRY_CAST(concat_ws('-', substr(release_date, instr(name, 'yyyy'), 4), substr(release_date, instr(name, 'MM'), 2),
+           TRY_CAST(concat_ws('-', substr(release_date, instr(name, 'yyyy'), 4),
+                              substr(release_date, instr(name, 'MM'), 2),
                               substr(release_date, instr(name, 'dd'), 2)) AS DATE) AS day
     FROM texts
     JOIN formats ON regexp_replace(release_date, '\d', '9', 'g') = shape

@@ -31,7 +31,8 @@ def daily_rates(quotes: DataFrame) -> DataFrame:
 
 def latest_rate(rates: DataFrame) -> Column:
     """The last known rate of daily rates or closing quotes, as a scalar subquery; null if there is none."""
-    return rates.where(F.isnotnull("cotacao_compra")).agg(F.max_by("cotacao_compra", "data_cotacao")).scalar()
+    known = rates.where(F.isnotnull("cotacao_compra"))
+    return known.orderBy(F.desc("data_cotacao")).select("cotacao_compra").limit(1).scalar()
 
 
 def silver_dollar_rates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,14 @@ from reelhouse.sources.lakehouse import Lakehouse
 NO_COMMENT = "Sem comentário"
 
 
+def user_rating(text: Column | str) -> Column:
+    """A user's rating; null outside the scale. Unlike a site's rating it takes no decimal comma."""
+    return within(number(text), *RATING_SCALE)
+
+
 def cleaned_rating() -> list[Column]:
     """The film, user and rating of a raw review."""
-    return [film_id(), F.trim("nome").alias("nome_usuario"), within(number("nota"), *RATING_SCALE).alias("nota_usuario")]
+    return [film_id(), F.trim("nome").alias("nome_usuario"), user_rating("nota").alias("nota_usuario")]
 
 
 def cleaned_review() -> list[Column]:

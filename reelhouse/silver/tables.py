@@ -46,7 +46,10 @@ CREDITS = Table(
 _ONE_ROW_PER_FILM = Unique("unicidade_id_filme", ("id_filme",))
 
 SILVER_CHECKS = {
-    RATES: [Unique("unicidade_data_cotacao", ("data_cotacao",)), Holds("cotacao_compra_positiva", "cotacao_compra > 0")],
+    RATES: [
+        Unique("unicidade_data_cotacao", ("data_cotacao",)),
+        Holds("cotacao_compra_positiva", "cotacao_compra > 0"),
+    ],
     MOVIES: [_ONE_ROW_PER_FILM, Holds("titulo_obrigatorio", "titulo IS NOT NULL")],
     FINANCIALS: [_ONE_ROW_PER_FILM, Holds("lucro_consistente", "lucro_usd = receita_usd - orcamento_usd")],
     ENGAGEMENT: [_ONE_ROW_PER_FILM, Holds("faixa_nota_tmdb", "nota_media_tmdb BETWEEN 0 AND 10")],

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.survivors import Order, keep_first
+from reelhouse.session import task_count
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
 BUCKETS_SETTING = "spark.reelhouse.upsertBuckets"
@@ -20,7 +21,7 @@ class KeyedTable:
 
     Of a stored and an arriving row, the first in ``order`` stays, so batches may come late or twice.
     The number of buckets is fixed when the table is first written: ``spark.reelhouse.upsertBuckets``,
-    or else one per core of the cluster. There is one writer at a time.
+    or else the session's task count. There is one writer at a time.
     """
 
     def __init__(self, lake: Lakehouse, table: Table, keys: Sequence[str], order: Order) -> None:
@@ -72,7 +73,7 @@ class KeyedTable:
         count = marker.read_text() if marker.exists() else ""
         if not count:
             spark = self._lake.spark
-            count = spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
+            count = spark.conf.get(BUCKETS_SETTING, str(task_count(spark)))
             marker.write_text(count)
         return int(count)
 

@@ -7,28 +7,29 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.bronze.csv_ingest import accepted_records
+from reelhouse.bronze.csv_ingest import FILE_LEDGER, open_parts, store_accepted
 from reelhouse.bronze.tables import BRONZE_TABLES, CATALOGUE_COLUMNS, FILE_ORIGIN
 from reelhouse.sources.archive import archived_records, restore_csv_files
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.landing import Landing
-from reelhouse.sources.scratch import scratch_folder
+from reelhouse.sources.scratch import materialize, scratch_folder
 from reelhouse.streaming.runner import catch_up
 
 
 def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_batch: int = 10_000) -> DataFrame:
     """Append a source's newly arrived files to its Bronze table, and return the table.
 
-    Each part is its own partition, as in the daily ingest, so neither a repeated batch nor a daily
-    run over the same folder stores it twice.
+    The stream keeps the same ledger as the daily ingest, so neither a repeated batch nor a daily
+    run over the same folder stores a file twice.
     """
     table = BRONZE_TABLES[source]
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         paths = [unquote(row.file_url) for row in batch.select("file_url").distinct().collect()]
         if paths:
-            verdicts = landing.parts(CATALOGUE_COLUMNS, paths)
-            lake.put_partitions(table, accepted_records(batch.drop("file_url"), verdicts))
+            parts = materialize(open_parts(landing, lake, paths))
+            store_accepted(lake, source, batch.drop("file_url"), parts)
+            lake.append(FILE_LEDGER, parts)
 
     if landing.source_folder(source).exists():
         catch_up(landing.record_stream(source, CATALOGUE_COLUMNS[source], parts_per_batch), lake, table, append)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,18 @@ REVIEW_SCORES = Table(
 
 
 def first_deliveries(raw: DataFrame, columns: list[Column]) -> DataFrame:
-    """Some columns of each raw review when it first arrives. The state holds a digest of it, not its text."""
-    digest = fingerprint(*CATALOGUE_COLUMNS["movies_reviews"]).alias("digest")
-    return raw.select(*columns, digest).dropDuplicates(["digest"]).drop("digest")
+    """Some columns of each raw review when it first arrives. The state holds a digest of it, not its text.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would all
+    reach one task. Each reading task therefore first drops the copies within every Arrow batch.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_copy(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), pa.array(range(len(digests)), pa.int32()))
+
+    digested = raw.select(*columns, fingerprint(*CATALOGUE_COLUMNS["movies_reviews"]).alias("digest"))
+    return digested.where(is_first_copy.asNondeterministic()("digest")).dropDuplicates(["digest"]).drop("digest")
 
 
 def follow_reviews(lake: Lakehouse, raw: DataFrame) -> DataFrame:

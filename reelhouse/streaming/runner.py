@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT
-from reelhouse.session import run_together
+from reelhouse.session import run_together, task_count
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import scratch_folder
 
@@ -22,7 +22,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
 
 

@@ -1,8 +1,10 @@
 WITH best AS (
-    SELECT *, (SELECT cotacao_compra::DECIMAL(20, 4) FROM silver_dollar_rates ORDER BY data_cotacao DESC LIMIT 1) AS rate
+    SELECT *,
+           (SELECT cotacao_compra::DECIMAL(20, 4) FROM silver_dollar_rates ORDER BY data_cotacao DESC LIMIT 1) AS rate
     FROM delivered_figures
     QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY receita_usd DESC NULLS LAST, orcamento_usd DESC NULLS LAST, ingestion_datetime DESC) = 1
+        PARTITION BY id
+        ORDER BY receita_usd DESC NULLS LAST, orcamento_usd DESC NULLS LAST, ingestion_datetime DESC) = 1
 )
 SELECT id AS raw_id, id_filme, orcamento_usd, receita_usd,
        TRY_CAST(round(orcamento_usd * rate, 2) AS DECIMAL(18, 2)) AS orcamento_brl,

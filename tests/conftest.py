@@ -8,15 +8,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelhouse.session import start_session
-
-pytest.register_assert_rewrite("tests.support")
+from reelhouse.sources.lakehouse import Lakehouse
+from tests.dirty_catalogue import write_dirty_catalogue
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A small session. Its time zone is not UTC, so that a job that depends on the zone fails its test."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
+    """A lakehouse without any table."""
+    return Lakehouse(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A catalogue of about a thousand films."""
@@ -37,3 +48,15 @@ def sample_dir() -> str:
 def large_sample_dir() -> str:
     """A catalogue of about ten thousand films, enough to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A few dozen films with every known kind of damage."""
+    return write_dirty_catalogue(tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All tables, without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -42,7 +42,7 @@ STATUSES = [
 ]
 SYNOPSES = [
     *["A ghost haunts the ranch.", "Two pilots fall in love.", "Ends in 1984", "year 1984.", 'tail ""45.002', "1984"],
-    *[' "1984"', 'He said \\"no\\" twice', 'x""y\\z', '"\\"', "two\nlines 3\n", "1 2 3", "v 1.2.3", " a 7"],
+    *[' "1984"', 'He said \\"no\\" twice', 'x""y\\z', '"\\"', "two\nlines 3\n", "1 2 3", "v 1.2.3", "\u00a0a\u00a07"],
     *MISSING,
 ]
 AMOUNTS = [
@@ -55,9 +55,9 @@ FIGURES = [
     *["10.01", "-1", "-0", "57.0", "1,234", "2147483648", "NaN", "Infinity", "0x10", "7d", "7/10", "", None],
 ]
 POPULARITIES = ["1.5", "2,25", "3", "40", "40.0", "512.75", "2020", " 1800 ", "2100", "2020.0", "-2", "1e3", "", None]
-GENRES = ["Drama", "Drama", "Action", "TV Movie", "Thriller", "Science Fiction", "drama", "Sci-Fi", "\tWar", "n/a", "0.6"]
+GENRES = ["Drama", "Action", "TV Movie", "Thriller", "Science Fiction", "drama", "Sci-Fi", "\tWar", "n/a", "0.6"]
 NAMES = [
-    *["Ana Lume", "ana LUME", "Ána Lume", "Ána Lume", "Ana  Lume", "Ana-Lume", "bo O'VEL-LUM", "Ciro de Sá"],
+    *["Ana Lume", "ana LUME", "Ána Lume", "A\u0301na Lume", "Ana  Lume", "Ana-Lume", "bo O'VEL-LUM", "Ciro de Sá"],
     *["Éva Orn", "иван петров", "李 明", "김 민", "😀 Films", "～ Films", "A24", "Inc.", "Jpg Studio", "??", "!!"],
     *["X", "12.5", "- -", "a.JPG", "b.webp?x", "HTTP://a.b", "www.a.b", "Wwwood", "N/A", "Não Informado", ""],
 ]
@@ -134,7 +134,7 @@ def _landed_records(rng: Random) -> list[dict]:
         ("movies_financials", DROPS[1], ['"id",budget,revenue', '1,"2,3']),
         ("movies_financials", DROPS[2], ["ID,budget,revenue", "1,2,3"]),
         ("movies_financials", DROPS[2], ["id,budget,revenue\r", "1,2,3\r"]),
-        ("movies_financials", DROPS[2], ["﻿id,budget,revenue", "1,2,3"]),
+        ("movies_financials", DROPS[2], ["\ufeffid,budget,revenue", "1,2,3"]),
         ("movies_info", DROPS[2], ["id,budget,revenue", "1,2,3"]),
         ("pôsteres/2026", DROPS[0], ["id,url", "1,a.jpg"]),
         ("", DROPS[0], [""]),
@@ -158,7 +158,7 @@ def _rate_calls(rng: Random) -> list[dict]:
 
     good = item(5.1569)
     bodies = [
-        *[body(good, good), body(good), body(), body(item("5.25"), item(5), item(1e-7, "junk")), body(good, malformed=1)],
+        *[body(good, good), body(good, malformed=1), body(), body(item("5.25"), item(5), item(1e-7, "junk"))],
         *[body(good, item(flaw)) for flaw in (None, True, "5,2", "NaN", "", [5])],
         *[body(good, item(5, flaw)) for flaw in (None, 20260302, {})],
         *[body(good, None), body(good, 5), body({"cotacaocompra": 5, "dataHoraCotacao": "x"}), body(value=good)],

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT
 from reelhouse.statements import statement
@@ -95,9 +99,52 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the named SQL statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement(name))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, statement(name))
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame that Spark can read without starting a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, values)) for values in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def raw_frame(spark: SparkSession, source: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a raw table as a DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[source]))
+
+
+def land(landing_dir: Path, source: str, text: str, day: int = 30, file_id: int = 1) -> None:
+    """Put a CSV file into a landing folder, in the drop of a day in March 2026."""
+    folder = landing_dir / f"csv/source_name={source}/drop=202603{day:02}T090000Z/file_id={file_id}/part=0"
+    folder.mkdir(parents=True)
+    (folder / "delivery.csv").write_text(text, encoding="utf-8")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once the rows have been collected, it shows what adaptive execution chose."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

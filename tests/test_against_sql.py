@@ -1,14 +1,45 @@
-"""Every job that SQL can state returns the rows that a second engine computes."""
+"""Every job runs on sample, dirty and empty tables, and returns what a second engine computes from plain SQL."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelhouse.jobs import all_jobs
 from reelhouse.statements import has_statement
 from tests.support import assert_as_stated
 
+STATED_JOBS = [name for name in all_jobs() if has_statement(name)]
+OTHER_JOBS = [name for name in all_jobs() if not has_statement(name)]
+
+# These report on tables or checks, of which there are as many without any data.
+FIXED_SIZES = {"daily_lakehouse_run": 23, "bronze_to_silver": 12, "silver_to_gold": 7}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Small jobs leave most cores idle, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return all_jobs()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "dirty_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_agrees_with_sql(request, results, name, data):
+    assert_as_stated(results[name, data].result(), request.getfixturevalue(data), name)
+
 
-@pytest.mark.parametrize("name", filter(has_statement, all_jobs()))
-def test_job_agrees_with_sql_on_the_sample(spark, sample_dir, name):
-    assert_as_stated(all_jobs()[name](spark, sample_dir), sample_dir, name)
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_job_without_sql_accepts_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == FIXED_SIZES.get(name, 0)
