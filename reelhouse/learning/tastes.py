@@ -6,8 +6,6 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +37,10 @@ def _affinity(taste: str) -> Column:
     return F.expr("coalesce(" + " + ".join(f"{taste}[{no}] * traits[{no}]" for no in range(FACTORS)) + ", 0)")
 
 
+def _mean_vector(vector: str) -> Column:
+    return F.array([F.avg(F.col(vector)[no]) for no in range(FACTORS)])
+
+
 @dataclass(frozen=True)
 class TasteModel:
     """A rating is the ``mean`` plus ``user_bias`` plus ``film_bias`` plus the product of ``taste`` and ``traits``."""
@@ -84,8 +86,7 @@ def learn_tastes(ratings: DataFrame, shard_ratings: int = SHARD_RATINGS) -> Tast
 
     def side_table(key: str, side: str, factors: DataFrame, vector: str) -> DataFrame:
         stand_ins = residuals.select(key, f"{side}_bias", side).distinct().join(factors.toDF(side, "features"), side)
-        averaged = F.expr("array(" + ", ".join(f"avg(features[{no}])" for no in range(FACTORS)) + ")")
-        return materialize(stand_ins.groupBy(key, f"{side}_bias").agg(averaged.alias(vector)))
+        return materialize(stand_ins.groupBy(key, f"{side}_bias").agg(_mean_vector("features").alias(vector)))
 
     users, films = run_together(
         spark,
@@ -132,28 +133,30 @@ def first_unseen(users: DataFrame, seen: DataFrame, rankings: DataFrame, count:
     return lookup(first_free, rankings, ["segment", "position"]).select(USER, MOVIE)
 
 
-def _segments(
-    users: DataFrame, films: DataFrame, model: TasteModel | None, segments: int
-) -> tuple[DataFrame, DataFrame]:
-    """The users with a ``segment``, and every film's ``appeal`` to each. Segment 0 has no known taste."""
+def _segments(users: DataFrame, films: DataFrame, model: TasteModel | None) -> tuple[DataFrame, DataFrame]:
+    """The users with a ``segment``, and every film's ``appeal`` to the mean taste of each.
+
+    Users share a segment if their strongest factor is the same and has the same sign, so there are
+    two segments per factor. Segment 0 has no known taste.
+    """
     if model is None:
         return users.withColumn("segment", F.lit(0)), films.withColumns({"segment": F.lit(0), "appeal": F.lit(0.0)})
-    tastes = model.users.select(USER, array_to_vector(F.col("taste")).alias("features"))
-    clusters = KMeans(k=segments, initMode="random", maxIter=8, seed=SEED).fit(tastes)
-    assigned = clusters.transform(tastes).select(USER, (F.col("prediction") + 1).alias("segment"))
-    centres = [[0.0] * FACTORS, *(centre.tolist() for centre in clusters.clusterCenters())]
+    leanings = F.concat("taste", F.transform("taste", lambda factor: -factor))
+    assigned = model.users.withColumn("segment", F.array_position(leanings, F.array_max(leanings)).cast("int"))
+    means = dict(assigned.groupBy("segment").agg(_mean_vector("taste")).collect())
+    centres = [means.get(segment, [0.0] * FACTORS) for segment in range(2 * FACTORS + 1)]
     appeals = (
         films.join(model.films, MOVIE, "left")
         .select("*", F.posexplode(F.lit(centres)).alias("segment", "centre"))
         .select("segment", MOVIE, (F.zeroifnull("film_bias") + _affinity("centre")).alias("appeal"))
     )
-    return users.join(assigned, USER, "left").fillna({"segment": 0}), appeals
+    return users.join(assigned.select(USER, "segment"), USER, "left").fillna({"segment": 0}), appeals
 
 
-def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10, segments: int = 16) -> DataFrame:
+def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Recommend to every reviewer ten catalogue films that they have not reviewed, best predicted rating first.
 
-    Scoring every film for every user would be quadratic. Users are clustered by taste instead, each
+    Scoring every film for every user would be quadratic. Users are segmented by taste instead, each
     segment ranks the whole catalogue once, and a user gets the first films of it that are new to them.
     """
     reviews = open_silver(spark, data_dir).reviews(distinct=False).where(F.col(USER) != "")
@@ -166,7 +169,7 @@ def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10, segmen
     )
     model = learn_tastes(seen.dropna())
     reviewers = seen.groupBy(USER).agg(F.count(MOVIE).alias("seen"))
-    users, appeals = _segments(reviewers, films.select(MOVIE), model, segments)
+    users, appeals = _segments(reviewers, films.select(MOVIE), model)
     in_order = number_rows(appeals, ["segment", F.desc("appeal"), MOVIE], "position", first=0)
     rankings = in_order.withColumn("position", F.col("position") - F.col("segment").cast("bigint") * films.count())
 
