@@ -12,8 +12,18 @@ from reelhouse.gold.tables import PARENTS, PRIMARY_KEYS, STAR_TABLES
 from reelhouse.operators.checks import check_foreign_key
 from reelhouse.operators.joins import stack
 from reelhouse.silver.layer import open_silver
+from reelhouse.silver.tables import CREDITS, ENGAGEMENT, FINANCIALS, GENRES, REVIEWS
 from reelhouse.sources.lakehouse import Lakehouse
 
+# The Silver tables whose rows should reach a film, under the names of the jobs that build them.
+LINKED_TABLES = {
+    "silver_financials": FINANCIALS,
+    "silver_engagement": ENGAGEMENT,
+    "silver_reviews": REVIEWS,
+    "silver_genres": GENRES,
+    "silver_people_companies": CREDITS,
+}
+
 
 def star_integrity(lake: Lakehouse) -> DataFrame:
     """One row per foreign key of the stored star."""
@@ -41,14 +51,7 @@ def gold_integrity_checks(spark: SparkSession, data_dir: str, lake_dir: str | No
 def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each Silver table reach a catalogue film, and why the others are lost."""
     silver = open_silver(spark, data_dir)
-    tables = {
-        "silver_financials": silver.financials(),
-        "silver_engagement": silver.engagement(),
-        "silver_reviews": silver.ratings(),
-        "silver_genres": silver.genres(),
-        "silver_people_companies": silver.credits(),
-    }
-    rows = stack(table.select(F.lit(name).alias("table_name"), "id_filme") for name, table in tables.items())
+    rows = stack(silver.film_ids(table).withColumn("table_name", F.lit(job)) for job, table in LINKED_TABLES.items())
     fate = (
         F.when(F.isnull("id_filme"), "no_id")
         .when(F.isnull("kept"), "unknown_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,10 @@ BRONZE_TABLES[QUOTES] = Table("bronze", QUOTES, f"{RAW_DDL[QUOTES]}, response_id
 _HISTORY_POINTER = "bronze/_history"
 
 
-def film_id(raw_id: Column | str = "id") -> Column:
-    """The numeric film id, named ``id_filme``; null if the raw id is unreadable."""
-    return whole_value(raw_id).alias("id_filme")
+@cache
+def film_id() -> Column:
+    """A raw row's numeric film id, named ``id_filme``; null if its ``id`` is unreadable."""
+    return whole_value("id").alias("id_filme")
 
 
 def newest_load_days(raw: DataFrame, count: int = 1) -> list[Column]:

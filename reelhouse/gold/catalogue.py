@@ -21,6 +21,7 @@ from reelhouse.operators.survivors import keep_newest
 from reelhouse.silver.credits import COMPANY, PERSON_ROLES
 from reelhouse.silver.engagement import AUDIENCE_COLUMNS
 from reelhouse.silver.layer import Silver, open_silver
+from reelhouse.silver.tables import MOVIES
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
 FILM = "film_key"
@@ -77,7 +78,7 @@ class SilverCatalogue(Catalogue):
         self._silver = silver
 
     def film_ids(self) -> DataFrame:
-        return _by_film_id(self._silver.movie_ids()).distinct().withColumn("id_filme", F.col(FILM))
+        return _by_film_id(self._silver.film_ids(MOVIES)).distinct().withColumn("id_filme", F.col(FILM))
 
     def films(self, synopsis: bool = False) -> DataFrame:
         attributes = [*FILM_ATTRIBUTES, "sinopse"] if synopsis else FILM_ATTRIBUTES

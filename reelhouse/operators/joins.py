@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,15 +16,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Adaptive execution broadcasts the table if its measured size allows. Otherwise it cuts an
     oversized partition into pieces, but only when both sides come straight from a shuffle and no
     later step counts on the join's partitioning. A table that was just grouped by the key breaks
-    the first condition, grouping by it afterwards the second. Joining on the key's hash as well
-    gives the join a partitioning of its own, so both always hold.
+    the first condition, grouping by it afterwards the second. Joining on a derived key gives the
+    join a partitioning of its own, so both always hold. An integer key is inverted, which keeps
+    Spark's fast paths for integers; any other key is joined together with its hash.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    types = [rows.schema[key].dataType for key in keys]
+    if types != [table.schema[key].dataType for key in keys]:
         raise TypeError(f"the key columns {keys} must have the same types on both sides")
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    if len(keys) == 1 and isinstance(types[0], IntegralType):
+        inverted = (keys[0], F.bitwise_not(keys[0]))
+        return rows.withColumn(*inverted).join(table.withColumn(*inverted), keys, how).withColumn(*inverted)
+    route = ("_route", F.hash(*keys))
+    return rows.withColumn(*route).join(table.withColumn(*route), ["_route", *keys], how).drop("_route")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +87,22 @@ def genres(raw: DataFrame) -> DataFrame:
     return known.groupBy("id_filme", F.col("item").alias("nome_genero")).agg(F.max(LOADED_AT).alias(LOADED_AT))
 
 
-def credited_names(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:
-    """Every valid mention of a name in the given roles, capitalised, repeats included.
+@cache
+def _name_of_item() -> Column:
+    """A generator that gives the capitalised name for a valid ``item`` and no row for a flawed one.
 
     Most items are plain names, and one match spares them the noise checks and the case mapping.
-    A flawed item explodes to no row; a separate filter would make the optimizer repeat that match.
+    With a separate filter the optimizer would repeat that match.
     """
     item = F.col("item")
     name = F.when(item.rlike(_PLAIN_NAME), F.array(item)).when(name_flaw(item).isNull(), F.array(capitalised(item)))
-    return list_items(raw, {role: ROLE_COLUMNS[role] for role in roles}).select(
-        "id_filme", F.explode(name).alias("nome_entidade"), F.col("label").alias("tipo_entidade"), LOADED_AT
-    )
+    return F.explode(name).alias("nome_entidade")
+
+
+def credited_names(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:
+    """Every valid mention of a name in the given roles, capitalised, repeats included."""
+    items = list_items(raw, {role: ROLE_COLUMNS[role] for role in roles})
+    return items.select("id_filme", _name_of_item(), F.col("label").alias("tipo_entidade"), LOADED_AT)
 
 
 def credits(raw: DataFrame, roles: Iterable[str] = ROLE_COLUMNS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ CREDIBLE_VOTES = 30
 SHIFTED_READINGS = Table("quarantine", "shifted_metrics", f"{RAW_DDL['movies_metrics']}, reason string")
 
 
+@cache
 def shift_sign() -> Column:
     """The first sign that a raw reading's columns have shifted, null if there is none."""
     letter = "[A-Za-z]"
@@ -50,9 +53,10 @@ def votes(text: Column | str) -> Column:
     return within(integer(text), 0)
 
 
-def cleaned_reading() -> list[Column | str]:
+@cache
+def cleaned_reading() -> tuple[Column | str, ...]:
     """The Silver columns of a raw reading."""
-    return [
+    return (
         film_id(),
         sound_popularity(),
         site_rating("vote_average").alias("nota_media_tmdb"),
@@ -60,12 +64,12 @@ def cleaned_reading() -> list[Column | str]:
         site_rating("average_rating").alias("nota_media_imdb"),
         votes("num_votes").alias("qtd_votos_imdb"),
         LOADED_AT,
-    ]
+    )
 
 
 def engagement(raw: DataFrame) -> DataFrame:
     """The newest reading of each raw id, cleaned. A bad value is never filled from an older reading."""
-    return keep_newest(raw, ["id"], LOADED_AT).select(cleaned_reading())
+    return keep_newest(raw, ["id"], LOADED_AT).select(*cleaned_reading())
 
 
 def silver_engagement(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from reelhouse.silver.tables import FINANCIALS
 from reelhouse.sources.lakehouse import Lakehouse
 
 
-def read_amounts(raw: DataFrame) -> DataFrame:
-    """The raw rows with their budget and revenue read as dollars."""
-    return raw.withColumns({"orcamento_usd": dollar_amount("budget"), "receita_usd": dollar_amount("revenue")})
+@cache
+def amounts() -> tuple[Column, Column]:
+    """A raw row's budget and revenue, read as dollars."""
+    return dollar_amount("budget").alias("orcamento_usd"), dollar_amount("revenue").alias("receita_usd")
 
 
 def best_figures_first() -> Order:
@@ -33,7 +36,7 @@ def keep_best_figures(figures: DataFrame, key: str) -> DataFrame:
 
 def dollar_figures(raw: DataFrame, key: str = "raw_id") -> DataFrame:
     """The best budget and revenue of each ``raw_id``, or else of each ``id_filme``, with profit and margin."""
-    figures = read_amounts(raw).select(film_id(), "*").withColumnRenamed("id", "raw_id").drop("budget", "revenue")
+    figures = raw.select(F.col("id").alias("raw_id"), film_id(), *amounts(), LOADED_AT)
     best = keep_best_figures(figures, key).withColumn("lucro_usd", profit("receita_usd", "orcamento_usd"))
     return best.withColumn("margem_lucro_percentual", percentage(F.col("lucro_usd"), F.col("receita_usd")))
 
@@ -60,4 +63,4 @@ def silver_financials(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the exact dollar amounts that every delivered budget and revenue is read as."""
-    return read_amounts(Bronze.open(spark, data_dir)["movies_financials"]).drop(LOADED_AT)
+    return Bronze.open(spark, data_dir)["movies_financials"].select("id", "budget", "revenue", *amounts())

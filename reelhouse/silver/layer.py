@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from reelhouse.silver.financials import dollar_figures, financials, keep_best_fi
 from reelhouse.silver.movies import movie_info
 from reelhouse.silver.rates import closing_quotes, daily_rates, latest_rate
 from reelhouse.silver.reviews import cleaned_review, ratings, reviews
-from reelhouse.sources.lakehouse import Lakehouse
+from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import materialize
 
 
@@ -41,79 +42,121 @@ def rebuild_silver(bronze: Bronze, lake: Lakehouse) -> None:
     )
 
 
-class StoredSilver:
+class Silver(ABC):
+    """The Silver rows, for readers that need not know whether they have been stored.
+
+    Deduplication depends on columns that the optimizer therefore cannot prune. The options let a
+    reader leave out what it does not need, so that long texts are not scanned or shuffled for it.
+    """
+
+    @abstractmethod
+    def film_ids(self, table: Table) -> DataFrame:
+        """The ``id_filme`` of every row of a table."""
+
+    @abstractmethod
+    def rates(self) -> DataFrame:
+        """The rate of every day."""
+
+    @abstractmethod
+    def movies(self, prose: bool = True) -> DataFrame:
+        """The works, with or without synopsis and tagline."""
+
+    @abstractmethod
+    def best_figures(self, reais: bool) -> DataFrame:
+        """The best money row of each ``id_filme``, with or without the columns in reais."""
+
+    @abstractmethod
+    def engagement(self) -> DataFrame:
+        """The audience figures of each raw id."""
+
+    @abstractmethod
+    def reviews(self, distinct: bool = True) -> DataFrame:
+        """The reviews. A reader that removes repeats anyway can waive ``distinct``."""
+
+    @abstractmethod
+    def ratings(self) -> DataFrame:
+        """The reviews without their comments."""
+
+    @abstractmethod
+    def genres(self) -> DataFrame:
+        """The genres of each film id."""
+
+    @abstractmethod
+    def credits(self, roles: Iterable[str] = ROLE_COLUMNS, distinct: bool = True) -> DataFrame:
+        """The credits in some roles. A reader that removes repeats anyway can waive ``distinct``."""
+
+    @abstractmethod
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """Some of these rows in a form that is cheap to read several times."""
+
+
+class StoredSilver(Silver):
     """Silver as the last run stored it."""
 
     def __init__(self, lake: Lakehouse) -> None:
         self._read = lake.read
 
+    def film_ids(self, table: Table) -> DataFrame:
+        return self._read(table).select("id_filme")
+
     def rates(self) -> DataFrame:
         return self._read(tables.RATES)
 
-    def movie_ids(self) -> DataFrame:
-        """The ``id_filme`` of every work."""
-        return self._read(tables.MOVIES).select("id_filme")
-
     def movies(self, prose: bool = True) -> DataFrame:
-        """The works, with or without synopsis and tagline."""
         movies = self._read(tables.MOVIES)
         return movies if prose else movies.drop("sinopse", "frase_divulgacao")
 
-    def financials(self) -> DataFrame:
-        return self._read(tables.FINANCIALS)
-
     def best_figures(self, reais: bool) -> DataFrame:
-        """The best money row of each ``id_filme``, with or without the columns in reais."""
-        money = keep_best_figures(self.financials(), "id_filme")
+        money = keep_best_figures(self._read(tables.FINANCIALS), "id_filme")
         return money if reais else money.drop("orcamento_brl", "receita_brl", "lucro_brl")
 
     def engagement(self) -> DataFrame:
         return self._read(tables.ENGAGEMENT)
 
     def reviews(self, distinct: bool = True) -> DataFrame:
-        """The reviews. A reader that removes repeats anyway can waive ``distinct``."""
         return self._read(tables.REVIEWS)
 
     def ratings(self) -> DataFrame:
-        """The reviews without their comments."""
         return self.reviews().drop("comentario_usuario")
 
     def genres(self) -> DataFrame:
         return self._read(tables.GENRES)
 
     def credits(self, roles: Iterable[str] = ROLE_COLUMNS, distinct: bool = True) -> DataFrame:
-        """The credits in some roles. A reader that removes repeats anyway can waive ``distinct``."""
         return self._read(tables.CREDITS).where(F.col("tipo_entidade").isin(*roles))
 
     def for_reuse(self, rows: DataFrame) -> DataFrame:
-        """Some of these rows in a form that is cheap to read several times."""
         return rows
 
 
-class DerivedSilver:
-    """The same rows as ``StoredSilver``, computed from Bronze as part of the reader's own plan.
-
-    Deduplication depends on columns that the optimizer therefore cannot prune. The options let a
-    reader leave out what it does not need, so that long texts are not scanned or shuffled for it.
-    """
+class DerivedSilver(Silver):
+    """Silver computed from Bronze as part of the reader's own plan."""
 
     def __init__(self, bronze: Bronze) -> None:
         self._bronze = bronze
 
+    def film_ids(self, table: Table) -> DataFrame:
+        def one_per_raw_id(source: str) -> DataFrame:
+            return self._bronze[source].select("id").distinct().select(film_id())
+
+        cheapest = {
+            tables.MOVIES: lambda: movie_info(self._bronze["movies_info"].select("id", "tconst", LOADED_AT)),
+            tables.FINANCIALS: lambda: one_per_raw_id("movies_financials"),
+            tables.ENGAGEMENT: lambda: one_per_raw_id("movies_metrics"),
+            tables.REVIEWS: self.ratings,
+            tables.GENRES: self.genres,
+            tables.CREDITS: self.credits,
+        }
+        return cheapest[table]().select("id_filme")
+
     def rates(self) -> DataFrame:
         return daily_rates(self._bronze[QUOTES])
 
-    def movie_ids(self) -> DataFrame:
-        return movie_info(self._bronze["movies_info"].select("id", "tconst", LOADED_AT)).select("id_filme")
-
     def movies(self, prose: bool = True) -> DataFrame:
         # These two columns break ties last, so the others have the same values without them.
         raw = self._bronze["movies_info"]
         return movie_info(raw if prose else raw.drop("overview", "tagline"))
 
-    def financials(self) -> DataFrame:
-        return financials(self._bronze["movies_financials"], closing_quotes(self._bronze[QUOTES]))
-
     def best_figures(self, reais: bool) -> DataFrame:
         # The best of the best rows of a film's raw ids is the best of all its rows, so one shuffle finds it.
         money = dollar_figures(self._bronze["movies_financials"], "id_filme").drop("raw_id")
@@ -140,9 +183,6 @@ class DerivedSilver:
         return materialize(rows)
 
 
-type Silver = StoredSilver | DerivedSilver
-
-
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
     """The stored Silver of a lakehouse if it is complete, else Silver derived from the folder's Bronze."""
     lake = Lakehouse(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ def running_minutes(text: Column | str) -> Column:
     return whole_value(text, "int")
 
 
+@cache
 def work_key() -> Column:
     """What identifies a raw row's work: its universal key, or its raw id where it has none."""
     return F.coalesce(clean_text("tconst"), "id").alias("work_key")
@@ -70,6 +72,12 @@ _RULES: dict[str, tuple[str, Callable[[str], Column]]] = {
 }
 
 
+@cache
+def _cleaned(raw_column: str) -> Column:
+    name, rule = _RULES[raw_column]
+    return rule(raw_column).alias(name)
+
+
 def surviving_entries(raw: DataFrame) -> DataFrame:
     """The newest raw row of each work, with its ``work_key``. Ties go to the smallest texts in column order."""
     return keep_newest(raw.select(work_key(), "*"), ["work_key"], LOADED_AT)
@@ -78,9 +86,7 @@ def surviving_entries(raw: DataFrame) -> DataFrame:
 def clean_entries(entries: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The Silver columns for those raw columns that the entries have, after the columns to ``keep``."""
     present = entries.columns
-    cleaned = entries.select(
-        *keep, *(rule(raw).alias(name) for raw, (name, rule) in _RULES.items() if raw in present), LOADED_AT
-    )
+    cleaned = entries.select(*keep, *(_cleaned(column) for column in _RULES if column in present), LOADED_AT)
     return cleaned.withColumn("ano_lancamento", F.year("data_lancamento")) if "release_date" in present else cleaned
 
 

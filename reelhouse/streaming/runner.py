@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import scratch_folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -48,7 +50,7 @@ def catch_up(
     """
     progress = lake.root / "_progress" / table.full_name
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    with _defaults(lake.spark, _state_settings(lake.spark)):
+    with _STARTING, _defaults(lake.spark, _state_settings(lake.spark)):
         query = writer.start(checkpointLocation=progress.uri)
     try:
         query.awaitTermination()
