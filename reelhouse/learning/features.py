@@ -1,9 +1,8 @@
-"""What the models share: the held-out split, and texts as sparse word counts."""
+"""What the models share: the held-out split, and keeping estimates in range."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HELD_OUT_EVERY = 5
@@ -14,12 +13,6 @@ def held_out_film() -> Column:
     return (F.col("id_filme") % HELD_OUT_EVERY == 0).alias("held_out")
 
 
-def with_word_counts(rows: DataFrame, terms: Column, slots: int, binary: bool = False) -> DataFrame:
-    """Add the sparse vector ``counts`` of all terms. Hashing bounds a model's size without cutting off a vocabulary."""
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=slots, binary=binary)
-    return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
-
-
 def clamp(value: Column | str, low: float, high: float) -> Column:
     """The value, moved to the nearest end if it lies outside the range."""
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))

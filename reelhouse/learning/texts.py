@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import LOADED_AT
 from reelhouse.functions.text import words
 from reelhouse.gold.catalogue import extend, open_catalogue
-from reelhouse.learning.features import clamp, held_out_film, with_word_counts
+from reelhouse.learning.features import clamp, held_out_film
 from reelhouse.operators.joins import lookup
 from reelhouse.silver.credits import KNOWN_GENRES
 from reelhouse.silver.engagement import RATING_SCALE
@@ -62,15 +62,22 @@ def suggest_genre_from_synopsis(spark: SparkSession, data_dir: str, smoothing: f
     )
 
 
-def estimate_rating_from_comment(spark: SparkSession, data_dir: str, iterations: int = 15) -> DataFrame:
-    """Estimate the rating of every commented review from its comment alone, by ridge regression on word shares.
+def with_word_shares(rows: DataFrame, text: str) -> DataFrame:
+    """Add the sparse vector ``features`` that holds each word's share of a text.
 
     Shares instead of counts, because a long comment is no more enthusiastic than a short one.
+    Hashing bounds the model's size without cutting off a vocabulary.
     """
+    counting = HashingTF(inputCol="words", outputCol="counts", numFeatures=COMMENT_SLOTS)
+    counted = counting.transform(rows.withColumn("words", words(text)))
+    return Normalizer(inputCol="counts", outputCol="features", p=1).transform(counted).drop("words", "counts")
+
+
+def estimate_rating_from_comment(spark: SparkSession, data_dir: str, iterations: int = 15) -> DataFrame:
+    """Estimate the rating of every commented review from its comment alone, by ridge regression on word shares."""
     reviews = open_silver(spark, data_dir).reviews(distinct=False).drop(LOADED_AT)
     commented = reviews.where(F.isnotnull("id_filme") & (F.col("comentario_usuario") != NO_COMMENT)).distinct()
-    counted = with_word_counts(commented.select("*", held_out_film()), words("comentario_usuario"), COMMENT_SLOTS)
-    rows = materialize(Normalizer(inputCol="counts", outputCol="features", p=1).transform(counted).drop("counts"))
+    rows = materialize(with_word_shares(commented.select("*", held_out_film()), "comentario_usuario"))
 
     examples = rows.where(~F.col("held_out") & F.isnotnull("nota_usuario"))
     if examples.isEmpty():

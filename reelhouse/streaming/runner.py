@@ -22,7 +22,6 @@ _STARTING = Lock()
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
