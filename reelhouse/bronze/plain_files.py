@@ -10,7 +10,7 @@ from reelhouse.bronze.rate_ingest import append_responses
 from reelhouse.bronze.tables import BRONZE_TABLES, LOADED_AT
 from reelhouse.operators.schemas import conform
 from reelhouse.sources.lakehouse import Lakehouse
-from reelhouse.sources.landing import drop_name
+from reelhouse.sources.landing import CSV_OPTIONS, drop_name
 
 # Header names that suppliers use for Bronze columns of another name.
 HEADER_ALIASES = {"averageRating": "average_rating", "numVotes": "num_votes", "cast": "cast_names"}
@@ -26,7 +26,7 @@ def import_csv(lake: Lakehouse, source: str, path: str, loaded_at: datetime) ->
     again under the same time replaces that load, so a retry does not double it.
     """
     table = BRONZE_TABLES[source]
-    delivered = lake.spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    delivered = lake.spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
     time = F.lit(loaded_at)
     origin = {LOADED_AT: time, "drop": drop_name(time), "file_id": F.lit(IMPORTED), "part": F.lit(0)}
     stamped = delivered.withColumnsRenamed(HEADER_ALIASES).withColumns(origin)

@@ -76,18 +76,27 @@ def repeated_partners(links: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame
     return counted.where(F.col("shared") >= 2).select("a", "b", "shared", "degree_a", "degree_b")
 
 
+def _sharing_a_half(forms: DataFrame) -> DataFrame:
+    """The distinct texts that begin or end like another of their block. One edit always leaves a half intact."""
+    own_half, shorter_half = (F.shiftright(F.length("text") - deleted, 1) for deleted in (0, 1))
+    halves = [F.xxhash64("block", end("text", size)) for end in (F.left, F.right) for size in (own_half, shorter_half)]
+    filed = forms.select("form", F.explode(F.array_distinct(F.array(halves))).alias("half"))
+    shared = filed.groupBy("half").count().where(F.col("count") > 1)
+    return forms.join(lookup(filed, shared, "half", "semi"), "form", "semi")
+
+
 def within_one_edit(rows: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` of rows ``(id, block, text)`` of one block whose texts are 0 or 1 ``edits`` apart.
 
-    A distinct text is filed under each way of cutting a gap into it, over one character or between
-    two. Texts meet only if they agree on both sides of a gap, which means that they are one edit
-    apart, so the work follows the number of results and not the size of a block.
+    A distinct text that may have a partner is filed under each way of cutting a gap into it, over one
+    character or between two. Texts meet only if they agree on both sides of a gap, which means that
+    they are one edit apart, so the work follows the number of results and not the size of a block.
     """
     rows = materialize(rows.withColumn("form", fingerprint(F.col("block").cast("string"), "text")))
     forms = rows.groupBy("form", "block", "text").count()
     text, cut = F.col("text"), F.col("cut")
     before, after = F.left(text, F.shiftright(cut, 1)), F.substr(text, F.shiftright(cut + 1, 1) + 1)
-    gaps = forms.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    gaps = _sharing_a_half(forms).withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
     gaps = gaps.select(F.xxhash64("block", before, after), "form")
     near = gaps.toDF("gap", "form_a").join(gaps.toDF("gap", "form_b").hint("merge"), "gap")
     near = near.where(F.col("form_a") < F.col("form_b")).drop("gap").distinct()

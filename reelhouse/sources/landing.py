@@ -25,9 +25,10 @@ ORIGIN_DDL = "drop string, file_id bigint, part int"
 PART_DDL = f"source_name string, {ORIGIN_DDL}, bytes bigint, verdict string"
 RATE_CALL_DDL = "response_id bigint, fetched_at timestamp, json_text string"
 
-# Spark's defaults treat a backslash as the escape and every line as a record, which shifts columns
-# after a doubled quote and splits records at quoted line breaks.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
+# Spark's defaults split records at quoted line breaks, shift columns after a doubled quote or a NUL,
+# and fail a whole file over one record with some twenty thousand surplus fields.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": 2**20}
+_LANDED_CSV = {**CSV_OPTIONS, "lineSep": "\n"}
 
 
 def landed_at(drop: Column | str = "drop") -> Column:
@@ -83,14 +84,14 @@ class Landing:
 
     def records(self, source: str, columns: Sequence[str]) -> DataFrame:
         """All records of a source's files as untrimmed text; short ones padded, surplus fields dropped."""
-        return self.spark.read.csv(self.source_folder(source).uri, _all_text(columns), **CSV_OPTIONS).select(
+        return self.spark.read.csv(self.source_folder(source).uri, _all_text(columns), **_LANDED_CSV).select(
             "*", F.lit(source).alias("source_name")
         )
 
     def record_stream(self, source: str, columns: Sequence[str], parts_per_batch: int) -> DataFrame:
         """Like ``records``, as files arrive, with the ``file_url`` of each record's part."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", parts_per_batch)
-        return reader.csv(self.source_folder(source).uri, _all_text(columns), **CSV_OPTIONS).select(
+        return reader.csv(self.source_folder(source).uri, _all_text(columns), **_LANDED_CSV).select(
             "*", F.lit(source).alias("source_name"), F.col("_metadata.file_path").alias("file_url")
         )
 

@@ -17,9 +17,10 @@ from tests.support import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A small session. Its time zone is not UTC, so that a job that depends on the zone fails its test."""
     settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import json
+from io import StringIO
+from random import Random
 
 import pytest
 
@@ -47,6 +50,25 @@ def test_csv_values_are_neither_shifted_nor_typed(spark, lake, tmp_path):
     assert_same_rows(stored(lake, "movies_reviews"), [(*fields, march(30)) for fields in expected])
 
 
+def test_any_fields_survive_the_trip_through_a_csv_file(spark, lake, tmp_path):
+    rng, characters = Random(1), 'aa ,"\n\\#\t\0\x1a\u2028😀'
+    records = [["".join(rng.choices(characters, k=rng.randint(0, 4))) for _ in range(3)] for _ in range(2000)]
+    records += [["long", 'y"' * 200_000, ""], ["wide", *"x" * 30_000]]
+    text = StringIO()
+    csv.writer(text, lineterminator="\n").writerows([MONEY_HEADER.split(","), *records])
+    land(tmp_path, "movies_financials", text.getvalue())
+    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+    expected = [(*(field or None for field in fields[:3]), march(30)) for fields in records]
+    assert_same_rows(stored(lake, "movies_financials"), expected)
+
+
+def test_an_unbalanced_quote_harms_no_other_file(spark, lake, tmp_path):
+    land(tmp_path, "movies_financials", f'{MONEY_HEADER}\n1,2,3\n4,"5,6\n7,8"x,"9\n', file_id=1)
+    land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n10,11,12\n", file_id=2)
+    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+    assert {("1", "2", "3", march(30)), ("10", "11", "12", march(30))} <= set(stored(lake, "movies_financials"))
+
+
 def test_the_ledger_says_why_files_were_set_aside_and_what_a_drop_lacks(spark, lake, tmp_path):
     land(tmp_path, "movies_financials", MONEY_HEADER, file_id=1)
     land(tmp_path, "movies_financials", f"{MONEY_HEADER},note\n1,2,3,4\n", file_id=2)
