@@ -15,8 +15,8 @@ from reelhouse.sources.landing import CSV_OPTIONS, drop_name
 # Header names that suppliers use for Bronze columns of another name.
 HEADER_ALIASES = {"averageRating": "average_rating", "numVotes": "num_votes", "cast": "cast_names"}
 
-# The ``file_id`` of rows that came from no landed file.
-IMPORTED = -1
+# The origin of rows that came from no landed file. It gives them a partition of their own.
+IMPORTED = {"file_id": None, "part": None, "rows_before": -1}
 
 
 def import_csv(lake: Lakehouse, source: str, path: str, loaded_at: datetime) -> None:
@@ -28,7 +28,7 @@ def import_csv(lake: Lakehouse, source: str, path: str, loaded_at: datetime) ->
     table = BRONZE_TABLES[source]
     delivered = lake.spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
     time = F.lit(loaded_at)
-    origin = {LOADED_AT: time, "drop": drop_name(time), "file_id": F.lit(IMPORTED), "part": F.lit(0)}
+    origin = {LOADED_AT: time, "drop": drop_name(time)} | {name: F.lit(value) for name, value in IMPORTED.items()}
     stamped = delivered.withColumnsRenamed(HEADER_ALIASES).withColumns(origin)
     lake.put_partitions(table, conform(stamped, table.schema, allow_undeclared=True))
 

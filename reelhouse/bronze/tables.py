@@ -13,6 +13,7 @@ from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from reelhouse.functions.numbers import whole_value
 from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
+from reelhouse.sources.landing import ORIGIN_DDL
 
 LOADED_AT = "ingestion_datetime"
 
@@ -47,12 +48,12 @@ RAW_DDL = {source: f"{text_ddl(source)}, {LOADED_AT} timestamp" for source in CA
 RAW_DDL[QUOTES] = f"cotacao_compra double, data_hora_cotacao string, {LOADED_AT} timestamp"
 
 # As stored, every row also names the file or the response that it came from.
-FILE_ORIGIN = ("drop", "file_id", "part")
 BRONZE_TABLES = {
-    source: Table("bronze", source, f"{RAW_DDL[source]}, drop string, file_id bigint, part int", FILE_ORIGIN)
+    source: Table("bronze", source, f"{RAW_DDL[source]}, {ORIGIN_DDL}, rows_before bigint", ("drop", "rows_before"))
     for source in CATALOGUE_COLUMNS
 }
 BRONZE_TABLES[QUOTES] = Table("bronze", QUOTES, f"{RAW_DDL[QUOTES]}, response_id bigint")
+ORIGIN_COLUMNS = ("drop", "file_id", "part", "rows_before", "response_id")
 
 _HISTORY_POINTER = "bronze/_history"
 
@@ -120,7 +121,7 @@ class Bronze:
         history_dir = adopted_history(lake)
 
         def read(name: str) -> DataFrame:
-            appended = lake.read_or_empty(BRONZE_TABLES[name]).drop(*FILE_ORIGIN, "response_id")
+            appended = lake.read_or_empty(BRONZE_TABLES[name]).drop(*ORIGIN_COLUMNS)
             if not history_dir:
                 return appended
             return exported(history_dir, name).unionByName(appended, allowMissingColumns=True)

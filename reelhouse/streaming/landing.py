@@ -7,12 +7,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.bronze.csv_ingest import FILE_LEDGER, open_parts, store_accepted
-from reelhouse.bronze.tables import BRONZE_TABLES, CATALOGUE_COLUMNS, FILE_ORIGIN
+from reelhouse.bronze.csv_ingest import OpenFiles
+from reelhouse.bronze.tables import BRONZE_TABLES, CATALOGUE_COLUMNS, ORIGIN_COLUMNS
 from reelhouse.sources.archive import archived_records, restore_csv_files
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.landing import Landing
-from reelhouse.sources.scratch import materialize, scratch_folder
+from reelhouse.sources.scratch import scratch_folder
 from reelhouse.streaming.runner import catch_up
 
 
@@ -26,14 +26,13 @@ def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_bat
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         paths = [unquote(row.file_url) for row in batch.select("file_url").distinct().collect()]
-        if paths:
-            parts = materialize(open_parts(landing, lake, paths))
-            store_accepted(lake, source, batch.drop("file_url"), parts)
-            lake.append(FILE_LEDGER, parts)
+        if paths and (files := OpenFiles(landing, lake, paths)).drops:
+            files.store_records(source, batch.drop("file_url"))
+            files.close(files.drops)
 
     if landing.source_folder(source).exists():
         catch_up(landing.record_stream(source, CATALOGUE_COLUMNS[source], parts_per_batch), lake, table, append)
-    return lake.read_or_empty(table).drop(*FILE_ORIGIN)
+    return lake.read_or_empty(table).drop(*ORIGIN_COLUMNS)
 
 
 def stream_landing_ingest(

@@ -83,18 +83,29 @@ def test_the_ledger_says_why_files_were_set_aside_and_what_a_drop_lacks(spark, l
     assert missing == {"movies_info", "movies_metrics", "credits_and_tags", "movies_reviews"}
 
 
-def test_a_stopped_ingest_and_a_late_file_neither_lose_nor_repeat_rows(spark, lake, tmp_path):
+def test_stopped_ingests_and_late_files_neither_lose_nor_repeat_rows(spark, lake, tmp_path):
     landing = Landing(spark, str(tmp_path))
-    land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n1,2,3\n1,2,3\n")
-    stopped = OpenFiles(landing, lake)
-    stopped.store(stopped.drops, ["movies_financials"])
-    ingest_csv_files(landing, lake)
-    land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n4,5,6\n", file_id=2)
-    ingest_csv_files(landing, lake)
+    for before_stop, after_stop in [(1, 2), (3, 4)]:
+        land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n{before_stop}\n{before_stop}\n", file_id=before_stop)
+        stopped = OpenFiles(landing, lake)
+        stopped.store(stopped.drops, ["movies_financials"])
+        land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n{after_stop}\n", file_id=after_stop)
+        ingest_csv_files(landing, lake)
 
     assert OpenFiles(landing, lake).drops == []
-    assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "1", "4"]
-    assert lake.read(FILE_LEDGER).count() == 2
+    assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "1", "2", "3", "3", "4"]
+    assert sorted(tuples(lake.read(FILE_LEDGER), "file_id", "rows_loaded")) == [(1, 2), (2, 1), (3, 2), (4, 1)]
+
+
+def test_closing_only_some_files_of_a_stopped_ingest_repeats_no_row(spark, lake, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    for file_id, records in enumerate(["", "1", "2"]):
+        land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n{records}\n", file_id=file_id)
+    stopped = OpenFiles(landing, lake)
+    stopped.store(stopped.drops, ["movies_financials"])
+    for path in sorted(tmp_path.rglob("*.csv")):
+        OpenFiles(landing, lake, [str(path)]).ingest(stopped.drops)
+    assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "2"]
 
 
 def test_an_absent_landing_folder_brings_nothing(spark, lake, tmp_path):
