@@ -85,10 +85,10 @@ def words(text: Column | str) -> Column:
 
 
 def fingerprint(*texts: Column | str) -> Column:
-    """A SHA-256 digest that stands in for long texts in shuffles and stream state.
+    """128 bits of a SHA-256 digest, which stand in for long texts in shuffles and stream state.
 
-    Every text is prefixed with its length, so null differs from empty and text cannot move
-    between neighbouring columns unnoticed.
+    Among a trillion rows the chance of any clash is about one in 10^15. Every text is prefixed with
+    its length, so null differs from empty and text cannot move between neighbouring columns unnoticed.
     """
     parts = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)), text)]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256).substr(1, 32))

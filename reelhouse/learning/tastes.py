@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +17,11 @@ from reelhouse.operators.joins import lookup, stack
 from reelhouse.operators.numbering import number_rows
 from reelhouse.operators.schemas import select_filled
 from reelhouse.operators.survivors import top_per_group
-from reelhouse.session import run_together, task_count
+from reelhouse.session import task_count
 from reelhouse.silver.engagement import RATING_SCALE
 from reelhouse.silver.layer import open_silver
 from reelhouse.silver.reviews import cleaned_rating
-from reelhouse.sources.scratch import materialize
+from reelhouse.sources.scratch import materialize, materialize_all
 
 USER, MOVIE = "nome_usuario", "id_filme"
 FACTORS = 8
@@ -86,14 +85,10 @@ def learn_tastes(ratings: DataFrame, shard_ratings: int = SHARD_RATINGS) -> Tast
 
     def side_table(key: str, side: str, factors: DataFrame, vector: str) -> DataFrame:
         stand_ins = residuals.select(key, f"{side}_bias", side).distinct().join(factors.toDF(side, "features"), side)
-        return materialize(stand_ins.groupBy(key, f"{side}_bias").agg(_mean_vector("features").alias(vector)))
-
-    users, films = run_together(
-        spark,
-        [
-            partial(side_table, USER, "user", fitted.userFactors, "taste"),
-            partial(side_table, MOVIE, "film", fitted.itemFactors, "traits"),
-        ],
+        return stand_ins.groupBy(key, f"{side}_bias").agg(_mean_vector("features").alias(vector))
+
+    users, films = materialize_all(
+        side_table(USER, "user", fitted.userFactors, "taste"), side_table(MOVIE, "film", fitted.itemFactors, "traits")
     )
     return TasteModel(mean, users, films)
 
@@ -160,12 +155,9 @@ def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     segment ranks the whole catalogue once, and a user gets the first films of it that are new to them.
     """
     reviews = open_silver(spark, data_dir).reviews(distinct=False).where(F.col(USER) != "")
-    seen, films = run_together(
-        spark,
-        [
-            lambda: materialize(reviews.groupBy(USER, MOVIE).agg(F.expr("avg(DISTINCT nota_usuario) AS rating"))),
-            lambda: materialize(open_catalogue(spark, data_dir).films().select(MOVIE, "titulo")),
-        ],
+    seen, films = materialize_all(
+        reviews.groupBy(USER, MOVIE).agg(F.expr("avg(DISTINCT nota_usuario) AS rating")),
+        open_catalogue(spark, data_dir).films().select(MOVIE, "titulo"),
     )
     model = learn_tastes(seen.dropna())
     reviewers = seen.groupBy(USER).agg(F.count(MOVIE).alias("seen"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import Bronze
 from reelhouse.functions.text import clean_text
 from reelhouse.gold.catalogue import FILM, extend, open_catalogue
-from reelhouse.operators.joins import lookup, stack
+from reelhouse.operators.joins import stack
+from reelhouse.operators.pairs import tiled_join
 from reelhouse.silver.layer import open_silver
+from reelhouse.sources.scratch import materialize_all
 
 QUANTILE_METRICS = ("orcamento_usd", "receita_usd", "popularidade", "duracao_minutos")
 WATCHED_KEYS = {"movies_reviews": ("id", "nome"), "movies_info": ("tconst",)}
@@ -21,7 +23,8 @@ def approx_reviewer_reach(spark: SparkSession, data_dir: str, precision_bits: in
     """How many different users reviewed the films of each genre and company, within about 1%.
 
     Users are sketched once per film and the sketches merged per label, so no review is ever
-    multiplied by its film's genres and companies.
+    multiplied by its film's genres and companies. A sketch is far wider than a label, so the labels
+    of a film that has very many are spread over tasks by their number and not by their bytes.
     """
     catalogue = open_catalogue(spark, data_dir)
     signed = open_silver(spark, data_dir).ratings().where(F.col("nome_usuario") != "")
@@ -30,14 +33,11 @@ def approx_reviewer_reach(spark: SparkSession, data_dir: str, precision_bits: in
         .agg(F.count("*").alias("reviews"), F.hll_sketch_agg("nome_usuario", precision_bits).alias("users"))
         .join(catalogue.film_ids(), "id_filme")
     )
-    labels = stack(
-        [
-            catalogue.genres().select(FILM, F.lit("genre").alias("kind"), F.col("nome_genero").alias("label")),
-            catalogue.companies().select(FILM, F.lit("company").alias("kind"), F.col("nome_produtora").alias("label")),
-        ]
-    )
+    genres = catalogue.genres().select(FILM, F.lit("genre"), "nome_genero")
+    companies = catalogue.companies().select(FILM, F.lit("company"), "nome_produtora")
+    labels, per_film = materialize_all(genres.union(companies).toDF(FILM, "kind", "label"), per_film)
     reviews, reviewers = F.sum("reviews"), F.hll_sketch_estimate(F.hll_union_agg("users"))
-    per_label = lookup(labels, per_film, FILM).groupBy("kind", "label")
+    per_label = tiled_join(labels, per_film, [FILM]).groupBy("kind", "label")
     return per_label.agg(reviews.alias("reviews"), F.least(reviewers, reviews).alias("reviewers"))
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.session import is_single_machine
+from reelhouse.session import is_single_machine, run_together
 from reelhouse.sources.files import Location
 
 
@@ -45,3 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows").uri
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
