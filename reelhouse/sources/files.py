@@ -37,6 +37,10 @@ class Location:
         self._file_system.mkdirs(self._path)
         return self
 
+    def entries(self) -> list[str]:
+        """The names in this folder, sorted; none if it is absent."""
+        return sorted(self.modification_times())
+
     def modification_times(self) -> dict[str, float]:
         """The entries of this folder, each with its last change in seconds since the epoch."""
         if not self.exists():

@@ -61,7 +61,7 @@ class KeyedTable:
         self._lake.location(copy).remove()
 
     def _finish_stopped_merge(self) -> None:
-        for name in self._lake.location(self._aside("copies")).modification_times():
+        for name in self._lake.location(self._aside("copies")).entries():
             copy = self._aside(f"copies/{name}")
             applied = self._lake.location(copy) / "_APPLIED"
             if self._lake.has_finished([copy]) and not applied.exists():

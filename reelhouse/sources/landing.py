@@ -64,6 +64,7 @@ class Landing:
 
         The verdict is 'accepted', 'unknown_source' or 'bad_header'. The CSV reader would skip any first
         line as the header, so it is compared here byte by byte. Without the verdict no file is opened.
+        Should a part's folder hold several files, one bad header rejects them all.
         """
         reader = self.spark.read.format("binaryFile").option("basePath", self.csv.uri)
         listing = reader.load(list(paths or [self.csv.uri])) if self.csv.exists() else None
@@ -73,14 +74,10 @@ class Landing:
         opening = F.substring("content", F.lit(1), F.octet_length(header_line)).cast("string")
         has_header = F.concat(opening, F.lit("\n")).startswith(header_line)
         verdict = F.when(header_line.isNull(), "unknown_source").when(has_header, "accepted").otherwise("bad_header")
-        return listing.withColumn("source_name", F.coalesce(F.col("source_name").cast("string"), F.lit(""))).select(
-            "source_name",
-            "drop",
-            F.col("file_id").cast("bigint"),
-            "part",
-            F.col("length").alias("bytes"),
-            verdict.alias("verdict"),
-        )
+        # Spark guesses the types of folder names, and reads an empty one as null.
+        source, file_id = F.coalesce(F.col("source_name").cast("string"), F.lit("")), F.col("file_id").cast("bigint")
+        files = listing.withColumns({"source_name": source, "file_id": file_id})
+        return files.groupBy(*PART_KEY).agg(F.sum("length").alias("bytes"), F.max(verdict).alias("verdict"))
 
     def records(self, source: str, columns: Sequence[str]) -> DataFrame:
         """All records of a source's files as untrimmed text; short ones padded, surplus fields dropped."""

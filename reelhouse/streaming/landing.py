@@ -42,7 +42,7 @@ def stream_landing_ingest(
     lake = Lakehouse(spark, lake_dir)
     held, watched = (Landing(spark, scratch_folder(spark, "landing").uri) for _ in range(2))
     restore_csv_files(archived_records(spark, data_dir).where(F.col("source_name") == source), held)
-    drops = sorted(held.source_folder(source).modification_times())
+    drops = held.source_folder(source).entries()
     for arriving in (drops[-1:], drops[:-1]):
         for drop in arriving:
             (held.source_folder(source) / drop).move_to(watched.source_folder(source).make_folder() / drop)

@@ -13,6 +13,7 @@ def follow_bronze(lake: Lakehouse) -> None:
     """Bring every streamed table up to date with the Bronze rows that it has not seen yet, then stop.
 
     Rows that change take the rate and the title of this call; the others keep those they were stored with.
+    A film that joins the catalogue after its reviews gets its score with its next review.
     """
     bronze = Bronze.stream(lake)
     follow_reviews(lake, bronze["movies_reviews"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from reelhouse import cli
@@ -26,6 +29,11 @@ def test_every_job_is_listed_with_its_purpose(reelhouse):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", page)) == sorted(all_jobs())
+
+
 def test_a_job_takes_options_and_writes_its_rows(spark, reelhouse, sample_dir, tmp_path):
     options = ["--set", "count=2", "--set", "as_of=2020-01-01"]
     reelhouse("job", "top_actors_24_months", "--data", sample_dir, *options, "--out", tmp_path / "actors")

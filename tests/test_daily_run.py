@@ -119,6 +119,7 @@ def test_reports_read_a_stored_lakehouse(spark, restarted_lake, continued_dir, n
 def test_published_tables_can_be_queried_by_name(spark, restarted_lake, continued_dir):
     assert publish(restarted_lake, "test_") == publish(restarted_lake, "test_")
     assert_as_stated(spark.table("test_gold.dim_people"), continued_dir, "gold_dim_people")
+    assert_as_stated(spark.table("test_answers.movies_per_genre"), continued_dir, "movies_per_genre")
     assert spark.table("test_silver.tb_data_quality_log").count() == 12
     counts = [spark.table(f"test_bronze.movies_info{suffix}").count() for suffix in ("", "_history")]
     assert min(counts) > 0 and sum(counts) == run_sql(continued_dir, "FROM movies_info").num_rows
