@@ -56,7 +56,7 @@ def suggest_genre_from_synopsis(spark: SparkSession, data_dir: str, smoothing: f
         for genre, prior in priors.items()
     ]
     return (
-        lookup(films.withColumn("word", F.explode_outer("words")), model, "word", "left")
+        lookup(films.withColumn("word", F.explode_outer("words")), materialize(model), "word", "left")
         .groupBy("id_filme", "held_out", "genres")
         .agg(F.array_max(F.array(scores))["genre"].alias("suggested_genre"))
     )

@@ -52,7 +52,7 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = materialize(spellings.withColumn("match_key", spelling_key("nome_entidade")))
     group = ["tipo_entidade", "match_key"]
     split = keyed.groupBy(*group).count().where((F.col("count") > 1) & (F.col("match_key") != ""))
-    variants = lookup(keyed, split, group, "semi")
+    variants = lookup(keyed, materialize(split), group, "semi")
     preferred = keep_first(variants, group, [F.desc("films"), "nome_entidade"])
-    proposals = lookup(keyed, preferred.select(*group, F.col("nome_entidade").alias("preferred_name")), group)
+    proposals = lookup(variants, preferred.select(*group, F.col("nome_entidade").alias("preferred_name")), group)
     return proposals.select("tipo_entidade", "nome_entidade", "match_key", "films", "preferred_name")

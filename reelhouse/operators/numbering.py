@@ -40,5 +40,5 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, identity:
     numbered = number_rows(rows, [*keys, F.desc(value), *identity], "_position")
     tie_starts = numbered.groupBy(*keys, value).agg(F.min("_position").alias("_tie_start"))
     group_starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_group_start"))
-    located = lookup(lookup(numbered, tie_starts, [*keys, value]), group_starts, keys)
+    located = lookup(lookup(numbered, tie_starts, [*keys, value]), materialize(group_starts), keys)
     return located.select(*rows.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name))

@@ -22,14 +22,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     great many matches to one task. Each side is read twice and should be cheap to read.
     """
     sides = stack([left.select(*keys, F.lit(True).alias("_left")), right.select(*keys, F.lit(False).alias("_left"))])
-    grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
-    )
-    grids = grids.where(F.least("_rows", "_columns") > 0)
+    counts = F.count_if("_left"), F.count_if(~F.col("_left"))
+    rows, columns = (F.greatest(F.ceil(count / tile_rows), F.lit(1)) for count in counts)
+    grids = sides.groupBy(*keys).agg(rows.alias("_rows"), columns.alias("_columns"))
+    crowded = materialize(grids.where(F.greatest("_rows", "_columns") > 1))
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup(side, grids, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        sized = lookup(side, crowded, keys, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # A fixed number of partitions, because small inputs must not be coalesced before they multiply.
         return copies.repartition(2 * task_count(side.sparkSession), *keys, "_rows", "_columns")

@@ -41,9 +41,10 @@ class KeyedTable:
         """
         self._finish_stopped_merge()
         buckets = self._bucket_count()
-        arriving = batch.withColumn("bucket", F.pmod(F.hash(*self._keys), F.lit(buckets)))
+        bucket = F.pmod(F.hash(*self._keys), F.lit(buckets))
+        arriving = batch.withColumn("bucket", bucket).repartitionById(buckets, "bucket")
         if not self._lake.has(self._table):
-            self._lake.put_partitions(self._table, arriving.repartitionById(buckets, "bucket"))
+            self._lake.put_partitions(self._table, arriving)
             return
 
         copy = self._aside(f"copies/{uuid4().hex}")

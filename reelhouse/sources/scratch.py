@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     The copy survives the loss of any executor, cuts the lineage of an iteration, and tells the
-    optimizer its true size when it picks a join strategy.
+    optimizer its true size in time: a small table is then broadcast before the large one that it
+    joins has been shuffled for nothing.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows").uri
