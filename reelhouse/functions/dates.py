@@ -39,6 +39,5 @@ def utc_day(moment: Column | str) -> Column:
 
 
 def utc_text(moment: Column | str, pattern: str) -> Column:
-    """A timestamp written as the UTC wall clock shows it."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch), pattern)
+    """A timestamp written as the UTC wall clock shows it. Unlike ``date_format``, the CSV writer takes a zone."""
+    return F.to_csv(F.struct(moment), {"timestampFormat": pattern, "timeZone": "UTC"})

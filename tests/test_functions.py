@@ -61,6 +61,12 @@ def test_days_and_texts_of_timestamps_are_utc_in_any_session(spark):
     assert tuples(shown) == [(date(2026, 3, 2), "02 00:00"), (date(2026, 3, 2), "02 23:59")]
 
 
+def test_a_utc_time_that_the_clock_of_the_session_skips_is_written_as_it_is(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        moments = frame(spark, "at timestamp", [(march(29, 2, 30),)])
+        assert tuples(moments.select(dates.utc_text("at", "HH:mm"))) == [("02:30",)]
+
+
 def test_synopses_lose_escaping_damage_and_one_trailing_number(spark):
     expected = {
         'tail ""45.002': "tail",
