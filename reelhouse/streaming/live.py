@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from reelhouse.bronze.tables import Bronze
+from reelhouse.bronze.tables import QUOTES, Bronze
+from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.streaming.monitors import ALERT_SHARE, follow_feed_arrival, follow_reading_quality
 from reelhouse.streaming.reviews import film_titles, follow_review_scores, follow_reviews
@@ -15,10 +16,12 @@ def follow_bronze(lake: Lakehouse) -> None:
     Rows that change take the rate and the title of this call; the others keep those they were stored with.
     A film that joins the catalogue after its reviews gets its score with its next review.
     """
+    titles = film_titles(open_catalogue(lake.spark, lake.root.uri))
+    rate = fixed_rate(Bronze.open(lake.spark, lake.root.uri)[QUOTES])
     bronze = Bronze.stream(lake)
     follow_reviews(lake, bronze["movies_reviews"])
-    follow_review_scores(lake, film_titles(lake.spark, lake.root.uri), bronze["movies_reviews"])
+    follow_review_scores(lake, titles, bronze["movies_reviews"])
     follow_engagement(lake, bronze["movies_metrics"])
-    follow_financials(lake, fixed_rate(lake.spark, lake.root.uri), bronze["movies_financials"])
+    follow_financials(lake, rate, bronze["movies_financials"])
     follow_reading_quality(lake, ALERT_SHARE, bronze["movies_metrics"])
     follow_feed_arrival(lake, bronze["movies_info"], bronze["movies_financials"])

@@ -28,7 +28,10 @@ FEED_ARRIVALS = Table(
 
 
 def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame) -> DataFrame:
-    """Update the sliding three-day windows that a stream of raw readings touches, and return all windows."""
+    """Update the sliding three-day windows that a stream of raw readings touches, and return all windows.
+
+    Tasks count before the shuffle and there is one window per day, so the state is tiny and is stored whole.
+    """
     counts = raw.groupBy(F.window(LOADED_AT, "3 days", "1 day")["start"].alias("window_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(film_id().isNull()).alias("no_id_rows"),
@@ -36,10 +39,12 @@ def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame)
     )
     tolerated = F.col("row_count") * F.lit(alert_share).cast("decimal(10,9)")
     windows = counts.withColumn("alert", F.col("shifted_rows") > tolerated)
-    # A window's count only grows, so the higher count is the later state.
-    table = KeyedTable(lake, READING_QUALITY, ["window_start"], [F.desc("row_count")])
-    catch_up(windows, lake, READING_QUALITY, lambda batch, _: table.merge(batch), "update")
-    return table.read()
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        lake.replace(READING_QUALITY, batch)
+
+    catch_up(windows, lake, READING_QUALITY, store, "complete", state_partitions=1)
+    return lake.read_or_empty(READING_QUALITY)
 
 
 def follow_feed_arrival(lake: Lakehouse, raw_info: DataFrame, raw_financials: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, Bronze
 from reelhouse.functions.numbers import exact_mean
 from reelhouse.functions.text import fingerprint
-from reelhouse.gold.catalogue import open_catalogue
+from reelhouse.gold.catalogue import Catalogue, open_catalogue
 from reelhouse.silver.reviews import cleaned_rating, cleaned_review
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -72,9 +72,9 @@ def follow_review_scores(lake: Lakehouse, titles: DataFrame, raw: DataFrame) ->
     return table.read()
 
 
-def film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_titles(catalogue: Catalogue) -> DataFrame:
     """The id and title of every catalogue film, written out once for all batches."""
-    return materialize(open_catalogue(spark, data_dir).films().select("id_filme", "titulo"))
+    return materialize(catalogue.films().select("id_filme", "titulo"))
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -84,5 +84,5 @@ def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def stream_review_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the reviews as a stream, keeping each catalogue film's review count and mean rating current."""
-    follow = partial(follow_review_scores, Lakehouse(spark, lake_dir), film_titles(spark, data_dir))
+    follow = partial(follow_review_scores, Lakehouse(spark, lake_dir), film_titles(open_catalogue(spark, data_dir)))
     return replay(follow, Bronze.open(spark, data_dir)["movies_reviews"])

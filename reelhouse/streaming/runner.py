@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
@@ -15,41 +15,51 @@ from reelhouse.session import run_together, task_count
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import scratch_folder
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How state is kept unless the session says otherwise: off the heap, and without a read before every write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = Lock()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    return {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-    }
-
-
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession, state_partitions: int) -> Iterator[None]:
+    """Change the session just for the start of one stream, which copies the settings."""
+    with _STARTING:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def catch_up(
-    stream: DataFrame, lake: Lakehouse, table: Table, store: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    lake: Lakehouse,
+    table: Table,
+    store: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Start from the table's saved progress, pass everything that has arrived to ``store``, and stop.
 
     After a crash the last batch is passed again under the same id, so ``store`` must be safe to repeat.
+    The first start fixes the number of state partitions, by default at the session's task count.
     """
     progress = lake.root / "_progress" / table.full_name
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    with _STARTING, _defaults(lake.spark, _state_settings(lake.spark)):
+    with _stream_settings(lake.spark, state_partitions or task_count(lake.spark)):
         query = writer.start(checkpointLocation=progress.uri)
     try:
         query.awaitTermination()

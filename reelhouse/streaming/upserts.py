@@ -43,9 +43,9 @@ def follow_financials(lake: Lakehouse, rate: Column, raw: DataFrame) -> DataFram
     return table.read()
 
 
-def fixed_rate(spark: SparkSession, data_dir: str) -> Column:
+def fixed_rate(quotes: DataFrame) -> Column:
     """The latest rate as a constant, so that no batch has to work it out again."""
-    (rate,) = spark.range(1).select(latest_rate(closing_quotes(Bronze.open(spark, data_dir)[QUOTES]))).first()
+    (rate,) = quotes.sparkSession.range(1).select(latest_rate(closing_quotes(quotes))).first()
     return F.lit(rate).cast(RATE)
 
 
@@ -57,5 +57,6 @@ def stream_engagement_upsert(spark: SparkSession, data_dir: str, lake_dir: str |
 
 def stream_financials_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay budgets and revenues as a stream; each id ends with its best, converted at the latest rate."""
-    follow = partial(follow_financials, Lakehouse(spark, lake_dir), fixed_rate(spark, data_dir))
-    return replay(follow, Bronze.open(spark, data_dir)["movies_financials"])
+    bronze = Bronze.open(spark, data_dir)
+    follow = partial(follow_financials, Lakehouse(spark, lake_dir), fixed_rate(bronze[QUOTES]))
+    return replay(follow, bronze["movies_financials"])

@@ -15,7 +15,7 @@ from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.landing import Landing
 from reelhouse.streaming.landing import follow_landing
 from reelhouse.streaming.live import follow_bronze
-from reelhouse.streaming.monitors import FEED_ARRIVALS, READING_QUALITY, follow_feed_arrival
+from reelhouse.streaming.monitors import FEED_ARRIVALS, READING_QUALITY, follow_feed_arrival, follow_reading_quality
 from reelhouse.streaming.reviews import NEW_REVIEWS, REVIEW_SCORES, follow_review_scores, follow_reviews
 from reelhouse.streaming.upserts import CURRENT_ENGAGEMENT, CURRENT_FINANCIALS
 from tests.support import frame, land, march, quote, raw_frame, row, settings, tuples, write_tables
@@ -99,6 +99,16 @@ def test_a_repeated_batch_does_not_count_its_reviews_twice(spark, lake, tmp_path
     assert tuples(follow_review_scores(lake, titles, feed.stream)) == [(1, "Mar", 3, 2, 6.5)]
 
 
+def test_late_readings_update_their_windows_and_the_session_keeps_its_settings(spark, lake, tmp_path):
+    feed, partitions = Feed(spark, tmp_path, "movies_metrics"), spark.conf.get("spark.sql.shuffle.partitions")
+    feed.deliver(*[row(1, march(4))] * 19, row(2, march(4), popularity="NaN"), row(3, march(29)))
+    assert not any(alert for (alert,) in tuples(follow_reading_quality(lake, 0.05, feed.stream), "alert"))
+    feed.deliver(row(None, march(2, 23, 59), num_votes="Drama"))
+    windows = {start: counts for start, *counts in tuples(follow_reading_quality(lake, 0.05, feed.stream))}
+    assert (windows[march(2, 0)], windows[march(3, 0)]) == ([21, 1, 2, True], [20, 0, 1, False])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_figures_that_arrive_weeks_late_still_match_their_delivery(spark, lake, tmp_path):
     films, money = Feed(spark, tmp_path, "movies_info"), Feed(spark, tmp_path, "movies_financials")
     films.deliver(row(1, march(2)), row(2, march(29)), row("junk"))
