@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from reelhouse.functions.numbers import whole_value
+from reelhouse.session import built_once
 from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.landing import ORIGIN_DDL
@@ -58,7 +59,7 @@ ORIGIN_COLUMNS = ("drop", "file_id", "part", "rows_before", "response_id")
 _HISTORY_POINTER = "bronze/_history"
 
 
-@cache
+@built_once
 def film_id() -> Column:
     """A raw row's numeric film id, named ``id_filme``; null if its ``id`` is unreadable."""
     return whole_value("id").alias("id_filme")

@@ -83,7 +83,7 @@ def _sql(args: Namespace) -> None:
     _deliver(lake.spark.sql(args.query), args)
 
 
-def _checks(args: Namespace) -> None:
+def _quality_log(args: Namespace) -> None:
     """Show the logged quality checks of Silver and Gold, newest first."""
     _deliver(logged_checks(Lakehouse(_session(args), args.lake)), args)
 
@@ -164,5 +164,5 @@ def _parser() -> ArgumentParser:
     job.add_argument("--set", **assignments, help="an option of the job, such as count=20 or lake_dir=/data/lake")
 
     command("sql", _sql, session, lake, output).add_argument("query")
-    command("checks", _checks, session, lake, output)
+    command("checks", _quality_log, session, lake, output)
     return parser

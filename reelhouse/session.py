@@ -1,10 +1,11 @@
-"""A Spark session with suitable defaults, and a way to run independent jobs side by side in it."""
+"""A Spark session with suitable defaults, and helpers for sizing and submitting work in it."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,8 +30,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """True if the session runs all its tasks in one process."""
-    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+    """True if the session runs all its tasks on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*])?", spark.sparkContext.master) is not None
 
 
 def task_count(spark: SparkSession) -> int:
@@ -42,6 +43,15 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the column expressions that a function builds, for as long as the Spark context stays the same.
+
+    A cleaning rule takes hundreds of calls into the JVM to build, and one run uses it many times.
+    """
+    per_context = lru_cache(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: per_context(SparkSession.active().sparkContext, *args))
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one job's tail does not leave the cluster idle.
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
 from reelhouse.functions.text import capitalised, first_label, is_placeholder, list_pieces
+from reelhouse.session import built_once
 from reelhouse.silver.tables import CREDITS, GENRES
 from reelhouse.sources.lakehouse import Lakehouse
 
@@ -87,7 +87,7 @@ def genres(raw: DataFrame) -> DataFrame:
     return known.groupBy("id_filme", F.col("item").alias("nome_genero")).agg(F.max(LOADED_AT).alias(LOADED_AT))
 
 
-@cache
+@built_once
 def _name_of_item() -> Column:
     """A generator that gives the capitalised name for a valid ``item`` and no row for a flawed one.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from reelhouse.bronze.tables import LOADED_AT, RAW_DDL, Bronze, film_id
 from reelhouse.functions.numbers import comma_as_point, integer, number, within
 from reelhouse.functions.text import first_label
 from reelhouse.operators.survivors import keep_newest
+from reelhouse.session import built_once
 from reelhouse.silver.tables import ENGAGEMENT
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
@@ -24,7 +23,7 @@ CREDIBLE_VOTES = 30
 SHIFTED_READINGS = Table("quarantine", "shifted_metrics", f"{RAW_DDL['movies_metrics']}, reason string")
 
 
-@cache
+@built_once
 def shift_sign() -> Column:
     """The first sign that a raw reading's columns have shifted, null if there is none."""
     letter = "[A-Za-z]"
@@ -53,7 +52,7 @@ def votes(text: Column | str) -> Column:
     return within(integer(text), 0)
 
 
-@cache
+@built_once
 def cleaned_reading() -> tuple[Column | str, ...]:
     """The Silver columns of a raw reading."""
     return (

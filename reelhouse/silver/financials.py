@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, QUOTES, Bronze, film_id
 from reelhouse.functions.money import convert, dollar_amount, percentage, profit
 from reelhouse.operators.survivors import Order, keep_first
+from reelhouse.session import built_once
 from reelhouse.silver.rates import closing_quotes, latest_rate
 from reelhouse.silver.tables import FINANCIALS
 from reelhouse.sources.lakehouse import Lakehouse
 
 
-@cache
+@built_once
 def amounts() -> tuple[Column, Column]:
     """A raw row's budget and revenue, read as dollars."""
     return dollar_amount("budget").alias("orcamento_usd"), dollar_amount("revenue").alias("receita_usd")

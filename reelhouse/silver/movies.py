@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from reelhouse.functions.dates import first_date, strict_date
 from reelhouse.functions.numbers import whole_value
 from reelhouse.functions.text import clean_text, first_label, repair_prose, translate_label
 from reelhouse.operators.survivors import keep_newest
+from reelhouse.session import built_once
 from reelhouse.silver.tables import MOVIES
 from reelhouse.sources.lakehouse import Lakehouse
 
@@ -52,7 +52,7 @@ def running_minutes(text: Column | str) -> Column:
     return whole_value(text, "int")
 
 
-@cache
+@built_once
 def work_key() -> Column:
     """What identifies a raw row's work: its universal key, or its raw id where it has none."""
     return F.coalesce(clean_text("tconst"), "id").alias("work_key")
@@ -72,7 +72,7 @@ _RULES: dict[str, tuple[str, Callable[[str], Column]]] = {
 }
 
 
-@cache
+@built_once
 def _cleaned(raw_column: str) -> Column:
     name, rule = _RULES[raw_column]
     return rule(raw_column).alias(name)
