@@ -49,9 +49,12 @@ class Location:
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
