@@ -155,9 +155,10 @@ def _decoded(body: bytes, content_type: str) -> str:
     """By the declared charset, which HTML puts into its first 1,024 bytes; as UTF-8 if there is no known one."""
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
     try:
-        return body.decode(declared[1].decode() if declared else "utf-8", errors="replace").removeprefix("﻿")
+        text = body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
-        return body.decode(errors="replace")
+        text = body.decode(errors="replace")
+    return text.removeprefix("\ufeff")
 
 
 def _page(html: str) -> tuple[str, dict]:
