@@ -53,11 +53,12 @@ def _weight(count: str, ordinary: int) -> Column:
     return F.ceil(1_000_000 / F.greatest(count, F.lit(ordinary)))
 
 
-def collaboration_communities(spark: SparkSession, data_dir: str, iterations: int = 9) -> DataFrame:
+def collaboration_communities(spark: SparkSession, data_dir: str, max_iterations: int = 1000) -> DataFrame:
     """Discover circles of people who mostly work with each other, by label propagation over shared films.
 
     One row per name, whatever its roles. ``community_id`` numbers the circles from the largest, and
-    ``inside_share`` is the share of the person's films that belong to their circle.
+    ``inside_share`` is the share of the person's films that belong to their circle. Labels spread until no
+    film changes its circle; if that takes more than ``max_iterations``, the job fails instead of guessing.
     """
     catalogue = open_catalogue(spark, data_dir)
     credits = catalogue.of_films(catalogue.people()).select("nome_pessoa", FILM).distinct()
@@ -67,7 +68,7 @@ def collaboration_communities(spark: SparkSession, data_dir: str, iterations: in
     # People with one film would only echo its label back to it, so they join a circle afterwards.
     connects = F.col("degree") > 1
     first_labels = graph.members.where(connects).select("member", F.xxhash64("nome_pessoa").alias("label"))
-    films = propagate_labels(graph.links.where(connects), first_labels, person_weight, film_weight, iterations)
+    films = propagate_labels(graph.links.where(connects), first_labels, person_weight, film_weight, max_iterations)
     choices = (
         lookup(graph.links, films, "group", "left")
         .groupBy("member", F.coalesce("label", F.xxhash64("group")).alias("label"))

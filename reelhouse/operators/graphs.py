@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup, stack
-from reelhouse.sources.scratch import materialize
+from reelhouse.sources.scratch import materialize, release, supersede
 
 # Iterations within one plan share their shuffles of the links, but a long plan is slow to optimize.
 _ITERATIONS_PER_WRITE = 3
+_LAYERS_PER_TABLE = 6
+
+
+class NotConverged(RuntimeError):
+    """An iteration reached its safety limit."""
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(merges)
         renamed = lookup(lookup(edges, merges.toDF("a", "new_a"), "a"), merges.toDF("b", "new_b"), "b")
         crossing = renamed.select("new_a", "new_b").toDF("a", "b").where(F.col("a") != F.col("b"))
-        edges = materialize(crossing.distinct())
+        edges = supersede(edges, crossing.distinct())
+    release(edges)
 
     later = None
     for no, merges in reversed(list(enumerate(steps))):
@@ -71,49 +77,58 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` of every ``member`` that a chain of shared groups connects with one of the sources.
 
     Breadth-first, until nobody new is reached. The neighbours of a layer lie in it, just before it
-    or just behind it, so a step looks at two layers only. The links of passed layers are dropped
-    now and then, which makes the long, thin end of the search cheap.
+    or just behind it, so a step looks at two layers only. Now and then the passed layers are added to
+    one table and their links are dropped, which makes the long, thin end of the search cheap.
     """
-    layers = [materialize(sources.select("member"))]
+    layers = [materialize(sources.select("member", F.lit(0).alias("distance")))]
+    remaining = materialize(links.select("member", "group"))
     while not layers[-1].isEmpty():
-        if len(layers) % (2 * _ITERATIONS_PER_WRITE) == 0:
-            links = materialize(lookup(links, stack(layers[-2 * _ITERATIONS_PER_WRITE - 1 : -1]), "member", "anti"))
-        groups = lookup(links, layers[-1], "member", "semi").select("group").distinct()
-        neighbours = lookup(links, groups, "group", "semi").select("member").distinct()
-        layers.append(materialize(neighbours.join(stack(layers[-2:]), "member", "anti")))
-    return stack(layer.withColumn("distance", F.lit(no)) for no, layer in enumerate(layers))
+        if len(layers) > _LAYERS_PER_TABLE:
+            passed, layers[:-1] = layers[:-1], [materialize(stack(layers[:-1]))]
+            remaining = supersede(remaining, lookup(remaining, layers[0], "member", "anti"))
+            release(*passed)
+        groups = lookup(remaining, layers[-1], "member").select("group", "distance").distinct()
+        neighbours = lookup(remaining, groups, "group").select("member", (F.col("distance") + 1).alias("distance"))
+        layers.append(materialize(neighbours.distinct().join(stack(layers[-2:]), "member", "anti")))
+    reached = materialize(stack(layers))
+    release(remaining, *layers)
+    return reached
 
 
 def influence(graph: Affiliations, iterations: int, damping: float) -> DataFrame:
     """The members with their PageRank ``score``, for a walk to a random group and on to one of its members."""
     even_share = 1 / max(graph.members.count(), 1)
-    scores = graph.members.select("member", F.lit(even_share).alias("score"))
+    scores = written = materialize(graph.members.select("member", F.lit(even_share).alias("score")))
     share = F.sum(F.col("score") / F.col("degree") / F.col("size")).alias("share")
     score = ((1 - damping) * even_share + damping * F.sum("share")).alias("score")
     for no in range(iterations):
         if no and no % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = written = supersede(written, scores)
         shares = lookup(graph.links, scores, "member").groupBy("group").agg(share)
         scores = lookup(graph.links, shares, "group").groupBy("member").agg(score)
     return graph.members.join(scores, "member")
 
 
 def propagate_labels(
-    links: DataFrame, labels: DataFrame, member_weight: Column, group_weight: Column, iterations: int
+    links: DataFrame, labels: DataFrame, member_weight: Column, group_weight: Column, max_iterations: int
 ) -> DataFrame:
-    """Each group's ``label`` after groups and members have taken turns adopting the label with most weight.
+    """Each group's ``label`` once groups and members, taking turns to adopt the label with most weight, all stay.
 
-    Taking turns keeps labels from flipping back and forth. ``labels`` gives each member's first label;
-    the two weights are integer expressions over the links, so that sums and ties are exact.
+    ``labels`` gives each member's first label. The two weights are integer expressions over the links, so that
+    sums and ties are exact. Every change raises the weight of the agreeing links, or on a tie the label, so no
+    state comes back and the turns must end. If they have not by ``max_iterations``, ``NotConverged`` is raised.
     """
 
     def vote(holders: DataFrame, voter: str, adopter: str, weight: Column) -> DataFrame:
         tallies = lookup(links, holders, voter).groupBy(adopter, "label").agg(F.sum(weight).alias("weight"))
         return tallies.groupBy(adopter).agg(F.max_by("label", F.struct("weight", "label")).alias("label"))
 
-    group_labels = vote(labels, "member", "group", member_weight)
-    for no in range(1, iterations):
-        group_labels = vote(vote(group_labels, "group", "member", group_weight), "member", "group", member_weight)
-        if no % _ITERATIONS_PER_WRITE == 0:
-            group_labels = materialize(group_labels)
-    return group_labels
+    current = materialize(vote(labels, "member", "group", member_weight))
+    for _ in range(max_iterations):
+        previous = current
+        current = materialize(vote(vote(previous, "group", "member", group_weight), "member", "group", member_weight))
+        settled = current.join(previous, ["group", "label"], "anti").isEmpty()
+        release(previous)
+        if settled:
+            return current
+    raise NotConverged(f"labels were still changing after {max_iterations} iterations")

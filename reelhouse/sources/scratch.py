@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.session import is_single_machine, run_together
 from reelhouse.sources.files import Location
 
+_written: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -44,9 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     joins has been shuffled for nothing.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows").uri
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder.uri)
+    copy = spark.read.schema(rows.schema).parquet(folder.uri)
+    _written[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of copies that ``materialize`` returned, once nothing will read them again."""
+    for copy in copies:
+        _written.pop(copy).remove()
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of a loop: ``materialize`` the rows, then ``release`` the copy that they take the place of."""
+    successor = materialize(rows)
+    release(copy)
+    return successor
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
