@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField, StructType
 
 from reelhouse.functions.numbers import integer, number
@@ -52,6 +56,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
 
+def small_table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows from the application, as a table whose size the optimizer knows and that needs no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, values)) for values in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def schema_findings(rows: DataFrame, schema: StructType) -> DataFrame:
     """One row per declared or present column: is it there, and what would typing it lose? One scan."""
     present = {field.name: field for field in rows.schema}

@@ -34,21 +34,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
+def lake(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Lakehouse:
     """A lakehouse without any table."""
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    return Lakehouse(spark, str(tmp_path_factory.mktemp("lake")))
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A catalogue of about a thousand films."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A catalogue of about ten thousand films, enough to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

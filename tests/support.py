@@ -13,10 +13,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT
+from reelhouse.operators.schemas import small_table
 from reelhouse.statements import statement
 
 _TIME = pa.timestamp("us", tz="UTC")
@@ -91,7 +90,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(left) and math.isnan(right)
         return left == right
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
@@ -110,9 +109,7 @@ def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) ->
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame that Spark can read without starting a Python worker."""
-    schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist([dict(zip(schema.names, values)) for values in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return small_table(spark, ddl, rows)
 
 
 def raw_frame(spark: SparkSession, source: str, rows: Iterable[dict]) -> DataFrame:
