@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +13,26 @@ from reelhouse.bronze.tables import LOADED_AT, Bronze
 from reelhouse.functions.dates import utc_day
 from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.learning.features import clamp
-from reelhouse.operators.joins import lookup, stack
-from reelhouse.operators.numbering import number_rows
+from reelhouse.operators.inner_products import best_items
+from reelhouse.operators.joins import lookup
 from reelhouse.operators.schemas import select_filled
-from reelhouse.operators.survivors import top_per_group
-from reelhouse.session import task_count
 from reelhouse.silver.engagement import RATING_SCALE
 from reelhouse.silver.layer import open_silver
 from reelhouse.silver.reviews import cleaned_rating
-from reelhouse.sources.scratch import materialize, materialize_all
+from reelhouse.sources.scratch import materialize, materialize_all, release, supersede
 
 USER, MOVIE = "nome_usuario", "id_filme"
 FACTORS = 8
-SEED = 7
+SWEEPS = 8
 
 # A bias starts from this many imaginary average ratings, so that a few real ones move it only so far.
 FILM_DAMPING, USER_DAMPING = 1.5, 3.0
-SHARD_RATINGS = 500_000
+# How strongly factors are drawn towards zero, per rating.
+SHRINKAGE = 0.3
 
 
-def _affinity(taste: str) -> Column:
-    return F.expr("coalesce(" + " + ".join(f"{taste}[{no}] * traits[{no}]" for no in range(FACTORS)) + ", 0)")
-
-
-def _mean_vector(vector: str) -> Column:
-    return F.array([F.avg(F.col(vector)[no]) for no in range(FACTORS)])
+def _affinity() -> Column:
+    return F.expr("coalesce(" + " + ".join(f"taste[{no}] * traits[{no}]" for no in range(FACTORS)) + ", 0)")
 
 
 @dataclass(frozen=True)
@@ -51,46 +46,60 @@ class TasteModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to user and film pairs. An unseen user or film counts as average."""
         known = lookup(lookup(pairs, self.users, USER, "left"), self.films, MOVIE, "left")
-        rating = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("film_bias") + _affinity("taste")
+        rating = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("film_bias") + _affinity()
         return known.select(*pairs.columns, clamp(rating, *RATING_SCALE).alias("predicted_rating"))
 
 
-def learn_tastes(ratings: DataFrame, shard_ratings: int = SHARD_RATINGS) -> TasteModel | None:
-    """Fit biases by aggregation and tastes by ALS on what they leave unexplained; None without ratings.
-
-    ALS keeps all ratings of a film, or a user, in one task. One with more than ``shard_ratings``
-    therefore enters as several stand-ins that divide its ratings, and gets the mean of their factors.
-    Stand-ins are numbered by hash, as ALS needs integers; a collision only blends two taste vectors.
-    """
-    spark = ratings.sparkSession
+def learn_tastes(ratings: DataFrame) -> TasteModel | None:
+    """Fit biases by aggregation, and tastes by alternating least squares on what they leave; None without ratings."""
     count, mean = ratings.agg(F.count("rating"), F.avg("rating")).first()
     if not count:
         return None
 
-    def without_bias(rows: DataFrame, key: str, other: str, side: str, damping: float) -> DataFrame:
-        biases = rows.groupBy(key).agg(
-            (F.sum("rating") / (F.count("*") + damping)).alias(f"{side}_bias"),
-            F.ceil(F.count("*") / shard_ratings).alias("shards"),
-        )
-        stand_in = F.hash(key, F.pmod(F.xxhash64(other), "shards"))
-        columns = {"rating": F.col("rating") - F.col(f"{side}_bias"), side: stand_in}
-        return lookup(rows, biases, key).withColumns(columns).drop("shards")
+    def without_bias(rows: DataFrame, key: str, bias: str, damping: float) -> DataFrame:
+        biases = rows.groupBy(key).agg((F.sum("rating") / (F.count("*") + damping)).alias(bias))
+        return lookup(rows, biases, key).withColumn("rating", F.col("rating") - F.col(bias))
 
     centred = ratings.select(USER, MOVIE, (F.col("rating") - mean).alias("rating"))
-    residuals = without_bias(centred, MOVIE, USER, "film", FILM_DAMPING)
-    residuals = materialize(without_bias(residuals, USER, MOVIE, "user", USER_DAMPING))
-    blocks = max(min(task_count(spark), math.ceil(count / 25_000)), count // (20 * shard_ratings))
-    als = ALS(itemCol="film", rank=FACTORS, regParam=0.3, maxIter=10, checkpointInterval=5, seed=SEED)
-    fitted = als.setNumBlocks(blocks).fit(residuals)
-
-    def side_table(key: str, side: str, factors: DataFrame, vector: str) -> DataFrame:
-        stand_ins = residuals.select(key, f"{side}_bias", side).distinct().join(factors.toDF(side, "features"), side)
-        return stand_ins.groupBy(key, f"{side}_bias").agg(_mean_vector("features").alias(vector))
-
-    users, films = materialize_all(
-        side_table(USER, "user", fitted.userFactors, "taste"), side_table(MOVIE, "film", fitted.itemFactors, "traits")
-    )
-    return TasteModel(mean, users, films)
+    residuals = without_bias(centred, MOVIE, "film_bias", FILM_DAMPING)
+    residuals = materialize(without_bias(residuals, USER, "user_bias", USER_DAMPING))
+
+    def tastes(films: DataFrame) -> DataFrame:
+        return _best_factors(lookup(residuals, films.select(MOVIE, "factors"), MOVIE), USER, "user_bias")
+
+    def traits(users: DataFrame) -> DataFrame:
+        return _best_factors(lookup(residuals, users.select(USER, "factors"), USER), MOVIE, "film_bias")
+
+    random = F.array([F.xxhash64(MOVIE, F.lit(no)) / 2.0**63 for no in range(FACTORS)])
+    films = materialize(residuals.select(MOVIE).distinct().withColumn("factors", random))
+    for _ in range(SWEEPS):
+        films = supersede(films, traits(tastes(films)))
+    users = materialize(tastes(films))
+    release(residuals)
+    return TasteModel(mean, users.withColumnRenamed("factors", "taste"), films.withColumnRenamed("factors", "traits"))
+
+
+def _best_factors(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``factors`` that best explain its ratings, given the other side's factors on each of them.
+
+    The normal equations are sums, which every task adds up before the shuffle. So a film with a third of all
+    ratings is fitted just like one with three, and keys need not be numbered.
+    """
+    rows, columns = np.tril_indices(FACTORS)
+    products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns)]
+    sums = ", ".join([f"count(*) * {SHRINKAGE}D", *(f"sum(rating * factors[{no}])" for no in range(FACTORS)), *products])
+
+    @F.arrow_udf("array<double>")
+    def solved(equations: pa.Array) -> pa.Array:
+        terms = equations.flatten().to_numpy().reshape(len(equations), -1)
+        shrinkage, targets, triangle = np.split(terms, [1, 1 + FACTORS], axis=1)
+        matrices = np.zeros((len(terms), FACTORS, FACTORS))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = triangle
+        factors = np.linalg.solve(matrices + shrinkage[:, None] * np.eye(FACTORS), targets[..., None])
+        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * FACTORS, factors.ravel())
+
+    equations = ratings.groupBy(*keys).agg(F.expr(f"array({sums}) AS equations"))
+    return equations.select(*keys, solved("equations").alias("factors"))
 
 
 def _with_prediction(pairs: DataFrame, model: TasteModel | None) -> DataFrame:
@@ -108,63 +117,34 @@ def predict_user_ratings(spark: SparkSession, data_dir: str, held_out_days: int
     return _with_prediction(pairs, learn_tastes(pairs.where(~F.col("held_out"))))
 
 
-def first_unseen(users: DataFrame, seen: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """Each user's first ``count`` films in their segment's ranking that they have not seen. Exact for any history.
-
-    ``users`` has the ``segment`` and the number ``seen``; ``rankings`` a ``position`` from 0 per segment and film.
-    A wanted film lies within ``count`` places of the top or of a seen film that itself ranks before
-    ``seen + count``, so only those places are looked at, and no user's history is ever collected.
-    """
-    ranked = lookup(lookup(seen, users, USER), rankings, ["segment", MOVIE])
-    blockers = ranked.where(F.col("position") < F.col("seen") + count).select(USER, "segment", "position")
-    starts = stack([blockers, users.select(USER, "segment", F.lit(-1).alias("position"))])
-    free = (
-        starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(USER, "segment", (F.col("position") + F.col("step")).alias("position"))
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
-    )
-    first_free = top_per_group(free, [USER], ["position"], count)
-    return lookup(first_free, rankings, ["segment", "position"]).select(USER, MOVIE)
-
-
-def _segments(users: DataFrame, films: DataFrame, model: TasteModel | None) -> tuple[DataFrame, DataFrame]:
-    """The users with a ``segment``, and every film's ``appeal`` to the mean taste of each.
+def best_unseen(model: TasteModel | None, seen: DataFrame, films: DataFrame, count: int) -> DataFrame:
+    """For every user of the ``seen`` pairs, exactly the ``count`` other films that the model rates highest.
 
-    Users share a segment if their strongest factor is the same and has the same sign, so there are
-    two segments per factor. Segment 0 has no known taste.
+    The film's bias is one more factor, which every user weighs with 1. Without a model all films tie.
     """
-    if model is None:
-        return users.withColumn("segment", F.lit(0)), films.withColumns({"segment": F.lit(0), "appeal": F.lit(0.0)})
-    leanings = F.concat("taste", F.transform("taste", lambda factor: -factor))
-    assigned = model.users.withColumn("segment", F.array_position(leanings, F.array_max(leanings)).cast("int"))
-    means = dict(assigned.groupBy("segment").agg(_mean_vector("taste")).collect())
-    centres = [means.get(segment, [0.0] * FACTORS) for segment in range(2 * FACTORS + 1)]
-    appeals = (
-        films.join(model.films, MOVIE, "left")
-        .select("*", F.posexplode(F.lit(centres)).alias("segment", "centre"))
-        .select("segment", MOVIE, (F.zeroifnull("film_bias") + _affinity("centre")).alias("appeal"))
+    users, items = seen.select(USER).distinct(), films.select(MOVIE)
+    user_vector = film_vector = F.array(F.lit(0.0))
+    if model:
+        users, items = users.join(model.users, USER, "left"), items.join(model.films, MOVIE, "left")
+        neutral = F.array_repeat(F.lit(0.0), FACTORS)
+        user_vector = F.array_prepend(F.coalesce("taste", neutral), 1.0)
+        film_vector = F.array_prepend(F.coalesce("traits", neutral), F.zeroifnull("film_bias"))
+    best = best_items(
+        users.select(USER, user_vector).toDF("asker", "vector"),
+        items.select(MOVIE, film_vector).toDF("item", "vector"),
+        seen.select(USER, MOVIE).toDF("asker", "item"),
+        count,
     )
-    return users.join(assigned.select(USER, "segment"), USER, "left").fillna({"segment": 0}), appeals
+    return best.select("asker", "place", "item").toDF(USER, "place", MOVIE)
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Recommend to every reviewer ten catalogue films that they have not reviewed, best predicted rating first.
-
-    Scoring every film for every user would be quadratic. Users are segmented by taste instead, each
-    segment ranks the whole catalogue once, and a user gets the first films of it that are new to them.
-    """
+    """Recommend to every reviewer ten catalogue films that they have not reviewed, best predicted rating first."""
     reviews = open_silver(spark, data_dir).reviews(distinct=False).where(F.col(USER) != "")
     seen, films = materialize_all(
         reviews.groupBy(USER, MOVIE).agg(F.expr("avg(DISTINCT nota_usuario) AS rating")),
         open_catalogue(spark, data_dir).films().select(MOVIE, "titulo"),
     )
     model = learn_tastes(seen.dropna())
-    reviewers = seen.groupBy(USER).agg(F.count(MOVIE).alias("seen"))
-    users, appeals = _segments(reviewers, films.select(MOVIE), model)
-    in_order = number_rows(appeals, ["segment", F.desc("appeal"), MOVIE], "position", first=0)
-    rankings = in_order.withColumn("position", F.col("position") - F.col("segment").cast("bigint") * films.count())
-
-    chosen = _with_prediction(first_unseen(materialize(users), seen, rankings, count), model)
-    placed = top_per_group(lookup(chosen, films, MOVIE), [USER], [F.desc("predicted_rating"), MOVIE], count)
-    return placed.select(USER, "place", MOVIE, "titulo", "predicted_rating")
+    chosen = _with_prediction(best_unseen(model, seen, films, count), model)
+    return lookup(chosen, films, MOVIE).select(USER, "place", MOVIE, "titulo", "predicted_rating")

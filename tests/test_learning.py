@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 from random import Random
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from reelhouse.learning.revenue import estimate_missing_revenue
 from reelhouse.learning.search import context_semantic_search
-from reelhouse.learning.tastes import first_unseen, learn_tastes, predict_user_ratings, recommend_movies
+from reelhouse.learning.tastes import best_unseen, learn_tastes, predict_user_ratings, recommend_movies
 from reelhouse.learning.texts import estimate_rating_from_comment, suggest_genre_from_synopsis
 from tests.support import frame, march, row, stated, tuples, write_tables
 
@@ -120,10 +121,10 @@ def two_camps(rng: Random) -> list[tuple[str, int, float]]:
     ]
 
 
-def test_tastes_are_learned_when_crowded_films_are_split(spark):
+def test_opposite_tastes_are_learned(spark):
     ratings = two_camps(Random(1))
     ddl = "nome_usuario string, id_filme bigint, rating double"
-    model = learn_tastes(frame(spark, ddl, [pair for no, pair in enumerate(ratings) if no % 10]), shard_ratings=20)
+    model = learn_tastes(frame(spark, ddl, [pair for no, pair in enumerate(ratings) if no % 10]))
     truths, predictions = zip(*tuples(model.predict(frame(spark, ddl, ratings[::10])), "rating", "predicted_rating"))
     assert math.dist(truths, predictions) < 0.5 * math.dist(truths, [5.5] * len(truths))
 
@@ -153,21 +154,18 @@ def test_every_reviewer_gets_ten_catalogue_films_that_are_new_to_them(request, s
         assert sorted(chosen[user].values()) == list(range(1, min(10, len(unseen)) + 1))
 
 
-def test_first_unseen_films_are_exact_for_any_history(spark):
-    rng = Random(3)
-    orders = [rng.sample(range(30), 30) for _ in range(2)]
-    histories = {f"user {size}": (size % 2, rng.sample(range(30), size)) for size in range(31)}
-    users = [(user, segment, len(seen)) for user, (segment, seen) in histories.items()]
-    pairs = [(user, film) for user, (_, seen) in histories.items() for film in seen]
-    places = [(segment, film, no) for segment, order in enumerate(orders) for no, film in enumerate(order)]
-    chosen = first_unseen(
-        frame(spark, "nome_usuario string, segment int, seen bigint", users),
-        frame(spark, "nome_usuario string, id_filme bigint", pairs),
-        frame(spark, "segment int, id_filme bigint, position bigint", places),
-        count=4,
-    )
-    unseen = {user: [film for film in orders[no] if film not in seen] for user, (no, seen) in histories.items()}
-    assert sorted(tuples(chosen)) == sorted((user, film) for user, films in unseen.items() for film in films[:4])
+def test_recommendations_are_the_models_own_best_ten(spark, sample_dir):
+    reviews = stated(sample_dir, "silver_reviews")
+    pairs = {(r["nome_usuario"], r["id_filme"]): r["nota_usuario"] for r in reviews if r["nome_usuario"] and r["id_filme"]}
+    seen = frame(spark, "nome_usuario string, id_filme bigint, rating double", [(*k, v) for k, v in pairs.items()])
+    model = learn_tastes(seen.dropna())
+    films, biases, traits = map(np.array, zip(*sorted(tuples(model.films))))
+    expected = set()
+    for user, taste in tuples(model.users, "nome_usuario", "taste"):
+        ranked = films[np.argsort(-(biases + traits @ taste), kind="stable")].tolist()
+        expected.update([(user, film) for film in ranked if (user, film) not in pairs][:10])
+    found = set(tuples(best_unseen(model, seen, model.films, 10), "nome_usuario", "id_filme"))
+    assert len(found & expected) > 0.999 * len(expected)
 
 
 def test_neighbouring_documents_share_genres_far_more_often_than_chance(spark, sample_dir):
@@ -182,8 +180,17 @@ def test_neighbouring_documents_share_genres_far_more_often_than_chance(spark, s
     assert fmean(bool(genres[film] & genres[neighbour]) for film, neighbour in pairs) > 1.5 * by_chance
 
 
-def test_documents_on_one_subject_find_each_other_and_blank_ones_do_no_harm(spark, tmp_path):
+def test_documents_on_one_subject_find_each_other_and_blank_ones_find_none(spark, tmp_path):
     synopses = ["ghost crypt curse", "ranch horse sheriff", "filler " * 3000 + "ghost curse", "sheriff horse", None]
     data_dir = write_tables(tmp_path, movies_info=[row(no, overview=text) for no, text in enumerate(synopses)])
     nearest = dict(tuples(context_semantic_search(spark, data_dir, count=1), "movie_id", "neighbour_id"))
-    assert nearest == {"0": "2", "1": "3", "2": "0", "3": "1", "4": "0"}
+    assert nearest == {"0": "2", "1": "3", "2": "0", "3": "1"}
+
+
+def test_films_that_share_only_rare_words_find_each_other_among_many_commoner_ones(spark, tmp_path):
+    rng = Random(4)
+    synopses = [" ".join(f"word{no}" for no in rng.sample(range(1500), 60)) for _ in range(200)]
+    synopses += ["vampire crypt garlic coffin word1 word2", "vampire crypt garlic coffin stake word3 word4"]
+    data_dir = write_tables(tmp_path, movies_info=[row(no, overview=text) for no, text in enumerate(synopses)])
+    nearest = dict(tuples(context_semantic_search(spark, data_dir, count=1), "movie_id", "neighbour_id"))
+    assert (nearest["200"], nearest["201"]) == ("201", "200")
