@@ -43,9 +43,11 @@ def spelling_key(name: Column | str) -> Column:
     """The name's letters and digits in lower case and without accents.
 
     Spark has no function for Unicode decomposition, but it ships the ICU library, which does.
+    That call goes by reflection, so ASCII names are spared it.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
-    return F.when(F.isnotnull(name), F.regexp_replace(F.lower(decomposed), r"[^\p{L}0-9]+", ""))
+    lowered = F.when(F.octet_length(name) > F.length(name), F.lower(decomposed)).otherwise(F.lower(name))
+    return F.regexp_replace(lowered, r"[^\p{L}0-9]+", "")
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import fingerprint
@@ -85,6 +87,27 @@ def _sharing_a_half(forms: DataFrame) -> DataFrame:
     return forms.join(lookup(filed, shared, "half", "semi"), "form", "semi")
 
 
+def _gap_hashes(text: str) -> Column:
+    """Hashes of the text with a marker before its first character, over it, before the second, and so on.
+
+    They all follow from the prefix sums of one polynomial hash, so a text costs as much as it is long.
+    """
+
+    def hashes(value: str) -> np.ndarray:
+        base, marker = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x200000)
+        powers = np.full(len(value) + 1, base).cumprod()
+        terms = (np.frombuffer(value.encode("utf-32-le"), np.uint32) + 1) * powers[:-1]
+        before = np.insert(terms.cumsum(), 0, 0)
+        marked, after = before + marker * powers, before[-1] - before
+        return np.insert(marked + after * base, np.arange(1, len(marked)), marked[:-1] + after[1:]).view(np.int64)
+
+    @F.arrow_udf("array<bigint>")
+    def all_hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else hashes(value) for value in texts.to_pylist()], pa.list_(pa.int64()))
+
+    return all_hashes(text)
+
+
 def within_one_edit(rows: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` of rows ``(id, block, text)`` of one block whose texts are 0 or 1 ``edits`` apart.
 
@@ -94,25 +117,24 @@ def within_one_edit(rows: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """
     rows = materialize(rows.withColumn("form", fingerprint(F.col("block").cast("string"), "text")))
     forms = rows.groupBy("form", "block", "text").count()
-    text, cut = F.col("text"), F.col("cut")
-    before, after = F.left(text, F.shiftright(cut, 1)), F.substr(text, F.shiftright(cut + 1, 1) + 1)
-    gaps = _sharing_a_half(forms).withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    gaps = gaps.select(F.xxhash64("block", before, after), "form")
-    near = gaps.toDF("gap", "form_a").join(gaps.toDF("gap", "form_b").hint("merge"), "gap")
-    near = near.where(F.col("form_a") < F.col("form_b")).drop("gap").distinct()
-    matches = materialize(near.union(forms.where(F.col("count") > 1).select("form", "form")))
+    filed = _sharing_a_half(forms).select("form", "block", F.posexplode(_gap_hashes("text")))
+    gaps = materialize(filed.select(F.xxhash64("block", "col").alias("gap"), "form", F.shiftright("pos", 1).alias("cut")))
+    near = tiled_join(gaps.toDF("gap", "form_a", "cut"), gaps.drop("cut").toDF("gap", "form_b"), ["gap"], tile_rows)
+    near = near.where(F.col("form_a") < F.col("form_b")).groupBy("form_a", "form_b").agg(F.min("cut").alias("cut"))
+    matches = materialize(near.union(forms.where(F.col("count") > 1).select("form", "form", F.lit(0))))
 
     def side(name: str) -> DataFrame:
         own = rows.withColumnsRenamed({column: f"{column}_{name}" for column in rows.columns})
         return lookup(own, matches, f"form_{name}")
 
-    pairs = tiled_join(side("a"), side("b"), ["form_a", "form_b"], tile_rows)
+    pairs = tiled_join(side("a"), side("b").drop("cut"), ["form_a", "form_b"], tile_rows)
     once = (F.col("form_a") != F.col("form_b")) | (F.col("id_a") < F.col("id_b"))
     # Gaps were compared by hash, so blocks and texts are verified.
-    verified = pairs.where(once & (F.col("block_a") == F.col("block_b"))).select(
+    rest = F.greatest(F.length("text_a"), F.length("text_b")) - F.col("cut") - 1
+    a, b = (F.struct(f"block_{name}", F.left(f"text_{name}", "cut"), F.right(f"text_{name}", rest)) for name in "ab")
+    return pairs.where(once & (a == b) & (F.abs(F.length("text_a") - F.length("text_b")) <= 1)).select(
         F.least("id_a", "id_b").alias("id_a"),
         F.greatest("id_a", "id_b").alias("id_b"),
         F.col("block_a").alias("block"),
-        F.levenshtein("text_a", "text_b", 1).alias("edits"),
+        (F.col("text_a") != F.col("text_b")).cast("int").alias("edits"),
     )
-    return verified.where(F.col("edits") >= 0)

@@ -8,10 +8,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelhouse.operators.graphs import connected_components, distances
+from reelhouse.operators.graphs import NotConverged, connected_components, distances, propagate_labels
+from reelhouse.operators.inner_products import best_items
 from reelhouse.operators.neighbours import nearest_neighbours
 from reelhouse.operators.pairs import repeated_partners, tiled_join, within_one_edit
+from reelhouse.sources.scratch import shared_folder
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -31,7 +34,36 @@ def test_distances_follow_a_ring_both_ways_and_skip_islands(spark):
     crowd = [(member, 100) for member in (7, *range(200, 230))]
     links = frame(spark, "member int, group int", [*ring, *crowd, (300, 101), (301, 101)])
     expected = {member: min(member, size - member) for member in range(size)} | dict.fromkeys(range(200, 230), 8)
+    folders = len(shared_folder(spark).entries())
     assert_same_rows(tuples(distances(links, frame(spark, "member int", [(0,)]))), list(expected.items()))
+    assert len(shared_folder(spark).entries()) == folders + 1
+
+
+def test_labels_spread_until_none_changes_and_a_safety_limit_raises(spark):
+    chain = frame(spark, "member int, group int", [(group + step, group) for group in range(14) for step in (0, 1)])
+    labels = frame(spark, "member int, label int", [(no, no) for no in range(15)])
+    assert set(tuples(propagate_labels(chain, labels, F.lit(1), F.lit(1), 100), "label")) == {(14,)}
+    with pytest.raises(NotConverged):
+        propagate_labels(chain, labels, F.lit(1), F.lit(1), 3)
+
+
+@pytest.mark.parametrize("shortlist", [2, 40])
+def test_best_items_are_exact_for_any_history_and_among_ties(spark, shortlist):
+    rng = np.random.default_rng(6)
+    askers, items = (rng.integers(-2, 3, (rows, 4)).astype(float) for rows in (101, 100))
+    barred = {(asker, item) for asker in range(101) for item in rng.permutation(100)[:asker].tolist()}
+    rankings = np.argsort(-askers @ items.T, axis=1, kind="stable").tolist()
+    allowed = [[item for item in ranking if (asker, item) not in barred] for asker, ranking in enumerate(rankings)]
+    found = best_items(
+        frame(spark, "asker int, vector array<double>", enumerate(askers.tolist())),
+        frame(spark, "item bigint, vector array<double>", enumerate(items.tolist())),
+        frame(spark, "asker int, item bigint", barred),
+        count=4,
+        shortlist=shortlist,
+        branches=5,
+    )
+    expected = [(asker, place, item) for asker, own in enumerate(allowed) for place, item in enumerate(own[:4], 1)]
+    assert sorted(tuples(found, "asker", "place", "item")) == expected
 
 
 def test_a_tiled_join_gives_the_rows_of_a_plain_join(spark):
@@ -73,6 +105,12 @@ def test_all_texts_within_one_edit_are_paired_once(spark):
     assert_same_rows(tuples(pairs), expected)
 
 
+def test_very_long_texts_are_paired_whole(spark):
+    text = "".join(Random(4).choices("abcé", k=100_000))
+    rows = [(1, 1, text), (2, 1, text[:90_000] + text[90_001:]), (3, 1, text[:-2] + "xy")]
+    assert tuples(within_one_edit(frame(spark, "id int, block int, text string", rows))) == [(1, 2, 1, 1)]
+
+
 def unit_vectors(points: np.ndarray) -> np.ndarray:
     return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
 
@@ -95,11 +133,11 @@ def test_neighbours_within_one_bucket_are_exact_and_copies_find_each_other(spark
     assert sorted(search(spark, vectors)) == exact_neighbours(vectors)
 
 
-@pytest.mark.parametrize("clusters", [2, 40])
-def test_hashed_neighbours_are_nearly_all_the_true_ones(spark, clusters):
+@pytest.mark.parametrize("clusters, rows", [(2, 1500), (40, 1500), (40, 5000)])
+def test_hashed_neighbours_are_nearly_all_the_true_ones(spark, clusters, rows):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(clusters, 16))
-    vectors = unit_vectors(centres[rng.integers(clusters, size=1500)] + 0.3 * rng.normal(size=(1500, 16)))
+    vectors = unit_vectors(centres[rng.integers(clusters, size=rows)] + 0.3 * rng.normal(size=(rows, 16)))
     found = {(asker, other) for asker, _, other in search(spark, vectors, bucket_rows=32)}
     true = {(asker, other) for asker, _, other in exact_neighbours(vectors)}
     assert len(found & true) > 0.97 * len(true)
