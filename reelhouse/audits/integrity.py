@@ -42,7 +42,7 @@ def star_integrity(lake: Lakehouse) -> DataFrame:
 def gold_integrity_checks(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Verify the primary and foreign keys of the stored star. If the folder has none, it is built first."""
     lake = Lakehouse(spark, data_dir)
-    if not lake.has_finished(STAR_TABLES):
+    if not all(map(lake.has, STAR_TABLES)):
         lake = Lakehouse(spark, lake_dir)
         rebuild_star(open_silver(spark, data_dir), lake)
     return star_integrity(lake)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -10,24 +11,28 @@ from reelhouse.bronze.rate_ingest import append_responses
 from reelhouse.bronze.tables import BRONZE_TABLES, LOADED_AT
 from reelhouse.operators.schemas import conform
 from reelhouse.sources.lakehouse import Lakehouse
-from reelhouse.sources.landing import CSV_OPTIONS, drop_name
+from reelhouse.sources.landing import CSV_OPTIONS, FLAWED_TEXT, HEADER_ALIASES, drop_name
 
-# Header names that suppliers use for Bronze columns of another name.
-HEADER_ALIASES = {"averageRating": "average_rating", "numVotes": "num_votes", "cast": "cast_names"}
+log = logging.getLogger(__name__)
 
 # The origin of rows that came from no landed file. It gives them a partition of their own.
-IMPORTED = {"file_id": None, "part": None, "rows_before": -1}
+IMPORTED = {"file": None, FLAWED_TEXT: None, "rows_before": -1}
 
 
 def import_csv(lake: Lakehouse, source: str, path: str, loaded_at: datetime) -> None:
     """Append a CSV file, or a folder of files with one header, to a Bronze table as the load of ``loaded_at``.
 
     Columns are found by name: further ones are left out, and a missing one is refused. Importing
-    again under the same time replaces that load, so a retry does not double it.
+    again under the same time is taken for a retry, and leaves the stored load as it is.
     """
     table = BRONZE_TABLES[source]
-    delivered = lake.spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
     time = F.lit(loaded_at)
+    lake.create_layer("bronze")
+    this_load = (F.col("drop") == drop_name(time)) & (F.col("rows_before") == IMPORTED["rows_before"])
+    if not lake.read_or_empty(table).where(this_load).isEmpty():
+        log.warning("%s already has an import at %s; %s was not loaded", table.full_name, loaded_at, path)
+        return
+    delivered = lake.spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
     origin = {LOADED_AT: time, "drop": drop_name(time)} | {name: F.lit(value) for name, value in IMPORTED.items()}
     stamped = delivered.withColumnsRenamed(HEADER_ALIASES).withColumns(origin)
     lake.put_partitions(table, conform(stamped, table.schema, allow_undeclared=True))

@@ -14,7 +14,7 @@ from reelhouse.functions.numbers import whole_value
 from reelhouse.session import built_once
 from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
-from reelhouse.sources.landing import ORIGIN_DDL
+from reelhouse.sources.landing import FLAWED_TEXT
 
 LOADED_AT = "ingestion_datetime"
 
@@ -49,12 +49,13 @@ RAW_DDL = {source: f"{text_ddl(source)}, {LOADED_AT} timestamp" for source in CA
 RAW_DDL[QUOTES] = f"cotacao_compra double, data_hora_cotacao string, {LOADED_AT} timestamp"
 
 # As stored, every row also names the file or the response that it came from.
+_ORIGIN = f"file string, {FLAWED_TEXT} string, drop string, rows_before bigint"
 BRONZE_TABLES = {
-    source: Table("bronze", source, f"{RAW_DDL[source]}, {ORIGIN_DDL}, rows_before bigint", ("drop", "rows_before"))
+    source: Table("bronze", source, f"{RAW_DDL[source]}, {_ORIGIN}", ("drop", "rows_before"))
     for source in CATALOGUE_COLUMNS
 }
 BRONZE_TABLES[QUOTES] = Table("bronze", QUOTES, f"{RAW_DDL[QUOTES]}, response_id bigint")
-ORIGIN_COLUMNS = ("drop", "file_id", "part", "rows_before", "response_id")
+ORIGIN_COLUMNS = ("file", FLAWED_TEXT, "drop", "rows_before", "response_id")
 
 _HISTORY_POINTER = "bronze/_history"
 
@@ -87,11 +88,17 @@ def adopt_history(lake: Lakehouse, history_dir: str) -> None:
     """Make a folder of ``<table>.parquet`` exports the oldest part of Bronze, in place and without copying it."""
     adopted, wanted = adopted_history(lake), Location(lake.spark, history_dir).absolute_uri()
     if not adopted:
+        lake.create_layer("bronze")
         (lake.root / _HISTORY_POINTER).write_text(wanted)
     elif adopted != wanted:
         raise ValueError(f"this lakehouse already continues the history in {adopted}")
 
 
+def _exported(spark: SparkSession, folder: str, as_declared: bool, name: str) -> DataFrame:
+    reader = spark.read.schema(RAW_DDL[name]) if as_declared else spark.read
+    return reader.parquet(f"{folder}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class Bronze:
     """The six raw tables by name: ``bronze["movies_info"]``."""
@@ -111,27 +118,31 @@ class Bronze:
 
         Exports are read with their declared columns, or else with whatever columns they have.
         """
-
-        def exported(folder: str, name: str) -> DataFrame:
-            reader = spark.read.schema(RAW_DDL[name]) if as_declared else spark.read
-            return reader.parquet(f"{folder}/{name}.parquet")
-
         lake = Lakehouse(spark, data_dir)
-        if not (lake.root / "bronze").exists():
-            return cls(partial(exported, data_dir))
+        if lake.has_layer("bronze"):
+            return cls.of(lake, as_declared)
+        return cls(partial(_exported, spark, data_dir, as_declared))
+
+    @classmethod
+    def of(cls, lake: Lakehouse, as_declared: bool = True) -> Bronze:
+        """A lakehouse's Bronze: the history that it has adopted, and the loads appended since."""
         history_dir = adopted_history(lake)
 
         def read(name: str) -> DataFrame:
             appended = lake.read_or_empty(BRONZE_TABLES[name]).drop(*ORIGIN_COLUMNS)
             if not history_dir:
                 return appended
-            return exported(history_dir, name).unionByName(appended, allowMissingColumns=True)
+            history = _exported(lake.spark, history_dir, as_declared, name)
+            return history.unionByName(appended, allowMissingColumns=True)
 
         return cls(read)
 
     @classmethod
     def stream(cls, lake: Lakehouse, bytes_per_batch: int = 64 * 2**30) -> Bronze:
-        """A lakehouse's Bronze as streams that bring the adopted history and then every load as it is appended."""
+        """A lakehouse's Bronze as streams that bring the adopted history and then every load as it is appended.
+
+        A stored load is never written again, so each of its files is seen exactly once.
+        """
         history_dir = adopted_history(lake)
 
         def files(name: str, path: str, file_format: str) -> DataFrame:

@@ -22,7 +22,7 @@ from reelhouse.session import start_session
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.landing import Landing
 from reelhouse.streaming.landing import follow_landing
-from reelhouse.streaming.live import follow_bronze
+from reelhouse.streaming.live import compact_live_tables, follow_bronze, live_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,9 +38,9 @@ def _run(args: Namespace) -> None:
     lake = Lakehouse(_session(args), args.lake)
     if args.history:
         adopt_history(lake, args.history)
-    run_daily(Landing(lake.spark, args.landing), lake, args.as_of, args.run_id)
     if args.publish is not None:
-        publish(lake, args.publish)
+        lake.keep_published(args.publish)
+    run_daily(Landing(lake.spark, args.landing, args.loaded_at), lake, args.as_of, args.run_id)
 
 
 def _import(args: Namespace) -> None:
@@ -61,6 +61,8 @@ def _follow(args: Namespace) -> None:
             for source in CATALOGUE_COLUMNS:
                 follow_landing(lake, Landing(lake.spark, args.landing), source)
         follow_bronze(lake)
+        if args.compact:
+            compact_live_tables(lake)
 
 
 def _jobs(_args: Namespace) -> None:
@@ -77,9 +79,11 @@ def _job(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run a query over the tables of a lakehouse, named like gold.dim_movies."""
+    """Run a query over the tables of a lakehouse, named like gold.dim_movies or live_financials."""
     lake = Lakehouse(_session(args), args.lake)
     publish(lake)
+    for name, rows in live_tables(lake).items():
+        rows.createOrReplaceTempView(f"live_{name}")
     _deliver(lake.spark.sql(args.query), args)
 
 
@@ -147,15 +151,19 @@ def _parser() -> ArgumentParser:
     run.add_argument("--landing", required=True, help="the landing folder")
     run.add_argument("--history", help="a folder of exported Bronze tables to continue")
     run.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="the reporting date; today if absent")
+    run.add_argument("--loaded-at", type=_moment, help="the load time of files with fixed names; else the newest's")
     run.add_argument("--run-id", help="the id of a stopped run, to skip the tasks that it finished")
-    run.add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="enter the tables in the SQL catalog")
+    run.add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="keep the tables in the SQL catalog")
 
     load = command("import", _import, session, lake)
     load.add_argument("table", choices=BRONZE_TABLES)
     load.add_argument("path", help="a file or a folder of files")
     load.add_argument("--loaded-at", type=_moment, default=now, help="the load's time in UTC; repeat it on a retry")
 
-    command("follow", _follow, session, lake).add_argument("--landing", help="first pick up this folder's new files")
+    follow = command("follow", _follow, session, lake)
+    follow.add_argument("--landing", help="first pick up this folder's new files")
+    follow.add_argument("--compact", action="store_true", help="then drop the superseded rows of the streamed tables")
+
     command("jobs", _jobs)
 
     job = command("job", _job, session, output)

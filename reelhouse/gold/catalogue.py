@@ -23,6 +23,7 @@ from reelhouse.silver.engagement import AUDIENCE_COLUMNS
 from reelhouse.silver.layer import Silver, open_silver
 from reelhouse.silver.tables import MOVIES
 from reelhouse.sources.lakehouse import Lakehouse, Table
+from reelhouse.sources.scratch import materialize
 
 FILM = "film_key"
 FILM_ATTRIBUTES = ("titulo", "data_lancamento", "ano_lancamento", "duracao_minutos", "idioma_original", "status_filme")
@@ -62,9 +63,14 @@ class Catalogue(ABC):
     def companies(self) -> DataFrame:
         """One row per key and ``nome_produtora``."""
 
-    def of_films(self, view: DataFrame) -> DataFrame:
-        """The rows of a view that belong to films of the catalogue."""
-        return lookup(view, self.film_ids().select(FILM), FILM, "semi")
+    def of_films(self, view: DataFrame, one_per_film: bool = False) -> DataFrame:
+        """The rows of a view that belong to films of the catalogue. One that cannot crowd keeps its partitioning."""
+        films = self.film_ids().select(FILM)
+        return view.join(films, FILM, "semi") if one_per_film else lookup(view, films, FILM, "semi")
+
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """Some rows of a view in a form that is cheap to read several times."""
+        return materialize(rows)
 
     def genre_lists(self) -> DataFrame:
         """Each key's ``genres`` as a sorted list, which the number of known genres bounds."""
@@ -129,9 +135,12 @@ class StarCatalogue(Catalogue):
     def companies(self) -> DataFrame:
         return self._across(tables.BRIDGE_COMPANY, tables.DIM_COMPANIES)
 
-    def of_films(self, view: DataFrame) -> DataFrame:
+    def of_films(self, view: DataFrame, one_per_film: bool = False) -> DataFrame:
         return view
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _read(self, table: Table) -> DataFrame:
         return self._lake.read(table).withColumnRenamed("sk_movie_id", FILM)
 

@@ -31,8 +31,9 @@ def dimension(mentions: DataFrame, natural_key: Sequence[str], surrogate_key: st
 
 
 def dim_movies(silver: Silver) -> DataFrame:
-    """One row per film, numbered by ascending id."""
-    return number_rows(SilverCatalogue(silver).films(synopsis=True).drop(FILM), ["id_filme"], "sk_movie_id")
+    """One row per film, numbered by ascending id. Only the ids go through the sort that numbers them."""
+    keys = movie_keys(silver).withColumnRenamed("id_filme", FILM)
+    return SilverCatalogue(silver).films(synopsis=True).join(keys, FILM).drop(FILM)
 
 
 def movie_keys(silver: Silver) -> DataFrame:
@@ -59,11 +60,12 @@ def dim_companies(mentions: DataFrame) -> DataFrame:
 
 
 def dim_reviews(silver: Silver, keys: DataFrame) -> DataFrame:
-    """The review count and mean rating of each film that has a key and reviews."""
+    """The review count and mean rating of each film that has a key and reviews. A count that overflows is an error."""
+    overflow = F.raise_error(F.format_string("film %d has more reviews than dim_reviews can count", "id_filme"))
     scores = review_scores(silver).join(keys, "id_filme")
     summaries = scores.select(
         "sk_movie_id",
-        F.col("reviews").try_cast("int").alias("qtd_avaliacoes_usuarios"),
+        F.coalesce(F.col("reviews").try_cast("int"), overflow).alias("qtd_avaliacoes_usuarios"),
         F.round("mean_rating", 2).alias("nota_media_usuarios"),
         LOADED_AT,
     )

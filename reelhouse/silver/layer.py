@@ -22,7 +22,10 @@ from reelhouse.sources.scratch import materialize
 
 
 def rebuild_silver(bronze: Bronze, lake: Lakehouse) -> None:
-    """Replace the seven Silver tables. Only the money waits for another table: the rates of this run."""
+    """Replace the seven Silver tables. Only the money waits for another table: the rates of this run.
+
+    Silver is sealed last, so that tables of different runs are never read together.
+    """
     lake.create_layer("silver")
 
     def rates_then_money() -> None:
@@ -40,6 +43,7 @@ def rebuild_silver(bronze: Bronze, lake: Lakehouse) -> None:
             lambda: lake.replace(tables.ENGAGEMENT, engagement(bronze["movies_metrics"])),
         ],
     )
+    lake.seal(tables.SILVER_TABLES)
 
 
 class Silver(ABC):
@@ -94,6 +98,8 @@ class StoredSilver(Silver):
     """Silver as the last run stored it."""
 
     def __init__(self, lake: Lakehouse) -> None:
+        if not lake.is_sealed(tables.SILVER_TABLES):
+            raise RuntimeError(f"{lake.root.uri} has no Silver that one run has completed")
         self._read = lake.read
 
     def film_ids(self, table: Table) -> DataFrame:
@@ -186,6 +192,6 @@ class DerivedSilver(Silver):
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
     """The stored Silver of a lakehouse if it is complete, else Silver derived from the folder's Bronze."""
     lake = Lakehouse(spark, data_dir)
-    if lake.has_finished(tables.SILVER_TABLES):
+    if lake.is_sealed(tables.SILVER_TABLES):
         return StoredSilver(lake)
     return DerivedSilver(Bronze.open(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +32,14 @@ class Location:
         """The path with its file system, so that it means the same to any application."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def absolute_path(self) -> str:
+        """The path from the top of its file system."""
+        return self._file_system.makeQualified(self._path).toUri().getPath()
+
+    def pattern(self) -> str:
+        """The path for a reader, which would take brackets and stars in a name for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -41,6 +51,11 @@ class Location:
         """The names in this folder, sorted; none if it is absent."""
         return sorted(self.modification_times())
 
+    def has_entry(self, wanted: Callable[[str], bool]) -> bool:
+        """True if the folder has an entry with such a name."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        return any(wanted(entry.getPath().getName()) for entry in entries)
+
     def modification_times(self) -> dict[str, float]:
         """The entries of this folder, each with its last change in seconds since the epoch."""
         if not self.exists():
@@ -65,6 +80,13 @@ class Location:
         finally:
             stream.close()
 
+    def first_bytes(self, count: int) -> bytes:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")

@@ -3,80 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from uuid import uuid4
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelhouse.operators.survivors import Order, keep_first
-from reelhouse.session import task_count
 from reelhouse.sources.lakehouse import Lakehouse, Table
 
-BUCKETS_SETTING = "spark.reelhouse.upsertBuckets"
-
 
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per key, in hash buckets so that a merge rewrites only the buckets it touches.
+    """A table that reads as one row per key: of all that were ever merged, the first in ``order``.
 
-    Of a stored and an arriving row, the first in ``order`` stays, so batches may come late or twice.
-    The number of buckets is fixed when the table is first written: ``spark.reelhouse.upsertBuckets``,
-    or else the session's task count. There is one writer at a time.
+    A merge only appends, so it costs what its batch costs, and a batch may come late, twice or half
+    written. There is one writer at a time.
     """
 
-    def __init__(self, lake: Lakehouse, table: Table, keys: Sequence[str], order: Order) -> None:
-        self._lake = lake
-        self._table = replace(table, ddl=f"{table.ddl}, bucket int", partition_by=("bucket",))
-        self._keys = keys
-        self._order = order
+    lake: Lakehouse
+    table: Table
+    keys: Sequence[str]
+    order: Order
 
     def read(self) -> DataFrame:
-        return self._lake.read_or_empty(self._table).drop("bucket")
+        return keep_first(self.lake.read_or_empty(self.table), self.keys, self.order)
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert a batch that has at most one row per key, so that no key can crowd a bucket.
-
-        The merged buckets are written aside before they replace the stored ones, so a stop in the
-        middle of replacing them loses nothing: the next merge first finishes from that copy.
-        """
-        self._finish_stopped_merge()
-        buckets = self._bucket_count()
-        bucket = F.pmod(F.hash(*self._keys), F.lit(buckets))
-        arriving = batch.withColumn("bucket", bucket).repartitionById(buckets, "bucket")
-        if not self._lake.has(self._table):
-            self._lake.put_partitions(self._table, arriving)
-            return
-
-        copy = self._aside(f"copies/{uuid4().hex}")
-        arriving.persist()
-        try:
-            touched = [row.bucket for row in arriving.select("bucket").distinct().collect()]
-            stored = self._lake.read(self._table).where(F.col("bucket").isin(touched))
-            rivals = stored.unionByName(arriving).repartitionById(buckets, "bucket")
-            merged = self._lake.replace(copy, keep_first(rivals, ["bucket", *self._keys], self._order))
-        finally:
-            arriving.unpersist()
-        self._lake.put_partitions(self._table, merged)
-        # The marker goes first, so that a half-removed copy is never taken for a finished one.
-        (self._lake.location(copy) / "_SUCCESS").remove()
-        self._lake.location(copy).remove()
-
-    def _finish_stopped_merge(self) -> None:
-        for name in self._lake.location(self._aside("copies")).entries():
-            copy = self._aside(f"copies/{name}")
-            applied = self._lake.location(copy) / "_APPLIED"
-            if self._lake.has_finished([copy]) and not applied.exists():
-                self._lake.put_partitions(self._table, self._lake.read(copy))
-                applied.write_text()
-
-    def _bucket_count(self) -> int:
-        marker = self._lake.location(self._aside("buckets"))
-        count = marker.read_text() if marker.exists() else ""
-        if not count:
-            spark = self._lake.spark
-            count = spark.conf.get(BUCKETS_SETTING, str(task_count(spark)))
-            marker.write_text(count)
-        return int(count)
+        """Upsert a batch, which should hold only its own best row of each key."""
+        self.lake.append(self.table, batch)
 
-    def _aside(self, name: str) -> Table:
-        return Table(self._table.layer, f"_merges/{self._table.name}/{name}", self._table.ddl)
+    def compact(self) -> None:
+        """Rewrite the table without the rows that have lost, which makes reading it cheaper."""
+        self.lake.replace(self.table, self.read())

@@ -1,8 +1,13 @@
-"""Declared tables, stored in folders named ``<root>/<layer>/<table>``."""
+"""Declared tables, stored in folders named ``<root>/<layer>/<table>``.
+
+A table that gets replaced has two subfolders, ``odd`` and ``even``, which its versions use in turn. A new version
+overwrites the one before the last and is numbered only when it is complete. Readers take the highest number,
+so a failed job leaves them the old table, whole, and nothing is ever renamed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +20,8 @@ from reelhouse.sources.scratch import new_folder
 
 FORMAT_SETTING = "spark.reelhouse.tableFormat"
 
+_SLOTS = ("even", "odd")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,20 +54,23 @@ class Lakehouse:
         self.format = spark.conf.get(FORMAT_SETTING, "parquet")
 
     def location(self, table: Table) -> Location:
-        return self.root / table.layer / table.name
+        """The folder that holds the table's rows now."""
+        version = self._version(table)
+        return self._folder(table) / _SLOTS[version % 2] if version else self._folder(table)
 
     def create_layer(self, layer: str) -> None:
-        (self.root / layer).make_folder()
+        (self.root / layer / "_LAYER").write_text()
 
-    def has(self, table: Table) -> bool:
-        return self.location(table).exists()
+    def has_layer(self, layer: str) -> bool:
+        """True if the layer was created here. A log or a report that is stored under its name does not count."""
+        return (self.root / layer / "_LAYER").exists()
 
-    def has_finished(self, tables: Iterable[Table]) -> bool:
-        """True if the last ``replace`` of every one of the tables ran to its end."""
-        return all((self.location(table) / "_SUCCESS").exists() for table in tables)
+    def has(self, table: Table) -> bool:
+        """True if some write to the table has finished."""
+        return _holds_data(self.location(table))
 
     def seal(self, tables: Iterable[Table]) -> None:
-        """Mark tables as built together. Replacing one of them clears its folder and so breaks the seal."""
+        """Mark tables as built together. The seal belongs to their current versions, so replacing one breaks it."""
         for table in tables:
             (self.location(table) / "_SEALED").write_text()
 
@@ -76,9 +86,13 @@ class Lakehouse:
         return self.read(table) if self.has(table) else no_rows(self.spark, table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return the stored table."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.save(self.location(table).uri, mode="overwrite")
+        """Make the rows, which may come from the table itself, its whole content, and return the stored table."""
+        version = self._version(table) + 1
+        slot = self._folder(table) / _SLOTS[version % 2]
+        self._writer(table, rows).option("partitionOverwriteMode", "static").save(slot.uri, mode="overwrite")
+        (slot / "_VERSION").write_text(str(version))
+        if (prefix := self.published_prefix()) is not None:
+            self.create_view(table, prefix)
         return self.read(table)
 
     def put_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -91,6 +105,40 @@ class Lakehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).save(self.location(table).uri, mode="append")
 
+    def keep_published(self, prefix: str) -> None:
+        """From now on, point the view of a table at each new version as soon as that is complete."""
+        (self.root / "_published").write_text(prefix)
+
+    def published_prefix(self) -> str | None:
+        marker = self.root / "_published"
+        return marker.read_text() if marker.exists() else None
+
+    def create_view(self, table: Table, prefix: str, folders: Mapping[Location, str] | None = None) -> str:
+        """Show the table, or else these folders with their formats, as ``<prefix><layer>.<table>``; return that name."""
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in table.schema)
+        columns = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema)
+        parts = [
+            f"SELECT {columns} FROM {file_format}.`{folder.absolute_uri().replace('`', '``')}`"
+            for folder, file_format in (folders or {self.location(table): self.format}).items()
+            if _holds_data(folder)
+        ]
+        query = " UNION ALL ".join([f"SELECT {nulls} WHERE false", *parts])
+        database = f"`{(prefix + table.layer).replace('`', '``')}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.name}` AS {query}")
+        return prefix + table.full_name
+
+    def _folder(self, table: Table) -> Location:
+        return self.root / table.layer / table.name
+
+    def _version(self, table: Table) -> int:
+        markers = [self._folder(table) / slot / "_VERSION" for slot in _SLOTS]
+        return max((int(marker.read_text() or 0) for marker in markers if marker.exists()), default=0)
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, table.schema).write.format(self.format)
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
+
+
+def _holds_data(folder: Location) -> bool:
+    return folder.has_entry(lambda name: not name.startswith(("_", ".")) and name not in _SLOTS)

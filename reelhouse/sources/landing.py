@@ -1,39 +1,77 @@
 """The landing folder, where suppliers drop CSV files and the rate fetcher logs its calls.
 
-    <landing>/csv/source_name=<table>/drop=<UTC time>/file_id=<n>/part=<n>/<one file>
+    <landing>/csv/source_name=<table>/drop=<UTC time>/[file_id=<n>/]<any folders and files>
+    <landing>/<one of five fixed names>.csv
     <landing>/rates/<any name>
 
-A drop is named like ``20260330T083000.000000Z``. Quoted line breaks make a CSV file unsplittable,
-so a large one comes in several parts, each opening with the header and small enough for a task's memory.
+A drop is named like ``20260330T083000.000000Z``. Quoted line breaks make a CSV file unsplittable, so a large
+delivery should come as several files, each opening with the header. A file with a fixed name is overwritten
+by each delivery, and its modification time tells the deliveries apart. Hidden and empty files are not listed.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.functions.dates import utc_text
+from reelhouse.operators.joins import stack
 from reelhouse.operators.schemas import no_rows
 from reelhouse.sources.files import Location
 
 DROP_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-PART_KEY = ("source_name", "drop", "file_id", "part")
-ORIGIN_DDL = "drop string, file_id bigint, part int"
-PART_DDL = f"source_name string, {ORIGIN_DDL}, bytes bigint, verdict string"
 RATE_CALL_DDL = "response_id bigint, fetched_at timestamp, json_text string"
+# The column in which a record with too few or too many fields keeps its text.
+FLAWED_TEXT = "flawed_text"
+
+# The names under which the supplier delivers each source to the top of the folder.
+FIXED_NAMES = {
+    "movies_info_TMDB_IMDB.csv": "movies_info",
+    "movies_financials_IMDB_TMDB.csv": "movies_financials",
+    "movies_metrics_IMDB_TMDB.csv": "movies_metrics",
+    "credits_and_tags_IMDB_TMDB.csv": "credits_and_tags",
+    "movies_reviews.csv": "movies_reviews",
+}
+# Header names that suppliers use for Bronze columns of another name.
+HEADER_ALIASES = {"averageRating": "average_rating", "numVotes": "num_votes", "cast": "cast_names"}
 
 # Spark's defaults split records at quoted line breaks, shift columns after a doubled quote or a NUL,
 # and fail a whole file over one record with some twenty thousand surplus fields.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": 2**20}
-_LANDED_CSV = {**CSV_OPTIONS, "lineSep": "\n"}
+_NAMED_CSV = {**CSV_OPTIONS, "columnNameOfCorruptRecord": FLAWED_TEXT}
+_DROPPED_CSV = {**_NAMED_CSV, "lineSep": "\n"}
+
+_LAYOUT = r"^csv/source_name=([^/]*)/drop=(\d{8}T\d{6}(?:\.\d{6})?Z)/(?:file_id=(-?\d+)/)?"
+_HEADER_BYTES = 4096
+
+
+class LandedFile(NamedTuple):
+    """One delivery of a file. ``file`` names it: its ``path`` below the folder, and for a fixed name also its time."""
+
+    file: str
+    path: str
+    source_name: str | None
+    drop: str | None
+    file_id: int | None
+    bytes: int
+
+    @property
+    def has_fixed_name(self) -> bool:
+        return self.path in FIXED_NAMES
+
+
+LANDED_FILE_DDL = "file string, path string, source_name string, drop string, file_id bigint, bytes bigint"
 
 
 def landed_at(drop: Column | str = "drop") -> Column:
-    """The time that a drop's name stands for."""
-    return F.to_timestamp(drop, DROP_PATTERN + "X")
+    """The time that a drop's name stands for; null if it stands for none."""
+    return F.try_to_timestamp(drop, F.lit(DROP_PATTERN + "X"))
 
 
 def drop_name(moment: Column | str) -> Column:
@@ -43,15 +81,18 @@ def drop_name(moment: Column | str) -> Column:
 
 def expected_header(columns_by_source: Mapping[str, Sequence[str]]) -> Column:
     """The header that the row's ``source_name`` must have, null for an unknown source."""
-    headers = [",".join(columns) for columns in columns_by_source.values()]
-    return F.try_element_at(F.map_from_arrays(F.lit(list(columns_by_source)), F.lit(headers)), "source_name")
+    return _looked_up({source: ",".join(columns) for source, columns in columns_by_source.items()}, "source_name")
 
 
 class Landing:
-    """Readers over one landing folder. Every CSV row comes with the key of its part."""
+    """Readers over one landing folder. Every CSV row comes with the ``path`` of its file.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``clock`` is the load time of new files with fixed names; without it they take that of the newest among them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clock: datetime | None = None) -> None:
         self.spark = spark
+        self.clock = clock
         self.root = Location(spark, root)
         self.csv = self.root / "csv"
         self.rates = self.root / "rates"
@@ -59,43 +100,88 @@ class Landing:
     def source_folder(self, source: str) -> Location:
         return self.csv / f"source_name={source}"
 
-    def parts(self, columns_by_source: Mapping[str, Sequence[str]], paths: Sequence[str] = ()) -> DataFrame:
-        """Every landed part, or those at ``paths``, with its size in ``bytes`` and its ``verdict``.
+    def files(self, paths: Sequence[str] = ()) -> DataFrame:
+        """Every ``LandedFile``, or those at ``paths``, without opening any. One that fits no layout has no drop."""
+        places = [self.root / path for path in paths or self.root.entries() if path != "rates" and path[0] not in "._"]
+        if not places:
+            return no_rows(self.spark, StructType.fromDDL(LANDED_FILE_DDL))
+        listing = self.spark.read.load([place.pattern() for place in places], "binaryFile", recursiveFileLookup=True)
+        source, drop, file_id = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
+        named_source, modified = _looked_up(FIXED_NAMES, "path"), drop_name("modificationTime")
+        return listing.withColumn("path", self._relative_path()).select(
+            F.concat_ws("@", "path", F.when(named_source.isNotNull(), modified)).alias("file"),
+            "path",
+            F.coalesce(named_source, source).alias("source_name"),
+            F.when(named_source.isNotNull(), modified).when(landed_at(drop).isNotNull(), drop).alias("drop"),
+            file_id.try_cast("bigint").alias("file_id"),
+            F.col("length").alias("bytes"),
+        )
+
+    def verdict(self, file: LandedFile, columns_by_source: Mapping[str, Sequence[str]]) -> str:
+        """'accepted', 'misplaced', 'unknown_source' or 'bad_header'. Only the file's first bytes are read.
 
-        The verdict is 'accepted', 'unknown_source' or 'bad_header'. The CSV reader would skip any first
-        line as the header, so it is compared here byte by byte. Without the verdict no file is opened.
-        Should a part's folder hold several files, one bad header rejects them all.
+        A file in a drop must open with exactly its source's columns. One with a fixed name must name them all.
         """
-        reader = self.spark.read.format("binaryFile").option("basePath", self.csv.uri)
-        listing = reader.load(list(paths or [self.csv.uri])) if self.csv.exists() else None
-        if listing is None or "part" not in listing.columns:
-            return no_rows(self.spark, StructType.fromDDL(PART_DDL))
-        header_line = F.concat(expected_header(columns_by_source), F.lit("\n"))
-        opening = F.substring("content", F.lit(1), F.octet_length(header_line)).cast("string")
-        has_header = F.concat(opening, F.lit("\n")).startswith(header_line)
-        verdict = F.when(header_line.isNull(), "unknown_source").when(has_header, "accepted").otherwise("bad_header")
-        # Spark guesses the types of folder names, and reads an empty one as null.
-        source, file_id = F.coalesce(F.col("source_name").cast("string"), F.lit("")), F.col("file_id").cast("bigint")
-        files = listing.withColumns({"source_name": source, "file_id": file_id})
-        return files.groupBy(*PART_KEY).agg(F.sum("length").alias("bytes"), F.max(verdict).alias("verdict"))
-
-    def records(self, source: str, columns: Sequence[str]) -> DataFrame:
-        """All records of a source's files as untrimmed text; short ones padded, surplus fields dropped."""
-        return self.spark.read.csv(self.source_folder(source).uri, _all_text(columns), **_LANDED_CSV).select(
-            "*", F.lit(source).alias("source_name")
-        )
+        if file.drop is None:
+            return "misplaced"
+        if (columns := columns_by_source.get(file.source_name)) is None:
+            return "unknown_source"
+        header = self._header(file)
+        fits = set(columns) <= set(header) if file.has_fixed_name else header == list(columns)
+        return "accepted" if fits else "bad_header"
+
+    def records(self, files: Sequence[LandedFile], columns: Sequence[str]) -> DataFrame:
+        """All records of some accepted files of one source as untrimmed text; short ones padded, surplus fields dropped."""
+
+        def read(paths: Sequence[str], header: Sequence[str], options: Mapping[str, object]) -> DataFrame:
+            rows = self.spark.read.csv([(self.root / path).pattern() for path in paths], _all_text(header), **options)
+            # Unless it has to parse every field, the reader does not notice how many there are.
+            parsed = rows.select(F.inline(F.array(F.struct("*", self._relative_path().alias("path")))))
+            return parsed.select(*columns, FLAWED_TEXT, "path")
+
+        def positioned(header: list[str]) -> list[str]:
+            return [name if name in columns and header.index(name) == no else f"_{no}" for no, name in enumerate(header)]
+
+        parts = [read([file.path], positioned(self._header(file)), _NAMED_CSV) for file in files if file.has_fixed_name]
+        dropped = [file.path for file in files if not file.has_fixed_name]
+        return stack([*parts, read(dropped, columns, _DROPPED_CSV)] if dropped else parts)
+
+    def record_stream(self, source: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+        """Like ``records``, for all files of a source's drops as they arrive."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        rows = reader.csv(self.source_folder(source).uri, _all_text(columns), **_DROPPED_CSV)
+        return rows.withColumn("path", self._relative_path())
 
-    def record_stream(self, source: str, columns: Sequence[str], parts_per_batch: int) -> DataFrame:
-        """Like ``records``, as files arrive, with the ``file_url`` of each record's part."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", parts_per_batch)
-        return reader.csv(self.source_folder(source).uri, _all_text(columns), **_LANDED_CSV).select(
-            "*", F.lit(source).alias("source_name"), F.col("_metadata.file_path").alias("file_url")
+    def rate_calls(self) -> DataFrame:
+        """The logged calls of the rate service: one JSON line per call, holding the body as received.
+
+        A line that cannot be read has no time. It stands for its own body, under an id made from its text.
+        """
+        lines = self.spark.read.text(self.rates.uri).where(F.trim("value") != "")
+        call = F.from_json("value", f"{RATE_CALL_DDL}, _corrupt_record string")
+        whole = call["_corrupt_record"].isNull() & call["response_id"].isNotNull() & call["fetched_at"].isNotNull()
+        return lines.select(
+            F.when(whole, call["response_id"]).otherwise(F.xxhash64("value")).alias("response_id"),
+            F.when(whole, call["fetched_at"]).alias("fetched_at"),
+            F.when(whole, call["json_text"]).otherwise(F.col("value")).alias("json_text"),
         )
 
-    def rate_calls(self) -> DataFrame:
-        """The logged calls of the rate service: one JSON line per call, holding the body as received."""
-        return self.spark.read.schema(RATE_CALL_DDL).json(self.rates.uri, mode="FAILFAST")
+    def _header(self, file: LandedFile) -> list[str]:
+        line = (self.root / file.path).first_bytes(_HEADER_BYTES).partition(b"\n")[0].decode(errors="replace")
+        if not file.has_fixed_name:
+            return line.split(",")
+        names = next(csv.reader(line.removeprefix("\ufeff").splitlines()), [])
+        return [HEADER_ALIASES.get(name, name) for name in names]
+
+    def _relative_path(self) -> Column:
+        path = F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", "")
+        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        return F.substr(decoded, F.lit(len(self.root.absolute_path().rstrip("/")) + 2))
+
+
+def _looked_up(values: Mapping[str, str], key: str) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
 
 
 def _all_text(columns: Sequence[str]) -> str:
-    return ", ".join([*(f"`{name}` string" for name in columns), ORIGIN_DDL])
+    return ", ".join(f"`{name}` string" for name in [*columns, FLAWED_TEXT])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from reelhouse.sources.scratch import scratch_folder
 from reelhouse.streaming.runner import catch_up
 
 
-def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_batch: int = 10_000) -> DataFrame:
+def follow_landing(lake: Lakehouse, landing: Landing, source: str, files_per_batch: int = 10_000) -> DataFrame:
     """Append a source's newly arrived files to its Bronze table, and return the table.
 
     The stream keeps the same ledger as the daily ingest, so neither a repeated batch nor a daily
@@ -25,13 +23,13 @@ def follow_landing(lake: Lakehouse, landing: Landing, source: str, parts_per_bat
     table = BRONZE_TABLES[source]
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        paths = [unquote(row.file_url) for row in batch.select("file_url").distinct().collect()]
+        paths = [row.path for row in batch.select("path").distinct().collect()]
         if paths and (files := OpenFiles(landing, lake, paths)).drops:
-            files.store_records(source, batch.drop("file_url"))
+            files.store_records(source, batch)
             files.close(files.drops)
 
     if landing.source_folder(source).exists():
-        catch_up(landing.record_stream(source, CATALOGUE_COLUMNS[source], parts_per_batch), lake, table, append)
+        catch_up(landing.record_stream(source, CATALOGUE_COLUMNS[source], files_per_batch), lake, table, append)
     return lake.read_or_empty(table).drop(*ORIGIN_COLUMNS)
 
 

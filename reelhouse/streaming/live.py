@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from reelhouse.bronze.tables import QUOTES, Bronze
-from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.sources.lakehouse import Lakehouse
-from reelhouse.streaming.monitors import ALERT_SHARE, follow_feed_arrival, follow_reading_quality
-from reelhouse.streaming.reviews import film_titles, follow_review_scores, follow_reviews
-from reelhouse.streaming.upserts import fixed_rate, follow_engagement, follow_financials
+from reelhouse.streaming import monitors, reviews, upserts
 
 
 def follow_bronze(lake: Lakehouse) -> None:
-    """Bring every streamed table up to date with the Bronze rows that it has not seen yet, then stop.
-
-    Rows that change take the rate and the title of this call; the others keep those they were stored with.
-    A film that joins the catalogue after its reviews gets its score with its next review.
-    """
-    titles = film_titles(open_catalogue(lake.spark, lake.root.uri))
-    rate = fixed_rate(Bronze.open(lake.spark, lake.root.uri)[QUOTES])
+    """Bring every streamed table up to date with the Bronze rows that it has not seen yet, then stop."""
     bronze = Bronze.stream(lake)
-    follow_reviews(lake, bronze["movies_reviews"])
-    follow_review_scores(lake, titles, bronze["movies_reviews"])
-    follow_engagement(lake, bronze["movies_metrics"])
-    follow_financials(lake, rate, bronze["movies_financials"])
-    follow_reading_quality(lake, ALERT_SHARE, bronze["movies_metrics"])
-    follow_feed_arrival(lake, bronze["movies_info"], bronze["movies_financials"])
+    reviews.follow_reviews(lake, bronze["movies_reviews"])
+    reviews.follow_review_scores(lake, bronze["movies_reviews"])
+    upserts.follow_engagement(lake, bronze["movies_metrics"])
+    upserts.follow_financials(lake, bronze["movies_financials"])
+    monitors.follow_reading_quality(lake, monitors.ALERT_SHARE, bronze["movies_metrics"])
+    monitors.follow_feed_arrival(lake, bronze["movies_info"], bronze["movies_financials"])
+
+
+def live_tables(lake: Lakehouse) -> dict[str, DataFrame]:
+    """What the streams have stored, by name. Titles and the rate are joined here, so they are always the current ones."""
+    bronze = Bronze.of(lake)
+    return {
+        "reviews": reviews.streamed_reviews(lake),
+        "review_scores": reviews.of_catalogue_films(reviews.score_table(lake).read(), bronze),
+        "engagement": upserts.engagement_table(lake).read().drop("delivered"),
+        "financials": upserts.at_latest_rate(upserts.dollar_table(lake).read(), bronze[QUOTES]),
+        "reading_quality": lake.read_or_empty(monitors.READING_QUALITY),
+        "feed_arrivals": monitors.feed_arrivals(monitors.feed_load_table(lake).read()),
+    }
+
+
+def compact_live_tables(lake: Lakehouse) -> None:
+    """Drop the superseded rows that the upserting streams have piled up."""
+    for table in (reviews.score_table, upserts.engagement_table, upserts.dollar_table, monitors.feed_load_table):
+        table(lake).compact()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import LOADED_AT, Bronze, film_id
 from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
+from reelhouse.operators.joins import stack
 from reelhouse.silver.engagement import shift_sign
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -22,9 +23,7 @@ READING_QUALITY = Table(
     "reading_quality",
     "window_start timestamp, row_count bigint, no_id_rows bigint, shifted_rows bigint, alert boolean",
 )
-FEED_ARRIVALS = Table(
-    "monitoring", "feed_arrivals", "id_filme bigint, info_at timestamp, financials_at timestamp, matched_loads bigint"
-)
+FEED_LOADS = Table("monitoring", "feed_loads", f"id_filme bigint, {LOADED_AT} timestamp, is_money boolean")
 
 
 def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame) -> DataFrame:
@@ -47,33 +46,42 @@ def follow_reading_quality(lake: Lakehouse, alert_share: float, raw: DataFrame)
     return lake.read_or_empty(READING_QUALITY)
 
 
+def feed_load_table(lake: Lakehouse) -> KeyedTable:
+    """One row per film, load time and feed."""
+    return KeyedTable(lake, FEED_LOADS, FEED_LOADS.schema.names, ["is_money"])
+
+
 def follow_feed_arrival(lake: Lakehouse, raw_info: DataFrame, raw_financials: DataFrame) -> DataFrame:
-    """Match film deliveries with the figures loaded within the next 24 hours, and return all deliveries.
+    """Store the load times that two raw streams bring for each film, and return all ``feed_arrivals``.
+
+    An outer stream join would have to give up on late rows, and would pair every row of a busy film with every other.
+    """
+    feeds = {False: raw_info, True: raw_financials}
+    loads = stack(raw.select(film_id(), LOADED_AT, F.lit(is_money).alias("is_money")) for is_money, raw in feeds.items())
+    table = feed_load_table(lake)
+    catch_up(loads, lake, FEED_LOADS, lambda batch, _: table.merge(batch.dropna().distinct()))
+    return feed_arrivals(table.read())
+
+
+def feed_arrivals(loads: DataFrame) -> DataFrame:
+    """Each film delivery with the first, and the number, of the money loads within its next 24 hours.
 
-    An outer stream join would have to give up on late rows, and would pair every row of a busy film
-    with every other. Instead both streams feed one aggregation by film and day that remembers only
-    distinct load times, so the number of loads in two days bounds each entry of the state.
+    Money loads are counted backwards in time, and a delivery reads that running count at its own time and just
+    after its deadline. One window holds a film's loads of two days, and is passed once.
     """
-    day, loaded_at = utc_day(LOADED_AT), F.col(LOADED_AT)
-    deliveries = raw_info.select(film_id(), day.alias("day"), loaded_at.alias("info_at"))
-    days_served = F.explode(F.array(F.date_sub(day, 1), day))
-    figures = raw_financials.select(film_id(), days_served.alias("day"), loaded_at.alias("financials_at"))
-    loads = (
-        deliveries.unionByName(figures, allowMissingColumns=True)
-        .groupBy("id_filme", "day")
-        .agg(F.collect_set("info_at").alias("info_loads"), F.collect_set("financials_at").alias("money_loads"))
-        .where(F.isnotnull("id_filme"))
-        .withColumn("info_at", F.explode("info_loads"))
+    day, time, is_money = utc_day(LOADED_AT), F.unix_micros(LOADED_AT), F.col("is_money")
+    # A money load also serves the deliveries of the day before; a delivery also looks beyond its deadline.
+    second = F.when(is_money, F.struct(F.date_sub(day, 1).alias("day"), time.alias("time"))).otherwise(
+        F.struct(day.alias("day"), (time + SECONDS_PER_DAY * 1_000_000 + 1).alias("time"))
     )
-    deadline = F.timestamp_micros(F.unix_micros("info_at") + SECONDS_PER_DAY * 1_000_000)
-    in_time = F.filter("money_loads", lambda load: load.between(F.col("info_at"), deadline))
-    arrivals = loads.select(
-        "id_filme", "info_at", F.array_min(in_time).alias("financials_at"), F.size(in_time).alias("matched_loads")
+    events = loads.select("*", F.inline(F.array(F.struct(day.alias("day"), time.alias("time")), second)))
+    from_then_on = Window.partitionBy("id_filme", "day").orderBy(F.desc("time"))
+    running = {"later_loads": F.count_if(is_money), "next_load": F.min(F.when(is_money, F.col(LOADED_AT)))}
+    readings = events.withColumns({name: value.over(from_then_on) for name, value in running.items()}).where(~is_money)
+    matched = F.max("later_loads") - F.min("later_loads")
+    return readings.groupBy("id_filme", F.col(LOADED_AT).alias("info_at")).agg(
+        F.when(matched > 0, F.min("next_load")).alias("financials_at"), matched.alias("matched_loads")
     )
-    # A delivery's matches only grow, so the higher count is the later state.
-    table = KeyedTable(lake, FEED_ARRIVALS, ["id_filme", "info_at"], [F.desc("matched_loads")])
-    catch_up(arrivals, lake, FEED_ARRIVALS, lambda batch, _: table.merge(batch), "update")
-    return table.read()
 
 
 def stream_quality_monitor(

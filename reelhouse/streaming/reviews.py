@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, Bronze
 from reelhouse.functions.numbers import exact_mean
 from reelhouse.functions.text import fingerprint
-from reelhouse.gold.catalogue import Catalogue, open_catalogue
+from reelhouse.gold.catalogue import SilverCatalogue
+from reelhouse.silver.layer import DerivedSilver
 from reelhouse.silver.reviews import cleaned_rating, cleaned_review
 from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
-from reelhouse.sources.scratch import materialize
 from reelhouse.streaming.runner import catch_up, replay
 
 NEW_REVIEWS = Table(
@@ -26,7 +26,7 @@ NEW_REVIEWS = Table(
     partition_by=("batch_id",),
 )
 REVIEW_SCORES = Table(
-    "gold", "review_scores", "id_filme bigint, titulo string, reviews bigint, rated_reviews bigint, mean_rating double"
+    "gold", "review_scores", "id_filme bigint, reviews bigint, rated_reviews bigint, mean_rating double"
 )
 
 
@@ -52,11 +52,23 @@ def follow_reviews(lake: Lakehouse, raw: DataFrame) -> DataFrame:
         lake.put_partitions(NEW_REVIEWS, batch.withColumn("batch_id", F.lit(batch_id)))
 
     catch_up(first_deliveries(raw, cleaned_review()), lake, NEW_REVIEWS, append)
+    return streamed_reviews(lake)
+
+
+def streamed_reviews(lake: Lakehouse) -> DataFrame:
     return lake.read_or_empty(NEW_REVIEWS).drop("batch_id")
 
 
-def follow_review_scores(lake: Lakehouse, titles: DataFrame, raw: DataFrame) -> DataFrame:
-    """Update the stored scores of the titled films that a raw stream brings new reviews for, and return all scores."""
+def score_table(lake: Lakehouse) -> KeyedTable:
+    """A film's count only grows, so the higher count is the later state."""
+    return KeyedTable(lake, REVIEW_SCORES, ["id_filme"], [F.desc("reviews")])
+
+
+def follow_review_scores(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+    """Update the stored scores of the ids that a raw stream brings new reviews for, and return all scores.
+
+    Every id is scored, because a film may reach the catalogue after its reviews.
+    """
     scores = (
         first_deliveries(raw, cleaned_rating())
         .groupBy("id_filme")
@@ -66,15 +78,14 @@ def follow_review_scores(lake: Lakehouse, titles: DataFrame, raw: DataFrame) ->
             exact_mean("nota_usuario").cast("double").alias("mean_rating"),
         )
     )
-    # A film's count only grows, so the higher count is the later state.
-    table = KeyedTable(lake, REVIEW_SCORES, ["id_filme"], [F.desc("reviews")])
-    catch_up(scores, lake, REVIEW_SCORES, lambda batch, _: table.merge(titles.join(batch, "id_filme")), "update")
+    table = score_table(lake)
+    catch_up(scores, lake, REVIEW_SCORES, lambda batch, _: table.merge(batch), "update")
     return table.read()
 
 
-def film_titles(catalogue: Catalogue) -> DataFrame:
-    """The id and title of every catalogue film, written out once for all batches."""
-    return materialize(catalogue.films().select("id_filme", "titulo"))
+def of_catalogue_films(scores: DataFrame, bronze: Bronze) -> DataFrame:
+    """The scores of those ids that are films of the catalogue now, with their titles."""
+    return SilverCatalogue(DerivedSilver(bronze)).films().select("id_filme", "titulo").join(scores, "id_filme")
 
 
 def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -84,5 +95,6 @@ def stream_review_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def stream_review_scores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay the reviews as a stream, keeping each catalogue film's review count and mean rating current."""
-    follow = partial(follow_review_scores, Lakehouse(spark, lake_dir), film_titles(open_catalogue(spark, data_dir)))
-    return replay(follow, Bronze.open(spark, data_dir)["movies_reviews"])
+    bronze = Bronze.open(spark, data_dir)
+    scores = replay(partial(follow_review_scores, Lakehouse(spark, lake_dir)), bronze["movies_reviews"])
+    return of_catalogue_films(scores, bronze)

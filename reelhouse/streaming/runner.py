@@ -10,7 +10,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.bronze.tables import LOADED_AT
 from reelhouse.session import run_together, task_count
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import scratch_folder
@@ -22,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_PARTITIONS_SETTING = "spark.reelhouse.statePartitions"
 _STARTING = Lock()
 
 
@@ -55,11 +55,13 @@ def catch_up(
     """Start from the table's saved progress, pass everything that has arrived to ``store``, and stop.
 
     After a crash the last batch is passed again under the same id, so ``store`` must be safe to repeat.
-    The first start fixes the number of state partitions, by default at the session's task count.
+    Spark fixes the number of state partitions at the first start: ``spark.reelhouse.statePartitions``, which
+    should be sized for the years to come, or else the session's task count.
     """
     progress = lake.root / "_progress" / table.full_name
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
-    with _stream_settings(lake.spark, state_partitions or task_count(lake.spark)):
+    configured = int(lake.spark.conf.get(STATE_PARTITIONS_SETTING, str(task_count(lake.spark))))
+    with _stream_settings(lake.spark, state_partitions or configured):
         query = writer.start(checkpointLocation=progress.uri)
     try:
         query.awaitTermination()
@@ -70,13 +72,13 @@ def catch_up(
 def replay(follow: Callable[..., DataFrame], *histories: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed whole Bronze tables to a streaming job, and return what it returns after the last delivery.
 
-    The loads of each table are dealt out to several deliveries in no order of time. For each, the
+    The rows of each table are dealt out to several deliveries in no order of time. For each, the
     files are moved into a watched folder and ``follow`` is called with one stream per table. So the
     job stops after every delivery and restarts from its saved progress, as it would on a schedule.
     """
     spark = histories[0].sparkSession
     folders = [scratch_folder(spark, "replay") for _ in histories]
-    dealt = F.pmod(F.xxhash64(LOADED_AT), F.lit(deliveries)).alias("delivery")
+    dealt = F.pmod(F.xxhash64("*"), F.lit(deliveries)).alias("delivery")
     writers = [history.select("*", dealt).write.partitionBy("delivery") for history in histories]
     run_together(spark, [partial(writer.parquet, (folder / "held").uri) for writer, folder in zip(writers, folders)])
 

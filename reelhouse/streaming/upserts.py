@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, QUOTES, Bronze
-from reelhouse.functions.money import RATE
 from reelhouse.operators.survivors import keep_newest
 from reelhouse.silver.engagement import cleaned_reading
 from reelhouse.silver.financials import best_figures_first, dollar_figures, with_reais
@@ -20,12 +19,26 @@ from reelhouse.streaming.runner import catch_up, replay
 
 # Cleaning loses what breaks ties between readings of one load, so each row keeps its raw texts as delivered.
 CURRENT_ENGAGEMENT = Table("silver", "current_engagement", f"raw_id string, {ENGAGEMENT.ddl}, delivered array<string>")
-CURRENT_FINANCIALS = Table("silver", "current_financials", f"raw_id string, {FINANCIALS.ddl}")
+# Reais would go stale with the next quote, so only dollars are stored.
+CURRENT_FINANCIALS = Table(
+    "silver",
+    "current_financials",
+    f"""raw_id string, id_filme bigint, orcamento_usd decimal(18,2), receita_usd decimal(18,2), lucro_usd decimal(18,2),
+    margem_lucro_percentual decimal(18,2), {LOADED_AT} timestamp""",
+)
+
+
+def engagement_table(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, CURRENT_ENGAGEMENT, ["raw_id"], [F.desc(LOADED_AT), "delivered"])
+
+
+def dollar_table(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake, CURRENT_FINANCIALS, ["raw_id"], best_figures_first())
 
 
 def follow_engagement(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Upsert a stream of raw readings so that the newest wins, and return the stored table."""
-    table = KeyedTable(lake, CURRENT_ENGAGEMENT, ["raw_id"], [F.desc(LOADED_AT), "delivered"])
+    table = engagement_table(lake)
     delivered = F.array(*CATALOGUE_COLUMNS["movies_metrics"]).alias("delivered")
     columns = [F.col("id").alias("raw_id"), *cleaned_reading(), delivered]
 
@@ -36,17 +49,16 @@ def follow_engagement(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     return table.read().drop("delivered")
 
 
-def follow_financials(lake: Lakehouse, rate: Column, raw: DataFrame) -> DataFrame:
-    """Upsert a stream of raw figures so that the best win, converted at a fixed rate, and return the stored table."""
-    table = KeyedTable(lake, CURRENT_FINANCIALS, ["raw_id"], best_figures_first())
-    catch_up(raw, lake, CURRENT_FINANCIALS, lambda batch, _: table.merge(with_reais(dollar_figures(batch), rate)))
+def follow_financials(lake: Lakehouse, raw: DataFrame) -> DataFrame:
+    """Upsert a stream of raw figures so that the best win, and return the stored table, which is in dollars."""
+    table = dollar_table(lake)
+    catch_up(raw, lake, CURRENT_FINANCIALS, lambda batch, _: table.merge(dollar_figures(batch)))
     return table.read()
 
 
-def fixed_rate(quotes: DataFrame) -> Column:
-    """The latest rate as a constant, so that no batch has to work it out again."""
-    (rate,) = quotes.sparkSession.range(1).select(latest_rate(closing_quotes(quotes))).first()
-    return F.lit(rate).cast(RATE)
+def at_latest_rate(dollars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The stored figures with the columns of Silver's money table, all converted at one rate."""
+    return with_reais(dollars, latest_rate(closing_quotes(quotes))).select("raw_id", *FINANCIALS.schema.names)
 
 
 def stream_engagement_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -58,5 +70,5 @@ def stream_engagement_upsert(spark: SparkSession, data_dir: str, lake_dir: str |
 def stream_financials_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replay budgets and revenues as a stream; each id ends with its best, converted at the latest rate."""
     bronze = Bronze.open(spark, data_dir)
-    follow = partial(follow_financials, Lakehouse(spark, lake_dir), fixed_rate(bronze[QUOTES]))
-    return replay(follow, bronze["movies_financials"])
+    dollars = replay(partial(follow_financials, Lakehouse(spark, lake_dir)), bronze["movies_financials"])
+    return at_latest_rate(dollars, bronze[QUOTES])

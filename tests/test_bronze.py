@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from io import StringIO
 from random import Random
 
@@ -12,12 +13,13 @@ import pytest
 from reelhouse.bronze.compaction import compact
 from reelhouse.bronze.csv_ingest import FILE_LEDGER, OpenFiles, ingest_csv_files, report_missing_sources
 from reelhouse.bronze.plain_files import import_csv, import_rate_responses
-from reelhouse.bronze.quarantine import flawed_records
-from reelhouse.bronze.rate_ingest import REJECTED_RESPONSES, append_responses
+from reelhouse.bronze.quarantine import FLAWED_BRONZE_RECORDS, flawed_records
+from reelhouse.bronze.rate_ingest import REJECTED_RESPONSES, append_responses, ingest_rate_responses
 from reelhouse.bronze.tables import LOADED_AT, QUOTES, Bronze, adopt_history
 from reelhouse.operators.schemas import SchemaMismatch
 from reelhouse.silver.movies import movie_info
 from reelhouse.sources.archive import RECORD_DDL, restore_csv_files
+from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.landing import RATE_CALL_DDL, Landing
 from tests.support import assert_same_rows, frame, land, march, row, tuples, write_tables
 
@@ -104,10 +106,76 @@ def test_closing_only_some_files_of_a_stopped_ingest_repeats_no_row(spark, lake,
     stopped = OpenFiles(landing, lake)
     stopped.store(stopped.drops, ["movies_financials"])
     for path in sorted(tmp_path.rglob("*.csv")):
-        OpenFiles(landing, lake, [str(path)]).ingest(stopped.drops)
+        OpenFiles(landing, lake, [str(path.relative_to(tmp_path))]).ingest(stopped.drops)
     assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "2"]
 
 
+def test_every_file_is_loaded_or_reported(spark, lake, tmp_path):
+    land(tmp_path, "movies_financials", f"{MONEY_HEADER}\n1\n")
+    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+    (closed,) = tmp_path.rglob("delivery.csv")
+    (no_time := closed.parents[3] / "drop=20269999T000000Z").mkdir()
+    folders = {"late [2]+50%.csv": closed.parent, "a.csv": closed.parents[3], "b.csv": no_time, "c.csv": tmp_path}
+    for name, folder in folders.items():
+        (folder / name).write_text(f"{MONEY_HEADER}\n{name}\n")
+    for _ in range(2):
+        ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+
+    assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "late [2]+50%.csv"]
+    assert sorted(tuples(lake.read(FILE_LEDGER), "verdict", "rows_loaded")) == [("accepted", 1)] * 2 + [("misplaced", 0)] * 3
+
+
+def test_only_the_first_bytes_of_a_huge_file_are_read_for_its_verdict(spark, lake, tmp_path):
+    land(tmp_path, "movies_financials", "another,header\n")
+    os.truncate(next(tmp_path.rglob("delivery.csv")), 3 * 2**30)
+    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+    assert tuples(lake.read(FILE_LEDGER), "verdict", "bytes") == [("bad_header", 3 * 2**30)]
+
+
+def test_each_delivery_under_a_fixed_name_is_loaded_once(spark, lake, tmp_path):
+    def deliver(name: str, text: str, day: int) -> None:
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+        os.utime(tmp_path / name, (march(day).timestamp(),) * 2)
+
+    deliver("movies_financials_IMDB_TMDB.csv", f"{MONEY_HEADER}\n1,2,3\n", 27)
+    header = "\ufeffid,numVotes,averageRating,note,vote_count,vote_average,popularity"
+    deliver("movies_metrics_IMDB_TMDB.csv", f"{header}\r\n1,6,5,x,4,3,2\r\n", 27)
+    stopped = OpenFiles(Landing(spark, str(tmp_path), clock=march(28)), lake)
+    stopped.store(stopped.drops, ["movies_financials"])
+    for day in (29, 30):
+        ingest_csv_files(Landing(spark, str(tmp_path), clock=march(day)), lake)
+    deliver("movies_financials_IMDB_TMDB.csv", f"{MONEY_HEADER}\n1,2,3\n", 31)
+    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+
+    assert sorted(stored(lake, "movies_financials")) == [("1", "2", "3", march(day)) for day in (28, 31)]
+    assert stored(lake, "movies_metrics") == [("1", "2", "3", "4", "5", "6", march(29))]
+    assert tuples(lake.read(FILE_LEDGER), "rows_loaded") == [(1,)] * 3
+    assert (march(31), "movies_metrics") in tuples(report_missing_sources(lake))
+    assert tuples(lake.read_or_empty(FLAWED_BRONZE_RECORDS)) == []
+
+
+def test_a_record_with_surplus_fields_is_quarantined_once_across_a_restart(spark, lake, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    land(tmp_path, "movies_financials", f'{MONEY_HEADER}\n1,"2,0",3\n\n7,$1,200,000,5\n"8\n"\n9,,\n')
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Lakehouse, "append", lambda *_: 1 / 0)
+        ingest_csv_files(landing, lake)
+    ingest_csv_files(landing, lake)
+    flawed = sorted(tuples(lake.read(FLAWED_BRONZE_RECORDS), "reason", "field_count", "record_text"))
+    assert flawed == [("too_few_fields", 1, '"8\n"'), ("too_many_fields", 5, "7,$1,200,000,5")]
+    assert len(stored(lake, "movies_financials")) == 4
+
+
+def test_a_cut_off_line_of_the_rate_log_is_quarantined_once_and_stops_nothing(spark, lake, tmp_path):
+    line = json.dumps({"response_id": 1, "fetched_at": march(30).isoformat(), "json_text": response(5.1)})
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates/calls.json").write_text(f"{line[:-20]}\n{line}\n")
+    for _ in range(2):
+        ingest_rate_responses(Landing(spark, str(tmp_path)), lake)
+    assert stored(lake, QUOTES) == [(5.1, "2026-03-02", march(30))]
+    assert tuples(lake.read(REJECTED_RESPONSES), "reason", "json_text") == [("broken_log_line", line[:-20])]
+
+
 def test_an_absent_landing_folder_brings_nothing(spark, lake, tmp_path):
     ingest_csv_files(Landing(spark, str(tmp_path / "absent")), lake)
     assert not lake.has(FILE_LEDGER)

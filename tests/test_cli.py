@@ -46,13 +46,15 @@ def test_a_wrong_option_is_explained(reelhouse, sample_dir, option, complaint):
         reelhouse("job", "top_popular_movies", "--data", sample_dir, "--set", option)
 
 
-def test_imported_and_landed_files_reach_gold(reelhouse, tmp_path):
+def test_imported_and_landed_files_reach_gold(spark, reelhouse, tmp_path):
     lake, header = tmp_path / "lake", "id,tconst,title,original_title,release_date,runtime,original_language,status"
     (tmp_path / "money.csv").write_text("id,revenue,budget\n1,2.5M,1M\n")
-    land(tmp_path, "movies_info", f"{header},overview,tagline\n1,wk1,Mar Alto\n")
+    land(tmp_path / "landing", "movies_info", f"{header},overview,tagline\n1,wk1,Mar Alto\n")
+    (tmp_path / "landing/movies_reviews.csv").write_text("id,nome,nota,comentario\n1,ana,8,bom\n")
     reelhouse("import", "--lake", lake, "movies_financials", tmp_path / "money.csv")
-    reelhouse("run", "--lake", lake, "--landing", tmp_path)
+    reelhouse("run", "--lake", lake, "--landing", tmp_path / "landing", "--publish", "daily_")
 
     query = "SELECT titulo, lucro_usd FROM gold.dim_movies JOIN gold.fact_movies_performance USING (sk_movie_id)"
     assert "|Mar Alto|1500000.00|" in reelhouse("sql", "--lake", lake, query)
     assert reelhouse("checks", "--lake", lake).count("true") == 19
+    assert spark.table("daily_gold.dim_reviews").count() == spark.table("daily_bronze.tb_movies_reviews").count() == 1

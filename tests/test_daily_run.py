@@ -7,8 +7,10 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from reelhouse.audits.quality_log import logged_checks
+from reelhouse.audits.quality_log import logged_checks, quality_log_history
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, QUOTES, Bronze, adopt_history
 from reelhouse.gold import star
 from reelhouse.gold import tables as gold
@@ -20,11 +22,13 @@ from reelhouse.plans.publish import publish
 from reelhouse.plans.tasks import bronze_to_silver, refresh_silver, silver_to_gold
 from reelhouse.reports.business import DEFAULT_AS_OF
 from reelhouse.silver import tables as silver
+from reelhouse.silver.layer import StoredSilver, open_silver
+from reelhouse.silver.reviews import silver_reviews
 from reelhouse.sources.archive import restore_landing
-from reelhouse.sources.lakehouse import Lakehouse
+from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.landing import Landing
 from reelhouse.statements import statement
-from tests.support import assert_as_stated, assert_same_rows, run_sql, stated, tuples, write_tables
+from tests.support import assert_as_stated, assert_same_rows, row, run_sql, stated, tuples, write_tables
 
 STATEMENTS = {
     silver.RATES: "silver_dollar_rates",
@@ -94,7 +98,8 @@ def test_a_restarted_run_leaves_the_tables_of_an_undisturbed_one(restarted_lake,
 
 @pytest.mark.parametrize("question", QUESTIONS)
 def test_a_run_stores_the_business_answers(spark, restarted_lake, continued_dir, question):
-    assert_as_stated(spark.read.parquet(f"{restarted_lake.root.uri}/answers/{question}"), continued_dir, question)
+    folder = restarted_lake.location(Table("answers", question, ""))
+    assert_as_stated(spark.read.parquet(folder.uri), continued_dir, question)
 
 
 @pytest.mark.parametrize(
@@ -121,8 +126,8 @@ def test_published_tables_can_be_queried_by_name(spark, restarted_lake, continue
     assert_as_stated(spark.table("test_gold.dim_people"), continued_dir, "gold_dim_people")
     assert_as_stated(spark.table("test_answers.movies_per_genre"), continued_dir, "movies_per_genre")
     assert spark.table("test_silver.tb_data_quality_log").count() == 12
-    counts = [spark.table(f"test_bronze.movies_info{suffix}").count() for suffix in ("", "_history")]
-    assert min(counts) > 0 and sum(counts) == run_sql(continued_dir, "FROM movies_info").num_rows
+    for name, source in {"tb_movies_info": "movies_info", "tb_cotacao_dolar": QUOTES}.items():
+        assert_same_rows(tuples(spark.table(f"test_bronze.{name}")), tuples(run_sql(continued_dir, f"FROM {source}")))
 
 
 def test_the_daily_run_reports_the_size_of_every_table(spark, dirty_dir, continued_dir):
@@ -147,6 +152,41 @@ def test_the_log_keeps_earlier_runs_and_a_retried_run_once(spark, empty_dir, lak
     assert tuples(logged_checks(lake), "run_id") == [("tuesday",)] * 12 + [("monday",)] * 12
 
 
+def test_a_failed_rebuild_leaves_the_old_table_to_jobs_and_to_sql(spark, lake):
+    table = Table("gold", "numbers", "id bigint NOT NULL")
+    lake.keep_published("rebuilt_")
+    for size in (1, 2, 3):
+        lake.replace(table, spark.range(size))
+        with pytest.raises(PySparkException, match="required column"):
+            lake.replace(table, spark.range(100).select(F.nullif("id", F.lit(99)).alias("id")))
+        assert lake.read(table).count() == spark.table("rebuilt_gold.numbers").count() == size
+
+
+def test_gold_is_built_from_the_complete_silver_of_its_lakehouse_and_from_no_mixed_one(spark, lake, empty_dir, tmp_path):
+    data_dir = write_tables(tmp_path, movies_info=[row(1)], movies_reviews=[row(1, nota="8")])
+    bronze_to_silver(spark, data_dir, lake.root.uri)
+    silver_to_gold(spark, empty_dir, lake.root.uri)
+    assert lake.read(silver.REVIEWS).count() == lake.read(gold.DIM_REVIEWS).count() == 1
+
+    silver_reviews(spark, empty_dir, lake.root.uri)
+    assert not isinstance(open_silver(spark, lake.root.uri), StoredSilver)
+    with pytest.raises(RuntimeError, match="no Silver"):
+        StoredSilver(lake)
+
+
+def test_a_log_stored_beside_exported_tables_does_not_hide_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, movies_info=[row(1)])
+    quality_log_history(spark, data_dir, lake_dir=data_dir)
+    assert Bronze.open(spark, data_dir)["movies_info"].count() == 1
+
+
+def test_a_review_count_that_overflows_is_reported(spark, tmp_path, monkeypatch):
+    scores = star.review_scores
+    monkeypatch.setattr(star, "review_scores", lambda rows: scores(rows).withColumn("reviews", F.col("reviews") * 2**31))
+    with pytest.raises(PySparkException, match="film 1 has more reviews"):
+        star.gold_dim_reviews(spark, write_tables(tmp_path, movies_info=[row(1)], movies_reviews=[row(1)]))
+
+
 def test_a_star_with_a_replaced_dimension_is_not_read(spark, dirty_dir, lake):
     lake.seal(gold.STAR_TABLES)
     assert isinstance(open_catalogue(spark, lake.root.uri), StarCatalogue)
@@ -162,6 +202,7 @@ def test_a_failed_task_is_retried_twice_before_the_run_gives_up(spark, lake, mon
         calls.append("silver")
         if calls.count("silver") <= failures:
             raise OSError("storage is away")
+        lake.seal(silver.SILVER_TABLES)
 
     monkeypatch.setattr(daily, "load_bronze", lambda *_: calls.append("bronze"))
     monkeypatch.setattr(daily, "refresh_silver", flaky_silver)

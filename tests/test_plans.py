@@ -43,6 +43,13 @@ def test_survivors_are_picked_before_their_only_shuffle(bronze, source, survivor
     assert re.search(r"WindowGroupLimit .*Partial", before_shuffle)
 
 
+@pytest.mark.parametrize(
+    "name, shuffles", [("total_revenue_brl", 5), ("top_actors_24_months", 5), ("top_companies_60_months", 7)]
+)
+def test_business_questions_shuffle_no_more_than_they_must(spark, bronze, sample_dir, name, shuffles):
+    assert len(set(re.findall(r"Exchange .*", physical_plan(all_jobs()[name](spark, sample_dir))))) <= shuffles
+
+
 def test_all_four_roles_come_from_one_scan_and_one_shuffle(bronze):
     plan = physical_plan(credits(bronze["credits_and_tags"]))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

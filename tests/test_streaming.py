@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelhouse.bronze.csv_ingest import ingest_csv_files
-from reelhouse.bronze.tables import RAW_DDL, adopt_history
-from reelhouse.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from reelhouse.bronze.csv_ingest import OpenFiles, ingest_csv_files
+from reelhouse.bronze.plain_files import import_csv, import_rate_responses
+from reelhouse.bronze.tables import CATALOGUE_COLUMNS, RAW_DDL, adopt_history
+from reelhouse.sources.keyed_table import KeyedTable
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.landing import Landing
 from reelhouse.streaming.landing import follow_landing
-from reelhouse.streaming.live import follow_bronze
-from reelhouse.streaming.monitors import FEED_ARRIVALS, READING_QUALITY, follow_feed_arrival, follow_reading_quality
-from reelhouse.streaming.reviews import NEW_REVIEWS, REVIEW_SCORES, follow_review_scores, follow_reviews
-from reelhouse.streaming.upserts import CURRENT_ENGAGEMENT, CURRENT_FINANCIALS
-from tests.support import frame, land, march, quote, raw_frame, row, settings, tuples, write_tables
+from reelhouse.streaming.live import compact_live_tables, follow_bronze, live_tables
+from reelhouse.streaming.monitors import FEED_LOADS, feed_arrivals, follow_feed_arrival, follow_reading_quality
+from reelhouse.streaming.reviews import follow_review_scores, follow_reviews
+from reelhouse.streaming.runner import catch_up, replay
+from tests.support import frame, land, march, quote, raw_frame, row, tuples, write_tables
 
 VERSIONS = Table("test", "versions", "key string, version int")
 
@@ -35,48 +37,65 @@ class Feed:
         raw_frame(self._spark, self._source, rows).coalesce(1).write.mode("append").parquet(self._folder)
 
 
-def crash_after_writing(patch, damage=lambda: None):
-    """Let the next write of partitions go through, do some damage, and fail."""
-    put_partitions = Lakehouse.put_partitions
+def crash_after_writing(patch, method="put_partitions"):
+    """Let the next write go through, and fail."""
+    write = getattr(Lakehouse, method)
 
     def crashing(*args):
-        put_partitions(*args)
-        damage()
+        write(*args)
         raise OSError("the machine is gone")
 
-    patch.setattr(Lakehouse, "put_partitions", crashing)
+    patch.setattr(Lakehouse, method, crashing)
 
 
 def data_files(lake, table):
     return set(Path(lake.location(table).uri).rglob("*.parquet"))
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, lake):
+def test_merging_scattered_keys_rewrites_no_stored_file(spark, lake):
     table = KeyedTable(lake, VERSIONS, ["key"], [F.desc("version")])
-    rows = dict.fromkeys([None, *map(str, range(40))], 2)
-    with settings(spark, {BUCKETS_SETTING: "5"}):
-        table.merge(frame(spark, VERSIONS.ddl, rows.items()))
+    table.merge(spark.range(200_000).selectExpr("nullif(id, 0) AS key", "2 AS version"))
     before = data_files(lake, VERSIONS)
-    table.merge(frame(spark, VERSIONS.ddl, [(None, 3)]))
-    assert (len(before), len(before & data_files(lake, VERSIONS))) == (5, 4)
+    table.merge(spark.range(0, 200_000, 200).selectExpr("nullif(id, 0) AS key", "3 AS version"))
+    assert before < data_files(lake, VERSIONS) and lake.read(VERSIONS).count() == 201_000
 
     table.merge(frame(spark, VERSIONS.ddl, [("1", 1), ("new", 1)]))
     table.merge(frame(spark, VERSIONS.ddl, []))
-    assert sorted(tuples(table.read()), key=str) == sorted((rows | {None: 3, "new": 1}).items(), key=str)
+    expected = [(1, 1), (2, 199_000), (3, 1000)]
+    assert sorted(tuples(table.read().groupBy("version").count())) == expected
+    table.compact()
+    assert sorted(tuples(lake.read(VERSIONS).groupBy("version").count())) == expected
 
 
-def test_a_crash_while_buckets_are_replaced_loses_no_row(spark, lake):
+def test_a_crash_in_a_merge_or_in_a_compaction_loses_no_row(spark, lake):
     table = KeyedTable(lake, VERSIONS, ["key"], [F.desc("version")])
-    with settings(spark, {BUCKETS_SETTING: "1"}):
-        table.merge(frame(spark, VERSIONS.ddl, [("a", 1), ("b", 1)]))
+    table.merge(frame(spark, VERSIONS.ddl, [("a", 1), ("b", 1)]))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        crash_after_writing(patch, damage=lambda: data_files(lake, VERSIONS).pop().unlink())
+        crash_after_writing(patch, "append")
         table.merge(frame(spark, VERSIONS.ddl, [("a", 2)]))
     for batch in ([("a", 2)], [("b", 5)], [("c", 1)]):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr("reelhouse.sources.files.Location.write_text", lambda *_: 1 / 0)
+            table.compact()
         table.merge(frame(spark, VERSIONS.ddl, batch))
+        table.compact()
     assert sorted(tuples(table.read())) == [("a", 2), ("b", 5), ("c", 1)]
 
 
+def test_a_table_of_one_load_is_replayed_in_several_batches(spark, lake):
+    sizes = []
+    history = raw_frame(spark, "movies_financials", map(row, range(300)))
+    replay(lambda stream: catch_up(stream, lake, VERSIONS, lambda batch, _: sizes.append(batch.count())), history)
+    assert len(sizes) == 3 and min(sizes) > 50 and sum(sizes) == 300
+
+
+def test_a_film_with_a_load_every_second_is_matched_in_one_pass(spark):
+    loads = spark.range(150_000).select(F.lit(1), F.timestamp_seconds("id"), F.explode(F.lit([False, True])))
+    arrivals = feed_arrivals(loads.toDF(*FEED_LOADS.schema.names))
+    right = "financials_at = info_at AND matched_loads = least(86401, 150000 - unix_seconds(info_at))"
+    assert tuples(arrivals.groupBy(F.expr(right).alias("right")).count()) == [(True, 150_000)]
+
+
 def test_reviews_pass_once_across_a_crash_and_a_flood_of_copies(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path, "movies_reviews")
     feed.deliver(*[row(1, nome="ana", nota="8")] * 12_000, row(1, nome=" ana", nota="8"), row(None))
@@ -89,14 +108,14 @@ def test_reviews_pass_once_across_a_crash_and_a_flood_of_copies(spark, lake, tmp
 
 
 def test_a_repeated_batch_does_not_count_its_reviews_twice(spark, lake, tmp_path):
-    feed, titles = Feed(spark, tmp_path, "movies_reviews"), frame(spark, "id_filme bigint, titulo string", [(1, "Mar")])
+    feed = Feed(spark, tmp_path, "movies_reviews")
     feed.deliver(row(1, nota="8"), row(1, nota="bad"), row(2, nota="1"))
-    follow_review_scores(lake, titles, feed.stream)
+    follow_review_scores(lake, feed.stream)
     feed.deliver(row(1, nota="8"), row(1, nota="5"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after_writing(patch)
-        follow_review_scores(lake, titles, feed.stream)
-    assert tuples(follow_review_scores(lake, titles, feed.stream)) == [(1, "Mar", 3, 2, 6.5)]
+        crash_after_writing(patch, "append")
+        follow_review_scores(lake, feed.stream)
+    assert sorted(tuples(follow_review_scores(lake, feed.stream))) == [(1, 3, 2, 6.5), (2, 1, 1, 1.0)]
 
 
 def test_late_readings_update_their_windows_and_the_session_keeps_its_settings(spark, lake, tmp_path):
@@ -124,31 +143,46 @@ def test_the_stream_and_the_daily_ingest_share_a_landing_folder(spark, lake, tmp
     landing = Landing(spark, str(tmp_path / "my landing"))
     for day in (28, 29):
         land(tmp_path / "my landing", "movies_financials", f"id,budget,revenue\n{day},1,2\n", day)
-        stored = follow_landing(lake, landing, "movies_financials", parts_per_batch=1)
+        stored = follow_landing(lake, landing, "movies_financials", files_per_batch=1)
         land(tmp_path / "my landing", "movies_financials", f"id,budget,revenue\n-{day},1,2\n", day, file_id=2)
         ingest_csv_files(landing, lake)
     assert sorted(tuples(stored, "id")) == [("-28",), ("28",), ("29",)]
     assert follow_landing(lake, landing, "movies_financials").count() == 4
 
 
-def test_streamed_tables_follow_the_history_and_the_new_loads_of_a_lakehouse(spark, lake, tmp_path):
+def test_streamed_tables_equal_a_rebuild_despite_retried_loads_late_films_and_new_rates(spark, lake, tmp_path):
     history_dir = write_tables(
         tmp_path / "history",
         movies_info=[row(1, march(30), title="Mar")],
+        movies_financials=[row(2, revenue="100")],
         movies_metrics=[row(1, popularity="3")],
-        movies_reviews=[row(1, nome="ana", nota="8")],
+        movies_reviews=[row(1, nome="ana", nota="8"), row(2, nome="cy", nota="1")],
         dollar_quotes=[quote(5.0, "2026-03-02")],
     )
     adopt_history(lake, history_dir)
-    follow_bronze(lake)
-    land(tmp_path, "movies_reviews", "id,nome,nota,comentario\n1,ana,8,\n1,bo,4,\n")
-    land(tmp_path, "movies_financials", "id,budget,revenue\n1,1,2\n")
-    ingest_csv_files(Landing(spark, str(tmp_path)), lake)
+    folder, headers = tmp_path / "landing", {name: ",".join(columns) for name, columns in CATALOGUE_COLUMNS.items()}
+    land(folder, "movies_metrics", f"{headers['movies_metrics']}\n2,4\n")
+    stopped = OpenFiles(Landing(spark, str(folder)), lake)
+    stopped.store(stopped.drops, ["movies_metrics"])
+    (tmp_path / "metrics.csv").write_text(f"{headers['movies_metrics']}\n3,5\n")
+    import_csv(lake, "movies_metrics", str(tmp_path / "metrics.csv"), march(30))
     follow_bronze(lake)
 
-    assert sorted(tuples(lake.read(NEW_REVIEWS), "nome_usuario")) == [("ana",), ("bo",)]
-    assert tuples(lake.read(REVIEW_SCORES), "titulo", "reviews", "mean_rating") == [("Mar", 2, 6.0)]
-    assert tuples(lake.read(CURRENT_ENGAGEMENT), "popularidade") == [(3.0,)]
-    assert tuples(lake.read(CURRENT_FINANCIALS), "receita_brl") == [(10,)]
-    assert tuples(lake.read(READING_QUALITY), "row_count") == [(1,)] * 3
-    assert tuples(lake.read(FEED_ARRIVALS), "matched_loads") == [(1,)]
+    late = {"movies_reviews": "1,ana,8,\n1,bo,4,", "movies_financials": "1,1,100", "movies_info": "2,,Rio"}
+    for source, records in late.items():
+        land(folder, source, f"{headers[source]}\n{records}\n")
+    ingest_csv_files(Landing(spark, str(folder)), lake)
+    import_csv(lake, "movies_metrics", str(tmp_path / "metrics.csv"), march(30))
+    answer = {"@odata.context": "rates", "value": [{"cotacaoCompra": 6, "dataHoraCotacao": "2026-03-30"}]}
+    (tmp_path / "rate.json").write_text(json.dumps(answer))
+    import_rate_responses(lake, str(tmp_path / "rate.json"), march(30))
+    follow_bronze(lake)
+    compact_live_tables(lake)
+
+    live = live_tables(lake)
+    assert sorted(tuples(live["reviews"], "nome_usuario")) == [("ana",), ("bo",), ("cy",)]
+    assert sorted(tuples(live["review_scores"], "titulo", "reviews", "mean_rating")) == [("Mar", 2, 6), ("Rio", 1, 1)]
+    assert sorted(tuples(live["engagement"], "popularidade")) == [(3.0,), (4.0,), (5.0,)]
+    assert tuples(live["financials"], "receita_brl") == [(600,), (600,)]
+    assert sorted(tuples(live["reading_quality"], "row_count")) == [(1,)] * 3 + [(2,)] * 3
+    assert sorted(tuples(live["feed_arrivals"], "id_filme", "matched_loads")) == [(1, 1), (2, 0)]
