@@ -68,21 +68,25 @@ class ItemIndex:
         if not self._items:
             return
         text, kept = normalise(original)
-        origins = defaultdict(set)
+        best: dict[int, tuple[int, int]] = {}
+        verified, settled = set(), set()
         for last, places in self._automaton.iter(text):
             for no, piece in places:
                 item = self._items[no]
                 origin = last + 1 - item.cut(piece + 1)
-                if origin not in origins[no] and _is_promising(item, piece, text, origin):
-                    origins[no].add(origin)
-        for no, starts in origins.items():
+                if no in settled or (no, origin) in verified or not _is_promising(item, piece, text, origin):
+                    continue
+                verified.add((no, origin))
+                found = _closest(item, 0, item.pieces, text, origin)
+                if found < best.get(no, (item.pieces, 0)):
+                    best[no] = found
+                if found[0] == 0:
+                    settled.add(no)
+        for no, (distance, end) in best.items():
             item = self._items[no]
-            found = (_closest(item, 0, item.pieces, text, origin) for origin in starts)
-            distance, end = min(found, default=(item.pieces, 0))
-            if distance < item.pieces:
-                _, length = closest_end(item.text[::-1], text[max(end - len(item.text) - distance, 0) : end][::-1])
-                span = _original_span(original, kept, end - length, end)
-                yield Match(item.item_id, *span, distance, 1 - distance / len(item.text))
+            _, length = closest_end(item.text[::-1], text[max(end - len(item.text) - distance, 0) : end][::-1])
+            span = _original_span(original, kept, end - length, end)
+            yield Match(item.item_id, *span, distance, 1 - distance / len(item.text))
 
 
 def normalise(text: str) -> tuple[str, np.ndarray]:
