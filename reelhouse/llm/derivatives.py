@@ -71,7 +71,8 @@ def _derive(headers: Fields, block: bytes) -> Iterator[tuple[Fields, bytes]]:
     def record(kind: str, content_type: str, content: bytes, *links: tuple[str, str]) -> tuple[Fields, bytes]:
         identity = [("WARC-Type", kind), ("WARC-Record-ID", _record_id(f"{kind} {source_id} {digests['block']}"))]
         sizes = [("WARC-Block-Digest", digest(content)), ("Content-Length", str(len(content)))]
-        return [*identity, *copied, ("WARC-Refers-To", source_id), *links, ("Content-Type", content_type), *sizes], content
+        references = [("WARC-Refers-To", source_id), *links]
+        return [*identity, *copied, *references, ("Content-Type", content_type), *sizes], content
 
     metadata = {
         "warc_headers": dict(headers),

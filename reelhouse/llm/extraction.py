@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelhouse.llm.article_slots import Evidence, article_slots
 from reelhouse.llm.columns import whole_text
@@ -41,11 +42,10 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFrame
         "host string, shape long, slot int, outline string, chars long, link_chars long, hash long",
     )
     totals = (F.count("*"), F.sum("chars"), F.sum("link_chars"), F.min("hash"), F.max("hash"))
-    summed = filled.groupBy("host", "shape", "slot", "outline").agg(F.array(*totals).alias("evidence"))
-    slots = materialize(summed)
+    slots = materialize(filled.groupBy("host", "shape", "slot", "outline").agg(F.array(*totals).alias("evidence")))
     parts = slots.where("slot = 0").groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("parts"))
     dealt = lookup(slots, parts, "host").withColumn("part", F.pmod("shape", "parts"))
-    return dealt.groupBy("host", "part").applyInArrow(_infer, "host string, shape long, slots array<int>, wrapper string")
+    return dealt.groupBy("host", "part").applyInArrow(_infer, from_arrow_schema(_WRAPPERS))
 
 
 def extract_articles(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFrame:

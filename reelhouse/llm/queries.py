@@ -63,7 +63,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length."""
     articles = extract_articles(read_table(spark, data_dir, "pages"))
-    return articles.withColumn("text", evaluated_once(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    articles = articles.withColumn("text", evaluated_once(F.col("text")))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

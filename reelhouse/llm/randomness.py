@@ -73,9 +73,8 @@ def discovery_cutoffs(tested: DataFrame, false_share: float) -> dict[str, float]
     cutoffs = {}
     for stratum, *counts in tested.groupBy("stratum").agg(*admitted).collect():
         random_tokens = (counts[-1] + 1 + math.sqrt(counts[-1])) / (1 - CUTOFFS[-1])
-        cutoffs[stratum] = next(
-            cutoff for cutoff, count in zip(CUTOFFS, counts) if (1 - false_share) * count <= (1 - cutoff) * random_tokens
-        )
+        excesses = {cutoff: 1 - (1 - cutoff) * random_tokens / max(count, 1) for cutoff, count in zip(CUTOFFS, counts)}
+        cutoffs[stratum] = min(cutoff for cutoff, excess in excesses.items() if excess <= false_share)
     return cutoffs
 
 

@@ -91,7 +91,8 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     for body in sorted({tuple(_tokens(term.children)) for term in ours + theirs if term.label == GROUP}):
         ours, theirs = _fold(ours, list(body)), _fold(theirs, list(body))
     aligned: list[Term] = []
-    for change, start, stop, their_start, their_stop in SequenceMatcher(None, *map(_tokens, (ours, theirs))).get_opcodes():
+    matcher = SequenceMatcher(None, _tokens(ours), _tokens(theirs))
+    for change, start, stop, their_start, their_stop in matcher.get_opcodes():
         left, right = ours[start:stop], theirs[their_start:their_stop]
         if change == "equal":
             aligned += map(generalise, left, right)

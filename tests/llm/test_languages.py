@@ -45,7 +45,8 @@ def test_odd_rows_each_get_their_answer(spark, model):
     found = tuples(identify_languages(documents(spark, rows), model))
     expected = [(no, not any(map(str.isalpha, text or ""))) for no, text in rows]
     assert_same(((no, lang == "und") for no, lang, *_ in found), expected)
-    assert all(0 <= score <= 1 and (lang != "und" or (score, rejected) == (0, True)) for _, lang, score, rejected in found)
+    assert all(0 <= score <= 1 for _, _, score, _ in found)
+    assert {row[2:] for row in found if row[1] == "und"} == {(0, True)}
 
 
 def test_without_examples_everything_is_undetermined(spark):

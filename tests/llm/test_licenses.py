@@ -20,7 +20,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 def named_places(text: str | None) -> list[tuple[int, str]]:
     words, names = words_of(text), {name.label: words_of(name.text) for name in LICENSE_NAMES}
-    return [(at, label) for at in range(len(words)) for label, name in names.items() if words[at : at + len(name)] == name]
+    starts = range(len(words))
+    return [(at, label) for at in starts for label, name in names.items() if words[at : at + len(name)] == name]
 
 
 def test_every_place_that_names_a_license_is_found(spark):
@@ -73,6 +74,7 @@ def test_the_report_sums_up_the_named_places(spark, sample_dir):
         return doc_id, len(words_of(text)), len(starts), *ends, ",".join(sorted(labels))
 
     report = tuples(license_report(spark, sample_dir))
-    assert_same((row[:6] for row in report), (expected(*row) for row in stored(sample_dir, "documents", "doc_id", "text")))
+    rows = stored(sample_dir, "documents", "doc_id", "text")
+    assert_same((row[:6] for row in report), (expected(*row) for row in rows))
     for *_, base, labels, score in report:
         assert set(base.split(",")) - {""} <= set(labels.split(",")) and (0 < score <= 1) == bool(labels)

@@ -53,7 +53,8 @@ def test_the_fit_recovers_a_histogram_that_patterns_can_give():
 def test_any_histogram_gets_exactly_one_place_per_piece(capacity):
     rng = Random(capacity)
     for kinds in (0, 1, 2, 3, 10, 60):
-        histogram = {rng.choice([1, capacity, rng.randint(1, capacity)]): 10 ** rng.randint(0, 11) for _ in range(kinds)}
+        lengths = [rng.choice([1, capacity, rng.randint(1, capacity)]) for _ in range(kinds)]
+        histogram = {length: 10 ** rng.randint(0, 11) for length in lengths}
         placed = Counter()
         for sequences, pieces in plan_layouts(histogram, capacity):
             assert sequences > 0 and 0 < sum(length * count for length, count in pieces.items()) <= capacity

@@ -59,7 +59,8 @@ def test_random_tokens_are_found_and_ordinary_long_ones_are_not(spark):
     ]
     rows = [(no, f"é {token}.") for no, token in enumerate(keys + ordinary)]
     found = dict(tuples(find_secrets(documents(spark, rows))))
-    assert fmean(found[no] == [{"kind": "random", "start": 2, "end": 2 + len(key)}] for no, key in enumerate(keys)) > 0.9
+    spans = [[{"kind": "random", "start": 2, "end": 2 + len(key)}] for key in keys]
+    assert fmean(found[no] == span for no, span in enumerate(spans)) > 0.9
     assert not any(found[no] for no in range(len(keys), len(rows)))
 
 
@@ -70,14 +71,15 @@ def test_each_test_of_the_battery_notices_its_own_flaw(spark):
         "runs": "".join(rng.choice("01234567") + rng.choice("89abcdef") for _ in range(32)),
         "correlation": "".join(sorted(rng.choices("0123456789abcdef", k=64))),
     }
-    tested = frame(spark, "flaw string, token string", flawed.items()).select("flaw", battery(F.col("token")).alias("t"))
+    tested = frame(spark, "flaw string, token string", flawed.items()).withColumn("token", battery(F.col("token")))
     assert all(tests["encoding"] == "hex" and tests[flaw] < 1e-6 for flaw, tests in tuples(tested))
 
 
 def test_a_stratum_with_many_ordinary_tokens_gets_a_stricter_cutoff(spark):
     even = [no / 200 for no in range(200)]
     rows = [("long", p) for p in even] + [("short", p) for p in even + [0.03] * 500]
-    assert discovery_cutoffs(frame(spark, "stratum string, p_value double", rows), 0.05) == {"long": 0.002, "short": 0.05}
+    tested = frame(spark, "stratum string, p_value double", rows)
+    assert discovery_cutoffs(tested, 0.05) == {"long": 0.002, "short": 0.05}
 
 
 def test_masking_replaces_runs_of_secrets_and_nothing_else(spark):

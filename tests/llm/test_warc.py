@@ -15,7 +15,10 @@ from reelhouse.llm.warc import RECORDS, read_archives, write_archives
 from tests.llm.corpus import assert_same, with_clashing_columns
 from tests.support import frame, physical_plan, tuples
 
-PAGE = "<title>A &amp; B</title><script>'<a href=no>'</script><p>Café <a href='/x?a&amp;b'>more</a><img src=i.png><p>End"
+PAGE = (
+    "<title>A &amp; B</title><script>'<a href=no>'</script>"
+    "<p>Café <a href='/x?a&amp;b'>more</a><img src=i.png><p>End"
+)
 
 
 def digest_of(content: bytes) -> str:
@@ -41,7 +44,8 @@ def test_derivatives_are_linked_to_their_response_and_keep_its_headers_and_diges
     for own, block in records:
         assert (own["WARC-Refers-To"], own["WARC-Target-URI"]) == ("one", "https://example.org/one")
         assert (own["WARC-Block-Digest"], own["Content-Length"]) == (digest_of(block), str(len(block)))
-    assert (text_headers["WARC-Type"], headers["WARC-Type"], text.decode()) == ("conversion", "metadata", "Café more\nEnd")
+    assert (text_headers["WARC-Type"], headers["WARC-Type"]) == ("conversion", "metadata")
+    assert text.decode() == "Café more\nEnd"
     assert headers["WARC-Concurrent-To"] == text_headers["WARC-Record-ID"] != headers["WARC-Record-ID"]
     assert json.loads(metadata) == {
         "warc_headers": dict(source[0]),
