@@ -87,7 +87,8 @@ def _best_factors(ratings: DataFrame, *keys: str) -> DataFrame:
     """
     rows, columns = np.tril_indices(FACTORS)
     products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns)]
-    sums = ", ".join([f"count(*) * {SHRINKAGE}D", *(f"sum(rating * factors[{no}])" for no in range(FACTORS)), *products])
+    moments = [f"sum(rating * factors[{no}])" for no in range(FACTORS)]
+    sums = ", ".join([f"count(*) * {SHRINKAGE}D", *moments, *products])
 
     @F.arrow_udf("array<double>")
     def solved(equations: pa.Array) -> pa.Array:

@@ -49,7 +49,7 @@ def best_items(
 
 
 def _levels(items: DataFrame, size: int, axes: range, branches: int) -> list[DataFrame]:
-    """The tree from the top down. A ``node`` has its ``parent``, its box from ``low`` to ``high`` and its least item."""
+    """The tree from the top down. A ``node`` has a ``parent``, a box from ``low`` to ``high`` and a least item."""
     alike = [F.floor(4 * F.col("vector")[0]), F.transform("vector", lambda value: value > 0), _spread(), "item"]
     boxes = number_rows(items, alike, "node", first=0).selectExpr("node", "item", "vector AS low", "vector AS high")
     corners = [

@@ -118,7 +118,7 @@ def within_one_edit(rows: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     rows = materialize(rows.withColumn("form", fingerprint(F.col("block").cast("string"), "text")))
     forms = rows.groupBy("form", "block", "text").count()
     filed = _sharing_a_half(forms).select("form", "block", F.posexplode(_gap_hashes("text")))
-    gaps = materialize(filed.select(F.xxhash64("block", "col").alias("gap"), "form", F.shiftright("pos", 1).alias("cut")))
+    gaps = materialize(filed.selectExpr("xxhash64(block, col) AS gap", "form", "shiftright(pos, 1) AS cut"))
     near = tiled_join(gaps.toDF("gap", "form_a", "cut"), gaps.drop("cut").toDF("gap", "form_b"), ["gap"], tile_rows)
     near = near.where(F.col("form_a") < F.col("form_b")).groupBy("form_a", "form_b").agg(F.min("cut").alias("cut"))
     matches = materialize(near.union(forms.where(F.col("count") > 1).select("form", "form", F.lit(0))))

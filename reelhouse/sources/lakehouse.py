@@ -114,7 +114,7 @@ class Lakehouse:
         return marker.read_text() if marker.exists() else None
 
     def create_view(self, table: Table, prefix: str, folders: Mapping[Location, str] | None = None) -> str:
-        """Show the table, or else these folders with their formats, as ``<prefix><layer>.<table>``; return that name."""
+        """Show the table, or else some folders by format, as ``<prefix><layer>.<table>``, and return that name."""
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in table.schema)
         columns = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema)
         parts = [

@@ -131,7 +131,7 @@ class Landing:
         return "accepted" if fits else "bad_header"
 
     def records(self, files: Sequence[LandedFile], columns: Sequence[str]) -> DataFrame:
-        """All records of some accepted files of one source as untrimmed text; short ones padded, surplus fields dropped."""
+        """All records of one source's accepted files as untrimmed text; short ones padded, surplus fields dropped."""
 
         def read(paths: Sequence[str], header: Sequence[str], options: Mapping[str, object]) -> DataFrame:
             rows = self.spark.read.csv([(self.root / path).pattern() for path in paths], _all_text(header), **options)
@@ -140,7 +140,8 @@ class Landing:
             return parsed.select(*columns, FLAWED_TEXT, "path")
 
         def positioned(header: list[str]) -> list[str]:
-            return [name if name in columns and header.index(name) == no else f"_{no}" for no, name in enumerate(header)]
+            names = {header.index(name): name for name in columns}
+            return [names.get(no, f"unused_{no}") for no in range(len(header))]
 
         parts = [read([file.path], positioned(self._header(file)), _NAMED_CSV) for file in files if file.has_fixed_name]
         dropped = [file.path for file in files if not file.has_fixed_name]

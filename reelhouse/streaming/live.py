@@ -21,7 +21,7 @@ def follow_bronze(lake: Lakehouse) -> None:
 
 
 def live_tables(lake: Lakehouse) -> dict[str, DataFrame]:
-    """What the streams have stored, by name. Titles and the rate are joined here, so they are always the current ones."""
+    """What the streams have stored, by name. Titles and the rate are joined here, so they are always current."""
     bronze = Bronze.of(lake)
     return {
         "reviews": reviews.streamed_reviews(lake),

@@ -56,8 +56,8 @@ def follow_feed_arrival(lake: Lakehouse, raw_info: DataFrame, raw_financials: Da
 
     An outer stream join would have to give up on late rows, and would pair every row of a busy film with every other.
     """
-    feeds = {False: raw_info, True: raw_financials}
-    loads = stack(raw.select(film_id(), LOADED_AT, F.lit(is_money).alias("is_money")) for is_money, raw in feeds.items())
+    feeds = [(raw_info, False), (raw_financials, True)]
+    loads = stack(raw.select(film_id(), LOADED_AT, F.lit(is_money).alias("is_money")) for raw, is_money in feeds)
     table = feed_load_table(lake)
     catch_up(loads, lake, FEED_LOADS, lambda batch, _: table.merge(batch.dropna().distinct()))
     return feed_arrivals(table.read())

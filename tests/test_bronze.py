@@ -122,7 +122,8 @@ def test_every_file_is_loaded_or_reported(spark, lake, tmp_path):
         ingest_csv_files(Landing(spark, str(tmp_path)), lake)
 
     assert sorted(fields[0] for fields in stored(lake, "movies_financials")) == ["1", "late [2]+50%.csv"]
-    assert sorted(tuples(lake.read(FILE_LEDGER), "verdict", "rows_loaded")) == [("accepted", 1)] * 2 + [("misplaced", 0)] * 3
+    entries = sorted(tuples(lake.read(FILE_LEDGER), "verdict", "rows_loaded"))
+    assert entries == [("accepted", 1)] * 2 + [("misplaced", 0)] * 3
 
 
 def test_only_the_first_bytes_of_a_huge_file_are_read_for_its_verdict(spark, lake, tmp_path):

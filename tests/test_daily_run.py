@@ -162,7 +162,7 @@ def test_a_failed_rebuild_leaves_the_old_table_to_jobs_and_to_sql(spark, lake):
         assert lake.read(table).count() == spark.table("rebuilt_gold.numbers").count() == size
 
 
-def test_gold_is_built_from_the_complete_silver_of_its_lakehouse_and_from_no_mixed_one(spark, lake, empty_dir, tmp_path):
+def test_gold_is_built_from_its_lakehouses_silver_and_never_from_a_mixed_one(spark, lake, empty_dir, tmp_path):
     data_dir = write_tables(tmp_path, movies_info=[row(1)], movies_reviews=[row(1, nota="8")])
     bronze_to_silver(spark, data_dir, lake.root.uri)
     silver_to_gold(spark, empty_dir, lake.root.uri)
@@ -182,7 +182,7 @@ def test_a_log_stored_beside_exported_tables_does_not_hide_them(spark, tmp_path)
 
 def test_a_review_count_that_overflows_is_reported(spark, tmp_path, monkeypatch):
     scores = star.review_scores
-    monkeypatch.setattr(star, "review_scores", lambda rows: scores(rows).withColumn("reviews", F.col("reviews") * 2**31))
+    monkeypatch.setattr(star, "review_scores", lambda rows: scores(rows).withColumn("reviews", F.lit(2**31)))
     with pytest.raises(PySparkException, match="film 1 has more reviews"):
         star.gold_dim_reviews(spark, write_tables(tmp_path, movies_info=[row(1)], movies_reviews=[row(1)]))
 

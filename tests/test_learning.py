@@ -155,8 +155,8 @@ def test_every_reviewer_gets_ten_catalogue_films_that_are_new_to_them(request, s
 
 
 def test_recommendations_are_the_models_own_best_ten(spark, sample_dir):
-    reviews = stated(sample_dir, "silver_reviews")
-    pairs = {(r["nome_usuario"], r["id_filme"]): r["nota_usuario"] for r in reviews if r["nome_usuario"] and r["id_filme"]}
+    reviews = map(dict.values, stated(sample_dir, "silver_reviews"))
+    pairs = {(user, film): rating for film, user, rating, *_ in reviews if user and film}
     seen = frame(spark, "nome_usuario string, id_filme bigint, rating double", [(*k, v) for k, v in pairs.items()])
     model = learn_tastes(seen.dropna())
     films, biases, traits = map(np.array, zip(*sorted(tuples(model.films))))
