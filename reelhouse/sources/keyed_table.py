@@ -29,7 +29,8 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert a batch, which should hold only its own best row of each key."""
-        self.lake.append(self.table, batch)
+        store = self.lake.append if self.lake.has(self.table) else self.lake.replace
+        store(self.table, batch)
 
     def compact(self) -> None:
         """Rewrite the table without the rows that have lost, which makes reading it cheaper."""
