@@ -81,7 +81,7 @@ def _job(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """Run a query over the tables of a lakehouse, named like gold.dim_movies or live_financials."""
     lake = Lakehouse(_session(args), args.lake)
-    publish(lake)
+    publish(lake, lasting=False)
     for name, rows in live_tables(lake).items():
         rows.createOrReplaceTempView(f"live_{name}")
     _deliver(lake.spark.sql(args.query), args)
