@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -29,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content := io.BytesIO(), "w", ZIP_DEFLATED) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        target = scratch_folder(spark, "code") / f"{_PACKAGE.name}.zip"
+        target = scratch_folder(spark, "code") / f"{_PACKAGE.name}-{uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.absolute_uri())
         _supplied.add(spark.sparkContext)
