@@ -7,7 +7,8 @@ Only built-in Spark functions are used, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -123,8 +124,7 @@ def _judged(documents: DataFrame, carried: Column, insults: Sequence[str]) -> Da
 
 
 def _measurements(text: Column, insults: Sequence[str]) -> Column:
-    def is_insult(word: Column) -> Column:
-        return F.lower(F.rtrim(word, F.lit(".,!?"))).isin(*insults)
+    insult = rf"(?iu)\s(?:{'|'.join(map(re.escape, insults)) or '(?!)'})[.,!?]*(?!\S)"
 
     def measure(words: Column, lines: Column) -> Column:
         counts = {
@@ -137,7 +137,7 @@ def _measurements(text: Column, insults: Sequence[str]) -> Column:
             "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{IsAlphabetic}\s]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_insults": F.size(F.filter(words, is_insult)),
+            "n_insults": F.regexp_count(F.concat(F.lit(" "), text), F.lit(insult)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -151,19 +151,36 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + no] for no in range(width)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting puts equal windows side by side. Numbers sort much faster than texts, so a first round goes by
+    hash, with the window's start in the low bits, and only the windows that it leaves are sorted by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + no] for no in range(width)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(current: Column, no: Column) -> Column:
-            return (current.phrase == F.get(ordered, no - 1).phrase) | (current.phrase == F.get(ordered, no + 1).phrase)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.filter(ordered, has_twin)["start"]
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.transform(positions(F.lit(0), F.size(words) - (width - 1)), window)
-    starts = let(F.sort_array(windows), repeated_starts)
+    codes = F.transform(positions(F.lit(0), F.size(words) - (width - 1)), hashed)
+    suspects = F.transform(_twins(codes, lambda code: F.shiftright(code, 32)), spelled)
+    starts = _twins(suspects, lambda suspect: suspect.phrase)["start"]
     covered = F.transform(starts, lambda start: F.array(*(start + no for no in range(width))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, which must lead their order, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, no: Column) -> Column:
+            return (key(item) == key(F.get(ordered, no - 1))) | (key(item) == key(F.get(ordered, no + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
