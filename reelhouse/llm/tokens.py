@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,9 +70,13 @@ class _Encoder(dict[bytes, bytes]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model if _passes_plain_words(self._tokenizer) else None
 
     def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        if self._model and text.isalpha() and text.islower():
+            ids = [token.id for token in self._model.tokenize(text.decode())]
+        else:
+            ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def word_by_word(self, text: bytes) -> bytes:
@@ -84,6 +89,15 @@ class _Encoder(dict[bytes, bytes]):
         return ids
 
 
+def _passes_plain_words(tokenizer: Tokenizer) -> bool:
+    """True if a run of a-z reaches the model unchanged, so that the costlier steps before the model can be skipped."""
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return False
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_lowercase))
+    added = tokenizer.get_added_tokens_decoder().values()
+    return [part for part, _ in parts] == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One encoder per Python worker, so that what it remembers serves the following tasks too."""
