@@ -57,7 +57,9 @@ def drop_near_duplicates(
     """
     grouped = _with_leaders(documents, shingle_words, max_distance, shard_size)
     leaders = grouped.where(F.col("key") == F.col("leader")).select("key")
-    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row")).join(leaders, "key", "semi")
+    # Were the key cast within the join, the grouping would not recognise its partitioning and shuffle the texts again.
+    key = row_key().cast(ROW_KEY_TYPE).alias("key")
+    rows = documents.select(key, F.struct("*").alias("row")).join(leaders, "key", "semi")
     other_columns = F.to_json(F.col("row").dropFields("text"))
     return rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row")).select("row.*")
 
