@@ -17,6 +17,7 @@ UNSEEN = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,}+)")
 
 # HTML's elements that stand within a line of text, and those that have no content.
 INLINE = frozenset(
@@ -30,6 +31,8 @@ _FRAME = frozenset({"html", "head", "body"})
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _WITHIN_PARAGRAPH = frozenset({"button", "select", "svg", "math", "object", "video", "audio", "canvas"})
+# Within these, a custom element such as <user-name> is part of the text.
+_SINGLE_BLOCK = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # As in browsers, deeper elements still separate blocks but nest no further.
 MAX_DEPTH = 60
 
@@ -54,14 +57,14 @@ def read_page(html: str) -> tuple[Element, list[Block]]:
     """The page's block elements and its texts, with references decoded and white space reduced to single spaces."""
     tokens = _TAG.split(UNSEEN.sub("", html))
     root, blocks = Element("", ""), []
-    open_elements, texts, link_chars, in_link = [root], [unescape(tokens[0])], 0, False
+    open_elements, texts, link_chars, in_link = [root], [decode_references(tokens[0])], 0, False
     tags = zip([*tokens[1::4], "/"], [*map(str.lower, tokens[2::4]), "html"], [*tokens[3::4], ""], [*tokens[4::4], ""])
     for closing, tag, attribute_text, following in tags:
         if tag == "a":
             in_link = not closing
         elif tag == "br":
             texts.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and not ("-" in tag and open_elements[-1].tag in _SINGLE_BLOCK):
             if texts and (text := " ".join("".join(texts).split())):
                 open_elements[-1].children.append(len(blocks))
                 blocks.append(Block(text, min(link_chars, len(text))))
@@ -69,17 +72,31 @@ def read_page(html: str) -> tuple[Element, list[Block]]:
             if closing:
                 in_link = False
                 _close(open_elements, tag)
-            elif tag not in _EMPTY and tag not in _FRAME and not attribute_text.endswith("/"):
+            elif tag not in _EMPTY and tag not in _FRAME and not _closes_itself(attribute_text):
                 _open(open_elements, Element(tag, _label(tag, attribute_text) if attribute_text else tag))
         if following:
-            texts.append(unescape(following))
+            texts.append(decode_references(following))
             link_chars += in_link * len(following)
     return root, blocks
 
 
 def attributes(attribute_text: str) -> dict[str, str]:
     """The decoded values in a start tag, by lower-case name."""
-    return {name.lower(): unescape("".join(values)) for name, *values in reversed(_ATTRIBUTE.findall(attribute_text))}
+    given = reversed(_ATTRIBUTE.findall(attribute_text))
+    return {name.lower(): decode_references("".join(values)) for name, *values in given}
+
+
+def decode_references(text: str) -> str:
+    """The text with its character references decoded. A number of any length beyond Unicode gives U+FFFD."""
+    if "&" not in text:
+        return text
+    # Python refuses to read thousands of digits, and eight significant ones are already out of range.
+    return unescape(_LONG_REFERENCE.sub(lambda reference: f"&#0{reference[1].lstrip('0')[:8]}", text))
+
+
+def _closes_itself(attribute_text: str) -> bool:
+    """A last slash closes the tag, unless it ends an unquoted value such as ``action=/search/``."""
+    return attribute_text.endswith("/") and _ATTRIBUTE.sub(" ", attribute_text).endswith("/")
 
 
 @lru_cache(maxsize=1024)

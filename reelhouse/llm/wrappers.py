@@ -8,7 +8,7 @@ round of a repeated group if it can be, and otherwise by making the unmatched te
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import count
@@ -88,8 +88,9 @@ def generalise(wrapper: Term, sample: Term) -> Term:
 def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     if _tokens(ours) == _tokens(theirs):
         return list(map(generalise, ours, theirs))
-    for body in sorted({tuple(_tokens(term.children)) for term in ours + theirs if term.label == GROUP}):
-        ours, theirs = _fold(ours, list(body)), _fold(theirs, list(body))
+    bodies = {_tokens(term.children) for term in ours + theirs if term.label == GROUP}
+    for size in sorted(set(map(len, bodies))):
+        ours, theirs = _fold(ours, bodies, size), _fold(theirs, bodies, size)
     aligned: list[Term] = []
     matcher = SequenceMatcher(None, _tokens(ours), _tokens(theirs))
     for change, start, stop, their_start, their_stop in matcher.get_opcodes():
@@ -108,21 +109,25 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
     for size in range(1, MAX_GROUP_TERMS + 1):
         tokens = _tokens(terms)
         runs = (tokens[start : start + 2 * size] for start in range(len(tokens) - 2 * size + 1))
-        for body in dict.fromkeys(tuple(run[:size]) for run in runs if run[:size] == run[size:]):
-            terms = _fold(terms, list(body))
+        # "a b a b a" has the squares of "a b" and of "b a". Only the first rotation is folded.
+        bodies = {}
+        for body in dict.fromkeys(run[:size] for run in runs if run[:size] == run[size:]):
+            bodies.setdefault(min(body[no:] + body[:no] for no in range(size)), body)
+        if bodies:
+            terms = _fold(terms, set(bodies.values()), size)
     return terms
 
 
-def _fold(terms: list[Term], body: list[str]) -> list[Term]:
-    """Turn every run of rounds of the body into one repeated term."""
+def _fold(terms: list[Term], bodies: Set[tuple[str, ...]], size: int) -> list[Term]:
+    """Turn every run of rounds of a body with ``size`` terms into one repeated term, in one pass for all bodies."""
     tokens, folded, position = _tokens(terms), [], 0
     while position < len(terms):
-        stop = position + len(body)
-        if tokens[position:stop] != body:
+        stop = position + size
+        if tokens[position:stop] not in bodies:
             folded.append(terms[position])
             position += 1
             continue
-        round_ = Term(GROUP, terms[position:stop]) if len(body) > 1 else terms[position]
+        round_ = Term(GROUP, terms[position:stop]) if size > 1 else terms[position]
         round_.repeated, position = True, stop
         if folded and folded[-1].token == round_.token:
             generalise(folded[-1], round_)
@@ -131,5 +136,5 @@ def _fold(terms: list[Term], body: list[str]) -> list[Term]:
     return folded
 
 
-def _tokens(terms: list[Term]) -> list[str]:
-    return [term.token for term in terms]
+def _tokens(terms: list[Term]) -> tuple[str, ...]:
+    return tuple([term.token for term in terms])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from functools import reduce
 from html import unescape
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -51,8 +53,10 @@ def wrapper_of(*htmls: str) -> str:
         ('<div title="a>b">c</div></span></div>d<p class="cut', ["c", "d"]),
         ("<title>t</title>a<!-- never closed <p>b", ["a"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"<p class='&#{'1' * 5000};'>&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 9};", ["\ufffd A \ufffd"]),
+        ("<my-card>a</my-card>b<p>by <user-name>c</user-name> today", ["a", "b", "by c today"]),
     ],
-    ids=["inline", "unseen", "broken", "unclosed", "deep"],
+    ids=["inline", "unseen", "broken", "unclosed", "deep", "endless references", "custom elements"],
 )
 def test_blocks_are_read_from_broken_markup(html, blocks):
     assert [block.text for block in read_page(html)[1]] == blocks
@@ -66,6 +70,16 @@ def test_mismatches_become_optional_and_repeated_groups():
     )
 
 
+def test_a_slash_that_ends_an_unquoted_value_does_not_close_its_element():
+    assert wrapper_of("<form action=/search/>Find</form><div class='a'/>b") == "<form>#text</>#text"
+
+
+def test_a_page_with_very_many_different_repeats_is_folded():
+    names = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    page = "".join(f"<p class={name}>a<p class={name}>b" for name in names)
+    assert wrapper_of(page) == "".join(f"(<p {name}>#text</>)+" for name in names)
+
+
 @pytest.mark.parametrize("shapes_per_wrapper", [200, 8])
 def test_articles_are_told_from_their_surroundings_in_several_layouts(spark, shapes_per_wrapper):
     rng, rows, expected = Random(1), [], []
