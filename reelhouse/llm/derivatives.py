@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from html import unescape
 from typing import NamedTuple
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.markup import ATTRIBUTES, INLINE, UNSEEN, attributes
+from reelhouse.llm.markup import ATTRIBUTES, INLINE, UNSEEN, attributes, decode_references
 from reelhouse.llm.tasks import map_rows
 from reelhouse.llm.warc import RECORDS, Fields, header, parse_fields
 
@@ -26,7 +26,9 @@ _COPIED_FIELDS = ("WARC-Target-URI", "WARC-Date", "WARC-Truncated")
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
-_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK = re.compile(rb"([0-9a-fA-F]++)[ \t]*+(?:;[^\n]*+|\r)?(?:\n|\Z)")
+_CHUNK_END = re.compile(rb"\r?(?:\n|\Z)")
+_GZIP_MAGIC = b"\x1f\x8b"
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _LINK = re.compile(rf"<(a|area|img|link)\s({ATTRIBUTES})>?([^<]*+)", re.IGNORECASE)
 _TAG_NAME = re.compile(rf"</?([a-zA-Z][^\s/>]*+){ATTRIBUTES}>?")
@@ -128,40 +130,66 @@ def _content(response: _Response) -> tuple[str, dict]:
 
 
 def _unchunked(payload: bytes) -> bytes:
-    """Some crawlers join the chunks and leave the header; such a payload stays as it is."""
+    """The chunks' contents, as far as they were fetched.
+
+    Some crawlers join the chunks and leave the header, so a payload that is not framed as chunks stays as it is.
+    """
     chunks, position = [], 0
-    while chunk := _CHUNK.match(payload, position):
-        position = min(chunk.end() + int(chunk[1], 16), len(payload))
-        chunks.append(payload[chunk.end() : position])
-        if position == chunk.end():
-            break
-    return b"".join(chunks) if chunks else payload
+    while position < len(payload):
+        if not (chunk := _CHUNK.match(payload, position)):
+            return payload
+        if not (size := int(chunk[1], 16)):
+            return b"".join(chunks)
+        stop = min(chunk.end() + size, len(payload))
+        if not (end := _CHUNK_END.match(payload, stop)):
+            return payload
+        chunks.append(payload[chunk.end() : stop])
+        position = end.end()
+    return b"".join(chunks) or payload
 
 
 def _unpacked(body: bytes, coding: str) -> bytes:
+    """All members of a gzip body, or a deflate stream with or without its zlib header."""
     if coding == "identity":
         return body
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {coding}")
-    try:
-        unpacked = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, MAX_BODY_BYTES + 1)
-    except zlib.error as error:
-        raise ValueError(f"damaged {coding} body") from error
-    if len(unpacked) > MAX_BODY_BYTES:
-        raise ValueError("decompression bomb")
-    return unpacked
+    opening = int.from_bytes(body[:2])
+    has_header = body.startswith(_GZIP_MAGIC) or opening & 0x8F00 == 0x0800 and opening % 31 == 0
+    window = -zlib.MAX_WBITS if coding == "deflate" and not has_header else zlib.MAX_WBITS | 32
+    members, room = [], MAX_BODY_BYTES
+    while not members or body.startswith(_GZIP_MAGIC):
+        stream = zlib.decompressobj(window)
+        try:
+            members.append(stream.decompress(body, room + 1))
+        except zlib.error as error:
+            raise ValueError(f"damaged {coding} body") from error
+        body, room = stream.unused_data, room - len(members[-1])
+        if room < 0:
+            raise ValueError("decompression bomb")
+    return b"".join(members)
 
 
 def _decoded(body: bytes, content_type: str) -> str:
-    """By the declared charset, which HTML puts into its first 1,024 bytes; as UTF-8 if there is no known one."""
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
+    """In the charset that a browser would choose; as UTF-8 if that is not a known one."""
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
+        text = body.decode(_charset(body, content_type), errors="replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
     return text.removeprefix("\ufeff")
 
 
+def _charset(body: bytes, content_type: str) -> str:
+    """A byte order mark comes first, then the header, then a declaration in the first 1,024 bytes."""
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
+    if not declared or body.startswith(codecs.BOM_UTF8):
+        return "utf-8"
+    name = codecs.lookup(declared[1].decode()).name
+    return "cp1252" if name in ("ascii", "iso8859-1") else name
+
+
 def _page(html: str) -> tuple[str, dict]:
     titles = []
 
@@ -183,4 +211,4 @@ def _page(html: str) -> tuple[str, dict]:
 
 
 def _tidied(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(decode_references(text).split())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 
@@ -71,6 +72,26 @@ def test_bodies_are_read_in_their_transfer_coding_compression_and_charset(spark)
     assert [block.decode() for own, block in derived(spark, records) if own["WARC-Type"] == "conversion"] == ["é"] * 4
 
 
+def test_no_text_is_lost_to_the_habits_of_servers_and_crawlers(spark):
+    chunked = "Transfer-Encoding: chunked\r\nContent-Type: text/plain"
+    latin = "Content-Type: text/html; charset=iso-8859-1"
+    cases = {
+        "two members": (gzip.compress(b"<p>a") + gzip.compress(b"<p>b"), "Content-Encoding: gzip", "a\nb"),
+        "deflate": (zlib.compress(b"<p>a"), "Content-Encoding: deflate", "a"),
+        "bare deflate": (zlib.compress(b"<p>a", wbits=-15), "Content-Encoding: deflate", "a"),
+        "joined chunks": (b"Dear reader,\nhello", chunked, "Dear reader,\nhello"),
+        "joined chunks after a number": (b"2\nis a number", chunked, "2\nis a number"),
+        "cut-off chunks": (b"2\r\nab\r\n9\r\ncd", chunked, "abcd"),
+        "marked UTF-16": ("<p>é".encode("utf-16"), latin, "é"),
+        "marked UTF-8": ("<p>é".encode("utf-8-sig"), latin, "é"),
+        "curly quotes": (b"\x93a\x94", latin, "“a”"),
+        "endless reference": (b"a&#" + b"1" * 5000, latin, "a\ufffd"),
+    }
+    found = derived(spark, [response(name, payload, fields) for name, (payload, fields, _) in cases.items()])
+    texts = {own["WARC-Refers-To"]: block.decode() for own, block in found if own["WARC-Type"] == "conversion"}
+    assert texts == {name: text for name, (*_, text) in cases.items()}
+
+
 def test_odd_records_have_their_stated_results(spark):
     records = [
         (None, None),
