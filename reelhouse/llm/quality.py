@@ -33,8 +33,8 @@ RULES = {
 
 # Everyday English terms of abuse. A corpus in other languages needs its own list.
 INSULTS = (
-    "bastard", "clown", "creep", "cretin", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic",
-    "scum", "stupid", "trash", "worthless",
+    "bastard", "clown", "creep", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron",
+    "pathetic", "scum", "stupid", "trash", "worthless",
 )
 
 
@@ -124,7 +124,7 @@ def _judged(documents: DataFrame, carried: Column, insults: Sequence[str]) -> Da
 
 
 def _measurements(text: Column, insults: Sequence[str]) -> Column:
-    insult = rf"(?iu)\s(?:{'|'.join(map(re.escape, insults)) or '(?!)'})[.,!?]*(?!\S)"
+    insult = rf"(?iu)\s(?:{'|'.join(map(re.escape, insults)) or '(?!)'})\p{{P}}*+(?!\S)"
 
     def measure(words: Column, lines: Column) -> Column:
         counts = {

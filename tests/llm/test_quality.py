@@ -66,6 +66,13 @@ def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark):
         assert_same((row for row in verdicts if not row[0]), ((False, rule, policy.version) for rule in policy.rules))
 
 
+def test_insults_count_as_whole_words_before_any_punctuation(spark):
+    """The insults are made up for the test."""
+    texts = {"you idiot; (a moron) so “very stupid”… Disgusting!": 4, "idiotic foolproof trash-can": 0}
+    ledger = build_ledger(documents(spark, enumerate(texts)))
+    assert sorted(tuples(ledger, "doc_id", "n_insults")) == list(enumerate(texts.values()))
+
+
 def test_ablations_count_what_a_rule_alone_costs(spark):
     short, symbols = rule_bit("too_few_words"), rule_bit("symbols")
     ledger = frame(spark, "failure_bits bigint", [(0,), (0,), (short,), (symbols,), (symbols,), (short | symbols,)])
