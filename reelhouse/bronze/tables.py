@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from reelhouse.functions.numbers import whole_value
+from reelhouse.operators.joins import stack
 from reelhouse.session import built_once
 from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
@@ -58,6 +60,7 @@ BRONZE_TABLES[QUOTES] = Table("bronze", QUOTES, f"{RAW_DDL[QUOTES]}, response_id
 ORIGIN_COLUMNS = ("file", FLAWED_TEXT, "drop", "rows_before", "response_id")
 
 _HISTORY_POINTER = "bronze/_history"
+_RETRACTIONS = "bronze/_retractions"
 
 
 @built_once
@@ -94,6 +97,18 @@ def adopt_history(lake: Lakehouse, history_dir: str) -> None:
         raise ValueError(f"this lakehouse already continues the history in {adopted}")
 
 
+def record_retraction(lake: Lakehouse, first_micros: int, last_micros: int) -> None:
+    """Withdraw the loads of a period from all six tables at once. The marker is empty, so it is never half written."""
+    (lake.root / _RETRACTIONS / f"{first_micros}_{last_micros}").write_text()
+
+
+def not_retracted(lake: Lakehouse) -> str:
+    """The SQL condition that a raw row is of no retracted load."""
+    periods = re.findall(r"(-?\d+)_(-?\d+)", " ".join((lake.root / _RETRACTIONS).entries()))
+    outside = (f"{LOADED_AT} NOT BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in periods)
+    return " AND ".join(outside) or "true"
+
+
 def _exported(spark: SparkSession, folder: str, as_declared: bool, name: str) -> DataFrame:
     reader = spark.read.schema(RAW_DDL[name]) if as_declared else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
@@ -112,6 +127,10 @@ class Bronze:
         """Bronze with only the rows that meet a condition, such as those loaded before some day."""
         return Bronze(lambda name: self[name].where(condition))
 
+    def load_times(self) -> DataFrame:
+        """The load time of every row of all six tables."""
+        return stack(self[name].select(LOADED_AT) for name in BRONZE_TABLES)
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, as_declared: bool = True) -> Bronze:
         """Open a lakehouse root, or a folder with one ``<table>.parquet`` per table.
@@ -125,7 +144,7 @@ class Bronze:
 
     @classmethod
     def of(cls, lake: Lakehouse, as_declared: bool = True) -> Bronze:
-        """A lakehouse's Bronze: the history that it has adopted, and the loads appended since."""
+        """A lakehouse's Bronze: the history that it has adopted, and the loads appended since, unless retracted."""
         history_dir = adopted_history(lake)
 
         def read(name: str) -> DataFrame:
@@ -135,7 +154,7 @@ class Bronze:
             history = _exported(lake.spark, history_dir, as_declared, name)
             return history.unionByName(appended, allowMissingColumns=True)
 
-        return cls(read)
+        return cls(read).where(F.expr(not_retracted(lake)))
 
     @classmethod
     def stream(cls, lake: Lakehouse, bytes_per_batch: int = 64 * 2**30) -> Bronze:
@@ -156,4 +175,4 @@ class Bronze:
             # A file stream takes a single file only if its path is a pattern.
             return files(name, f"{history_dir}/{{{name}.parquet}}", "parquet").unionByName(appended)
 
-        return cls(read)
+        return cls(read).where(F.expr(not_retracted(lake)))

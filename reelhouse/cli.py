@@ -18,6 +18,7 @@ from reelhouse.jobs import Job, all_jobs
 from reelhouse.plans.daily import run_daily
 from reelhouse.plans.lease import exclusive_run
 from reelhouse.plans.publish import publish
+from reelhouse.plans.recovery import retract_day
 from reelhouse.session import start_session
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.sources.landing import Landing
@@ -53,6 +54,11 @@ def _import(args: Namespace) -> None:
             import_csv(lake, args.table, args.path, args.loaded_at)
 
 
+def _retract(args: Namespace) -> None:
+    """Take a day's loads out of Bronze, rebuild Silver and Gold, and show the films that change."""
+    _deliver(retract_day(Lakehouse(_session(args), args.lake), args.day, args.as_of), args)
+
+
 def _follow(args: Namespace) -> None:
     """Bring the streamed tables up to date with what has arrived since the last call."""
     lake = Lakehouse(_session(args), args.lake)
@@ -160,6 +166,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("path", help="a file or a folder of files")
     load.add_argument("--loaded-at", type=_moment, default=now, help="the load's time in UTC; repeat it on a retry")
 
+    retract = command("retract", _retract, session, lake, output)
+    retract.add_argument("day", type=date.fromisoformat, help="the UTC day of the bad loads")
+    retract.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="the reporting date")
+
     follow = command("follow", _follow, session, lake)
     follow.add_argument("--landing", help="first pick up this folder's new files")
     follow.add_argument("--compact", action="store_true", help="then drop the superseded rows of the streamed tables")

@@ -53,10 +53,14 @@ class Lakehouse:
         self.root = Location(spark, root) if root else new_folder(spark, "lakehouse")
         self.format = spark.conf.get(FORMAT_SETTING, "parquet")
 
+    def folder(self, table: Table) -> Location:
+        """The folder that holds all versions of the table."""
+        return self.root / table.layer / table.name
+
     def location(self, table: Table) -> Location:
         """The folder that holds the table's rows now."""
         version = self._version(table)
-        return self._folder(table) / _SLOTS[version % 2] if version else self._folder(table)
+        return self.folder(table) / _SLOTS[version % 2] if version else self.folder(table)
 
     def create_layer(self, layer: str) -> None:
         (self.root / layer / "_LAYER").write_text()
@@ -88,7 +92,7 @@ class Lakehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows, which may come from the table itself, its whole content, and return the stored table."""
         version = self._version(table) + 1
-        slot = self._folder(table) / _SLOTS[version % 2]
+        slot = self.folder(table) / _SLOTS[version % 2]
         self._writer(table, rows).option("partitionOverwriteMode", "static").save(slot.uri, mode="overwrite")
         (slot / "_VERSION").write_text(str(version))
         if (prefix := self.published_prefix()) is not None:
@@ -113,12 +117,14 @@ class Lakehouse:
         marker = self.root / "_published"
         return marker.read_text() if marker.exists() else None
 
-    def create_view(self, table: Table, prefix: str, folders: Mapping[Location, str] | None = None) -> str:
+    def create_view(
+        self, table: Table, prefix: str, folders: Mapping[Location, str] | None = None, condition: str = "true"
+    ) -> str:
         """Show the table, or else some folders by format, as ``<prefix><layer>.<table>``, and return that name."""
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in table.schema)
         columns = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema)
         parts = [
-            f"SELECT {columns} FROM {file_format}.`{folder.absolute_uri().replace('`', '``')}`"
+            f"SELECT {columns} FROM {file_format}.`{folder.absolute_uri().replace('`', '``')}` WHERE {condition}"
             for folder, file_format in (folders or {self.location(table): self.format}).items()
             if _holds_data(folder)
         ]
@@ -128,11 +134,8 @@ class Lakehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.name}` AS {query}")
         return prefix + table.full_name
 
-    def _folder(self, table: Table) -> Location:
-        return self.root / table.layer / table.name
-
     def _version(self, table: Table) -> int:
-        markers = [self._folder(table) / slot / "_VERSION" for slot in _SLOTS]
+        markers = [self.folder(table) / slot / "_VERSION" for slot in _SLOTS]
         return max((int(marker.read_text() or 0) for marker in markers if marker.exists()), default=0)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:

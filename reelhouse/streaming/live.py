@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelhouse.bronze.tables import QUOTES, Bronze
+from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse
 from reelhouse.streaming import monitors, reviews, upserts
+from reelhouse.streaming.runner import progress_folder
+
+_STREAMED = (
+    reviews.NEW_REVIEWS,
+    reviews.REVIEW_SCORES,
+    upserts.CURRENT_ENGAGEMENT,
+    upserts.CURRENT_FINANCIALS,
+    monitors.READING_QUALITY,
+    monitors.FEED_LOADS,
+)
 
 
 def follow_bronze(lake: Lakehouse) -> None:
@@ -37,3 +48,11 @@ def compact_live_tables(lake: Lakehouse) -> None:
     """Drop the superseded rows that the upserting streams have piled up."""
     for table in (reviews.score_table, upserts.engagement_table, upserts.dollar_table, monitors.feed_load_table):
         table(lake).compact()
+
+
+def reset_live_tables(lake: Lakehouse, archive: Location) -> None:
+    """Move the streamed tables and their progress into a new folder, so that the next catch-up starts afresh."""
+    for table in _STREAMED:
+        for part, folder in {"progress": progress_folder(lake, table), "rows": lake.folder(table)}.items():
+            if folder.exists():
+                folder.move_to((archive / table.full_name).make_folder() / part)

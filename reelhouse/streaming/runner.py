@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.session import run_together, task_count
+from reelhouse.sources.files import Location
 from reelhouse.sources.lakehouse import Lakehouse, Table
 from reelhouse.sources.scratch import scratch_folder
 
@@ -44,6 +45,11 @@ def _stream_settings(spark: SparkSession, state_partitions: int) -> Iterator[Non
                     spark.conf.set(name, value)
 
 
+def progress_folder(lake: Lakehouse, table: Table) -> Location:
+    """Where the stream that feeds a table saves its offsets and state."""
+    return lake.root / "_progress" / table.full_name
+
+
 def catch_up(
     stream: DataFrame,
     lake: Lakehouse,
@@ -58,11 +64,10 @@ def catch_up(
     Spark fixes the number of state partitions at the first start: ``spark.reelhouse.statePartitions``, which
     should be sized for the years to come, or else the session's task count.
     """
-    progress = lake.root / "_progress" / table.full_name
     writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(availableNow=True)
     configured = int(lake.spark.conf.get(STATE_PARTITIONS_SETTING, str(task_count(lake.spark))))
     with _stream_settings(lake.spark, state_partitions or configured):
-        query = writer.start(checkpointLocation=progress.uri)
+        query = writer.start(checkpointLocation=progress_folder(lake, table).uri)
     try:
         query.awaitTermination()
     finally:

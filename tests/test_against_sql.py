@@ -14,7 +14,13 @@ STATED_JOBS = [name for name in all_jobs() if has_statement(name)]
 OTHER_JOBS = [name for name in all_jobs() if not has_statement(name)]
 
 # These report on tables or checks, of which there are as many without any data.
-FIXED_SIZES = {"daily_lakehouse_run": 23, "bronze_to_silver": 12, "silver_to_gold": 7}
+FIXED_SIZES = {
+    "daily_lakehouse_run": 23,
+    "bronze_to_silver": 12,
+    "silver_to_gold": 7,
+    "failed_rebuild_recovery": 36,
+    "publish_sql_catalog": 130,
+}
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelhouse.audits.quality_log import logged_checks, quality_log_history
 from reelhouse.bronze.tables import CATALOGUE_COLUMNS, LOADED_AT, QUOTES, Bronze, adopt_history
@@ -138,6 +139,19 @@ def test_the_daily_run_reports_the_size_of_every_table(spark, dirty_dir, continu
     assert_same_rows(tuples(daily.daily_lakehouse_run(spark, dirty_dir)), expected)
 
 
+def test_sql_readers_find_every_column_of_every_table(spark, dirty_dir, continued_dir):
+    queries = {f"bronze.tb_{name}": f"FROM {name}" for name in CATALOGUE_COLUMNS}
+    queries["bronze.tb_cotacao_dolar"] = f"FROM {QUOTES}"
+    queries |= {table.full_name: statement(name) for table, name in STATEMENTS.items()}
+    tables = {f"listed_{name}": run_sql(continued_dir, query) for name, query in queries.items()}
+    expected = [
+        (name, field.name, field.dataType.simpleString(), len(rows), rows[field.name].null_count)
+        for name, rows in tables.items()
+        for field in from_arrow_schema(rows.schema)
+    ]
+    assert_same_rows(tuples(daily.publish_sql_catalog(spark, dirty_dir, prefix="listed_")), expected)
+
+
 def test_failed_checks_are_logged_and_stop_nothing(spark, dirty_dir, lake):
     silver_log = bronze_to_silver(spark, dirty_dir, lake.root.uri)
     gold_log = silver_to_gold(spark, lake.root.uri, lake.root.uri)
