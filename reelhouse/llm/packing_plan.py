@@ -16,6 +16,8 @@ import numpy as np
 LENGTH_CLASSES = 256
 # How often a pattern may repeat its first length. With its two other lengths, it holds up to eight pieces.
 MAX_COPIES = 6
+# What a sequence's worth of padding costs in the fit, against one piece without a place.
+PADDING_WEIGHT = 0.02
 
 
 class Layout(NamedTuple):
@@ -28,9 +30,13 @@ class Layout(NamedTuple):
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that have exactly one place for each piece of the histogram.
 
-    Patterns of a few lengths that fill a sequence are enumerated, and their repeat counts are fitted to the
+    Patterns of a few lengths that fit a sequence are enumerated, and their repeat counts are fitted to the
     histogram and rounded down. The residual pieces take the room that is left, and then new sequences, the
     best-fitting one first.
+
+    Exact lengths may leave a few tokens of a pattern unused. Where short pieces abound, such a sequence is
+    better left to the residuals; where they are scarce, it is not. So the fit is laid out under a few limits
+    on that spare room, and the plan with the fewest sequences wins, of equals the most lenient.
     """
     unit = -(-capacity // LENGTH_CLASSES)
     classes = capacity // unit
@@ -43,38 +49,51 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
         for no, repeats in fit_repeats(patterns, counts).items()
         for copies, first, *others in [patterns[no].tolist()]
     ]
-    stock = _Stock(histogram, capacity)
-    layouts = [layout for slots, repeats in sorted(fitted, reverse=True) for layout in stock.fill(slots, repeats)]
-    return layouts + list(stock.fill([], sum(histogram.values())))
+    fitted.sort(reverse=True)
+
+    def laid_out(max_spare: int) -> list[Layout]:
+        stock = _Stock(histogram, capacity)
+        layouts = [layout for slots, repeats in fitted for layout in stock.fill(slots, repeats, max_spare)]
+        return layouts + list(stock.fill([], sum(histogram.values()), capacity))
+
+    return min(map(laid_out, (capacity, unit // 4, 0)), key=lambda plan: sum(layout.sequences for layout in plan))
 
 
 def enumerate_patterns(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """All rows ``(copies, first, second, third)`` of the sizes that add up to the capacity. Size 0 is no piece."""
+    """All rows ``(copies, first, second, third)`` of the sizes that add up to the capacity. Size 0 is no piece.
+
+    Not every piece can be part of a full sequence, so each size also has a padded pattern of as many as fit.
+    """
     optional = np.concatenate([[0], sizes])
     copies, first, second = (grid.ravel() for grid in np.meshgrid(np.arange(1, MAX_COPIES + 1), sizes, optional))
     third = capacity - copies * first - second
     wanted = np.isin(third, optional) & (second >= third) & ((copies > 1) | (first >= second))
-    return np.stack([copies, first, second, third], axis=1)[wanted]
+    padded = (second == 0) & (0 < third) & (third < first)
+    patterns = np.stack([copies, first, second, third], axis=1)
+    return np.concatenate([patterns[wanted], patterns[padded] * [1, 1, 0, 0]])
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> dict[int, float]:
     """The positive repeat counts, by pattern number, with which the patterns come closest to the counts per size.
 
     Lawson and Hanson's active-set method. It uses no more patterns than there are sizes, so little is lost
-    in rounding. Only the patterns in use are ever written out as a matrix.
+    in rounding. Only the patterns in use are ever written out as a matrix. The place of size 0 holds
+    the padding, whose count should be zero.
     """
     copies, first, second, third = patterns.T.copy()
+    padding = PADDING_WEIGHT * (1 - (copies * first + second + third) / (len(counts) - 1))
 
     def matrix(chosen: np.ndarray) -> np.ndarray:
         uses, rows = np.zeros((len(chosen), len(counts))), np.arange(len(chosen))
         for sizes, times in ((first, copies[chosen]), (second, 1), (third, 1)):
             uses[rows, sizes[chosen]] += times
-        uses[:, 0] = 0
+        uses[:, 0] = padding[chosen]
         return uses
 
     active, repeats, residual = np.arange(0), np.zeros(0), counts.astype(float)
     while len(patterns):
-        gains = copies * residual[first] + residual[second] + residual[third]
+        unplaced = np.append(0.0, residual[1:])
+        gains = copies * unplaced[first] + unplaced[second] + unplaced[third] + padding * residual[0]
         if gains.max() <= 1e-7 * counts.max():
             break
         active, repeats = np.append(active, gains.argmax()), np.append(repeats, 0.0)
@@ -89,7 +108,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> dict[int, float]:
         error, repeats, residual = residual @ residual, target, counts - target @ uses
         if residual @ residual >= error:
             break
-    return dict(zip(active.tolist(), repeats.tolist()))
+    return {no: count for no, count in zip(active.tolist(), repeats.tolist()) if count > 1e-6}
 
 
 class _Stock:
@@ -100,10 +119,15 @@ class _Stock:
         self._lengths = sorted(self._left)
         self._capacity = capacity
 
-    def fill(self, slots: Sequence[int], repeats: int) -> Iterator[Layout]:
-        """Take the pieces for up to ``repeats`` sequences of a pattern, as many alike at a time as the stock allows."""
+    def fill(self, slots: Sequence[int], repeats: int, max_spare: int) -> Iterator[Layout]:
+        """Take the pieces for up to ``repeats`` sequences, as many alike at a time as the stock allows.
+
+        The pattern ends at its first sequence that would leave more than ``max_spare`` tokens unused.
+        """
         while repeats and self._lengths:
             pieces = self._choose(slots)
+            if sum(length * count for length, count in pieces.items()) < self._capacity - max_spare:
+                return
             sequences = min(repeats, *(self._left[length] // count for length, count in pieces.items()))
             for length, count in pieces.items():
                 self._left[length] -= sequences * count

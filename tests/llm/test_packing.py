@@ -67,7 +67,13 @@ def test_billions_of_pieces_need_a_small_plan_and_waste_little():
     histogram = {length: count * 100_000 for length, count in Counter(lengths.tolist()).items()}
     layouts = plan_layouts(histogram, 4096)
     assert len(layouts) < 20_000
-    assert sum(layout.sequences for layout in layouts) < 1.003 * lengths.sum() * 100_000 / 4096
+    assert sum(layout.sequences for layout in layouts) < 1.0003 * lengths.sum() * 100_000 / 4096
+
+
+def test_fitted_patterns_put_three_middling_pieces_where_best_fit_alone_puts_two():
+    lengths = np.random.default_rng(1).integers(1000, 2000, 50_000)
+    layouts = plan_layouts(Counter(lengths.tolist()), 4096)
+    assert sum(layout.sequences for layout in layouts) < 1.07 * lengths.sum() / 4096
 
 
 @pytest.mark.parametrize("word_by_word", [False, True])
