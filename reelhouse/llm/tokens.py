@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,11 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 32
 
+# A plain word is a run of Latin-1 letters, perhaps followed by sentence marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]*+)")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The URI of a tokenizer in a local folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -70,13 +75,17 @@ class _Encoder(dict[bytes, bytes]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model if _passes_plain_words(self._tokenizer) else None
+        self._model = self._tokenizer.model
+        self._spelling = _plain_spelling(self._tokenizer)
 
     def whole(self, text: bytes) -> bytes:
-        if self._model and text.isalpha() and text.islower():
-            ids = [token.id for token in self._model.tokenize(text.decode())]
-        else:
+        word = self._spelling and _PLAIN_WORD.fullmatch(text.decode())
+        if not word:
             ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        elif word[2]:
+            return self[word[1].encode()] + self[word[2].encode()]
+        else:
+            ids = [token.id for token in self._model.tokenize(word[1].translate(self._spelling))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def word_by_word(self, text: bytes) -> bytes:
@@ -89,13 +98,24 @@ class _Encoder(dict[bytes, bytes]):
         return ids
 
 
-def _passes_plain_words(tokenizer: Tokenizer) -> bool:
-    """True if a run of a-z reaches the model unchanged, so that the costlier steps before the model can be skipped."""
-    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
-        return False
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_lowercase))
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter reaches the model, so that plain words can skip the costlier steps before it.
+
+    None unless those steps keep a run of letters together and part it from the marks that follow.
+    """
     added = tokenizer.get_added_tokens_decoder().values()
-    return [part for part, _ in parts] == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return None
+    if any(set(token.content) <= set(_LETTERS + _MARKS) for token in added):
+        return None
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    spelling = {ord(letter): "".join(parts(letter)) for letter in _LETTERS}
+    probes = ((run, marks) for run in (_LETTERS, _LETTERS[::-1]) for marks in ("", _MARKS, *_MARKS))
+    holds = all(parts(run + marks) == [run.translate(spelling), *parts(marks)] for run, marks in probes)
+    return spelling if holds else None
 
 
 @lru_cache(maxsize=1)

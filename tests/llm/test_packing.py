@@ -85,6 +85,14 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, word_by_word):
     assert_same(tuples(pieces), plain_pieces(rows, 32))
 
 
+def test_capitals_accents_and_sentence_marks_get_the_ids_of_the_tokenizer(spark):
+    rng = Random(3)
+    characters = [*map(chr, range(32, 256)), *" .,!?" * 8, *" " * 40]
+    rows = [(no, "".join(rng.choices(characters, k=500))) for no in range(100)]
+    pieces = tokenize_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 4096, 1, word_by_word=True)
+    assert_same(tuples(pieces), plain_pieces(rows, 4096))
+
+
 def test_sequences_can_be_cut_back_into_their_pieces(spark):
     placed = pack_pieces(tokenize_pieces(documents(spark, odd_rows()), tokenizer_file(TOKENIZER), 128, 1, True), 128)
     gapless_sequences(tuples(placed, "sequence_id", "offset", "length"), 128)
