@@ -7,7 +7,6 @@ Only built-in Spark functions are used, and no text is shuffled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import document_id, evaluated_once, let, positions, unused_name, whole_text
+from reelhouse.llm.insults import INSULTS, count_insults
 
 # When each rule fails, over the ledger's measurements. A rule's place is its bit: only ever append.
 RULES = {
@@ -31,12 +31,6 @@ RULES = {
     "unfinished_lines": "100 * n_finished_lines < 20 * n_lines",
 }
 
-# Everyday English terms of abuse. A corpus in other languages needs its own list.
-INSULTS = (
-    "bastard", "clown", "creep", "cretin", "disgusting", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron",
-    "pathetic", "scum", "stupid", "trash", "worthless",
-)
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -124,8 +118,6 @@ def _judged(documents: DataFrame, carried: Column, insults: Sequence[str]) -> Da
 
 
 def _measurements(text: Column, insults: Sequence[str]) -> Column:
-    insult = rf"(?iu)\s(?:{'|'.join(map(re.escape, insults)) or '(?!)'})\p{{P}}*+(?!\S)"
-
     def measure(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
@@ -137,7 +129,7 @@ def _measurements(text: Column, insults: Sequence[str]) -> Column:
             "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{IsAlphabetic}\s]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_insults": F.regexp_count(F.concat(F.lit(" "), text), F.lit(insult)),
+            "n_insults": count_insults(text, insults),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

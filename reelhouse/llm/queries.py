@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.columns import evaluated_once
 from reelhouse.llm.decontamination import find_contamination
 from reelhouse.llm.extraction import extract_articles
+from reelhouse.llm.insults import INSULTS, learn_insults
 from reelhouse.llm.languages import fit_language_model, identify_languages
 from reelhouse.llm.license_templates import LICENSE_NAMES
 from reelhouse.llm.licenses import license_spans
@@ -17,6 +18,7 @@ from reelhouse.llm.repeats import remove_repeated_passages
 from reelhouse.llm.secret_scan import find_secrets
 from reelhouse.llm.simhash import near_duplicate_groups
 from reelhouse.llm.tokens import tokenize_pieces, tokenizer_file
+from reelhouse.sources.files import Location
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -92,12 +94,21 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality ledger with the standard policy's verdict. ``base_failed`` is the minimal policy's."""
-    judged = apply_policy(build_ledger(read_table(spark, data_dir, "documents")))
+    documents = read_table(spark, data_dir, "documents")
+    judged = apply_policy(build_ledger(documents, corpus_insults(documents, data_dir)))
     judged = judged.withColumn("base_failed", ~MINIMAL.accepts(F.col("failure_bits")))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def corpus_insults(documents: DataFrame, data_dir: str) -> list[str]:
+    """The built-in insults, and those that the folder's ``labels`` teach if it has that table."""
+    spark = documents.sparkSession
+    if not Location(spark, f"{data_dir}/labels.parquet").exists():
+        return list(INSULTS)
+    return [*INSULTS, *learn_insults(documents, read_table(spark, data_dir, "labels"))]
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the secrets of known shape (the base), and all spans."""
     known = ("assign", "access", "hex")
