@@ -18,6 +18,8 @@ _SURROUNDING_WORDS = frozenset(
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
+_POST_TAGS = frozenset({"article", "div", "li"})
+_CHAPTER_HEADINGS = frozenset({"h1", "h2", "h3"})
 
 # A text that is the same on this many pages, while their articles differ, belongs to the template.
 MIN_TEMPLATE_PAGES = 3
@@ -93,11 +95,12 @@ def _surrounds(term: Term) -> bool:
 
 
 def _article(fields: list[_Field]) -> list[_Field]:
-    """Drop link lists and the template's own texts, then narrow down to the element that holds most of the rest."""
+    """Drop link lists, the template's texts and comments, then narrow down to the element with most of the rest."""
     fields = [f for f in fields if f.within(_ARTICLE_TAGS)] or fields
     fields = [f for f in fields if not _is_link_list(f)]
     if any(not f.is_fixed and not f.within(_HEADINGS) for f in fields):
         fields = [f for f in fields if not f.is_fixed or f.within(_HEADINGS) and f.within(_ARTICLE_TAGS)]
+    fields = _without_threads(fields)
     if declared := [f for f in fields if f.within(frozenset({"article"}))]:
         return declared
     headlines = [f for f in fields if f.within(frozenset({"h1"}))]
@@ -109,6 +112,22 @@ def _is_link_list(field: _Field) -> bool:
     return not is_prose and field.evidence.link_chars > DOMINANT_SHARE * field.evidence.chars
 
 
+def _without_threads(fields: list[_Field]) -> list[_Field]:
+    """Drop the comments that no class gives away: posts outside the element with the first run of paragraphs."""
+    runs = (f.path for f in fields if f.path and _tag(f.path[-1]) == "p" and f.path[-1].repeated)
+    body = next((path[:-1] for path in runs if not any(map(_is_post, path))), ())
+    if not body:
+        return fields
+    return [f for f in fields if any(term is body[-1] for term in f.path) or not any(map(_is_post, f.path))]
+
+
+def _is_post(term: Term) -> bool:
+    """A repeated element that always has several parts, such as an author and a text, and is no chapter."""
+    if not term.repeated or _tag(term) not in _POST_TAGS or sum(not part.optional for part in term.children) < 2:
+        return False
+    return not any(_tag(inner) in _CHAPTER_HEADINGS for inner in term.walk())
+
+
 def _dominant(fields: list[_Field], depth: int) -> list[_Field]:
     """Descend while one container outweighs its siblings and no paragraph stands beside it."""
     nested = [f for f in fields if len(f.path) > depth]

@@ -94,6 +94,26 @@ def test_articles_are_told_from_their_surroundings_in_several_layouts(spark, sha
     assert_same(tuples(extract_articles(pages(spark, rows), shapes_per_wrapper)), expected)
 
 
+def test_comments_that_no_class_names_are_told_from_chapters_however_long_they_are(spark):
+    sites = {
+        "beside": ("<div class=a>{}</div><div class=b>{}</div>", "<div class=c><b>{}</b><p>{}<p>{}</div>"),
+        "listed": ("<main><div class=a>{}</div><ol>{}</ol></main>", "<li><h4>{}</h4><div>{} {}</div>"),
+        "declared": ("<article>{}</article><section>{}</section>", "<article><h5>{}</h5><p>{} {}</article>"),
+        "chapters": ("<main><div class=a>{}</div>{}</main>", "<div class=c><h2>{}</h2><p>{}<p>{}</div>"),
+        "interview": ("<article>{}{}</article>", "<div class=c><b>{}</b><p>{}<p>{}</div>"),
+    }
+    rng, rows, expected = Random(2), [], []
+    for site, (layout, form) in sites.items():
+        belongs = site in ("chapters", "interview")
+        for _ in range(20):
+            title, *texts = (prose(rng, size) for size in [5, *[40] * rng.randint(2, 3)])
+            parts = [[prose(rng, size) for size in (2, 20, 20)] for _ in range(rng.randint(0, 2 if belongs else 12))]
+            html = layout.format(f"<h1>{title}</h1><p>{'<p>'.join(texts)}", "".join(form.format(*p) for p in parts))
+            expected.append((len(rows), "\n".join([title, *texts, *(text for p in parts for text in p if belongs)])))
+            rows.append((len(rows), f"https://{site}.example.org/", html))
+    assert_same(tuples(extract_articles(pages(spark, rows)), "page_id", "text"), expected)
+
+
 def test_odd_pages_have_their_stated_results(spark):
     lines = [f"line {no}" for no in range(20_000)]
     cases = [
