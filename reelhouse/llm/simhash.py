@@ -17,6 +17,8 @@ from reelhouse.operators.joins import lookup
 from reelhouse.sources.scratch import materialize
 
 HASH_SEED = 42
+# A hash takes 64 bytes once its bits are spread out, so a long text is counted this many at a time.
+_BLOCK_SHINGLES = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -28,7 +30,10 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[no:] for no in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _BLOCK_SHINGLES):
+        bits = np.unpackbits(hashes[start : start + _BLOCK_SHINGLES].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 
