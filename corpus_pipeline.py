@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import drop_contaminated
 from reelhouse.llm.quality import keep_accepted
-from reelhouse.llm.queries import packing_manifest, read_table
+from reelhouse.llm.queries import corpus_insults, packing_manifest, read_table
 from reelhouse.llm.secret_scan import mask_secrets
 from reelhouse.llm.simhash import drop_near_duplicates
+from reelhouse.session import start_session
+from reelhouse.sources.files import Location
 from reelhouse.sources.scratch import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, which includes null and empty texts."""
-    return keep_accepted(docs)
+    return keep_accepted(docs, corpus_insults(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +52,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's table.
 
     Each stage is written under its name into ``output_dir``, where it must not exist yet; by default into
     the session's shared folder, for as long as the application runs. Every stage reads whole texts, passes
     further columns on (all but the last), and turns an empty table into an empty table.
+
+    ``resume`` goes on with a stopped run over the same input. Its first unfinished stage and all later ones
+    are computed again, and whatever they had written is kept under another name.
     """
-    output_dir = output_dir or scratch_folder(spark, "corpus").uri
-    docs = read_table(spark, sf_dir, "documents")
+    output = Location(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
+    docs, reusable = read_table(spark, sf_dir, "documents"), resume
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = output / name
+        reusable = reusable and (folder / "_SUCCESS").exists()
+        if not reusable:
+            if resume and folder.exists():
+                folder.move_to(output / f"{name}-superseded-{uuid4().hex}")
+            stage(spark, docs, sf_dir).write.parquet(folder.uri)
+        docs = spark.read.parquet(folder.pattern())
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet, benchmark.parquet and perhaps labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has finished")
+    options = parser.parse_args()
+    spark = start_session()
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet((Location(spark, options.output) / name).pattern()).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
