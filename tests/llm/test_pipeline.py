@@ -44,6 +44,28 @@ def test_later_stages_take_null_and_empty_texts_too(spark, tmp_path, name, stage
     assert stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).count() == 2
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(1, "one"), (2, "two")])
+    folders = str(tmp_path), str(tmp_path / "stages")
+
+    def passing(spark, docs, sf_dir):
+        return docs.select((F.col("doc_id") * 10).alias("doc_id"))
+
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error(F.lit("stopped")).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", passing), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", passing)])
+    with pytest.raises(Exception, match="already exists"):
+        corpus_pipeline.run(spark, *folders)
+    assert_same(tuples(corpus_pipeline.run(spark, *folders, resume=True)), [(100,), (200,)])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("new", passing), ("second", passing)])
+    assert_same(tuples(corpus_pipeline.run(spark, *folders, resume=True)), [(1000,), (2000,)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
