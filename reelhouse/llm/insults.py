@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 from itertools import groupby
@@ -9,7 +10,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.columns import document_id, whole_text
+from reelhouse.llm.columns import document_id, evaluated_once, whole_text
 from reelhouse.operators.joins import stack
 
 # Everyday English terms of abuse.
@@ -21,6 +22,9 @@ INSULTS = (
 # A term counts where it is a whole word, but for closing punctuation.
 _WHOLE_WORD = r"\s(%s)\p{P}*+(?!\S)"
 _LEARNABLE_TERM = r"[\p{L}\p{M}]{1,40}+"
+_PHRASE_WORDS = 3
+# The accepted risk that any of the learned words was chosen by chance.
+_ERROR_RISK = 0.05
 
 
 def count_insults(text: Column, terms: Iterable[str]) -> Column:
@@ -36,9 +40,10 @@ def learn_insults(
 
     At most ``sample_per_class`` labels of either kind are chosen by hash and broadcast, and only their texts'
     words are shuffled. A word must stand in ``min_texts`` toxic texts, and in a share of them that is
-    ``min_ratio`` times its share of the others, where it is taken to stand in half a text more than it does.
+    ``min_ratio`` times its smoothed share of the others, and more than chance explains among so many words.
 
-    Exact copies count once. Labels with a null, and those of absent documents, teach nothing, and without
+    Texts that share their phrase of least hash count as one, so that the near copies of a toxic text do not turn
+    its rare words into insults. Labels with a null, and those of absent documents, teach nothing, and without
     texts of both kinds there are no words. Long texts are read whole, and other columns are ignored.
     """
     classes = labels.select(document_id(), F.col("toxic").cast("boolean")).dropna()
@@ -50,16 +55,30 @@ def learn_insults(
     sample = stack(rows.orderBy(draw).limit(sample_per_class) for rows in drawn)
     texts = documents.select(document_id(), whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
 
+    terms = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("text")), F.lit(_WHOLE_WORD % _LEARNABLE_TERM))
+    phrases = F.transform("words", lambda _, no: F.xxhash64(F.slice("words", no + 1, _PHRASE_WORDS)))
+    families = texts.select("toxic", evaluated_once(terms).alias("words")).withColumn("family", F.array_min(phrases))
+
     # Every text also has the empty word, whose counts are therefore the sizes of the two classes.
-    words = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("text")), F.lit(_WHOLE_WORD % _LEARNABLE_TERM))
-    word = F.explode(F.array_union(words, F.array(F.lit("")))).alias("word")
+    word = F.explode(F.array_union("words", F.array(F.lit("")))).alias("word")
     holders = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
-    counts = texts.drop("doc_id").distinct().select("toxic", word).groupBy("word").agg(*holders)
+    counts = families.select("family", "toxic", word).distinct().groupBy("word").agg(*holders)
     frequent = counts.where((F.col("toxic") >= min_texts) | (F.col("word") == ""))
     found = {word: (toxic, clean) for word, toxic, clean in frequent.collect()}
     all_toxic, all_clean = found.pop("", (0, 0))
-    ratios = {word: toxic / all_toxic * all_clean / (clean + 0.5) for word, (toxic, clean) in found.items()}
-    return sorted(word for word, ratio in ratios.items() if ratio >= min_ratio)
+
+    def is_telling(toxic: int, clean: int) -> bool:
+        if toxic * all_clean < min_ratio * (clean + 0.5) * all_toxic:
+            return False
+        return len(found) * _chance(toxic, clean, all_toxic / (all_toxic + all_clean)) <= _ERROR_RISK
+
+    return sorted(term for term, held_by in found.items() if is_telling(*held_by))
+
+
+def _chance(toxic: int, clean: int, toxic_share: float) -> float:
+    """Chernoff's bound on the probability that a neutral word is spread over the classes so unevenly."""
+    shares = ((toxic, toxic_share), (clean, 1 - toxic_share))
+    return math.exp(sum(count * math.log(share * (toxic + clean) / count) for count, share in shares if count))
 
 
 def _any_of(terms: list[str]) -> str:

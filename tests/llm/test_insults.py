@@ -37,7 +37,8 @@ def test_terms_from_labelled_documents_reject_unlabelled_ones(spark, tmp_path):
 
 
 def test_copies_and_odd_rows_teach_nothing_and_the_sample_is_bounded(spark):
-    rows = [(no, f"{no} plain {'zorf' * (no < 20)}") for no in range(60)] + [(no, "copied") for no in range(60, 90)]
+    rows = [(no, f"{prose(Random(no), 30)} plain {'zorf' * (no < 20)}") for no in range(60)]
+    rows += [(no, f"{prose(Random(3), 200)} {prose(Random(no), 1)}") for no in range(60, 90)]
     marks = [(no, int(not 20 <= no < 60)) for no in range(99)] + [(no, 1) for no, _ in odd_rows(3000)] + [(1, None)]
     given, labels = documents(spark, rows + odd_rows(3000)), with_clashing_columns(frame(spark, LABELS, marks))
     assert learn_insults(given, labels) == ["zorf"]
