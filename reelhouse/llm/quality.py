@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,24 +119,26 @@ def _judged(documents: DataFrame, carried: Column, insults: Sequence[str]) -> Da
 
 
 def _measurements(text: Column, insults: Sequence[str]) -> Column:
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(words: Column, lines: Column, unusual: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{IsAlphabetic}\s]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(r"[^\p{IsAlphabetic}\s]")),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
             "n_insults": count_insults(text, insults),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    all_words = F.array_remove(F.split(text, r"\s"), "")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
+    # No kind of character that is counted includes these, and they are most of a text.
+    rest = F.regexp_replace(text, f"[{ascii_lowercase} ]+", "")
+    return let(all_words, lambda words: let(worded_lines, lambda lines: let(rest, lambda r: measure(words, lines, r))))
 
 
 def _ends_a_sentence(line: Column) -> Column:
