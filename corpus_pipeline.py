@@ -20,7 +20,7 @@ from reelhouse.sources.scratch import scratch_folder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, which includes null and empty texts."""
-    return keep_accepted(docs, corpus_insults(docs, sf_dir))
+    return keep_accepted(docs, insults=corpus_insults(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
