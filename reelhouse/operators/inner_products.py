@@ -34,15 +34,20 @@ def best_items(
     items = materialize(items.select("item", on_grid.alias("vector")))
     dimensions, size = items.agg(F.max(F.size("vector")), F.count("*")).first()
     axes = range(dimensions or 1)
-    reach = F.expr(" + ".join(f"greatest(vector[{no}] * low[{no}], vector[{no}] * high[{no}])" for no in axes))
-    may_win = (reach > F.col("bar.score")) | (reach == F.col("bar.score")) & (F.col("item") <= F.col("bar.item"))
+    # This runs for every asker and box that meet, so it reads plain columns, has no branch, and mostly runs once.
+    reach = F.expr(" + ".join(f"(up_{no} * high_{no} + down_{no} * low_{no})" for no in axes))
+    may_win = (reach >= F.col("bar_score")) & ((F.col("item") <= F.col("bar_item")) | (reach > F.col("bar_score")))
+    asked = {"asker": "asker", "bar_score": "bar.score", "bar_item": "bar.item"}
+    for no in axes:
+        asked |= {f"up_{no}": f"greatest(vector[{no}], 0)", f"down_{no}": f"least(vector[{no}], 0)"}
 
     searching = _with_bars(askers.withColumn("vector", on_grid), items, barred, count, shortlist)
+    searching = searching.selectExpr(*asked.values()).toDF(*asked)
     # A fixed number of partitions, because few askers must not be coalesced before they multiply.
     searching = searching.repartition(task_count(items.sparkSession), "asker").withColumn("node", F.lit(0).cast("long"))
     searching = materialize(searching)
     for level in _levels(items, size, axes, branches):
-        parents = searching.select("asker", "vector", "bar", F.col("node").alias("parent"))
+        parents = searching.select(*asked, F.col("node").alias("parent"))
         searching = lookup(parents, level, "parent").where(may_win)
     allowed = searching.select("asker", "item", reach.alias("score")).join(barred, ["asker", "item"], "anti")
     return top_per_group(allowed, ["asker"], [F.desc("score"), "item"], count)
@@ -51,11 +56,10 @@ def best_items(
 def _levels(items: DataFrame, size: int, axes: range, branches: int) -> list[DataFrame]:
     """The tree from the top down. A ``node`` has a ``parent``, a box from ``low`` to ``high`` and a least item."""
     alike = [F.floor(4 * F.col("vector")[0]), F.transform("vector", lambda value: value > 0), _spread(), "item"]
-    boxes = number_rows(items, alike, "node", first=0).selectExpr("node", "item", "vector AS low", "vector AS high")
-    corners = [
-        F.array([bound(F.col(corner)[no]) for no in axes]).alias(corner)
-        for corner, bound in (("low", F.min), ("high", F.max))
-    ]
+    sides = [(f"{side}_{no}", no, bound) for no in axes for side, bound in (("low", F.min), ("high", F.max))]
+    points = [F.col("vector")[no].alias(name) for name, no, _ in sides]
+    boxes = number_rows(items, alike, "node", first=0).select("node", "item", *points)
+    corners = [bound(name).alias(name) for name, _, bound in sides]
     parent = F.expr(f"node DIV {branches}")
     levels = [boxes.withColumn("parent", parent)]
     while size > branches ** len(levels):
