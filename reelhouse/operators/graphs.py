@@ -124,9 +124,11 @@ def propagate_labels(
         return tallies.groupBy(adopter).agg(F.max_by("label", F.struct("weight", "label")).alias("label"))
 
     current = materialize(vote(labels, "member", "group", member_weight))
-    for _ in range(max_iterations):
+    for done in range(0, max_iterations, _ITERATIONS_PER_WRITE):
         previous = current
-        current = materialize(vote(vote(previous, "group", "member", group_weight), "member", "group", member_weight))
+        for _ in range(min(_ITERATIONS_PER_WRITE, max_iterations - done)):
+            current = vote(vote(current, "group", "member", group_weight), "member", "group", member_weight)
+        current = materialize(current)
         settled = current.join(previous, ["group", "label"], "anti").isEmpty()
         release(previous)
         if settled:
