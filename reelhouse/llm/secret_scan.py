@@ -2,7 +2,7 @@
 
 Three known shapes are always reported. Beyond them, every long token goes through the randomness battery,
 and is reported if it passes the cutoff that the whole corpus sets for its encoding and length. That takes
-two scans, one to count and one to mark. Only the counts are shuffled.
+two scans, one to count and one to mark. Only the different long tokens and their counts are shuffled.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def find_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     Places count code points from 0. Spans are ordered by start, ties as in ``KINDS``. Spans of one kind never
     overlap, and a ``random`` token is left out where a known shape covers it. ``false_share`` bounds the
-    estimated share of ordinary tokens among the ``random`` ones.
+    estimated share of ordinary tokens among the different ``random`` ones, however often each is copied.
 
     A null or empty text has no spans, and texts of any length are read whole. Null ids and repeated rows
     each get their own row, other columns are ignored, and no rows give no rows.
@@ -52,8 +52,9 @@ def mask_secrets(documents: DataFrame, mask: str = "[SECRET]", false_share: floa
 
 
 def _fit_cutoffs(documents: DataFrame, false_share: float) -> dict[str, float]:
+    """Each token counts once: its copies share one p-value, and would pass for an excess of ordinary text."""
     tokens = documents.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(LONG_TOKEN), 0)).alias("token"))
-    return discovery_cutoffs(tokens.select(F.inline(F.array(battery(F.col("token"))))), false_share)
+    return discovery_cutoffs(tokens.distinct().select(F.inline(F.array(battery(F.col("token"))))), false_share)
 
 
 def _spans(text: Column, cutoffs: Mapping[str, float]) -> Column:

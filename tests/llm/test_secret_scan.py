@@ -82,6 +82,19 @@ def test_a_stratum_with_many_ordinary_tokens_gets_a_stricter_cutoff(spark):
     assert discovery_cutoffs(tested, 0.05) == {"long": 0.002, "short": 0.05}
 
 
+def test_copies_of_one_key_hide_neither_it_nor_the_other_keys_of_its_stratum(spark):
+    rng = Random(4)
+    # These keys are made up for the test.
+    keys = ["".join(rng.choices(BASE62, k=40)) for _ in range(200)]
+    tested = frame(spark, "token string", zip(keys)).select("token", battery(F.col("token")).p_value)
+    p_values = dict(tuples(tested))
+    keys = [key for key in keys if p_values[key] >= 0.01]
+    copied = next(key for key in keys if 0.35 < p_values[key] < 0.5)
+    given = documents(spark, ((no, f"{no} {key}") for no, key in enumerate(keys + [copied] * 2000)))
+    assert_same(tuples(mask_secrets(given), "text"), ((f"{no} [SECRET]",) for no in range(len(keys) + 2000)))
+    assert all(spans for _, spans in tuples(find_secrets(given)))
+
+
 def test_masking_replaces_runs_of_secrets_and_nothing_else(spark):
     digits = "0a1b2c3d4e5f" * 2
     masked = {
