@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from reelhouse.llm.wrappers import GROUP, SLOT, Term
@@ -30,13 +30,27 @@ type Filler = tuple[Hashable, int]
 
 
 class Evidence(NamedTuple):
-    """What some pages put into a slot. The hashes of their texts are equal if the text never changes."""
+    """What some pages put into a slot. The hashes of their texts are equal if the text never changes.
+
+    Copies of one shape are one of the ``pages``. Copies of any shape are one of the ``articles``, a count that
+    is exact up to ``MIN_TEMPLATE_PAGES``: below that, ``article_hashes`` names them all.
+    """
 
     pages: int
     chars: int
     link_chars: int
     least_hash: int
     greatest_hash: int
+    articles: int = 1
+    article_hashes: Sequence[int] = ()
+
+
+def pool(evidence: Iterable[Evidence]) -> Evidence:
+    """The evidence of several slots as that of one. The order and grouping of the pooling do not matter."""
+    pages, chars, link_chars, least, greatest, articles, hashes = zip(*evidence)
+    known = sorted(set().union(*hashes))[:MIN_TEMPLATE_PAGES]
+    different = max(*articles, len(known))
+    return Evidence(sum(pages), sum(chars), sum(link_chars), min(least), max(greatest), different, known)
 
 
 class _Field(NamedTuple):
@@ -48,7 +62,7 @@ class _Field(NamedTuple):
 
     @property
     def is_fixed(self) -> bool:
-        return self.evidence.pages >= MIN_TEMPLATE_PAGES and self.evidence.least_hash == self.evidence.greatest_hash
+        return self.evidence.articles >= MIN_TEMPLATE_PAGES and self.evidence.least_hash == self.evidence.greatest_hash
 
     @property
     def weight(self) -> float:
@@ -62,13 +76,19 @@ def article_slots(wrapper: Term, evidence: Mapping[Filler, Evidence]) -> dict[Ha
     """The numbers of the article's slots, for each page shape that fills the wrapper and has an article."""
     fields = defaultdict(list)
     for slot, path in _candidates(wrapper, ()):
-        pages, chars, link_chars, least, greatest = zip(*(evidence[filler] for filler in slot.fillers))
-        pooled = Evidence(sum(pages), sum(chars), sum(link_chars), min(least), max(greatest))
+        pooled = pool(evidence[filler] for filler in slot.fillers)
         for shape, number in slot.fillers:
             fields[shape].append(_Field(number, path, pooled))
     return {shape: sorted(field.number for field in _article(own)) for shape, own in fields.items()}
 
 
+def content_slots(page: Term, evidence: Sequence[Evidence]) -> list[int]:
+    """The numbers of the slots that may hold the article, by one page's own markup. Copies agree in these."""
+    numbers = {id(slot): no for no, slot in enumerate(page.slots())}
+    placed = ((numbers[id(slot)], path) for slot, path in _candidates(page, ()))
+    return [field.number for field in _content([_Field(no, path, evidence[no]) for no, path in placed])]
+
+
 def _candidates(term: Term, path: tuple[Term, ...]) -> Iterator[tuple[Term, tuple[Term, ...]]]:
     """The slots outside the elements that are marked as surroundings."""
     for child in term.children:
@@ -96,8 +116,7 @@ def _surrounds(term: Term) -> bool:
 
 def _article(fields: list[_Field]) -> list[_Field]:
     """Drop link lists, the template's texts and comments, then narrow down to the element with most of the rest."""
-    fields = [f for f in fields if f.within(_ARTICLE_TAGS)] or fields
-    fields = [f for f in fields if not _is_link_list(f)]
+    fields = _content(fields)
     if any(not f.is_fixed and not f.within(_HEADINGS) for f in fields):
         fields = [f for f in fields if not f.is_fixed or f.within(_HEADINGS) and f.within(_ARTICLE_TAGS)]
     fields = _without_threads(fields)
@@ -107,6 +126,11 @@ def _article(fields: list[_Field]) -> list[_Field]:
     return headlines + _dominant([f for f in fields if not f.within(frozenset({"h1"}))], 0)
 
 
+def _content(fields: list[_Field]) -> list[_Field]:
+    fields = [f for f in fields if f.within(_ARTICLE_TAGS)] or fields
+    return [f for f in fields if not _is_link_list(f)]
+
+
 def _is_link_list(field: _Field) -> bool:
     is_prose = bool(field.path) and _tag(field.path[-1]) in ("p", "h1") and field.within(_ARTICLE_TAGS)
     return not is_prose and field.evidence.link_chars > DOMINANT_SHARE * field.evidence.chars

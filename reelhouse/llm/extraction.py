@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelhouse.llm.article_slots import Evidence, article_slots
+from reelhouse.llm.article_slots import Evidence, article_slots, content_slots
 from reelhouse.llm.columns import whole_text
 from reelhouse.llm.markup import Block, read_page
 from reelhouse.llm.tasks import map_rows
@@ -36,13 +36,7 @@ def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFrame
     A host's shapes are dealt by hash into groups of about ``shapes_per_wrapper`` and aligned from the commonest
     on, ties in the order of their hashes. The first shape of a group also shows the ``wrapper`` as text.
     """
-    filled = map_rows(
-        _readable(pages).select("host", "html"),
-        _slot_contents,
-        "host string, shape long, slot int, outline string, chars long, link_chars long, hash long",
-    )
-    totals = (F.count("*"), F.sum("chars"), F.sum("link_chars"), F.min("hash"), F.max("hash"))
-    slots = materialize(filled.groupBy("host", "shape", "slot", "outline").agg(F.array(*totals).alias("evidence")))
+    slots = materialize(_slot_evidence(pages))
     parts = slots.where("slot = 0").groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("parts"))
     dealt = lookup(slots, parts, "host").withColumn("part", F.pmod("shape", "parts"))
     return dealt.groupBy("host", "part").applyInArrow(_infer, from_arrow_schema(_WRAPPERS))
@@ -53,7 +47,8 @@ def extract_articles(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFra
 
     The article is without menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments. Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds in page order. The only page of a host is judged by its own markup.
+    joined by line feeds in page order. The only page of a host is judged by its own markup. Copies count as one
+    page, also if they differ in link lists, in marked surroundings or outside ``<article>`` and ``<main>``.
 
     Null or empty HTML gives an empty text; long or cut-off pages are read to their end. Pages without a host
     count as one site. Null ids and repeated rows each get their row, other columns are ignored, and no rows
@@ -73,30 +68,52 @@ def _readable(pages: DataFrame) -> DataFrame:
     return pages.select(*columns).toDF("page_id", "url", "host", "html")
 
 
-def _shaped(host: str, html: str) -> tuple[int, str, list[Term], list[Block]]:
-    """The hash of the page's host and shape, the shape's outline, its slots and the page's blocks."""
+def _slot_evidence(pages: DataFrame) -> DataFrame:
+    """The ``Evidence`` of every host, shape and slot. A shape's first slot also has its outline."""
+    filled = map_rows(
+        _readable(pages).select("host", "html"),
+        _slot_contents,
+        "host string, shape long, slot int, outline string, article long, chars long, link_chars long, hash long",
+    )
+    slot = ("host", "shape", "slot", "outline")
+    once = filled.groupBy(*slot, "article").agg(F.max("chars"), F.max("link_chars"), F.min("hash"), F.max("hash"))
+    once = once.toDF(*slot, "article", "chars", "link_chars", "least", "greatest")
+    totals = (F.count("*"), F.sum("chars"), F.sum("link_chars"), F.min("least"), F.max("greatest"))
+    articles = (F.count("*"), F.array(F.min("article"), F.max("article")))
+    evidence = F.struct(*(value.alias(name) for name, value in zip(Evidence._fields, totals + articles, strict=True)))
+    return once.groupBy(*slot).agg(evidence.alias("evidence"))
+
+
+def _shaped(host: str, html: str) -> tuple[int, str, Term, list[Block]]:
+    """The hash of the page's host and shape, the shape's outline, and the page's expression and blocks."""
     root, blocks = read_page(html)
     expression = expression_of(root)
     outline = json.dumps(expression.outline(), separators=(",", ":"))
-    return _hash(f"{host} {outline}"), outline, expression.slots(), blocks
+    return _hash(f"{host} {outline}"), outline, expression, blocks
 
 
 def _slot_contents(host: str, html: str) -> Iterator[tuple]:
-    shape, outline, slots, blocks = _shaped(host, html)
-    for no, slot in enumerate(slots):
+    shape, outline, expression, blocks = _shaped(host, html)
+    slots, evidence = expression.slots(), []
+    for slot in slots:
         texts, link_chars = zip(*(blocks[filler] for filler in slot.fillers))
-        yield host, shape, no, None if no else outline, sum(map(len, texts)), sum(link_chars), _hash("\n".join(texts))
+        digest = _hash("\n".join(texts))
+        evidence.append(Evidence(1, sum(map(len, texts)), sum(link_chars), digest, digest))
+    content = sorted(filler for no in content_slots(expression, evidence) for filler in slots[no].fillers)
+    article = _hash("\n".join(blocks[filler].text for filler in content))
+    for no, own in enumerate(evidence):
+        yield host, shape, no, None if no else outline, article, own.chars, own.link_chars, own.least_hash
 
 
 def _slotted_blocks(page_id: int | None, url: str | None, host: str, html: str) -> list[tuple]:
-    shape, _, slots, blocks = _shaped(host, html)
-    placed = sorted((filler, no) for no, slot in enumerate(slots) for filler in slot.fillers)
+    shape, _, expression, blocks = _shaped(host, html)
+    placed = sorted((filler, no) for no, slot in enumerate(expression.slots()) for filler in slot.fillers)
     return [(page_id, url, shape, [block.text for block in blocks], [no for _, no in placed])]
 
 
 def _infer(slots: pa.Table) -> pa.Table:
     rows = slots.to_pylist()
-    evidence = {(row["shape"], row["slot"]): Evidence(*row["evidence"]) for row in rows}
+    evidence = {(row["shape"], row["slot"]): Evidence(**row["evidence"]) for row in rows}
     outlines = {row["shape"]: json.loads(row["outline"]) for row in rows if row["outline"]}
     shapes = sorted(outlines, key=lambda shape: (-evidence[shape, 0].pages, shape))
     wrapper = reduce(generalise, (from_outline(outlines[shape], shape) for shape in shapes))

@@ -114,6 +114,22 @@ def test_comments_that_no_class_names_are_told_from_chapters_however_long_they_a
     assert_same(tuples(extract_articles(pages(spark, rows)), "page_id", "text"), expected)
 
 
+def test_copies_of_an_article_are_not_taken_for_the_template(spark):
+    rng, cases = Random(3), []
+    layout = "{}<article><h1>{}</h1><p>{}<p>{}</p>{}<div class=k>Tell your friends.</div></article>"
+    extras = {"exact": [""] * 5, "framed": ["<nav>a</nav>", "<nav>b</nav>", "<aside>c</aside>", "<div>d</div>"]}
+    for site, surroundings in extras.items():
+        for _ in range(4):
+            texts = [prose(rng, 20) for _ in range(3)]
+            cases.append((site, layout.format("", *texts, ""), texts))
+        texts = [prose(rng, 20) for _ in range(6)]
+        rest = "<ul><li>{}</ul><p>{}<blockquote>{}</blockquote>".format(*texts[3:])
+        cases += [(site, layout.format(extra, *texts[:3], rest), texts) for extra in surroundings]
+    rows = [(no, f"https://{site}.example.org/{no}", html) for no, (site, html, _) in enumerate(cases)]
+    expected = [(no, "\n".join(texts)) for no, (*_, texts) in enumerate(cases)]
+    assert_same(tuples(extract_articles(pages(spark, rows)), "page_id", "text"), expected)
+
+
 def test_odd_pages_have_their_stated_results(spark):
     lines = [f"line {no}" for no in range(20_000)]
     cases = [
