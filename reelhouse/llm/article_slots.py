@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from reelhouse.llm.wrappers import GROUP, SLOT, Term
@@ -20,6 +20,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
 _POST_TAGS = frozenset({"article", "div", "li"})
 _CHAPTER_HEADINGS = frozenset({"h1", "h2", "h3"})
+# The tags that matter at any distance, around an element or inside it.
+_TELLING_TAGS = _ARTICLE_TAGS | _HEADINGS | {"p"}
 
 # A text that is the same on this many pages, while their articles differ, belongs to the template.
 MIN_TEMPLATE_PAGES = 3
@@ -44,6 +46,10 @@ class Evidence(NamedTuple):
     articles: int = 1
     article_hashes: Sequence[int] = ()
 
+    @property
+    def is_fixed(self) -> bool:
+        return self.articles >= MIN_TEMPLATE_PAGES and self.least_hash == self.greatest_hash
+
 
 def pool(evidence: Iterable[Evidence]) -> Evidence:
     """The evidence of several slots as that of one. The order and grouping of the pooling do not matter."""
@@ -53,77 +59,136 @@ def pool(evidence: Iterable[Evidence]) -> Evidence:
     return Evidence(sum(pages), sum(chars), sum(link_chars), min(least), max(greatest), different, known)
 
 
+class _Place(NamedTuple):
+    """An element of a wrapper. Places are numbered in page order, and ``tags`` are the telling ones down to here."""
+
+    parent: int
+    tag: str
+    repeated: bool
+    tags: frozenset[str]
+    in_post: bool
+
+
 class _Field(NamedTuple):
-    """A slot of one page shape, with the elements around it and the evidence of the wrapper's slot."""
+    """A slot, with the number of the place that holds it and the evidence of the wrapper's slot."""
 
     number: int
-    path: tuple[Term, ...]
+    at: int
+    place: _Place
     evidence: Evidence
-
-    @property
-    def is_fixed(self) -> bool:
-        return self.evidence.articles >= MIN_TEMPLATE_PAGES and self.evidence.least_hash == self.evidence.greatest_hash
+    is_fixed: bool = False
 
     @property
     def weight(self) -> float:
         return (self.evidence.chars - self.evidence.link_chars) / self.evidence.pages
 
     def within(self, tags: frozenset[str]) -> bool:
-        return any(_tag(term) in tags for term in self.path)
+        return not tags.isdisjoint(self.place.tags)
 
 
-def article_slots(wrapper: Term, evidence: Mapping[Filler, Evidence]) -> dict[Hashable, list[int]]:
-    """The numbers of the article's slots, for each page shape that fills the wrapper and has an article."""
-    fields = defaultdict(list)
-    for slot, path in _candidates(wrapper, ()):
-        pooled = pool(evidence[filler] for filler in slot.fillers)
-        for shape, number in slot.fillers:
-            fields[shape].append(_Field(number, path, pooled))
-    return {shape: sorted(field.number for field in _article(own)) for shape, own in fields.items()}
+class Layout(NamedTuple):
+    """What the whole site tells about the slots of some of its shapes, and the places around these slots."""
 
+    fields: dict[int, _Field]
+    places: dict[int, _Place]
 
-def content_slots(page: Term, evidence: Sequence[Evidence]) -> list[int]:
-    """The numbers of the slots that may hold the article, by one page's own markup. Copies agree in these."""
-    numbers = {id(slot): no for no, slot in enumerate(page.slots())}
-    placed = ((numbers[id(slot)], path) for slot, path in _candidates(page, ()))
-    return [field.number for field in _content([_Field(no, path, evidence[no]) for no, path in placed])]
+
+def layouts(wrapper: Term, evidence: Mapping[Filler, Evidence]) -> dict[Hashable, Layout]:
+    """The layout of every part that fills the site's wrapper.
+
+    Alignment can leave a rare notice in several slots, so slots under the same labels are also judged together.
+    """
+    places, slots = _candidates(wrapper)
+    pooled = [pool(evidence[filler] for filler in slot.fillers) for slot, _, _ in slots]
+    by_path = defaultdict(list)
+    for (_, _, path), own in zip(slots, pooled):
+        by_path[path].append(own)
+    fixed_paths = {path for path, alike in by_path.items() if pool(alike).is_fixed}
+    fields = {part: {} for part, _ in evidence}
+    for (slot, at, path), own in zip(slots, pooled):
+        for part, number in slot.fillers:
+            fields[part][number] = _Field(number, at, places[at], own, own.is_fixed or path in fixed_paths)
+    return {part: Layout(own, _around(own.values(), places)) for part, own in fields.items()}
 
 
-def _candidates(term: Term, path: tuple[Term, ...]) -> Iterator[tuple[Term, tuple[Term, ...]]]:
-    """The slots outside the elements that are marked as surroundings."""
-    for child in term.children:
-        if child.label == SLOT:
-            yield child, path
-        elif child.label == GROUP:
-            yield from _candidates(child, path)
-        elif not _surrounds(child):
-            yield from _candidates(child, (*path, child))
-        elif "header" in child.label.split() and any(_tag(outer) in _ARTICLE_TAGS for outer in path):
-            yield from (found for found in _candidates(child, (*path, child)) if _tag(found[1][-1]) in _HEADINGS)
+def article_slots(layout: Layout, aligned: Mapping[int, int]) -> list[int]:
+    """The numbers of the article's slots in one shape, whose slots are ``aligned`` with those of the layout."""
+    fields = [layout.fields[slot]._replace(number=no) for no, slot in sorted(aligned.items()) if slot in layout.fields]
+    return sorted(field.number for field in _article(fields, layout.places))
 
 
-def _surrounds(term: Term) -> bool:
+def content_slots(page: Term, evidence: Sequence[Evidence]) -> list[int]:
+    """The numbers of the slots that may hold the article, by one page's own markup. Copies agree in these."""
+    numbers = {id(slot): no for no, slot in enumerate(page.slots())}
+    places, slots = _candidates(page)
+    placed = ((numbers[id(slot)], at) for slot, at, _ in slots)
+    return [field.number for field in _content([_Field(no, at, places[at], evidence[no]) for no, at in placed])]
+
+
+def _candidates(wrapper: Term) -> tuple[dict[int, _Place], list[tuple[Term, int, int]]]:
+    """The places and slots outside marked surroundings. A slot has the numbers of its place and its path of labels."""
+    inside = _tags_inside(wrapper)
+    places, slots, paths = {0: _Place(-1, "", False, frozenset(), False)}, [], {}
+    pending = [(child, 0, -1, False) for child in reversed(wrapper.children)]
+    while pending:
+        term, at, path, in_header = pending.pop()
+        outer, tag = places[at], _tag(term)
+        if term.label == SLOT:
+            if not in_header or outer.tag in _HEADINGS:
+                slots.append((term, at, path))
+        elif term.label != GROUP:
+            if _surrounds(term, inside[id(term)]):
+                if "header" not in term.label.split() or outer.tags.isdisjoint(_ARTICLE_TAGS):
+                    continue
+                in_header = True
+            tags = outer.tags | {tag} if tag in _TELLING_TAGS else outer.tags
+            place = _Place(at, tag, term.repeated, tags, outer.in_post or _is_post(term, inside[id(term)]))
+            at, path = len(places), paths.setdefault((path, term.label), len(paths))
+            places[at] = place
+        pending += [(child, at, path, in_header) for child in reversed(term.children)]
+    return places, slots
+
+
+def _tags_inside(wrapper: Term) -> dict[int, frozenset[str]]:
+    """The telling tags of every term and of all that it holds, by the term's identity."""
+    inside = {}
+    for term in reversed(list(wrapper.walk())):
+        inside[id(term)] = (_TELLING_TAGS & {_tag(term)}).union(*[inside[id(child)] for child in term.children])
+    return inside
+
+
+def _around(fields: Iterable[_Field], places: Mapping[int, _Place]) -> dict[int, _Place]:
+    """The places that hold any of the fields, in page order."""
+    found = set()
+    for field in fields:
+        at = field.at
+        while at >= 0 and at not in found:
+            found.add(at)
+            at = places[at].parent
+    return {at: places[at] for at in sorted(found)}
+
+
+def _surrounds(term: Term, inside: frozenset[str]) -> bool:
     """A class like ``with-sidebar`` may also mark a frame around the whole page, which holds the headline too."""
     if _tag(term) in _SURROUNDING_TAGS or _tag(term) == "header":
         return True
     marks = _SURROUNDING_WORDS.intersection(term.label.split())
     if not marks:
         return False
-    inside = {_tag(inner) for inner in term.walk()}
     is_frame = "main" in inside or {"h1", "article"} <= inside or {"h1", "p"} <= inside and marks <= {"form", "sidebar"}
     return not is_frame
 
 
-def _article(fields: list[_Field]) -> list[_Field]:
+def _article(fields: list[_Field], places: Mapping[int, _Place]) -> list[_Field]:
     """Drop link lists, the template's texts and comments, then narrow down to the element with most of the rest."""
     fields = _content(fields)
     if any(not f.is_fixed and not f.within(_HEADINGS) for f in fields):
         fields = [f for f in fields if not f.is_fixed or f.within(_HEADINGS) and f.within(_ARTICLE_TAGS)]
-    fields = _without_threads(fields)
+    fields = _without_threads(fields, places)
     if declared := [f for f in fields if f.within(frozenset({"article"}))]:
         return declared
     headlines = [f for f in fields if f.within(frozenset({"h1"}))]
-    return headlines + _dominant([f for f in fields if not f.within(frozenset({"h1"}))], 0)
+    return headlines + _dominant([f for f in fields if not f.within(frozenset({"h1"}))], places)
 
 
 def _content(fields: list[_Field]) -> list[_Field]:
@@ -132,38 +197,51 @@ def _content(fields: list[_Field]) -> list[_Field]:
 
 
 def _is_link_list(field: _Field) -> bool:
-    is_prose = bool(field.path) and _tag(field.path[-1]) in ("p", "h1") and field.within(_ARTICLE_TAGS)
+    is_prose = field.place.tag in ("p", "h1") and field.within(_ARTICLE_TAGS)
     return not is_prose and field.evidence.link_chars > DOMINANT_SHARE * field.evidence.chars
 
 
-def _without_threads(fields: list[_Field]) -> list[_Field]:
+def _without_threads(fields: list[_Field], places: Mapping[int, _Place]) -> list[_Field]:
     """Drop the comments that no class gives away: posts outside the element with the first run of paragraphs."""
-    runs = (f.path for f in fields if f.path and _tag(f.path[-1]) == "p" and f.path[-1].repeated)
-    body = next((path[:-1] for path in runs if not any(map(_is_post, path))), ())
+    runs = (f.place for f in fields if f.place.tag == "p" and f.place.repeated)
+    body = next((run.parent for run in runs if not run.in_post), 0)
     if not body:
         return fields
-    return [f for f in fields if any(term is body[-1] for term in f.path) or not any(map(_is_post, f.path))]
+    in_body = {f.number for f in _held_by(body, fields, places)}
+    return [f for f in fields if f.number in in_body or not f.place.in_post]
 
 
-def _is_post(term: Term) -> bool:
+def _is_post(term: Term, inside: frozenset[str]) -> bool:
     """A repeated element that always has several parts, such as an author and a text, and is no chapter."""
     if not term.repeated or _tag(term) not in _POST_TAGS or sum(not part.optional for part in term.children) < 2:
         return False
-    return not any(_tag(inner) in _CHAPTER_HEADINGS for inner in term.walk())
+    return inside.isdisjoint(_CHAPTER_HEADINGS)
 
 
-def _dominant(fields: list[_Field], depth: int) -> list[_Field]:
+def _dominant(fields: list[_Field], places: Mapping[int, _Place]) -> list[_Field]:
     """Descend while one container outweighs its siblings and no paragraph stands beside it."""
-    nested = [f for f in fields if len(f.path) > depth]
-    if not nested or any(_tag(f.path[depth]) in _PROSE_TAGS for f in nested):
-        return fields
     weights: Counter[int] = Counter()
-    for f in nested:
-        weights[id(f.path[depth])] += f.weight
-    [(heaviest, weight)] = weights.most_common(1)
-    if weight < DOMINANT_SHARE * sum(f.weight for f in fields):
-        return fields
-    return _dominant([f for f in nested if id(f.path[depth]) == heaviest], depth + 1)
+    for f in fields:
+        weights[f.at] += f.weight
+    nested = defaultdict(list)
+    for at, place in reversed(_around(fields, places).items()):
+        weights[place.parent] += weights[at]
+        nested[place.parent].append(at)
+    container = 0
+    while nested[container] and not any(places[at].tag in _PROSE_TAGS for at in nested[container]):
+        heaviest = max(reversed(nested[container]), key=weights.__getitem__)
+        if weights[heaviest] < DOMINANT_SHARE * weights[container]:
+            break
+        container = heaviest
+    return _held_by(container, fields, places)
+
+
+def _held_by(container: int, fields: list[_Field], places: Mapping[int, _Place]) -> list[_Field]:
+    held = {container}
+    for at, place in _around(fields, places).items():
+        if place.parent in held:
+            held.add(at)
+    return [f for f in fields if f.at in held]
 
 
 def _tag(term: Term) -> str:

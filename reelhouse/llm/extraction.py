@@ -3,14 +3,15 @@
 A first scan reduces each page to its shape, the expression of its tags with repeats folded, and sums up
 what the pages of a host and shape put into each slot. The shapes of a host are aligned into a wrapper, which
 tells the article's slots from the template's. A second scan keeps the blocks in those slots. All pages count,
-but a host costs as much as it has shapes, and one with very many shapes gets several wrappers.
+but a host costs as much as it has shapes. Many shapes are aligned in parts, whose wrappers are then merged.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -18,28 +19,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelhouse.llm.article_slots import Evidence, article_slots, content_slots
+from reelhouse.llm.article_slots import Evidence, article_slots, content_slots, layouts, pool
 from reelhouse.llm.columns import whole_text
 from reelhouse.llm.markup import Block, read_page
 from reelhouse.llm.tasks import map_rows
-from reelhouse.llm.wrappers import Term, expression_of, from_outline, generalise
+from reelhouse.llm.wrappers import Term, expression_of, from_outline, merge
 from reelhouse.operators.joins import lookup
 from reelhouse.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_WRAPPERS = pa.schema({"host": pa.string(), "shape": pa.int64(), "slots": pa.list_(pa.int32()), "wrapper": pa.string()})
+_PARTS = pa.schema({"host": pa.string(), "part": pa.int64(), "summary": pa.binary(), "alignment": pa.binary()})
+_LAYOUTS = pa.schema({"host": pa.string(), "part": pa.int64(), "layout": pa.binary(), "wrapper": pa.string()})
 
 
 def infer_wrappers(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFrame:
     """One row per ``host`` and ``shape`` of the pages that have text, with the article's ``slots``.
 
-    A host's shapes are dealt by hash into groups of about ``shapes_per_wrapper`` and aligned from the commonest
-    on, ties in the order of their hashes. The first shape of a group also shows the ``wrapper`` as text.
+    A host's shapes are dealt by hash into parts of up to about ``shapes_per_wrapper``, which are aligned side by
+    side and merged into the host's one wrapper. Slots are judged on all pages of the host, so the size of the parts
+    changes no result. One shape of a host also shows the ``wrapper`` as text.
     """
     slots = materialize(_slot_evidence(pages))
-    parts = slots.where("slot = 0").groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("parts"))
-    dealt = lookup(slots, parts, "host").withColumn("part", F.pmod("shape", "parts"))
-    return dealt.groupBy("host", "part").applyInArrow(_infer, from_arrow_schema(_WRAPPERS))
+    halvings = F.ceil(F.log2(F.ceil(F.count("*") / shapes_per_wrapper)))
+    counts = slots.where("slot = 0").groupBy("host").agg(F.pow(2, halvings).cast("long").alias("parts"))
+    dealt = lookup(slots, counts, "host").withColumn("part", F.pmod("shape", "parts"))
+    parts = materialize(dealt.groupBy("host", "part").applyInArrow(_align_shapes, from_arrow_schema(_PARTS)))
+    judged = parts.drop("alignment").groupBy("host").applyInArrow(_merge_parts, from_arrow_schema(_LAYOUTS))
+    joined = parts.join(judged, ["host", "part"]).select("host", "alignment", "layout", "wrapper")
+    return map_rows(joined, _chosen_slots, "host string, shape long, slots array<int>, wrapper string")
 
 
 def extract_articles(pages: DataFrame, shapes_per_wrapper: int = 200) -> DataFrame:
@@ -111,16 +118,39 @@ def _slotted_blocks(page_id: int | None, url: str | None, host: str, html: str)
     return [(page_id, url, shape, [block.text for block in blocks], [no for _, no in placed])]
 
 
-def _infer(slots: pa.Table) -> pa.Table:
+def _align_shapes(slots: pa.Table) -> pa.Table:
+    """One part's wrapper with its pooled evidence, and the slot of that wrapper for each slot of each shape."""
     rows = slots.to_pylist()
     evidence = {(row["shape"], row["slot"]): Evidence(**row["evidence"]) for row in rows}
-    outlines = {row["shape"]: json.loads(row["outline"]) for row in rows if row["outline"]}
-    shapes = sorted(outlines, key=lambda shape: (-evidence[shape, 0].pages, shape))
-    wrapper = reduce(generalise, (from_outline(outlines[shape], shape) for shape in shapes))
-    chosen = article_slots(wrapper, evidence)
-    found = [{"host": rows[0]["host"], "shape": shape, "slots": chosen.get(shape, [])} for shape in shapes]
-    found[0]["wrapper"] = str(wrapper)
-    return pa.Table.from_pylist(found, _WRAPPERS)
+    shapes = {row["shape"]: from_outline(json.loads(row["outline"]), row["shape"]) for row in rows if row["outline"]}
+    pages = {shape: evidence[shape, 0].pages for shape in shapes}
+    wrapper, pooled, alignment = merge(shapes, pages), [], defaultdict(dict)
+    for no, slot in enumerate(wrapper.slots()):
+        pooled.append(pool(evidence[filler] for filler in slot.fillers))
+        for shape, number in slot.fillers:
+            alignment[shape][number] = no
+    summary = pickle.dumps((wrapper.outline(), sum(pages.values()), pooled))
+    return pa.Table.from_pylist([rows[0] | {"summary": summary, "alignment": pickle.dumps(alignment)}], _PARTS)
+
+
+def _merge_parts(parts: pa.Table) -> pa.Table:
+    """For each part of a host, its layout within the wrapper of the whole host."""
+    rows, wrappers, pages, evidence = parts.sort_by("part").to_pylist(), {}, {}, {}
+    for row in rows:
+        part = row["part"]
+        outline, pages[part], pooled = pickle.loads(row["summary"])
+        wrappers[part] = from_outline(outline, part)
+        evidence |= {(part, no): own for no, own in enumerate(pooled)}
+    wrapper = merge(wrappers, pages)
+    by_part = layouts(wrapper, evidence)
+    rows[0]["wrapper"] = str(wrapper)
+    return pa.Table.from_pylist([row | {"layout": pickle.dumps(by_part[row["part"]])} for row in rows], _LAYOUTS)
+
+
+def _chosen_slots(host: str, alignment: bytes, layout: bytes, wrapper: str | None) -> Iterator[tuple]:
+    judged = pickle.loads(layout)
+    for no, (shape, aligned) in enumerate(sorted(pickle.loads(alignment).items())):
+        yield host, shape, article_slots(judged, aligned), None if no else wrapper
 
 
 def _hash(text: str) -> int:

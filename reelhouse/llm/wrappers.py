@@ -2,15 +2,16 @@
 
 After Crescenzi, Mecca and Merialdo (2001). The expression is a sequence of terms: a text slot, a pair of tags
 around a sequence, or a bare group of terms. Any term may be optional or repeated, and there is no alternation.
-One page is the first wrapper. Each further one is aligned with it, and a mismatch is resolved as one more
+Each page is a first wrapper. Wrappers are aligned two at a time, and a mismatch is resolved as one more
 round of a repeated group if it can be, and otherwise by making the unmatched terms optional.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Set
+from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import reduce
 from itertools import count
 
 from reelhouse.llm.markup import Element
@@ -43,8 +44,8 @@ class Term:
         return [term for term in self.walk() if term.label == SLOT]
 
     def outline(self) -> list:
-        """The structure of one page's expression as nested lists, without its texts."""
-        return [self.label, int(self.repeated), *(child.outline() for child in self.children)]
+        """The structure of the expression as nested lists, without its texts."""
+        return [self.label, self.repeated + 2 * self.optional, *(child.outline() for child in self.children)]
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
@@ -68,9 +69,9 @@ def from_outline(outline: list, name: object) -> Term:
     """The expression of an outline. Each slot is filled with the name and its own number."""
     numbers = count()
 
-    def term(label: str, repeated: int, *children: list) -> Term:
+    def term(label: str, mark: int, *children: list) -> Term:
         fillers = [(name, next(numbers))] if label == SLOT else []
-        return Term(label, [term(*child) for child in children], bool(repeated), fillers=fillers)
+        return Term(label, [term(*child) for child in children], bool(mark & 1), bool(mark & 2), fillers)
 
     return term(*outline)
 
@@ -85,6 +86,23 @@ def generalise(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
+def merge(wrappers: Mapping[int, Term], pages: Mapping[int, int]) -> Term:
+    """One wrapper from several, which are used up. Of two that meet, the one with fewer pages is the sample.
+
+    They meet along the binary tree of their keys, which branches on the lowest bit first. So wrappers whose keys
+    end in the same bits can be merged beforehand, with these bits as their key, and the result is the same.
+    """
+
+    def subtree(keys: list[int], bit: int) -> Term:
+        if len(keys) == 1:
+            return wrappers[keys[0]]
+        halves = [[key for key in keys if key >> bit & 1 == side] for side in (0, 1)]
+        halves.sort(key=lambda half: -sum(pages[key] for key in half))
+        return reduce(generalise, [subtree(half, bit + 1) for half in halves if half])
+
+    return subtree(list(wrappers), 0)
+
+
 def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     if _tokens(ours) == _tokens(theirs):
         return list(map(generalise, ours, theirs))

@@ -130,6 +130,22 @@ def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     assert_same(tuples(extract_articles(pages(spark, rows)), "page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("shapes_per_wrapper", [1000, 200, 1])
+def test_slots_are_judged_on_the_whole_host_however_its_shapes_are_split(spark, shapes_per_wrapper):
+    rng, rows, expected = Random(4), [], []
+    for no, letters in enumerate(product(ascii_lowercase[:21], repeat=2)):
+        texts = [prose(rng, 30) for _ in range(4)]
+        body = "<h1>{}</h1><p>{}<p>{}<p class=x{name}>{}</p>".format(*texts, name="".join(letters))
+        if no < 3:
+            body += "<div class=k>Tell your friends.</div>"
+        elif no < 8:
+            body += f"<div class=l>{'<a href=/>' * (no > 3)}{prose(rng, 10)}</div>"
+        posts = "".join(f"<li><h4>{prose(rng, 2)}</h4><div>{prose(rng, 200)}</div>" for _ in range(2 - no))
+        rows.append((no, f"https://large.example.org/{no}", f"<main><div class=a>{body}</div><ol>{posts}</ol></main>"))
+        expected.append((no, "\n".join(texts)))
+    assert_same(tuples(extract_articles(pages(spark, rows), shapes_per_wrapper), "page_id", "text"), expected)
+
+
 def test_odd_pages_have_their_stated_results(spark):
     lines = [f"line {no}" for no in range(20_000)]
     cases = [
