@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -33,8 +34,6 @@ _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _WITHIN_PARAGRAPH = frozenset({"button", "select", "svg", "math", "object", "video", "audio", "canvas"})
 # Within these, a custom element such as <user-name> is part of the text.
 _SINGLE_BLOCK = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-# As in browsers, deeper elements still separate blocks but nest no further.
-MAX_DEPTH = 60
 
 
 class Block(NamedTuple):
@@ -56,7 +55,7 @@ class Element:
 def read_page(html: str) -> tuple[Element, list[Block]]:
     """The page's block elements and its texts, with references decoded and white space reduced to single spaces."""
     tokens = _TAG.split(UNSEEN.sub("", html))
-    root, blocks = Element("", ""), []
+    root, blocks, open_tags = Element("", ""), [], Counter()
     open_elements, texts, link_chars, in_link = [root], [decode_references(tokens[0])], 0, False
     tags = zip([*tokens[1::4], "/"], [*map(str.lower, tokens[2::4]), "html"], [*tokens[3::4], ""], [*tokens[4::4], ""])
     for closing, tag, attribute_text, following in tags:
@@ -71,9 +70,9 @@ def read_page(html: str) -> tuple[Element, list[Block]]:
             texts, link_chars = [], 0
             if closing:
                 in_link = False
-                _close(open_elements, tag)
+                _close(open_elements, open_tags, tag)
             elif tag not in _EMPTY and tag not in _FRAME and not _closes_itself(attribute_text):
-                _open(open_elements, Element(tag, _label(tag, attribute_text) if attribute_text else tag))
+                _open(open_elements, open_tags, Element(tag, _label(tag, attribute_text) if attribute_text else tag))
         if following:
             texts.append(decode_references(following))
             link_chars += in_link * len(following)
@@ -109,17 +108,17 @@ def _label(tag: str, attribute_text: str) -> str:
     return " ".join([tag, *sorted(words)])
 
 
-def _open(open_elements: list[Element], element: Element) -> None:
+def _open(open_elements: list[Element], open_tags: Counter[str], element: Element) -> None:
     ended = _ENDS.get(element.tag, ())
     while (tag := open_elements[-1].tag) in ended or tag == "p" and element.tag not in _WITHIN_PARAGRAPH:
-        open_elements.pop()
-    if len(open_elements) <= MAX_DEPTH:
-        open_elements[-1].children.append(element)
-        open_elements.append(element)
+        open_tags[open_elements.pop().tag] -= 1
+    open_elements[-1].children.append(element)
+    open_elements.append(element)
+    open_tags[element.tag] += 1
 
 
-def _close(open_elements: list[Element], tag: str) -> None:
-    for depth in range(len(open_elements) - 1, 0, -1):
-        if open_elements[depth].tag == tag:
-            del open_elements[depth:]
-            return
+def _close(open_elements: list[Element], open_tags: Counter[str], tag: str) -> None:
+    """End the innermost such element. The counts spare a stray end tag the search through all open elements."""
+    count = open_tags[tag]
+    while count and open_tags[tag] == count:
+        open_tags[open_elements.pop().tag] -= 1

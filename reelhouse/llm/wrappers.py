@@ -4,10 +4,12 @@ After Crescenzi, Mecca and Merialdo (2001). The expression is a sequence of term
 around a sequence, or a bare group of terms. Any term may be optional or repeated, and there is no alternation.
 Each page is a first wrapper. Wrappers are aligned two at a time, and a mismatch is resolved as one more
 round of a repeated group if it can be, and otherwise by making the unmatched terms optional.
+Pages may nest to any depth, so their trees are walked without recursion.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -19,6 +21,9 @@ from reelhouse.llm.markup import Element
 SLOT, GROUP = "#text", "#group"
 MAX_GROUP_TERMS = 4
 
+# Terms that have been matched, and whose contents are still to be aligned.
+type _Pairs = deque[tuple[Term, Term]]
+
 
 @dataclass(slots=True)
 class Term:
@@ -36,53 +41,63 @@ class Term:
         return f"({','.join(child.token for child in self.children)})" if self.label == GROUP else self.label
 
     def walk(self) -> Iterator[Term]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            term = pending.pop()
+            yield term
+            pending += reversed(term.children)
 
     def slots(self) -> list[Term]:
         return [term for term in self.walk() if term.label == SLOT]
 
-    def outline(self) -> list:
-        """The structure of the expression as nested lists, without its texts."""
-        return [self.label, self.repeated + 2 * self.optional, *(child.outline() for child in self.children)]
+    def outline(self) -> list[tuple[str, int, int]]:
+        """The structure of the expression without its texts: each term's label, mark and number of children."""
+        return [(term.label, term.repeated + 2 * term.optional, len(term.children)) for term in self.walk()]
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        body = {SLOT: SLOT, GROUP: inner, "": inner}.get(self.label, f"<{self.label}>{inner}</>")
-        mark = ("", "+", "?", "*")[self.repeated + 2 * self.optional]
-        return f"({body}){mark}" if mark else body
-
-
-def expression_of(element: Element) -> Term:
+        pieces, pending = [], [self]
+        while pending:
+            term = pending.pop()
+            if isinstance(term, str):
+                pieces.append(term)
+                continue
+            start, end = {SLOT: (SLOT, ""), GROUP: ("", ""), "": ("", "")}.get(term.label, (f"<{term.label}>", "</>"))
+            if mark := ("", "+", "?", "*")[term.repeated + 2 * term.optional]:
+                start, end = f"({start}", f"{end}){mark}"
+            pending += [end, *reversed(term.children), start]
+        return "".join(pieces)
+
+
+def expression_of(root: Element) -> Term:
     """One page's expression, with repeats folded and empty elements left out. Its fillers are block numbers."""
-    terms = []
-    for child in element.children:
-        if isinstance(child, int):
-            terms.append(Term(SLOT, fillers=[child]))
-        elif (term := expression_of(child)).children:
-            terms.append(term)
-    return Term(element.label, _fold_repeats(terms) if len(terms) > 1 else terms)
+    elements, expressions = [root], {}
+    for element in elements:
+        elements += [child for child in element.children if not isinstance(child, int)]
+    for element in reversed(elements):
+        terms = []
+        for child in element.children:
+            if isinstance(child, int):
+                terms.append(Term(SLOT, fillers=[child]))
+            elif (term := expressions.pop(id(child))).children:
+                terms.append(term)
+        expressions[id(element)] = Term(element.label, _fold_repeats(terms) if len(terms) > 1 else terms)
+    return expressions[id(root)]
 
 
 def from_outline(outline: list, name: object) -> Term:
     """The expression of an outline. Each slot is filled with the name and its own number."""
-    numbers = count()
-
-    def term(label: str, mark: int, *children: list) -> Term:
-        fillers = [(name, next(numbers))] if label == SLOT else []
-        return Term(label, [term(*child) for child in children], bool(mark & 1), bool(mark & 2), fillers)
-
-    return term(*outline)
+    numbers, top = count(), Term(GROUP)
+    parents = [top]
+    for label, mark, children in outline:
+        term = Term(label, [], bool(mark & 1), bool(mark & 2), [(name, next(numbers))] if label == SLOT else [])
+        parents.pop().children.append(term)
+        parents += [term] * children
+    return top.children[0]
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Widen the wrapper, in place, until it also matches whatever the sample matches."""
-    wrapper.repeated |= sample.repeated
-    wrapper.optional |= sample.optional
-    wrapper.fillers += sample.fillers
-    if wrapper.label != SLOT:
-        wrapper.children = _align(wrapper.children, sample.children)
+    _widen(deque([(wrapper, sample)]))
     return wrapper
 
 
@@ -103,18 +118,31 @@ def merge(wrappers: Mapping[int, Term], pages: Mapping[int, int]) -> Term:
     return subtree(list(wrappers), 0)
 
 
-def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
+def _widen(pairs: _Pairs) -> None:
+    """Widen the first term of each pair by the second. Pairs are taken in order, so a sample is complete by then."""
+    while pairs:
+        wrapper, sample = pairs.popleft()
+        wrapper.repeated |= sample.repeated
+        wrapper.optional |= sample.optional
+        wrapper.fillers += sample.fillers
+        if wrapper.label != SLOT:
+            wrapper.children = _align(wrapper.children, sample.children, pairs)
+
+
+def _align(ours: list[Term], theirs: list[Term], pairs: _Pairs) -> list[Term]:
     if _tokens(ours) == _tokens(theirs):
-        return list(map(generalise, ours, theirs))
+        pairs.extend(zip(ours, theirs))
+        return ours
     bodies = {_tokens(term.children) for term in ours + theirs if term.label == GROUP}
     for size in sorted(set(map(len, bodies))):
-        ours, theirs = _fold(ours, bodies, size), _fold(theirs, bodies, size)
+        ours, theirs = _fold(ours, bodies, size, pairs), _fold(theirs, bodies, size, pairs)
     aligned: list[Term] = []
     matcher = SequenceMatcher(None, _tokens(ours), _tokens(theirs))
     for change, start, stop, their_start, their_stop in matcher.get_opcodes():
         left, right = ours[start:stop], theirs[their_start:their_stop]
         if change == "equal":
-            aligned += map(generalise, left, right)
+            pairs.extend(zip(left, right))
+            aligned += left
         else:
             for term in left + right:
                 term.optional = True
@@ -124,6 +152,7 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
 
 def _fold_repeats(terms: list[Term]) -> list[Term]:
     """Fold every square, a run of terms followed by its like, into a repeated term; short ones first."""
+    pairs: _Pairs = deque()
     for size in range(1, MAX_GROUP_TERMS + 1):
         tokens = _tokens(terms)
         runs = (tokens[start : start + 2 * size] for start in range(len(tokens) - 2 * size + 1))
@@ -132,11 +161,12 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
         for body in dict.fromkeys(run[:size] for run in runs if run[:size] == run[size:]):
             bodies.setdefault(min(body[no:] + body[:no] for no in range(size)), body)
         if bodies:
-            terms = _fold(terms, set(bodies.values()), size)
+            terms = _fold(terms, set(bodies.values()), size, pairs)
+    _widen(pairs)
     return terms
 
 
-def _fold(terms: list[Term], bodies: Set[tuple[str, ...]], size: int) -> list[Term]:
+def _fold(terms: list[Term], bodies: Set[tuple[str, ...]], size: int, pairs: _Pairs) -> list[Term]:
     """Turn every run of rounds of a body with ``size`` terms into one repeated term, in one pass for all bodies."""
     tokens, folded, position = _tokens(terms), [], 0
     while position < len(terms):
@@ -148,7 +178,7 @@ def _fold(terms: list[Term], bodies: Set[tuple[str, ...]], size: int) -> list[Te
         round_ = Term(GROUP, terms[position:stop]) if size > 1 else terms[position]
         round_.repeated, position = True, stop
         if folded and folded[-1].token == round_.token:
-            generalise(folded[-1], round_)
+            pairs.append((folded[-1], round_))
         else:
             folded.append(round_)
     return folded

@@ -146,6 +146,23 @@ def test_slots_are_judged_on_the_whole_host_however_its_shapes_are_split(spark,
     assert_same(tuples(extract_articles(pages(spark, rows), shapes_per_wrapper), "page_id", "text"), expected)
 
 
+def test_articles_are_told_from_their_surroundings_at_any_depth(spark):
+    rng, rows, expected = Random(5), [], []
+    for (site, layout), depth, _ in product(LAYOUTS.items(), (59, 70, 3000), range(3)):
+        title, *texts = (prose(rng, size) for size in (5, 40, 40))
+        html = "<div>" * depth + layout.format(title=title, body="<p>{}<p>{}</p>".format(*texts), noise=prose(rng, 8))
+        expected.append((len(rows), "\n".join([title, *texts])))
+        rows.append((len(rows), f"https://{site}.example.org/", html))
+    assert_same(tuples(extract_articles(pages(spark, rows)), "page_id", "text"), expected)
+
+
+def test_deep_elements_are_closed_folded_and_aligned_like_any_others():
+    deep = "<div>" * 3000 + "{}" + "</div>" * 3000
+    assert wrapper_of(deep.format("<p>a") * 2, deep.format("<h1>b</h1><p>c")) == (
+        "(" + "<div>" * 3000 + "(<h1>#text</>)?<p>#text</>" + "</>" * 3000 + ")+"
+    )
+
+
 def test_odd_pages_have_their_stated_results(spark):
     lines = [f"line {no}" for no in range(20_000)]
     cases = [
