@@ -3,8 +3,8 @@
 Every word k-gram of every text is hashed and joined to the places where templates have it. A hit votes
 for its diagonal, the text position minus the template position. A copy of a template piles its votes
 on one diagonal and an inserted or deleted word moves the rest to the next, so neighbouring diagonals
-are merged. The span of each merged band is then verified by its word edit distance to the template.
-A hit carries the few words that follow it, from which the span is put together: texts are never shuffled.
+are merged. Each merged band is joined back to its text, and verified by the word edit distance from the whole
+template to the closest passage along the band.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import let, row_key, whole_text
 from reelhouse.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
+from reelhouse.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 TEMPLATES = (*LICENSE_NAMES, *LICENSE_NOTICES)
 
 # Templates up to this total length are broadcast; a larger set is left to a shuffle join.
 BROADCAST_CHARS = 4_000_000
-# The edit distance writes each word of a template as one character, of which there are enough for this length.
+# Every band is verified in one row, together with its whole template.
 MAX_TEMPLATE_CHARS = 100_000
-# Unmatched words that a hit carries beyond its k-gram. The rest of a longer gap counts as wrong words.
-_GAP_WORDS = 3
 
 
 def license_spans(
@@ -40,8 +39,9 @@ def license_spans(
     Words are runs of digits, letters and non-ASCII characters, compared in lower case. A span has its
     ``first_word`` and exclusive ``end_word``, the ``template`` (its place in ``templates``), ``label``,
     ``exact``, ``votes`` and ``score``: one minus its edits per template word. Diagonals at most ``max_shift``
-    apart are merged. Exact templates are reported at every place. Any other gives way to a better
-    one over the same words, so that a GPL notice is not also an LGPL notice; ties both stay.
+    apart are merged, and a passage may stray as far beyond them. A span runs from its first correct word to
+    its last. Exact templates are reported at every place. Any other gives way to a better one over the same
+    words, so that a GPL notice is not also an LGPL notice; ties both stay.
 
     A null or empty text has no words and no spans. Texts of any length are read whole. Null ids and
     repeated rows each get their own row, other columns are ignored, and no rows give no rows.
@@ -54,9 +54,10 @@ def license_spans(
     if sum(len(template.text) for template in templates) <= BROADCAST_CHARS:
         wordings, index = F.broadcast(wordings), F.broadcast(index)
 
-    hits = _rolling_grams(documents, sizes, gram_words + _GAP_WORDS).join(index, "gram")
-    spans = _verified(_bands(hits, max_shift).join(wordings, "template"), min_score)
-    found = spans.groupBy("key").agg(let(F.sort_array(F.collect_list("span")), _without_outdone).alias("spans"))
+    hits = _rolling_grams(documents, sizes).join(index, "gram")
+    candidates = _candidates(_bands(hits, max_shift).join(wordings, "template"), max_shift, min_score)
+    spans = _verified(_with_words(candidates, documents).join(wordings, "template"), min_score)
+    found = spans.groupBy("key").agg(let(F.sort_array(F.collect_set("span")), _without_outdone).alias("spans"))
     n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     counted = documents.select(row_key().alias("key"), n_words.alias("n_words")).join(found, "key", "left")
     return counted.select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
@@ -80,46 +81,95 @@ def _index(wordings: DataFrame) -> DataFrame:
     return wordings.withColumn("place", place).select("template", "exact", "place", gram.alias("gram"))
 
 
-def _rolling_grams(documents: DataFrame, sizes: Sequence[int], context_words: int) -> DataFrame:
+def _rolling_grams(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    longest = max(sizes, default=1)
     worded = documents.select(F.inline(F.array(F.struct(row_key().alias("key"), _words(whole_text()).alias("words")))))
-    shifted = [F.slice("words", no + 1, F.size("words")).alias(f"word_{no}") for no in range(context_words)]
+    shifted = [F.slice("words", no + 1, F.size("words")).alias(f"word_{no}") for no in range(longest)]
     placed = worded.select("key", F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead"))
-    ahead = [F.col(f"ahead.word_{no}") for no in range(context_words)]
+    ahead = [F.col(f"ahead.word_{no}") for no in range(longest)]
     grams = F.explode(F.array(*(F.xxhash64(F.lit(size), *ahead[:size]) for size in sizes)))
-    return placed.withColumn("gram", grams).select("key", "position", "gram", F.array(*ahead).alias("context"))
+    return placed.withColumn("gram", grams).select("key", "position", "gram")
 
 
 def _bands(hits: DataFrame, max_shift: int) -> DataFrame:
-    """The hits of each run of neighbouring diagonals, in text order."""
+    """The ``low`` and ``high`` end of each run of neighbouring diagonals, and its ``votes``."""
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    votes = F.collect_set(F.struct("position", "context")).alias("hits")
+    votes = F.size(F.collect_set("position")).alias("votes")
     diagonals = hits.groupBy("key", "template", "exact", diagonal).agg(votes)
     rising = Window.partitionBy("key", "template").orderBy("diagonal")
     opens_band = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(rising) > max_shift)
     banded = diagonals.withColumn("opens", opens_band).withColumn("band", F.count_if("opens").over(rising))
-    merged = F.sort_array(F.flatten(F.collect_list("hits")))
-    return banded.groupBy("key", "template", "band").agg(merged.alias("hits"))
+    ends = (F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+    return banded.groupBy("key", "template", "band").agg(*ends, F.sum("votes").cast("int").alias("votes"))
+
+
+def _allowed_edits(min_score: float) -> Column:
+    """The margin keeps rounding from taking away an edit that lands exactly on the least score."""
+    return F.when(F.col("exact"), 0).otherwise(F.floor((1 - min_score) * F.size("wording") + 1e-9)).cast("int")
+
+
+def _candidates(bands: DataFrame, max_shift: int, min_score: float) -> DataFrame:
+    """Per text, its widened ``bands``. An edit spoils at most k k-grams, so one with too few votes cannot pass."""
+    length, gram_size = F.size("wording"), F.col("gram_size")
+    possible = bands.where(F.col("votes") >= length - gram_size + 1 - gram_size * _allowed_edits(min_score))
+    slack = F.when(F.col("exact"), 0).otherwise(max_shift)
+    ends = ((F.col("low") - slack).alias("low"), (F.col("high") + slack).alias("high"))
+    band = F.struct("template", "votes", *ends, length.alias("length"))
+    return possible.groupBy("key").agg(F.collect_list(band).alias("bands"))
+
+
+def _with_words(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each band with the ``words`` that its template covers on any of its diagonals, null beyond the text's ends."""
+
+    def filled(words: Column) -> Column:
+        def covered(band: Column) -> Column:
+            return F.transform(F.sequence(band.low, band.high + band.length - 1), lambda at: F.get(words, at))
+
+        return F.transform("bands", lambda band: band.withField("words", covered(band)))
+
+    texts = documents.select(row_key().alias("key"), whole_text().alias("text")).join(materialize(candidates), "key")
+    return texts.select("key", F.inline(let(_words(F.col("text")), filled)))
 
 
 def _verified(bands: DataFrame, min_score: float) -> DataFrame:
-    hits, wording = F.col("hits"), F.col("wording")
-    end_word = F.element_at(hits, -1).position + F.col("gram_size")
-
-    def words_until_next(hit: Column, no: Column) -> Column:
-        count = F.coalesce(F.get(hits, no + 1).position, end_word) - hit.position
-        return F.concat(F.slice(hit.context, 1, count), F.array_repeat(F.lit(""), count - F.size(hit.context)))
-
-    def spelled(words: Column) -> Column:
-        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(wording, word) + 0x100), 4, "0"))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-    edits = F.levenshtein(spelled(F.flatten(F.transform(hits, words_until_next))), spelled(wording))
-    needed = F.when(F.col("exact"), 1.0).otherwise(min_score)
-    long_enough = bands.where(end_word - hits[0].position >= needed * F.size(wording))
-    scored = long_enough.withColumn("score", 1 - edits / F.size(wording)).where(F.col("score") >= needed)
-    extent = (hits[0].position.alias("first_word"), end_word.alias("end_word"))
-    span = F.struct(*extent, "template", "label", "exact", F.size(hits).alias("votes"), "score")
-    return scored.select("key", span.alias("span"))
+    allowed = _allowed_edits(min_score)
+    close = bands.select("*", F.inline(F.array(_closest_passage(allowed)))).where(F.col("edits") <= allowed)
+    extent = ("first_word", (-F.col("negated_end")).alias("end_word"))
+    score = (1 - F.col("edits") / F.size("wording")).alias("score")
+    return close.select("key", F.struct(*extent, "template", "label", "exact", "votes", score).alias("span"))
+
+
+def _closest_passage(allowed_edits: Column) -> Column:
+    """The passage of a band with the fewest edits; of equals the first, then the longest.
+
+    The distance table has one row per template word, and in it one passage per diagonal.
+    """
+    words, wording, low = F.col("words"), F.col("wording"), F.col("low")
+
+    def passage(edits: Column, first: Column, end: Column) -> Column:
+        return F.struct(edits.alias("edits"), first.alias("first_word"), (-end).alias("negated_end"))
+
+    def edited(cell: Column, edits: Column | int) -> Column:
+        return cell.withField("edits", cell.edits + edits)
+
+    def with_insertions(row: Column) -> Column:
+        def best(_: Column, diagonal: Column) -> Column:
+            counts = F.sequence(F.lit(0), F.least(diagonal, allowed_edits))
+            return F.array_min(F.transform(counts, lambda count: edited(row[diagonal - count], count)))
+
+        return F.transform(row, best)
+
+    def next_row(row: Column, place: Column) -> Column:
+        def advanced(cell: Column, diagonal: Column) -> Column:
+            at = low + diagonal + place
+            extended = passage(cell.edits, F.least(cell.first_word, at), at + 1)
+            compared = F.when(words[diagonal + place] == wording[place], extended).otherwise(edited(cell, 1))
+            return F.least(compared, edited(F.get(row, diagonal + 1), 1))
+
+        return let(F.transform(row, advanced), with_insertions)
+
+    unstarted = F.array_repeat(passage(F.lit(0), low + F.size(words), low), F.col("high") - low + 1)
+    return F.array_min(F.aggregate(F.sequence(F.lit(0), F.size(wording) - 1), unstarted, next_row))
 
 
 def _without_outdone(spans: Column) -> Column:

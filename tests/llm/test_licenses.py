@@ -52,6 +52,23 @@ def test_neighbouring_diagonals_merge_into_spans_that_are_scored_by_their_edits(
     assert spans == {0: [(1, 21, 1.0), (21, 41, 1.0)], 1: [(0, 21, 0.85)], 2: [(0, 20, 0.95)]}
 
 
+def test_correct_words_count_before_the_first_hit_after_the_last_and_between_hits(spark):
+    wording = [f"w{no}" for no in range(20)]
+    changes = [{2}, {17}, {1, 18}, {4, 6, 8, 10, 12}, {4, 6, 8, 10, 12, 14}]
+    texts = [["x", *("other" if no in wrong else word for no, word in enumerate(wording)), "y"] for wrong in changes]
+    texts += [[*wording[:2], "new", *wording[2:17], *wording[18:]], wording[4:], [*wording[:16], *["y"] * 9]]
+    found = license_spans(documents(spark, enumerate(map(" ".join, texts))), [Template("test", " ".join(wording))])
+    spans = {no: [(s["first_word"], s["end_word"], s["score"]) for s in own] for no, _, own in tuples(found)}
+    changed = [[(1, 21, score)] for score in (0.95, 0.95, 0.9, 0.75)]
+    assert spans == dict(enumerate([*changed, [], [(0, 20, 0.9)], [(0, 16, 0.8)], [(0, 16, 0.8)]]))
+
+
+def test_a_notice_with_an_edit_near_its_end_keeps_its_label(spark):
+    rows = [(1, "licensed under the GNU Lesser General Public Licence, version 3")] * 2
+    found = tuples(license_spans(documents(spark, rows)))
+    assert [[(s["label"], s["end_word"], s["score"]) for s in own] for *_, own in found] == [[("lgpl", 10, 0.9)]] * 2
+
+
 def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
     notices = [notice for notice in LICENSE_NOTICES if not notice.exact]
     rows = [(no, f"Some words before. {notice.text.upper()} And after.") for no, notice in enumerate(notices)]
