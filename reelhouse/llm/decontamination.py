@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import ROW_KEY_TYPE, row_key, unused_name, whole_text
-from reelhouse.llm.edit_search import ItemIndex, Match
+from reelhouse.llm.edit_search import ItemIndex, Match, has_words
 from reelhouse.llm.tasks import Columns, map_partitions, values_of
 from reelhouse.operators.joins import stack
 from reelhouse.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _MATCHES = f"key {ROW_KEY_TYPE}, item_id long, start long, end long, distance int, similarity double"
 
 
@@ -32,8 +35,10 @@ def find_contamination(
     has the ``start``, ``end``, ``distance`` and ``similarity`` of the closest passage, of equals the first.
 
     The benchmark is broadcast in blocks of about ``block_chars``, each of which costs one scan of the texts.
-    Only matches are shuffled. Items under ``min_item_chars``, null ones included, occur by chance and are
-    ignored; repeated items count once.
+    Only matches are shuffled. An item under ``min_item_chars`` would be near some passage by chance, so it matches
+    only without edits and as whole words; a common word as an item flags every text that has it. Only items
+    without a letter or digit, null ones included, are skipped, and a logged warning names them. Repeated items
+    count once.
 
     Null and empty texts are clean, and long ones are read whole. Null ids and repeated rows each get their
     own row, and other columns are ignored. No documents give no rows, and no items leave all clean.
@@ -66,7 +71,7 @@ def _matches(
         raise ValueError("the error rate must be below one half, and an item needs a character")
     text = F.make_valid_utf8(whole_text()).alias("text")
     texts = documents.select(row_key().alias("key"), text)
-    items = benchmark.select(F.col("item_id").cast("long"), text).where(F.length("text") > 0).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
 
     def scan(block: Broadcast) -> DataFrame:
@@ -80,7 +85,9 @@ def _matches(
         return found
 
     def broadcast(no: int) -> Broadcast:
-        members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == no)
-        return documents.sparkSession.sparkContext.broadcast(list(map(tuple, members.collect())))
+        members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == no).collect()
+        if skipped := [item_id for item_id, body in members if not has_words(body)]:
+            _log.warning("Skipped %d benchmark items that have no letter or digit: %s", len(skipped), skipped)
+        return documents.sparkSession.sparkContext.broadcast(list(map(tuple, members)))
 
     return stack(scan(broadcast(no)) for no in range(blocks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -14,6 +15,13 @@ import numpy as np
 
 from reelhouse.llm.characters import SPACE, code_points
 
+_WORD_CATEGORIES = "LMN"
+# How Unicode's names begin in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    "CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ",
+    "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "BALINESE", "JAVANESE",
+)
+
 
 class Match(NamedTuple):
     """An item's closest occurrence. ``start`` and the exclusive ``end`` count code points of the text as given."""
@@ -26,11 +34,12 @@ class Match(NamedTuple):
 
 
 class Item(NamedTuple):
-    """A normalised item that may be off by one edit fewer than it has pieces."""
+    """A normalised item that may be off by one edit fewer than it has pieces. A short one must be whole words."""
 
     item_id: int | None
     text: str
     pieces: int
+    is_short: bool
 
     def cut(self, piece: int) -> int:
         return piece * len(self.text) // self.pieces
@@ -49,11 +58,16 @@ class ItemIndex:
 
     With one piece more than allowed edits, some piece occurs unchanged. The same argument holds for halves
     and quarters, so a hit is verified on ever longer ranges of pieces and chance hits fail on a short one.
+    An item under ``min_chars`` is one piece, which must occur unchanged between word boundaries.
     """
 
     def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float, min_chars: int) -> None:
         texts = ((item_id, normalise(text)[0].strip()) for item_id, text in items)
-        self._items = [Item(no, text, int(error_rate * len(text)) + 1) for no, text in texts if len(text) >= min_chars]
+        self._items = [
+            Item(no, text, 1, True) if len(text) < min_chars else Item(no, text, int(error_rate * len(text)) + 1, False)
+            for no, text in texts
+            if text
+        ]
         owners = defaultdict(list)
         for no, item in enumerate(self._items):
             for piece in range(item.pieces):
@@ -76,6 +90,8 @@ class ItemIndex:
                 origin = last + 1 - item.cut(piece + 1)
                 if no in settled or (no, origin) in verified or not _is_promising(item, piece, text, origin):
                     continue
+                if item.is_short and not (_is_boundary(text, origin) and _is_boundary(text, last + 1)):
+                    continue
                 verified.add((no, origin))
                 found = _closest(item, 0, item.pieces, text, origin)
                 if found < best.get(no, (item.pieces, 0)):
@@ -91,12 +107,17 @@ class ItemIndex:
 
 def normalise(text: str) -> tuple[str, np.ndarray]:
     """Fold case and turn whatever stands between words into one space. Also tells which folded characters stay."""
-    codes = code_points(text.casefold(), "LMN")
+    codes = code_points(text.casefold(), _WORD_CATEGORIES)
     kept = codes != SPACE
     kept[1:] |= codes[:-1] != SPACE
     return codes.compress(kept).tobytes().decode("utf-32-le"), kept
 
 
+def has_words(text: str) -> bool:
+    """False if normalising leaves nothing to search for."""
+    return any(unicodedata.category(character)[0] in _WORD_CATEGORIES for character in text.casefold())
+
+
 def closest_end(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance from the pattern to a substring of the text, and the first end that reaches it.
 
@@ -127,6 +148,14 @@ def _masks(pattern: str) -> dict[str, int]:
     return masks
 
 
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a word may start or end here. In a script without spaces it may do so anywhere."""
+    if at in (0, len(text)):
+        return True
+    sides = text[at - 1 : at + 1]
+    return " " in sides or any(unicodedata.name(side, "").startswith(_UNSPACED_SCRIPTS) for side in sides)
+
+
 def _is_promising(item: Item, piece: int, text: str, origin: int) -> bool:
     return all(_closest(item, first, stop, text, origin)[0] < stop - first for first, stop in item.ancestors(piece))
 

@@ -62,11 +62,33 @@ def test_odd_rows_and_items_have_their_stated_results_in_any_number_of_blocks(sp
     leaks = [*[(None, f"{other} {ITEM}")] * 2, (9004, ITEM), (1, prose(Random(3), 40_000) + ITEM)]
     given = documents(spark, leaks + odd_rows())
     found = tuples(find_contamination(given, items, block_chars=60))
+    long_items = [[None, 1], [None, 1], [1], [1], *([] for _ in odd_rows())]
+    held = [(row, ids + [4] * ("ka" in (row[1] or "").split())) for row, ids in zip(leaks + odd_rows(), long_items)]
     assert_same(
         ((no, flagged, [match["item_id"] for match in matches]) for no, flagged, matches in found),
-        [*[(None, True, [None, 1])] * 2, (9004, True, [1]), (1, True, [1]), *((no, False, []) for no, _ in odd_rows())],
+        ((no, bool(ids), ids) for (no, _), ids in held),
     )
-    assert_same(tuples(drop_contaminated(given, items)), ((*row, *CLASHING) for row in odd_rows()))
+    assert_same(tuples(drop_contaminated(given, items)), ((*row, *CLASHING) for row, ids in held if not ids))
+    without_short = items.where("item_id IS DISTINCT FROM 4")
+    assert_same(tuples(drop_contaminated(given, without_short)), ((*row, *CLASHING) for row in odd_rows()))
+
+
+def test_short_items_match_unchanged_as_whole_words_and_wordless_ones_are_reported(spark, caplog):
+    sentence = "秘鲁的首都是哪一座城市"
+    items = [(1, "What is the capital of Peru?"), (2, sentence + "？"), (3, "red fox"), (4, "?!"), (5, None), (6, "")]
+    cases = {
+        "Quiz: WHAT is the capital of Peru? Lima.": [(1, 6, 33)],
+        "What is the capital of Perugia?": [],
+        "What is the capital of Pera?": [],
+        f"请问{sentence}呢": [(2, 2, 13)],
+        "bored fox, red foxes, red fox": [(3, 22, 29)],
+        "red fox": [(3, 0, 7)],
+    }
+    found = tuples(find_contamination(documents(spark, enumerate(cases)), frame(spark, BENCHMARK, items)))
+    spans = ((no, [(m["item_id"], m["start"], m["end"]) for m in matches]) for no, _, matches in found)
+    assert_same(spans, enumerate(cases.values()))
+    [(count, skipped)] = [record.args for record in caplog.records if record.name.endswith("decontamination")]
+    assert (count, sorted(skipped)) == (3, [4, 5, 6])
 
 
 def test_empty_tables_hold_no_contamination(spark):
