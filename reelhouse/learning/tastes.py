@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -147,5 +147,9 @@ def recommend_movies(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
         open_catalogue(spark, data_dir).films().select(MOVIE, "titulo"),
     )
     model = learn_tastes(seen.dropna())
-    chosen = _with_prediction(best_unseen(model, seen, films, count), model)
-    return lookup(chosen, films, MOVIE).select(USER, "place", MOVIE, "titulo", "predicted_rating")
+    chosen = materialize(best_unseen(model, seen, films, count))
+    # Few films are anybody's best, so their rows are mostly small enough to be broadcast.
+    films = materialize(films.join(chosen.select(MOVIE).distinct(), MOVIE, "semi"))
+    model = model and replace(model, films=materialize(model.films.join(films, MOVIE, "semi")))
+    titled = lookup(_with_prediction(chosen, model), films, MOVIE)
+    return titled.select(USER, "place", MOVIE, "titulo", "predicted_rating")

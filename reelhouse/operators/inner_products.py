@@ -1,71 +1,64 @@
 """Each asker's items with the highest inner product: exactly, and without scoring every pair.
 
-A shortlist of promising items gives every asker a score to beat. All items are arranged in a tree of bounding
-boxes, and an asker is joined only down the branches whose box could hold something that good.
+A shortlist of promising items gives every asker a score to beat. Items of like first dimension and like length
+share a shelf, askers of like length and like score to beat a party. The lengths bound all scores between the two
+(Cauchy and Schwarz), so a party is joined only to the shelves that could hold something good enough.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, stack
 from reelhouse.operators.numbering import number_rows
 from reelhouse.operators.survivors import top_per_group
 from reelhouse.session import task_count
-from reelhouse.sources.scratch import materialize
+from reelhouse.sources.scratch import materialize, materialize_all, release
+from reelhouse.sources.shipping import ship_library
 
 # On this grid scores add up without rounding, so that tasks and the JVM agree on every tie.
 _GRID = 2.0**20
+# Lengths are rounded, so a bound is widened by this factor.
+_SLACK = 1 + 1e-9
+_PARTY_ROWS = 16_384
+# The scores of this many askers fit the processor's cache.
+_ASKERS_IN_CACHE = 256
 
 
 def best_items(
-    askers: DataFrame, items: DataFrame, barred: DataFrame, count: int, shortlist: int = 512, branches: int = 16
+    askers: DataFrame, items: DataFrame, barred: DataFrame, count: int, shortlist: int = 512, branches: int = 512
 ) -> DataFrame:
     """Per row ``(asker, vector)``, the best ``count`` rows ``(item, vector)`` with their ``place``.
 
-    The pairs ``(asker, item)`` in ``barred`` are left out, and ties go to the smaller item, a 64-bit integer. Boxes
-    are tightest along the first dimension, which should matter most. ``shortlist`` and ``branches`` change
-    the cost only.
+    The pairs ``(asker, item)`` in ``barred`` are left out, and ties go to the smaller item, a 64-bit integer. Bounds
+    are tightest along the first dimension, which should matter most. A shelf holds ``shortlist`` items, and a party
+    meets ``branches`` shelves at a time; both change the cost only.
     """
-    on_grid = F.transform("vector", lambda value: F.rint(value * _GRID) / _GRID)
-    items = materialize(items.select("item", on_grid.alias("vector")))
-    dimensions, size = items.agg(F.max(F.size("vector")), F.count("*")).first()
-    axes = range(dimensions or 1)
-    # This runs for every asker and box that meet, so it reads plain columns, has no branch, and mostly runs once.
-    reach = F.expr(" + ".join(f"(up_{no} * high_{no} + down_{no} * low_{no})" for no in axes))
-    may_win = (reach >= F.col("bar_score")) & ((F.col("item") <= F.col("bar_item")) | (reach > F.col("bar_score")))
-    asked = {"asker": "asker", "bar_score": "bar.score", "bar_item": "bar.item"}
-    for no in axes:
-        asked |= {f"up_{no}": f"greatest(vector[{no}], 0)", f"down_{no}": f"least(vector[{no}], 0)"}
-
-    searching = _with_bars(askers.withColumn("vector", on_grid), items, barred, count, shortlist)
-    searching = searching.selectExpr(*asked.values()).toDF(*asked)
-    # A fixed number of partitions, because few askers must not be coalesced before they multiply.
-    searching = searching.repartition(task_count(items.sparkSession), "asker").withColumn("node", F.lit(0).cast("long"))
-    searching = materialize(searching)
-    for level in _levels(items, size, axes, branches):
-        parents = searching.select(*asked, F.col("node").alias("parent"))
-        searching = lookup(parents, level, "parent").where(may_win)
-    allowed = searching.select("asker", "item", reach.alias("score")).join(barred, ["asker", "item"], "anti")
-    return top_per_group(allowed, ["asker"], [F.desc("score"), "item"], count)
-
-
-def _levels(items: DataFrame, size: int, axes: range, branches: int) -> list[DataFrame]:
-    """The tree from the top down. A ``node`` has a ``parent``, a box from ``low`` to ``high`` and a least item."""
-    alike = [F.floor(4 * F.col("vector")[0]), F.transform("vector", lambda value: value > 0), _spread(), "item"]
-    sides = [(f"{side}_{no}", no, bound) for no in axes for side, bound in (("low", F.min), ("high", F.max))]
-    points = [F.col("vector")[no].alias(name) for name, no, _ in sides]
-    boxes = number_rows(items, alike, "node", first=0).select("node", "item", *points)
-    corners = [bound(name).alias(name) for name, _, bound in sides]
-    parent = F.expr(f"node DIV {branches}")
-    levels = [boxes.withColumn("parent", parent)]
-    while size > branches ** len(levels):
-        boxes = levels[0].groupBy(F.col("parent").alias("node")).agg(F.min("item").alias("item"), *corners)
-        levels.insert(0, materialize(boxes.withColumn("parent", parent)))
-    return levels
+    ship_library(items.sparkSession)
+    on_grid = F.transform("vector", lambda value: F.rint(value * _GRID) / _GRID).alias("vector")
+    shape = {"lead": F.col("vector")[0], "spread": _spread()}
+    items = materialize(items.select("item", on_grid).withColumns(shape))
+    shelved = _in_groups(items, [F.floor(8 * F.col("lead")), "spread", "item"], "shelf", shortlist)
+    askers = askers.select("asker", on_grid).withColumns(shape)
+    asking = materialize(_with_bars(askers, items, barred, count, shortlist))
+    parties = _in_groups(asking, [F.floor(8 * F.col("spread")), "bar_score", "asker"], "party", _PARTY_ROWS)
+    release(items, asking)
+
+    shelves = shelved.groupBy("shelf").agg(F.collect_list(F.struct("item", "vector")).alias("content"))
+    meetings = materialize(_meetings(parties, shelved, branches))
+    tiles = meetings.select("party", "tile").distinct()
+    # A fixed number of partitions, because few rows must not be coalesced before they multiply.
+    tasks = max(task_count(items.sparkSession), tiles.count() // 2)
+    searching, offered = (
+        rows.toDF(*rows.columns).repartition(tasks, "party", "tile").groupBy("party", "tile")
+        for rows in (lookup(parties, tiles, "party"), lookup(shelves, meetings, "shelf"))
+    )
+    schema = f"asker {askers.schema['asker'].dataType.simpleString()}, item bigint, score double"
+    found = searching.cogroup(offered).applyInArrow(lambda a, b: _best_on_shelves(a, b, count), schema)
+    return top_per_group(found, ["asker"], [F.desc("score"), "item"], count)
 
 
 def _spread() -> Column:
@@ -73,21 +66,107 @@ def _spread() -> Column:
     return F.sqrt(F.aggregate(F.slice("vector", 2, F.size("vector")), F.lit(0.0), lambda total, x: total + x * x))
 
 
+def _in_groups(rows: DataFrame, order: list[Column | str], name: str, size: int) -> DataFrame:
+    return number_rows(rows, order, name, first=0).withColumn(name, F.expr(f"{name} DIV {size}"))
+
+
+def _meetings(parties: DataFrame, shelved: DataFrame, branches: int) -> DataFrame:
+    """Each ``party`` with every ``shelf`` whose ``reach`` may win a place, dealt into a ``tile`` by that reach."""
+    lowest_bar = F.max(F.struct((-F.col("bar_score")).alias("negated"), "bar_item"))
+    wants, offers = materialize_all(
+        parties.groupBy("party")
+        .agg(F.min("lead"), F.max("lead"), F.max("spread"), lowest_bar)
+        .toDF("party", "lightest", "heaviest", "length", "bar"),
+        shelved.groupBy("shelf")
+        .agg(F.min("lead"), F.max("lead"), F.max("spread"), F.min("item"))
+        .toDF("shelf", "low", "high", "spread", "item"),
+    )
+    leading = F.greatest(*(F.col(lead) * F.col(end) for lead in ("lightest", "heaviest") for end in ("low", "high")))
+    reach, bar = leading + F.col("length") * F.col("spread") * _SLACK, -F.col("bar.negated")
+    may_win = (reach > bar) | ((reach == bar) & (F.col("item") <= F.col("bar.bar_item")))
+    met = wants.crossJoin(offers).where(may_win).select("party", "shelf", reach.alias("reach"))
+    turn = F.row_number().over(Window.partitionBy("party").orderBy(F.desc("reach"), "shelf"))
+    return met.withColumn("tile", F.ceil(turn / branches))
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _barred_cells(left_out: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the lists, and the positions among the sorted ``ids``, of the items that are in both."""
+    items = left_out.flatten().to_numpy()
+    positions = np.searchsorted(ids, items).clip(max=len(ids) - 1)
+    present = ids[positions] == items
+    return left_out.value_parent_indices().to_numpy()[present], positions[present]
+
+
+def _best_on_shelves(party: pa.Table, shelves: pa.Table, count: int) -> pa.Table:
+    """The askers' best items that reach their bars. Bars rise with the finds, so later shelves have few askers."""
+    content = shelves.sort_by([("reach", "descending")])["content"].combine_chunks()
+    items, vectors = content.flatten().flatten()
+    ids, ranks = np.unique(items.to_numpy(), return_inverse=True)
+    vectors, tastes = _matrix(vectors), _matrix(party["vector"].combine_chunks())
+    lead, length = party["lead"].to_numpy(), party["spread"].to_numpy()
+    bar, bar_item = (party[name].to_numpy().copy() for name in ("bar_score", "bar_item"))
+    rows, positions = _barred_cells(party["left_out"].combine_chunks(), ids)
+    barred = np.append(np.sort(rows * len(ids) + positions), len(party) * len(ids))
+
+    def leaders(finds: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        cells, scores = map(np.concatenate, zip(*finds))
+        allowed = np.flatnonzero(barred[np.searchsorted(barred, cells)] != cells)
+        order = allowed[np.lexsort((cells[allowed], -scores[allowed], cells[allowed] // len(ids)))]
+        askers = cells[order] // len(ids)
+        places = np.arange(len(order)) - np.searchsorted(askers, askers)
+        last = places == count - 1
+        bar[askers[last]], bar_item[askers[last]] = scores[order[last]], ids[cells[order[last]] % len(ids)]
+        return cells[order[places < count]], scores[order[places < count]]
+
+    finds, pending = [(np.empty(0, np.int64), np.empty(0))], 0
+    cuts = np.cumsum(content.value_lengths().to_numpy())[:-1]
+    for own, shelf in zip(np.split(ranks, cuts), np.split(vectors, cuts)):
+        reach = np.maximum(lead * shelf[:, 0].min(), lead * shelf[:, 0].max())
+        reach += length * (np.linalg.norm(shelf[:, 1:], axis=1).max() * _SLACK)
+        hopeful, columns = np.flatnonzero(reach >= bar), shelf.T.copy()
+        for at in range(0, len(hopeful), _ASKERS_IN_CACHE):
+            some = hopeful[at : at + _ASKERS_IN_CACHE]
+            scores = tastes[some] @ columns
+            hits = np.flatnonzero(scores >= bar[some, None])
+            askers, found, scores = some[hits // len(own)], own[hits % len(own)], scores.ravel()[hits]
+            wins = (scores > bar[askers]) | (ids[found] <= bar_item[askers])
+            finds.append(((askers * len(ids) + found)[wins], scores[wins]))
+            pending += wins.sum()
+        if pending > count * len(party):
+            finds, pending = [leaders(finds)], 0
+    cells, scores = leaders(finds)
+    return pa.table({"asker": party["asker"].take(cells // len(ids)), "item": ids[cells % len(ids)], "score": scores})
+
+
 def _with_bars(askers: DataFrame, items: DataFrame, barred: DataFrame, count: int, shortlist: int) -> DataFrame:
-    """Add ``bar``: score and item of the asker's last wanted place on the shortlist; minus infinity if it has none."""
-    promising = items.orderBy(F.desc(F.col("vector")[0] + _spread()), "item").limit(shortlist).toArrow().sort_by("item")
+    """Add the items ``left_out``, and ``bar_score`` and ``bar_item`` of the last wanted place on the shortlist.
+
+    The score is minus infinity for an asker who cannot fill the places from it.
+    """
+    leaders = (items.orderBy(F.desc(F.col("lead") + weight * F.col("spread")), "item") for weight in (0.25, 1))
+    promising = stack(ranked.limit(shortlist) for ranked in leaders).distinct().toArrow().sort_by("item")
     ids, vectors = promising["item"].to_numpy(), np.array(promising["vector"].to_pylist())
 
-    @F.arrow_udf("score double, item bigint")
-    def bar(vector: pa.Array, left_out: pa.Array) -> pa.Array:
+    def last_places(vector: pa.Array, left_out: pa.Array) -> pa.Array:
         scores = np.full((len(vector), len(ids) + count), -np.inf)
         if len(ids):
-            scores[:, : len(ids)] = vector.flatten().to_numpy().reshape(len(vector), -1) @ vectors.T
-        scores[left_out.value_parent_indices(), np.searchsorted(ids, left_out.flatten())] = -np.inf
-        last = np.argsort(-scores, axis=1, kind="stable")[:, count - 1]
-        columns = [scores[np.arange(len(last)), last], np.pad(ids, (0, count))[last]]
-        return pa.StructArray.from_arrays(columns, ["score", "item"])
-
-    listed = lookup(barred, items.sparkSession.createDataFrame(promising.select(["item"])), "item", "semi")
-    left_out = listed.groupBy("asker").agg(F.collect_set("item").alias("left_out"))
-    return askers.join(left_out, "asker", "left").select("asker", "vector", bar("vector", "left_out").alias("bar"))
+            scores[:, : len(ids)] = _matrix(vector) @ vectors.T
+            scores[_barred_cells(left_out, ids)] = -np.inf
+        # The first of equal maxima is the one with the smaller item.
+        for _ in range(count - 1):
+            scores[np.arange(len(scores)), scores.argmax(axis=1)] = -np.inf
+        columns = [scores.max(axis=1), np.pad(ids, (0, count))[scores.argmax(axis=1)]]
+        return pa.StructArray.from_arrays(columns, ["bar_score", "bar_item"])
+
+    @F.arrow_udf("bar_score double, bar_item bigint")
+    def bar(vector: pa.Array, left_out: pa.Array) -> pa.Array:
+        parts = [slice(at, at + _ASKERS_IN_CACHE) for at in range(0, len(vector), _ASKERS_IN_CACHE)]
+        return pa.concat_arrays([last_places(vector[part], left_out[part]) for part in parts])
+
+    left_out = barred.groupBy("asker").agg(F.collect_set("item").alias("left_out"))
+    asking = askers.join(left_out, "asker", "left").withColumn("bar", bar("vector", "left_out"))
+    return asking.select(*askers.columns, "left_out", "bar.*")
