@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from reelhouse.bronze.tables import LOADED_AT, Bronze
 from reelhouse.functions.dates import utc_day
 from reelhouse.gold.catalogue import open_catalogue
 from reelhouse.learning.features import clamp
+from reelhouse.operators.factors import factorise
 from reelhouse.operators.inner_products import best_items
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.schemas import select_filled
@@ -56,51 +55,27 @@ def learn_tastes(ratings: DataFrame) -> TasteModel | None:
     if not count:
         return None
 
-    def without_bias(rows: DataFrame, key: str, bias: str, damping: float) -> DataFrame:
-        biases = rows.groupBy(key).agg((F.sum("rating") / (F.count("*") + damping)).alias(bias))
-        return lookup(rows, biases, key).withColumn("rating", F.col("rating") - F.col(bias))
+    def biases(rows: DataFrame, key: str, bias: str, damping: float) -> DataFrame:
+        return rows.groupBy(key).agg((F.sum("rating") / (F.count("*") + damping)).alias(bias))
 
-    centred = ratings.select(USER, MOVIE, (F.col("rating") - mean).alias("rating"))
-    residuals = without_bias(centred, MOVIE, "film_bias", FILM_DAMPING)
-    residuals = materialize(without_bias(residuals, USER, "user_bias", USER_DAMPING))
+    def random(film: str) -> list[Column]:
+        return [F.xxhash64(film, F.lit(no)) / 2.0**63 for no in range(FACTORS)]
 
-    def tastes(films: DataFrame) -> DataFrame:
-        return _best_factors(lookup(residuals, films.select(MOVIE, "factors"), MOVIE), USER, "user_bias")
+    rating = F.col("rating")
+    centred = ratings.select(USER, MOVIE, (rating - mean).alias("rating"))
+    films = materialize(biases(centred, MOVIE, "film_bias", FILM_DAMPING))
+    rest = materialize(lookup(centred, films, MOVIE).select(USER, MOVIE, (rating - F.col("film_bias")).alias("rating")))
+    users = biases(rest, USER, "user_bias", USER_DAMPING)
+    users = materialize(users.withColumn("key", F.monotonically_increasing_id()))
+    residuals = lookup(rest, users, USER).select("key", MOVIE, rating - F.col("user_bias"))
+    residuals = supersede(rest, residuals.toDF("user", "item", "rating"))
 
-    def traits(users: DataFrame) -> DataFrame:
-        return _best_factors(lookup(residuals, users.select(USER, "factors"), USER), MOVIE, "film_bias")
-
-    random = F.array([F.xxhash64(MOVIE, F.lit(no)) / 2.0**63 for no in range(FACTORS)])
-    films = materialize(residuals.select(MOVIE).distinct().withColumn("factors", random))
-    for _ in range(SWEEPS):
-        films = supersede(films, traits(tastes(films)))
-    users = materialize(tastes(films))
-    release(residuals)
-    return TasteModel(mean, users.withColumnRenamed("factors", "taste"), films.withColumnRenamed("factors", "traits"))
-
-
-def _best_factors(ratings: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the ``factors`` that best explain its ratings, given the other side's factors on each of them.
-
-    The normal equations are sums, which every task adds up before the shuffle. So a film with a third of all
-    ratings is fitted just like one with three, and keys need not be numbered.
-    """
-    rows, columns = np.tril_indices(FACTORS)
-    products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns)]
-    moments = [f"sum(rating * factors[{no}])" for no in range(FACTORS)]
-    sums = ", ".join([f"count(*) * {SHRINKAGE}D", *moments, *products])
-
-    @F.arrow_udf("array<double>")
-    def solved(equations: pa.Array) -> pa.Array:
-        terms = equations.flatten().to_numpy().reshape(len(equations), -1)
-        shrinkage, targets, triangle = np.split(terms, [1, 1 + FACTORS], axis=1)
-        matrices = np.zeros((len(terms), FACTORS, FACTORS))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = triangle
-        factors = np.linalg.solve(matrices + shrinkage[:, None] * np.eye(FACTORS), targets[..., None])
-        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * FACTORS, factors.ravel())
-
-    equations = ratings.groupBy(*keys).agg(F.expr(f"array({sums}) AS equations"))
-    return equations.select(*keys, solved("equations").alias("factors"))
+    tastes, traits = factorise(residuals, random, SWEEPS, SHRINKAGE)
+    learned = materialize_all(
+        users.join(tastes.toDF("key", "taste"), "key").drop("key"), films.join(traits.toDF(MOVIE, "traits"), MOVIE)
+    )
+    release(residuals, users, films)
+    return TasteModel(mean, *learned)
 
 
 def _with_prediction(pairs: DataFrame, model: TasteModel | None) -> DataFrame:
