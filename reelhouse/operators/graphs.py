@@ -8,17 +8,21 @@ aggregation combines before its shuffle, and results that later iterations build
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup, stack
+from reelhouse.sources.buckets import BucketedTable, bucket_count
 from reelhouse.sources.scratch import materialize, release, supersede
 
 # Iterations within one plan share their shuffles of the links, but a long plan is slow to optimize.
 _ITERATIONS_PER_WRITE = 3
 _LAYERS_PER_TABLE = 6
+# Appended votes are added up after this many turns, by when a link has left about this many.
+_TURNS_PER_TABLE, _VOTES_PER_LINK = 8, 2
 
 
 class NotConverged(RuntimeError):
@@ -114,23 +118,70 @@ def propagate_labels(
 ) -> DataFrame:
     """Each group's ``label`` once groups and members, taking turns to adopt the label with most weight, all stay.
 
-    ``labels`` gives each member's first label. The two weights are integer expressions over the links, so that
-    sums and ties are exact. Every change raises the weight of the agreeing links, or on a tie the label, so no
+    ``labels`` gives each member's first label. The two weights are positive integer expressions over the links, so
+    that sums and ties are exact. Every change raises the weight of the agreeing links, or on a tie the label, so no
     state comes back and the turns must end. If they have not by ``max_iterations``, ``NotConverged`` is raised.
-    """
 
-    def vote(holders: DataFrame, voter: str, adopter: str, weight: Column) -> DataFrame:
-        tallies = lookup(links, holders, voter).groupBy(adopter, "label").agg(F.sum(weight).alias("weight"))
-        return tallies.groupBy(adopter).agg(F.max_by("label", F.struct("weight", "label")).alias("label"))
-
-    current = materialize(vote(labels, "member", "group", member_weight))
-    for done in range(0, max_iterations, _ITERATIONS_PER_WRITE):
-        previous = current
-        for _ in range(min(_ITERATIONS_PER_WRITE, max_iterations - done)):
-            current = vote(vote(current, "group", "member", group_weight), "member", "group", member_weight)
-        current = materialize(current)
-        settled = current.join(previous, ["group", "label"], "anti").isEmpty()
-        release(previous)
-        if settled:
-            return current
+    Each side's links and the votes that it has received stay in buckets. Only a node that changes its label sends
+    anything: it moves its votes from the old label to the new. So the long, quiet end shuffles next to nothing.
+    """
+    buckets = bucket_count(links.sparkSession, _VOTES_PER_LINK * links.count())
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(buckets, "node")
+
+    def sent(changes: DataFrame, own_links: BucketedTable, turn: int) -> DataFrame:
+        reached = own_links.read().join(changes.hint("shuffle_hash"), "node")
+        moves = dealt(reached.select(F.col("neighbour").alias("node"), "old", "new", "weight"))
+        votes = moves.selectExpr("node", "stack(2, new, weight, old, -weight) AS (label, weight)")
+        return _tallies(votes.where(F.isnotnull("label")), turn)
+
+    with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> BucketedTable:
+            return tables.enter_context(BucketedTable(rows, ["node"], buckets))
+
+        member_links, group_links = (
+            stored(dealt(links.select(*ends, weight.cast("bigint")).toDF("node", "neighbour", "weight")))
+            for *ends, weight in (("member", "group", member_weight), ("group", "member", group_weight))
+        )
+        # A vote without weight stands for a member's first label until real ones arrive.
+        member_votes = stored(dealt(labels.selectExpr("member AS node", "label", "0L AS weight", "'0' AS turn")))
+        group_votes = stored(sent(_changes(member_votes, 0), member_links, 0))
+        for turn in range(1, max_iterations + 1):
+            member_votes.append(sent(_changes(group_votes, turn - 1), group_links, turn))
+            if turn % _TURNS_PER_TABLE == 0:
+                group_votes.replace(_tallies(group_votes.read(), turn - 1))
+            group_votes.append(sent(_changes(member_votes, turn), member_links, turn))
+            if turn % _TURNS_PER_TABLE == 0:
+                member_votes.replace(_tallies(member_votes.read(), turn))
+            if (turn % _ITERATIONS_PER_WRITE == 0 or turn == max_iterations) and _changes(group_votes, turn).isEmpty():
+                adopted = _tallies(group_votes.read(), turn).groupBy("node").agg(_leader("weight"))
+                return materialize(adopted.toDF("group", "label"))
     raise NotConverged(f"labels were still changing after {max_iterations} iterations")
+
+
+def _tallies(votes: DataFrame, turn: int) -> DataFrame:
+    """The votes added up per ``node`` and ``label``, as votes of one ``turn``.
+
+    Turns are stored as text: a number would be compiled into the generated code, anew for every turn.
+    """
+    sums = votes.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+    return sums.where(F.col("weight") != 0).withColumn("turn", F.lit(str(turn)))
+
+
+def _leader(weight: str) -> Column:
+    return F.expr(f"max(IF({weight} IS NULL, NULL, struct({weight}, label))).label")
+
+
+def _changes(votes: BucketedTable, turn: int) -> DataFrame:
+    """Each ``node`` that the votes of the latest ``turn`` take from an ``old`` label, or none, to a ``new`` one."""
+    touched = votes.read().where(F.col("turn") == str(turn)).select("node").distinct()
+    tallies = (
+        votes.read()
+        .join(touched.hint("shuffle_hash"), "node", "semi")
+        .groupBy("node", "label")
+        .agg(F.expr(f"sum(IF(turn = '{turn}', NULL, weight)) AS before"), F.sum("weight").alias("after"))
+    )
+    leaders = tallies.groupBy("node").agg(_leader("before").alias("old"), _leader("after").alias("new"))
+    return leaders.where("NOT old <=> new")
