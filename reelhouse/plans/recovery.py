@@ -74,17 +74,18 @@ def failed_rebuild_recovery(spark: SparkSession, data_dir: str, as_of: date = DE
 
     It shows on the cluster's own storage that readers keep a whole table. A new lakehouse is built without the
     newest load day (phase 'before'). Two rebuilds from all loads each lose one write ('failed'), and a third
-    comes through ('after').
+    comes through ('after'). Each attempt keeps the tables that the earlier ones completed and builds the rest.
     """
     lake, bronze = Lakehouse(spark), Bronze.open(spark, data_dir)
     tables = (*SILVER_TABLES, *GOLD_TABLES)
     [newest_day] = newest_load_days(bronze.load_times())
     refresh_silver_and_gold(bronze.where(F.col(LOADED_AT) < newest_day), lake, as_of)
     phases = [_sizes(lake, "before", tables)]
+    rebuilding = Lakehouse(spark, lake.root.uri, rebuild_id=new_run_id())
     for table in (REVIEWS, FACT):
-        _FailingLakehouse(lake, table).attempt_rebuild(bronze, as_of)
+        _FailingLakehouse(rebuilding, table).attempt_rebuild(bronze, as_of)
         phases.append(_sizes(lake, "failed", [table]))
-    refresh_silver_and_gold(bronze, lake, as_of)
+    refresh_silver_and_gold(bronze, rebuilding, as_of)
     return stack([*phases, _sizes(lake, "after", tables)])
 
 
@@ -92,7 +93,7 @@ class _FailingLakehouse(Lakehouse):
     """The same lakehouse, but the job that writes one of its tables fails in its last task."""
 
     def __init__(self, lake: Lakehouse, failing: Table) -> None:
-        super().__init__(lake.spark, lake.root.uri)
+        super().__init__(lake.spark, lake.root.uri, lake.rebuild_id)
         self._failing = failing
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
