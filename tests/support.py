@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout, suppress
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
@@ -148,17 +148,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def shuffled_bytes[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
-    """The result of some work, and the size of the shuffle files that it leaves if no table can be broadcast."""
-    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    """The result of some work, and the bytes that it writes to shuffles if no table can be broadcast.
 
-    def sizes() -> dict[Path, int]:
-        found = {}
-        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
-            with suppress(FileNotFoundError):
-                found[file] = file.stat().st_size
-        return found
-
-    before = sizes()
+    The local executor's counter is read, as Spark may delete the files themselves at any garbage collection.
+    """
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = written.getCount()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = work()
-    return result, sum(size for file, size in sizes().items() if file not in before)
+    return result, written.getCount() - before
